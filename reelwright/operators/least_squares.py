@@ -1,0 +1,153 @@
+"""What one task does in a least-squares step: solve a block of small non-negative problems."""
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelwright.functions.vectors import to_matrix, to_vectors
+
+_ROWS_PER_STACK = 4096
+_FULL_EXCHANGES = 12
+_TOLERANCE = 1e-10
+
+
+def solve_block(rows: pa.Table, fixed: pa.Table, regularisation: float) -> pa.Table:
+    """Find the best vector for each row of a rating block, given its partners' ``fixed`` vectors.
+
+    A row that is only a shard of its id also gets ``reduced``: a square matrix that stands for its
+    ratings exactly, from which :func:`merge_shards` solves the id as a whole.
+    """
+    vectors = to_matrix(fixed["features"])
+    rank = vectors.shape[1]
+    ridge = regularisation * rows["num_ratings"].to_numpy()
+    is_shard = rows["is_shard"].to_numpy()
+    features = np.zeros((len(rows), rank))
+    errors, norms = np.zeros((2, len(rows)))
+    reduced = [None] * len(rows)
+    for members, design, target in _stacks(rows["pairs"], fixed["id"], vectors):
+        fit = _fit(design, target, ridge[members])
+        features[members], errors[members], norms[members] = fit
+        for place in np.flatnonzero(is_shard[members]):
+            reduced[members[place]] = _reduce(np.hstack([design[place], target[place]])).ravel()
+    return pa.table(
+        {
+            "id": rows["id"],
+            "num_ratings": rows["num_ratings"],
+            "needed_by": rows["needed_by"].cast(pa.list_(pa.int32())),
+            "features": to_vectors(features).cast(pa.list_(fixed["features"].type.value_type)),
+            "misfit": errors,
+            "scatter": rows["scatter"],
+            "partner_norms": norms,
+            "reduced": pa.array(reduced, pa.list_(pa.float64())),
+        }
+    )
+
+
+def merge_shards(
+    batches: Iterator[pa.RecordBatch], regularisation: float
+) -> Iterator[pa.RecordBatch]:
+    """Replace the shards of each id by one solved row, holding one small matrix per id."""
+    merged: dict[int, dict] = {}
+    for batch in batches:
+        is_shard = batch["reduced"].is_valid()
+        yield batch.filter(pc.invert(is_shard))
+        for place in np.flatnonzero(is_shard):
+            (shard,) = batch.slice(place, 1).to_pylist()
+            shard["reduced"] = np.reshape(shard["reduced"], (-1, len(shard["features"]) + 1))
+            whole = merged.setdefault(shard["id"], shard)
+            if whole is not shard:
+                whole["num_ratings"] += shard["num_ratings"]
+                whole["scatter"] += shard["scatter"]
+                whole["needed_by"] = np.union1d(whole["needed_by"], shard["needed_by"]).tolist()
+                whole["reduced"] = _reduce(np.vstack([whole["reduced"], shard["reduced"]]))
+    for whole in merged.values():
+        system = whole.pop("reduced")[None]
+        ridge = np.array([regularisation * whole["num_ratings"]])
+        features, errors, norms = _fit(system[..., :-1], system[..., -1:], ridge)
+        whole.update(features=features[0].tolist(), misfit=errors[0], partner_norms=norms[0])
+        yield pa.RecordBatch.from_pylist([whole], batch.schema)
+
+
+def solve_nonnegative(design: np.ndarray, target: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Minimise ``|design x - target|^2 + ridge |x|^2`` over ``x >= 0`` for a stack of problems.
+
+    This is block principal pivoting (Kim and Park, 2011): guess which entries are positive, solve
+    for those, and flip the guesses that were wrong. Flipping all at once nearly always ends within
+    a few steps; after that they are flipped one at a time, which is certain to end.
+    """
+    problems, height, rank = design.shape
+    if height < rank:
+        step, terms = _step_by_rows, (design, target, ridge)
+    else:
+        step, terms = _step_by_columns, (design.mT @ design, design.mT @ target, ridge)
+    solution = np.zeros((problems, rank))
+    unsolved = np.arange(problems)
+    positive = np.ones((problems, rank), dtype=bool)
+    for attempt in count():
+        pull = step(*terms, positive)
+        solution[unsolved] = np.where(positive, np.maximum(pull, 0), 0)
+        slack = _TOLERANCE * np.abs(pull).max(axis=1, keepdims=True)
+        wrong = np.where(positive, pull < -slack, pull > slack)
+        if attempt >= _FULL_EXCHANGES:
+            wrong &= wrong.cumsum(axis=1) == 1
+        again = wrong.any(axis=1)
+        if not again.any():
+            return solution
+        unsolved, positive = unsolved[again], (positive ^ wrong)[again]
+        terms = [term[again] for term in terms]
+
+
+def _step_by_rows(design, target, ridge, positive) -> np.ndarray:
+    """The pull on each entry, from the dual system, which is the smaller one for few ratings.
+
+    The pull is the entry's value if it is guessed positive; otherwise its sign says whether the
+    entry should leave zero.
+    """
+    system = (design * positive[:, None, :]) @ design.mT
+    return (design.mT @ _solve_ridge(system, target, ridge))[..., 0]
+
+
+def _step_by_columns(gram, moment, ridge, positive) -> np.ndarray:
+    """The same pull as in :func:`_step_by_rows`, from the normal equations."""
+    mask = positive[:, :, None]
+    values = _solve_ridge(gram * (mask & mask.mT), moment * mask, ridge)
+    return np.where(mask, values, (moment - gram @ values) / ridge[:, None, None])[..., 0]
+
+
+def _solve_ridge(system: np.ndarray, right: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    np.einsum("pii->pi", system)[:] += ridge[:, None]
+    return np.linalg.solve(system, right)
+
+
+def _fit(design: np.ndarray, target: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, ...]:
+    features = solve_nonnegative(design, target, ridge)
+    misses = design @ features[..., None] - target
+    return features, np.einsum("pij,pij->p", misses, misses), np.einsum("pij,pij->p", design, design)
+
+
+def _reduce(system: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(system, mode="r")
+
+
+def _stacks(
+    pairs: pa.ChunkedArray, partner_ids: pa.ChunkedArray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the problems of similar height together, zero-padded: (row numbers, design, target)."""
+    heights = pc.list_value_length(pairs).to_numpy()
+    starts = heights.cumsum() - heights
+    partner, repeats, mean = pc.list_flatten(pairs).flatten()
+    vector_row = pc.index_in(partner, partner_ids.combine_chunks()).to_numpy()
+    scale, mean = np.sqrt(repeats.to_numpy()), mean.to_numpy()
+    height_class = np.ceil(np.log(heights) / np.log(1.15))
+    for chosen in np.unique(height_class):
+        alike = np.flatnonzero(height_class == chosen)
+        steps = np.arange(heights[alike].max())
+        per_stack = max(1, _ROWS_PER_STACK // len(steps))
+        for members in np.split(alike, range(per_stack, len(alike), per_stack)):
+            real = steps < heights[members, None]
+            entries = starts[members, None] + steps * real
+            weights = (scale[entries] * real)[..., None]
+            yield members, vectors[vector_row[entries]] * weights, mean[entries, None] * weights

@@ -1,0 +1,51 @@
+"""Size checks that decide how work is laid out over the cluster."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+# Spark gives a file split at least this many bytes, so smaller inputs leave cores idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 64 << 10
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of ``rows``: file sizes for a scan, a high guess after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(lookup: DataFrame, at_most_bytes: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it is within the limit.
+
+    Its size is ``at_most_bytes`` where the caller has a bound, and otherwise that of the files it
+    is read from. A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    size = size_in_bytes(lookup) if at_most_bytes is None else at_most_bytes
+    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a small input to idle cores ahead of costly per-row work. Large ones stay put."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = size_in_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def block_count(spark: SparkSession, rows: int, largest: int, smallest: int) -> int:
+    """Into how many blocks to cut ``rows`` rows.
+
+    Blocks hold about ``largest`` rows at most, and as few as ``smallest`` if that fills idle cores.
+    """
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, rows // smallest)
+    return max(1, to_fill_cores, math.ceil(rows / largest))
+
+
+def block_of(blocks: int, *keys: str) -> Column:
+    """A block number from 0 to ``blocks - 1`` that depends only on the keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")

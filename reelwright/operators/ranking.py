@@ -1,0 +1,70 @@
+"""Top-k selection. Every form trims its input before the shuffle, so hot groups stay small."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelwright.operators.partitioning import block_of
+
+Order = Sequence[Column | str]
+
+_SALTS = 256
+
+# The 400th row of a sample that holds 300 of the first n rows lies a third beyond the nth row.
+_SAMPLED_WITHIN_LIMIT = 300
+_BOUNDARY_POSITION = 400
+
+
+def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank_pos") -> DataFrame:
+    """The first ``limit`` rows of a table, numbered from 1."""
+    first = rows.orderBy(*order).limit(limit)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "rank_pos"
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    Spark trims each map task's output by itself, but only for limits up to a threshold. Beyond it
+    the groups are salted and trimmed in a pass of their own.
+    """
+
+    def trim(table: DataFrame, groups: Sequence[Column | str], name: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return table.withColumn(name, position).where(F.col(name) <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salted = rows.withColumn("_task", F.spark_partition_id())
+        rows = trim(salted, [*keys, block_of(_SALTS, "_task")], "_place").drop("_task", "_place")
+    return trim(rows, keys, rank)
+
+
+def lowest_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows by all columns, ascending with nulls last, for large limits.
+
+    A plain sort and limit sends ``limit`` rows from every partition to one task. Here a small
+    sample finds a row a little beyond the cut, and only the rows before it are sorted.
+    """
+    order = [F.asc_nulls_last(name) for name in rows.columns]
+    sample = rows.sample(fraction=min(1.0, _SAMPLED_WITHIN_LIMIT / max(limit, 1)), seed=0)
+    sampled = sample.orderBy(*order).limit(_BOUNDARY_POSITION).collect()
+    if len(sampled) == _BOUNDARY_POSITION:
+        last = sampled[-1]
+        key = _sort_key([F.col(name) for name in rows.columns])
+        boundary = _sort_key([F.lit(last[f.name]).cast(f.dataType) for f in rows.schema])
+        # The bound on the leading column alone is one that Parquet can use to skip row groups.
+        near = rows if last[0] is None else rows.where(rows[0] <= last[0])
+        before, copies = near.agg(F.count_if(key < boundary), F.count_if(key == boundary)).first()
+        if before >= limit:
+            rows = near.where(key < boundary)
+        elif before + copies >= limit:
+            rest = near.where(key == boundary).limit(limit - before)
+            return near.where(key < boundary).unionByName(rest)
+    return rows.orderBy(*order).limit(limit)
+
+
+def _sort_key(values: Sequence[Column]) -> Column:
+    parts = [part for value in values for part in (value.isNull(), value)]
+    return F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])

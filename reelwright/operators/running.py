@@ -1,0 +1,62 @@
+"""Running aggregates over groups that may be too large for one task.
+
+A window sorts a whole group in one task. Here the table is first cut into equal slices of its sort
+order, so that a hot group spans many slices. The window runs inside each slice, and what the
+group's earlier slices hold is carried in from a small table of per-slice aggregates.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelwright.sources.folders import checkpoint
+
+
+def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which never falls along ``order``. The checkpoint pins the sampled cuts."""
+    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def with_total_before(
+    sliced: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's earlier rows; 0 if there are none."""
+
+    def add(inside: Column, carried: Column) -> Column:
+        return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
+
+    return _with_running(sliced, name, value, keys, order, F.sum, add)
+
+
+def with_max_before(
+    sliced: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the highest ``value`` of the group's earlier rows; null if there are none."""
+    return _with_running(sliced, name, value, keys, order, F.max, F.greatest)
+
+
+def _with_running(
+    sliced: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    piece = [*keys, "slice"]
+    over_slices = aggregate(F.col("_carried")).over(earlier.partitionBy(*keys).orderBy("slice"))
+    carried = (
+        sliced.groupBy(piece)
+        .agg(aggregate(value).alias("_carried"))
+        .withColumn("_carried", over_slices)
+        .where(F.col("_carried").isNotNull())
+    )
+    return (
+        sliced.withColumn(name, aggregate(value).over(earlier.partitionBy(piece).orderBy(*order)))
+        .join(carried, piece, "left")
+        .withColumn(name, combine(F.col(name), F.col("_carried")))
+        .drop("_carried")
+    )
