@@ -29,5 +29,19 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray, precision: str) -> pa.BinaryArray:
+    """An Arrow binary column with the raw numbers of each row of a matrix."""
+    values = np.ascontiguousarray(matrix, precision)
+    row_type = pa.binary(values.shape[1] * values.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(values), [None, pa.py_buffer(values)])
+    return rows.cast(pa.binary())
+
+
+def from_bytes(rows: pa.ChunkedArray, precision: str) -> np.ndarray:
+    """The matrix of doubles held by a non-empty column from :func:`to_bytes`."""
+    values = np.frombuffer(b"".join(rows.to_numpy()), precision)
+    return values.astype(np.float64).reshape(len(rows), -1)
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

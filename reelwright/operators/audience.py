@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.times import utc_date
 from reelwright.functions.titles import split_genres
 from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.ratings import complete_ratings, ratings_per_id
+from reelwright.operators.ratings import complete_ratings, rows_per_id
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -31,14 +31,18 @@ def genre_year_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For each genre and year: the number of ratings and a mergeable sketch of the raters."""
     genres = movies.select("movie_id", F.explode(split_genres("genres")).alias("genre"))
     dated = complete_ratings(ratings).withColumn("year", F.year(utc_date(F.col("rated_at"))))
+    # Sketch aggregation sorts each task's rows, which is several times faster on one numeric key.
+    labels = ["genre", "year"]
     return (
         dated.where(F.isnotnull("year"))
         .join(broadcast_if_small(genres), "movie_id")
-        .groupBy("genre", "year")
+        .groupBy(F.xxhash64(*labels).alias("group"))
         .agg(
+            *[F.first(label).alias(label) for label in labels],
             F.count("*").alias("num_ratings"),
             F.hll_sketch_agg("user_id", _GENRE_SKETCH_BITS).alias("raters"),
         )
+        .drop("group")
     )
 
 
@@ -58,9 +62,10 @@ def genre_audience(sketches: DataFrame) -> DataFrame:
 def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of the number of ratings per user and per movie."""
     shares = [percentile / 100 for percentile in percentiles]
-    summary = ratings_per_id(ratings).groupBy("kind").agg(
+    activity = rows_per_id(complete_ratings(ratings))
+    summary = activity.groupBy("kind").agg(
         F.count("*").alias("population"),
-        F.percentile_approx("num_ratings", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("quantiles"),
     )
     labelled = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     rows = summary.select("*", F.explode(labelled).alias("percentile", "num_ratings"))

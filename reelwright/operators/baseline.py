@@ -1,15 +1,14 @@
 """The offsets-only model: a rating is the overall mean plus a user offset plus a movie offset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.factor_model import REGULARISATION
 from reelwright.operators.partitioning import broadcast_if_small
 from reelwright.operators.ratings import complete_ratings
-from reelwright.sources.folders import checkpoint, materialize
+from reelwright.sources.folders import cached, checkpoint
 
 _BYTES_PER_OFFSET = 32
-_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def rating_baseline(
@@ -18,39 +17,32 @@ def rating_baseline(
     """Fit the offsets in turns, movies first, and return each id's mean corrected by them.
 
     An offset is the mean of what the other side leaves unexplained, shrunk by the regularisation.
-    Repeats are folded into weighted pairs first, so a hot id brings only its distinct partners.
+    Repeats are folded into weighted pairs, which stay partitioned by user. An iteration is then one
+    pass that works out the user offsets in place and shuffles only sums per movie.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     by_pair = complete_ratings(ratings).groupBy("user_id", "movie_id")
-    pairs = materialize(by_pair.agg(F.count("*").alias("rows"), F.sum("rating").alias("total")))
-    mean, users, movies = pairs.agg(
-        F.try_divide(F.sum("total"), F.sum("rows")),
-        F.approx_count_distinct("user_id"),
-        F.approx_count_distinct("movie_id"),
-    ).first()
-    mean = F.lit(mean).cast("double")
-    population = {"user_id": users, "movie_id": movies}
-
-    def fit(own: str, other: str, fixed: DataFrame | None) -> DataFrame:
-        if fixed is None:
-            known = pairs.withColumn("offset", F.lit(0.0))
-        else:
-            size = _BYTES_PER_OFFSET * population[other]
-            known = pairs.join(broadcast_if_small(fixed.select(other, "offset"), size), other)
-        unexplained = F.sum(F.col("total") - F.col("rows") * (mean + F.col("offset")))
-        offset = unexplained / F.sum("rows") / (1 + regularisation)
-        return known.groupBy(own).agg(F.sum("rows").alias("num_ratings"), offset.alias("offset"))
-
-    user_offsets = None
-    for remaining in reversed(range(iterations)):
-        movie_offsets = fit("movie_id", "user_id", user_offsets)
-        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-            movie_offsets = checkpoint(movie_offsets)
-        user_offsets = fit("user_id", "movie_id", movie_offsets)
+    folded = by_pair.agg(F.count("*").alias("rows"), F.sum("rating").alias("total"))
+    with cached(folded.repartition("user_id").sortWithinPartitions("user_id")) as pairs:
+        overall = F.try_divide(F.sum("total"), F.sum("rows"))
+        mean, num_movies = pairs.agg(overall, F.count_distinct("movie_id")).fillna(0).first()
+        unexplained = F.sum(F.col("total") - F.col("rows") * (F.col("offset") + mean))
+        rows, shrinkage = F.sum("rows"), 1 + regularisation
+        of_user = Window.partitionBy("user_id")
+        user_offset = unexplained.over(of_user) / rows.over(of_user) / shrinkage
+        fitted = [rows.alias("num_ratings"), (unexplained / rows / shrinkage).alias("offset")]
+
+        with_user_offsets = pairs.withColumn("offset", F.lit(0.0))
+        for _ in range(iterations):
+            movies = checkpoint(with_user_offsets.groupBy("movie_id").agg(*fitted))
+            lookup = broadcast_if_small(movies.drop("num_ratings"), _BYTES_PER_OFFSET * num_movies)
+            with_movie_offsets = pairs.join(lookup, "movie_id")
+            with_user_offsets = with_movie_offsets.withColumn("offset", user_offset)
+        users = checkpoint(with_movie_offsets.groupBy("user_id").agg(*fitted))
 
     def adjusted(kind: str, offsets: DataFrame) -> DataFrame:
-        rows = offsets.select(F.lit(kind), f"{kind}_id", "num_ratings", mean + F.col("offset"))
-        return rows.toDF("kind", "id", "num_ratings", "adjusted_mean")
+        columns = [F.lit(kind), f"{kind}_id", "num_ratings", F.col("offset") + mean]
+        return offsets.select(columns).toDF("kind", "id", "num_ratings", "adjusted_mean")
 
-    return adjusted("user", user_offsets).unionByName(adjusted("movie", movie_offsets))
+    return adjusted("user", users).unionByName(adjusted("movie", movies))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from reelwright.functions.vectors import dot
 from reelwright.operators.partitioning import broadcast_if_small
 from reelwright.operators.rating_matrix import RatingMatrix
 from reelwright.operators.ratings import SEED, complete_ratings
+from reelwright.session import run_together
 from reelwright.sources.folders import checkpoint, materialize
 
 REGULARISATION = 0.08
@@ -40,7 +42,7 @@ class FactorModel:
     @classmethod
     def from_solutions(cls, users: DataFrame, movies: DataFrame) -> "FactorModel":
         """The model made of two results of :meth:`RatingMatrix.solve`."""
-        columns = ["id", "features", "num_ratings"]
+        columns = ["id", F.col("features").cast("array<float>"), "num_ratings"]
         return cls(
             users.select(columns).toDF("user_id", "features", "num_trained"),
             movies.select(columns).toDF("movie_id", "features", "num_trained"),
@@ -52,8 +54,7 @@ def fit_model(ratings: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
     Both tables of the model also have ``num_trained``, the id's number of rows.
     """
-    with RatingMatrix(ratings) as matrix:
-        return fit_matrix(matrix, settings)
+    return fit_matrix(RatingMatrix(ratings), settings)
 
 
 def fit_matrix(matrix: RatingMatrix, settings: ModelSettings) -> FactorModel:
@@ -61,12 +62,12 @@ def fit_matrix(matrix: RatingMatrix, settings: ModelSettings) -> FactorModel:
     users = matrix.ids("user").withColumn("features", _random_vector(settings))
     for iteration in range(1, settings.iterations + 1):
         movies = matrix.solve("movie", users, settings.regularisation)
-        if iteration == settings.iterations:
-            movies = materialize(movies)
-        elif iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        if (settings.iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
             movies = checkpoint(movies)
         users = matrix.solve("user", movies, settings.regularisation)
-    return FactorModel.from_solutions(materialize(users.drop("needed_by")), movies)
+    model = FactorModel.from_solutions(users, movies)
+    writes = [partial(materialize, vectors) for vectors in (model.users, model.movies)]
+    return FactorModel(*run_together(users.sparkSession, *writes))
 
 
 def fold_in_users(
@@ -76,11 +77,11 @@ def fold_in_users(
 
     ``loss`` is the squared error plus the penalty that the user's vector minimises.
     """
-    movies = model.movies.select("movie_id", F.col("features").cast("array<double>"))
-    usable = ratings.join(broadcast_if_small(movies.select("movie_id")), "movie_id", "left_semi")
-    with RatingMatrix(checkpoint(usable.join(model.users, "user_id", "left_anti"))) as matrix:
-        fixed = matrix.ids("movie").join(movies.withColumnRenamed("movie_id", "id"), "id")
-        users = checkpoint(matrix.solve("user", fixed, regularisation))
+    known = broadcast_if_small(model.movies.select("movie_id"))
+    usable = ratings.join(known, "movie_id", "left_semi").join(model.users, "user_id", "left_anti")
+    matrix = RatingMatrix(usable)
+    fixed = matrix.ids("movie").join(model.movies.withColumnRenamed("movie_id", "id"), "id")
+    users = checkpoint(matrix.solve("user", fixed, regularisation))
     penalty = regularisation * F.col("num_ratings") * dot("features", "features")
     loss = F.col("squared_error") + penalty
     return users.select(F.col("id").alias("user_id"), "num_ratings", loss.alias("loss"), "features")
@@ -143,10 +144,10 @@ def model_error(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def _random_vector(settings: ModelSettings) -> Column:
-    """A vector of about unit length that depends only on ``id`` and the seed."""
+    """A non-negative vector of about unit length that depends only on ``id`` and the seed."""
     scale = (3 / settings.rank) ** 0.5 / 2.0**63
 
     def entry(position: Column) -> Column:
-        return (F.xxhash64(F.lit(settings.seed), "id", position) * scale).cast("float")
+        return F.abs(F.xxhash64(F.lit(settings.seed), "id", position) * scale).cast("float")
 
     return F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), entry)

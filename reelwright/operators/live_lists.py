@@ -66,7 +66,7 @@ class GenrePools:
         return rows.join(self._sized(pooled, self.num_genres), "movie_id", "left_semi")
 
     def with_picks(self, profiles: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-        """Add ``picks``, an array of ``movie_id`` and ``score``, best first.
+        """Add ``picks``, an array of ``cost`` (the negated score) and ``movie_id``, best first.
 
         ``profiles`` has the arrays ``seen``, ``genres`` and ``weights``, best genre first.
         """
@@ -75,19 +75,20 @@ class GenrePools:
             {"combination": favourites["genres"], "shares": favourites["weights"]}
         )
         tiers = self._tiers(keyed.select("combination").distinct())
-        heads = [_tier_head(number, length) for number in range(len(_TIERS))]
-        picks = F.slice(F.sort_array(F.concat(*heads)), 1, length)
-        return keyed.join(tiers, "combination").select(*profiles.columns, picks.alias("picks"))
+        heads = {f"head_{number}": _tier_head(number, length) for number in range(len(_TIERS))}
+        costs = [F.array_repeat(-_tier_score(slots), F.size(head)) for slots, head in zip(_TIERS, heads)]
+        entries = F.arrays_zip(F.concat(*costs).alias("cost"), F.concat(*heads).alias("movie_id"))
+        picks = F.slice(F.sort_array(entries), 1, length).alias("picks")
+        return keyed.join(tiers, "combination").withColumns(heads).select(*profiles.columns, picks)
 
     def lists(self, profiles: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-        """The picks of :meth:`with_picks` as ranked rows with titles."""
-        picks = self.with_picks(profiles, length).select(
-            "user_id", F.posexplode_outer("picks").alias("place", "pick")
-        )
-        entries = picks.select("user_id", (F.col("place") + 1).alias("rank_pos"), "pick.*")
+        """The picks of :meth:`with_picks` as ranked rows with titles and scores."""
+        picks = self.with_picks(profiles, length).select("user_id", F.posexplode_outer("picks"))
+        entries = picks.select("user_id", (F.col("pos") + 1).alias("rank_pos"), "col.*")
         titles = broadcast_if_small(self.movies.select("movie_id", "title"))
-        titled = entries.join(titles, "movie_id")
-        return titled.select("user_id", "rank_pos", "movie_id", "title", "score")
+        return entries.join(titles, "movie_id").select(
+            "user_id", "rank_pos", "movie_id", "title", F.negative("cost").alias("score")
+        )
 
     def _tiers(self, combinations: DataFrame) -> DataFrame:
         """For each combination of genres, the sorted movie ids of each tier."""
@@ -173,17 +174,12 @@ def _join_per_user(rows: DataFrame, sliced: DataFrame, per_user: DataFrame) -> D
     return rows.join(copies, ["user_id", "slice"], "left")
 
 
+def _tier_score(slots: list[int]) -> Column:
+    weights = [F.coalesce(F.get("shares", slot), F.lit(0.0)) for slot in slots]
+    return F.round(sum(weights[1:], weights[0]), 3)
+
+
 def _tier_head(number: int, length: int) -> Column:
-    """The first ``length`` unseen movies of a tier, as structs that sort best first."""
-    weights = [F.coalesce(F.get("shares", slot), F.lit(0.0)) for slot in _TIERS[number]]
-    score = F.round(sum(weights[1:], weights[0]), 3)
-    enough = F.slice(F.col("tiers")[number], 1, F.size("seen") + length)
-    unseen = F.slice(F.array_except(enough, "seen"), 1, length)
-    entries = F.zip_with(
-        unseen,
-        F.array_repeat(score, length),
-        lambda movie, value: F.struct(
-            (-value).alias("order"), movie.alias("movie_id"), value.alias("score")
-        ),
-    )
-    return F.filter(entries, lambda entry: entry.movie_id.isNotNull())
+    """The first ``length`` unseen movies of a tier."""
+    enough = F.slice(F.get("tiers", number), 1, F.size("seen") + length)
+    return F.slice(F.array_except(enough, "seen"), 1, length)

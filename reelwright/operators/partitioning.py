@@ -27,14 +27,20 @@ def broadcast_if_small(lookup: DataFrame, at_most_bytes: int | None = None) -> D
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a small input to idle cores ahead of costly per-row work. Large ones stay put."""
-    if rows.isStreaming:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal out a small input to idle cores ahead of costly per-row work. Large ones stay put.
+
+    A stream has no size, so it is dealt out only if the table that it replays is given.
+    """
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = size_in_bytes(rows)
+    size = size_in_bytes(measured)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, *rows.columns)
 
 
 def block_count(spark: SparkSession, rows: int, largest: int, smallest: int) -> int:

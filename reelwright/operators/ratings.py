@@ -38,11 +38,10 @@ def liked_ratings(ratings: DataFrame, threshold: float) -> DataFrame:
     return complete_ratings(ratings).where(F.col("rating") >= threshold)
 
 
-def ratings_per_id(ratings: DataFrame) -> DataFrame:
-    """The number of complete rows of each user and each movie, as ``kind`` and ``id``."""
+def rows_per_id(pairs: DataFrame) -> DataFrame:
+    """The ``count`` of rows of each user and each movie, as ``kind`` and ``id``, in one pass."""
     sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id")
-    ids = complete_ratings(ratings).select(sides.alias("kind", "id"))
-    return ids.groupBy("kind", "id").agg(F.count("*").alias("num_ratings"))
+    return pairs.select(sides.alias("kind", "id")).groupBy("kind", "id").count()
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

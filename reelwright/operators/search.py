@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import fold_accents, strip, wildcard_regex
+from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.ranking import top_per_group
-from reelwright.sources.folders import checkpoint
+from reelwright.session import run_together
+from reelwright.sources.folders import materialize
 
 RESULT_LENGTH = 20
 _GRAM_LENGTH = 3
@@ -26,37 +28,42 @@ def search_titles(
     """
     fold = fold_accents if ignore_accents else F.lower
     typed = keywords.select(strip("keyword").alias("keyword")).where(F.col("keyword") != "")
-    patterns = checkpoint(typed.distinct().withColumn("pattern", fold("keyword")))
-    titles = checkpoint(view.where(F.isnotnull("title")).withColumn("text", fold("title")))
-
-    grams = [_grams(F.col("text"), F.lit(length)) for length in range(1, _GRAM_LENGTH + 1)]
-    index = titles.withColumn("gram", F.explode(F.array_distinct(F.concat(F.lit([""]), *grams))))
+    options, titles = run_together(
+        view.sparkSession,
+        lambda: materialize(_with_grams(typed.distinct().withColumn("pattern", fold("keyword")))),
+        lambda: materialize(view.where(F.isnotnull("title")).withColumn("text", fold("title"))),
+    )
+    grams = [_grams("text", ".", F.lit(length)) for length in range(_GRAM_LENGTH + 1)]
+    index = materialize(
+        spread(titles.select("movie_id", "num_ratings", "text"), sized_like=titles)
+        .withColumn("gram", F.explode(F.array_distinct(F.concat(*grams))))
+        .join(options.select("gram").distinct(), "gram", "left_semi")
+    )
     is_match = F.when(F.isnull("regex"), F.contains("text", "pattern")).otherwise(
         F.regexp_like("text", "regex")
     )
-    matches = _with_rarest_gram(patterns, index).join(index, "gram").where(is_match)
-    found = matches.select("keyword", *view.columns)
+    matches = _rarest_gram(options, index).join(index, "gram").where(is_match)
+    found = matches.select("keyword", "movie_id", "num_ratings")
     best = top_per_group(found, ["keyword"], [F.desc("num_ratings"), "movie_id"], limit)
-    return best.select("keyword", "rank_pos", *view.columns)
-
-
-def _with_rarest_gram(patterns: DataFrame, index: DataFrame) -> DataFrame:
-    """Pick the substring that narrows each pattern most. For only wildcards it is the empty one."""
-    pieces = F.split("pattern", "[%_]+")
-    length = F.least(F.array_max(F.transform(pieces, F.length)), F.lit(_GRAM_LENGTH))
-    grams = F.flatten(F.transform(pieces, lambda piece: _grams(piece, F.col("length"))))
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
-    return (
-        patterns.withColumn("length", length)
-        .withColumn("gram", F.explode(F.array_distinct(grams)))
-        .join(index.groupBy("gram").count(), "gram", "left")
-        .groupBy("keyword", "pattern")
-        .agg(F.min(rarity)["gram"].alias("gram"))
-        .withColumn("regex", F.when(F.col("pattern").rlike("[%_]"), wildcard_regex("pattern")))
-    )
+    shown = best.drop("num_ratings").join(broadcast_if_small(titles), "movie_id")
+    return shown.select("keyword", "rank_pos", *view.columns)
+
+
+def _with_grams(patterns: DataFrame) -> DataFrame:
+    """One row per pattern and longest ``gram`` that it holds; for only wildcards, the empty one."""
+    longest_piece = F.array_max(F.transform(F.split("pattern", "[%_]"), F.length))
+    grams = _grams("pattern", "[^%_]", F.least(longest_piece, F.lit(_GRAM_LENGTH)))
+    return patterns.withColumn("gram", F.explode(F.array_distinct(grams)))
+
+
+def _rarest_gram(options: DataFrame, index: DataFrame) -> DataFrame:
+    """Each pattern with the gram that fewest titles hold, and its regex if it has wildcards."""
+    counted = options.join(index.groupBy("gram").count(), "gram", "left")
+    rarest = top_per_group(counted, ["keyword"], [F.asc_nulls_first("count"), "gram"], 1)
+    regex = F.when(F.col("pattern").rlike("[%_]"), wildcard_regex("pattern"))
+    return rarest.select("keyword", "pattern", "gram", regex.alias("regex"))
 
 
-def _grams(text: Column, length: Column) -> Column:
-    """Every substring of the given length."""
-    count = F.length(text) - length + 1
-    return F.transform(F.array_repeat(F.lit(0), count), lambda _, at: text.substr(at + 1, length))
+def _grams(text: str, character: str, length: Column) -> Column:
+    """Every run, overlapping or not, of ``length`` characters that match the regex ``character``."""
+    return F.regexp_extract_all(text, F.format_string("(?s)(?=(%s{%d})).?", F.lit(character), length))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.jobs.ingest import ingest_messages
 from reelwright.operators.events import MALFORMED
 from reelwright.operators.factor_model import error_measures
+from reelwright.operators.partitioning import spread
 from reelwright.operators.popularity import avg_rating
 from reelwright.plans.scoring import read_model
 from reelwright.plans.sql_parts import (
@@ -46,6 +47,7 @@ def publish_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored ratings as messages; return them as read back, with their values parsed."""
     topic = FolderTopic(scratch_folder(spark))
     ratings = stream_table(spark, data_dir, "ratings")
+    ratings = spread(ratings, sized_like=read_table(spark, data_dir, "ratings"))
     producers.start_rating_backfill(ratings, topic, _options(spark)).wait()
     fields = "userId bigint, movieId bigint, rating double, event_type string"
     return (

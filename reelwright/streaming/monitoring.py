@@ -10,9 +10,9 @@ from reelwright.operators.list_quality import shown_movies
 from reelwright.operators.pages import API_ROUTE, PAGE_ROUTE, user_requests
 from reelwright.operators.partitioning import block_of
 from reelwright.operators.popularity import rating_totals
-from reelwright.sources.folders import materialize
+from reelwright.sources.folders import cached, materialize
 from reelwright.sources.versioned import KeyedTable, VersionedTable
-from reelwright.streaming.runner import RunningJob, StreamOptions, cached
+from reelwright.streaming.runner import RunningJob, StreamOptions
 
 _REQUEST_SALTS = 8
 

@@ -7,9 +7,9 @@ from reelwright.operators.affinity import PROFILE_SCHEMA, user_profiles
 from reelwright.operators.events import decode_events, rating_events
 from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
 from reelwright.operators.partitioning import spread
-from reelwright.sources.folders import checkpoint
+from reelwright.sources.folders import cached, checkpoint
 from reelwright.sources.versioned import KeyedTable
-from reelwright.streaming.runner import RunningJob, StreamOptions, cached
+from reelwright.streaming.runner import RunningJob, StreamOptions
 
 
 def profiles_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -12,9 +12,10 @@ from reelwright.operators.redeliveries import (
     first_deliveries,
     sightings,
 )
+from reelwright.sources.folders import cached
 from reelwright.sources.topics import Sink
 from reelwright.sources.versioned import KeyedTable
-from reelwright.streaming.runner import RunningJob, StreamOptions, cached
+from reelwright.streaming.runner import RunningJob, StreamOptions
 
 
 def start_dropping_redeliveries(

@@ -17,11 +17,11 @@ from reelwright.operators.live_lists import LIST_LENGTH
 from reelwright.operators.trends import TRENDING_LENGTH, WINDOW_SECONDS, trending_list
 from reelwright.schemas import VIEWS
 from reelwright.session import run_together
-from reelwright.sources.folders import join_path
+from reelwright.sources.folders import cached, join_path
 from reelwright.sources.topics import MESSAGE_SCHEMA, Topic
 from reelwright.sources.versioned import KeyedTable, VersionedTable
 from reelwright.streaming.personal import LiveLists
-from reelwright.streaming.runner import RunningJob, StreamOptions, cached
+from reelwright.streaming.runner import RunningJob, StreamOptions
 from reelwright.streaming.trending import TrendWindow
 
 

@@ -10,9 +10,9 @@ from reelwright.functions.times import HOUR, floor_to
 from reelwright.operators import trends
 from reelwright.operators.events import decode_events, trend_events
 from reelwright.operators.feed import WIKI, decode_feed, look_up_titles, matched_edits, title_index
-from reelwright.sources.folders import checkpoint
+from reelwright.sources.folders import cached, checkpoint
 from reelwright.sources.versioned import KeyedTable, VersionedTable
-from reelwright.streaming.runner import RunningJob, StreamOptions, cached
+from reelwright.streaming.runner import RunningJob, StreamOptions
 
 log = logging.getLogger(__name__)
 
