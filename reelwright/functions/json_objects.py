@@ -1,5 +1,6 @@
 """Strict reading and writing of flat JSON objects."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -12,23 +13,18 @@ def object_value(text: Column | str, fields: Mapping[str, str]) -> Column:
     """Parse ``text`` into a struct of ``fields``, which maps names to bigint, double or string.
 
     The result is null unless the text is exactly one JSON object, and a field of another JSON type
-    is null. Plain ``from_json`` is laxer in two ways. It turns any value into a string, so strings
-    are read as variants and checked. It also ignores whatever follows the first value, so the text
-    is put in an array ahead of a seal, which the parser reaches only if nothing is in between.
+    is null. Plain ``from_json`` is laxer in two ways. It converts between types, so the fields are
+    read as variants and checked. It also ignores whatever follows the first value, so the text is
+    put in an array ahead of a seal, which the parser reaches only if nothing is in between.
     """
-    wire_fields = ", ".join(
-        f"`{name}` {'variant' if kind == 'string' else kind}" for name, kind in fields.items()
-    )
+    wire_fields = ", ".join(f"`{name}` variant" for name in fields)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     parsed = F.from_json(sealed, f"array<struct<{wire_fields}, _seal bigint>>", _STANDARD_JSON)
 
     def unseal(values: Column) -> Column:
         found = F.get(values, 0)
-        typed = [
-            (_string_only(found[name]) if kind == "string" else found[name]).alias(name)
-            for name, kind in fields.items()
-        ]
+        typed = [_typed(found[name], kind).alias(name) for name, kind in fields.items()]
         return F.when(found.isNotNull() & (F.get(values, 1)["_seal"] == seal), F.struct(*typed))
 
     return F.transform(F.array(parsed), unseal)[0]
@@ -48,5 +44,13 @@ def format_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
-def _string_only(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_number(number: Column | str) -> Column:
+    """The number, or null for NaN and the infinities, which JSON cannot hold."""
+    return F.when(F.abs(number) < math.inf, F.positive(number))
+
+
+def _typed(value: Column, kind: str) -> Column:
+    """A variant as ``kind``, provided that this is what it holds. Any number is a double."""
+    held = F.schema_of_variant(value)
+    fits = held.rlike("^(BIGINT|DECIMAL|DOUBLE)") if kind == "double" else held == kind.upper()
+    return F.when(fits, value.cast(kind))

@@ -52,7 +52,7 @@ def quarantined_lines(lake: FolderStore) -> VersionedTable:
 
 
 def latest_ratings_table(lake: FolderStore) -> VersionedTable:
-    """The lake's table of each user's latest rating of each movie, with the last merge's action."""
+    """The lake's table of each user's latest rating of each movie, and how it got there."""
     schema = f"{TABLES['ratings']}, action string"
     return VersionedTable(lake.spark, join_path(lake.folder, "latest_ratings"), schema)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.json_objects import format_object, object_value, parse_object
+from reelwright.functions.json_objects import format_object, json_number, object_value, parse_object
 from reelwright.operators.partitioning import spread
 
 TRENDING_KEY = "__TRENDING__"
@@ -41,7 +41,8 @@ def encode_rows(entries: DataFrame) -> DataFrame:
 
     listed = F.transform(F.sort_array(F.collect_list(entry)), entry_cell)
     updated = cell(F.lit(UPDATED_CELL), F.coalesce(F.max("updated_at"), F.lit(0)).cast("string"))
-    return entries.groupBy("row_key").agg(F.array_append(listed, updated).alias("cells"))
+    by_key = entries.withColumn("score", json_number("score")).groupBy("row_key")
+    return by_key.agg(F.array_append(listed, updated).alias("cells"))
 
 
 def explode_cells(speed_rows: DataFrame) -> DataFrame:

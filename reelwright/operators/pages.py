@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.json_objects import format_object
+from reelwright.functions.json_objects import format_object, json_number
 from reelwright.functions.text import null_if_empty
 from reelwright.operators.cells import ENTRY_FIELDS, TRENDING_KEY, decode_rows, user_rows
 from reelwright.operators.partitioning import broadcast_if_small
@@ -60,6 +60,11 @@ def requesting_users(requests: DataFrame, *routes: str) -> DataFrame:
     return user_requests(requests, *routes).select("user_id").distinct()
 
 
+def searches(requests: DataFrame) -> DataFrame:
+    """The keywords of the logged searches, as typed."""
+    return requests.where(F.col("route") == SEARCH_ROUTE).select("keyword")
+
+
 def with_catalog(rows: DataFrame, movies: DataFrame, *columns: Column | str) -> DataFrame:
     """Add catalog columns by ``movie_id``; they are null for a movie that the catalog lacks."""
     details = movies.select("movie_id", *columns)
@@ -179,10 +184,11 @@ def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct(*rows.drop("user_id").columns)))
         return rows.groupBy("user_id").agg(entries.alias(name))
 
+    cards = batch_cards(views, users).withColumn("score", json_number("score"))
     batch, live = F.coalesce("batch", F.array()), F.coalesce("live", F.array())
     realtime = F.transform(live, lambda entry: entry.dropFields("rank_pos"))
     return (
-        users.join(packed("batch", batch_cards(views, users)), "user_id", "left")
+        users.join(packed("batch", cards), "user_id", "left")
         .join(packed("live", _live_entries(views, users)), "user_id", "left")
         .select(
             "user_id",

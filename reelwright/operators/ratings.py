@@ -13,6 +13,8 @@ WELL_LIKED = 4.0
 HISTORY_LENGTH = 10
 TEST_SHARE = 0.2
 SEED = 42
+SAMPLE_USERS = 20_000
+SAMPLE_ROWS = 300_000
 
 # The fields of a delivered line in order, each with its type and the text it may hold.
 _LINE_FIELDS = {
@@ -73,25 +75,20 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def merge_latest_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Merge delivered ratings into a table of :func:`latest_ratings`.
+    """Merge delivered ratings into a table of :func:`latest_ratings` with an ``action`` column.
 
-    A delivered rating wins unless the stored one is newer. ``action`` says whether the pair was
-    inserted, updated or kept.
+    A delivered rating wins unless the stored one is newer. ``action`` says what all deliveries so
+    far have done to the pair: inserted it, updated it or kept it. So neither the order of the
+    deliveries nor repeating one changes the table.
     """
-
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("user_id", "movie_id", F.struct("rating", "rated_at").alias(name))
-
+    keys = ["user_id", "movie_id"]
+    before = stored.select(*keys, F.struct("rating", "rated_at", "action").alias("old"))
+    news = latest_ratings(delivered).select(*keys, F.struct("rating", "rated_at").alias("new"))
     old, new = F.col("old"), F.col("new")
     new_wins = new.isNotNull() & (old.rated_at.isNull() | (new.rated_at >= old.rated_at))
-    winner = F.when(new_wins, new).otherwise(old)
-    action = F.when(old.isNull(), "inserted").when(new_wins, "updated").otherwise("kept")
-    return (
-        versions(stored, "old")
-        .join(versions(latest_ratings(delivered), "new"), ["user_id", "movie_id"], "full")
-        .select("user_id", "movie_id", winner.rating, winner.rated_at, action)
-        .toDF(*RATING_COLUMNS, "action")
-    )
+    action = F.when(old.isNull() | (old.action == "inserted"), "inserted").otherwise("updated")
+    winner = F.when(new_wins, new.withField("action", action)).otherwise(old)
+    return before.join(news, keys, "full").withColumn("winner", winner).select(*keys, "winner.*")
 
 
 def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -152,12 +149,12 @@ def split_ratings(
     return labelled.where(~is_test).drop("side"), labelled.where(is_test).drop("side")
 
 
-def sample_users(ratings: DataFrame, limit: int = 20_000) -> DataFrame:
+def sample_users(ratings: DataFrame, limit: int = SAMPLE_USERS) -> DataFrame:
     """The ``limit`` lowest user ids: a repeatable choice of users for a limited run."""
     return lowest_rows(ratings.select("user_id").where(F.isnotnull("user_id")).distinct(), limit)
 
 
-def sample_ratings(ratings: DataFrame, limit: int = 300_000) -> DataFrame:
+def sample_ratings(ratings: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:
     """The first ``limit`` rows by user, movie, time and rating, so that users stay whole."""
     in_key_order = ratings.select("user_id", "movie_id", "rated_at", "rating")
     return lowest_rows(in_key_order, limit).select(*RATING_COLUMNS)

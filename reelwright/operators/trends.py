@@ -106,8 +106,9 @@ def _with_runs(events: DataFrame) -> DataFrame:
     keys, order = ["movie_id"], ["message_id"]
     stamp = F.struct("message_id", "received_sec")
     rows = with_max_before(slice_in_order(events, *keys, *order), "previous", stamp, keys, order)
-    steps_back = (F.col("received_sec") < F.col("previous.received_sec")).cast("int")
-    return checkpoint(with_total_before(rows, "run", steps_back, keys, order).drop("previous"))
+    steps_back = F.when(F.col("received_sec") < F.col("previous.received_sec"), 1).otherwise(0)
+    rows = with_total_before(rows, "run", steps_back, keys, order)
+    return checkpoint(rows.select(*events.columns, (F.col("run") + steps_back).alias("run")))
 
 
 def _marks(events: DataFrame, window_seconds: int) -> DataFrame:

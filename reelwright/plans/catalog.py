@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs.reports import build_reports
 from reelwright.operators import popularity, reports
-from reelwright.operators.pages import SEARCH_ROUTE
+from reelwright.operators.pages import searches
 from reelwright.operators.posters import MOST_RATED_TARGETS
 from reelwright.operators.search import search_titles
 from reelwright.plans.sql_parts import MOVIE_GENRES, RATING_DATE, rounded, stripped
@@ -223,4 +223,4 @@ UNION ALL SELECT 'popular', rank_pos, NULL, title, avg_rating FROM ({POPULAR_MOV
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_requests").where(F.col("route") == SEARCH_ROUTE)
+    return searches(read_table(spark, data_dir, "page_requests"))

@@ -137,6 +137,8 @@ def recommend_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.recommend_payloads(users, views)
 
 
+_JSON_SCORE = "if(isfinite(score), score, NULL) AS score"
+
 RECOMMEND_PAYLOADS_SQL = f"""
 SELECT user_id, coalesce(batch.ids, []) AS batch_ids, coalesce(live.ids, []) AS live_ids,
        json_object('user_id', user_id, 'batch', coalesce(batch.entries, []),
@@ -145,7 +147,8 @@ FROM (SELECT DISTINCT user_id FROM page_requests WHERE route = '/api/recommend'
 LEFT JOIN (SELECT user_id, list(movie_id ORDER BY rank_pos) AS ids,
                   list(struct_pack(rank_pos, movie_id, score, title, genres, avg_rating, poster_url)
                        ORDER BY rank_pos) AS entries
-           FROM ({BATCH_CARDS_SQL}) GROUP BY user_id) batch USING (user_id)
+           FROM (SELECT * REPLACE ({_JSON_SCORE}) FROM ({BATCH_CARDS_SQL}))
+           GROUP BY user_id) batch USING (user_id)
 LEFT JOIN (SELECT user_id, list(movie_id ORDER BY rank_pos) AS ids,
                   list(struct_pack(movie_id, title, score) ORDER BY rank_pos) AS entries
            FROM ({LIVE_CARDS_SQL}) GROUP BY user_id) live USING (user_id)
@@ -166,7 +169,7 @@ SPEED_CELLS_SQL = f"""
 SELECT user_id::VARCHAR AS row_key,
        'rec:' || (row_number() OVER (PARTITION BY user_id ORDER BY rank_pos) - 1) AS name,
        to_json(struct_pack(movie_id, title, score))::VARCHAR AS content, movie_id, title, score
-FROM batch_lists LEFT JOIN movies USING (movie_id)
+FROM (SELECT * REPLACE ({_JSON_SCORE}) FROM batch_lists) LEFT JOIN movies USING (movie_id)
 UNION ALL
 SELECT user_id::VARCHAR, 'rec:updated_at', coalesce({epoch_seconds("max(generated_at)")}, 0)::VARCHAR,
        NULL, NULL, NULL

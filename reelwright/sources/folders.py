@@ -1,5 +1,6 @@
 """Paths on any Hadoop file system, and working space in the cluster's shared folder."""
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -28,10 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file rather than a folder."""
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that file streams accept: a single file becomes a glob that matches it."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.isFile(location)
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f"{{{name}}}") if file_system.isFile(location) else path
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -1,13 +1,11 @@
 """The input tables as Parquet, read in one go or as streams."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.schemas import TABLES
-from reelwright.sources.folders import exists, is_file, join_path
+from reelwright.sources.folders import exists, join_path, stream_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,11 +33,7 @@ def read_file_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
-        # The file source takes only folders and globs.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

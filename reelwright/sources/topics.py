@@ -33,8 +33,8 @@ class Topic(Protocol):
 class Sink(Protocol):
     """Something to which one batch of rows can be added: a Kafka topic or a versioned table."""
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> object:
-        """Add the rows of the batch named ``tag``."""
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add the rows of the batch named ``tag``, and return the rows that this batch added."""
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,11 @@ class KafkaTopic:
         writer = to_kafka_records(messages).writeStream.format("kafka")
         return writer.options(**self._options(topic=self.name))
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Publish one batch of messages."""
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Publish one batch of messages, and return them."""
         writer = to_kafka_records(rows).write.format("kafka")
         writer.options(**self._options(topic=self.name)).save()
+        return rows
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

@@ -49,11 +49,8 @@ def uptake_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def start_counters(messages: DataFrame, target: VersionedTable, options: StreamOptions) -> RunningJob:
     """Replace a :func:`counters_table` after each batch. The totals live in the checkpoint."""
-
-    def handle(totals: DataFrame, tag: str) -> None:
-        target.replace(totals, tag)
-
-    return options.for_each_batch(decode_events(messages).agg(*event_counts()), handle, "complete")
+    totals = decode_events(messages).agg(*event_counts())
+    return options.write_stateful(totals, target.replace, "complete")
 
 
 def start_movie_totals(
@@ -121,8 +118,4 @@ def start_uptake(
     deadline = F.col("requested_at") + F.expr(f"interval {within_seconds} seconds")
     meet = [asked[key] == taken_up[key] for key in ("user_id", "bucket", "salt")]
     pairs = asked.join(taken_up, [*meet, F.col("received_at").between(F.col("requested_at"), deadline)])
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        target.append(batch, tag)
-
-    return options.for_each_batch(pairs.drop(asked.user_id), handle)
+    return options.write_stateful(pairs.drop(asked.user_id), target.append, "append")

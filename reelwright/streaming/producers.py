@@ -23,14 +23,17 @@ def start_feed_to_topic(
     return options.start(topic.writer(messages))
 
 
-def start_rating_backfill(rating_files: DataFrame, topic: Topic, options: StreamOptions) -> RunningJob:
-    """Publish a file stream of stored ratings as rating messages. Reports published and skipped."""
-    counted = rating_files.select("*", "_metadata").observe(
+def start_rating_backfill(ratings: DataFrame, topic: Topic, options: StreamOptions) -> RunningJob:
+    """Publish a stream of stored ratings as rating messages. Reports published and skipped.
+
+    Stored ratings have no order, so in a folder topic their messages get random 64-bit ids.
+    """
+    counted = ratings.observe(
         "ratings",
         F.count_if(is_complete()).alias("published"),
         F.count_if(~is_complete()).alias("skipped"),
     )
     now = F.current_timestamp()
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     messages = encode_rating_events(counted, F.unix_seconds(now))
-    return options.start(topic.writer(messages.withColumns({"message_id": origin, "received_at": now})))
+    stamped = messages.withColumns({"message_id": F.xxhash64(F.uuid()), "received_at": now})
+    return options.start(topic.writer(stamped))

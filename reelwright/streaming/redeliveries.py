@@ -44,8 +44,7 @@ def start_dropping_redeliveries(
             earlier = memory.read().where(bucket.between(first - horizon, last + horizon))
             # The sink goes first: once a batch is remembered, all of it looks redelivered.
             with cached(first_deliveries(rows, earlier, horizon_seconds)) as fresh:
-                sink.append(fresh, tag)
-                kept = fresh.count()
+                kept = sink.append(fresh, tag).count()
             still_needed = bucket >= first - horizon - retention_seconds * MICROS_PER_SECOND
             memory.upsert(sightings(rows, earlier), tag, keep=still_needed)
         return {"kept": kept, "dropped": received - kept}

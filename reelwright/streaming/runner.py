@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelwright.sources.folders import join_path
+from reelwright.sources.folders import cached, join_path
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +76,22 @@ class StreamOptions:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
         return RunningJob(self.start(writer).query, totals)
 
+    def write_stateful(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object], output_mode: str
+    ) -> RunningJob:
+        """Start passing the output of Spark's own stateful operators to a table's ``write`` method.
+
+        They commit their state only when a batch is computed in full, so that happens even if the
+        table has seen the batch before.
+        """
+
+        def handle(batch: DataFrame, tag: str) -> None:
+            with cached(batch) as rows:
+                rows.count()
+                write(rows, tag)
+
+        return self.for_each_batch(stream, handle, output_mode)
+
 
 def _report(totals: Counter, batch_id: int, counts: Mapping[str, int] | None) -> None:
     if counts:

@@ -149,9 +149,6 @@ def start_hot_pages(
     room = F.lit(math.ceil(2 / min_share))
     leaders = F.call_function("approx_top_k", F.col("title"), room, F.lit(_PAGES_TRACKED))
     summary = edits.agg(leaders.alias("leaders"), F.count("*").alias("total_edits"))
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        pages = batch.select(F.inline("leaders").alias("page_title", "approx_edits"), "total_edits")
-        target.replace(pages.where(F.col("approx_edits") >= min_share * F.col("total_edits")), tag)
-
-    return options.for_each_batch(summary, handle, "complete")
+    pages = summary.select(F.inline("leaders").alias("page_title", "approx_edits"), "total_edits")
+    hot = pages.where(F.col("approx_edits") >= min_share * F.col("total_edits"))
+    return options.write_stateful(hot, target.replace, "complete")

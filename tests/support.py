@@ -59,6 +59,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, tuples(wanted))
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails with the message "stopped"."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark runs for ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
