@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,11 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     return F.explode_outer(F.array(object_value(text, fields)))
 
 
+def may_hold(text: Column | str, *words: str) -> Column:
+    """A cheap test that passes all JSON in which any of these plain words occurs, even escaped."""
+    return reduce(or_, [F.contains(text, F.lit(word)) for word in (*words, "\\u")])
+
+
 def format_object(**fields: Column) -> Column:
     """JSON text of an object with exactly these fields; nulls are written out."""
     values = [value.alias(name) for name, value in fields.items()]

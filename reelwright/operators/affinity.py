@@ -1,6 +1,6 @@
 """What users like: genre weights and seen movies, from stored ratings or rating events alike."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.titles import split_genres
@@ -48,11 +48,12 @@ def genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def ranked_genre_arrays() -> list[Column]:
-    """Aggregates that turn rows of genre and weight into ``genres`` and ``weights``, best first."""
-    entry = F.struct((-F.col("weight")).alias("order"), "genre", "weight")
-    ranked = F.sort_array(F.collect_list(F.when(F.col("weight") > 0, entry)))
-    return [ranked["genre"].alias("genres"), ranked["weight"].alias("weights")]
+def ranked_genres(gains: DataFrame) -> DataFrame:
+    """One row per user, with the arrays ``genres`` and ``weights``, heaviest first."""
+    entry = F.struct(F.negative("weight").alias("order"), "genre", "weight")
+    ranked = F.sort_array(F.collect_list(entry))
+    by_user = genre_weights(gains).groupBy("user_id")
+    return by_user.agg(ranked["genre"].alias("genres"), ranked["weight"].alias("weights"))
 
 
 def user_profiles(
@@ -77,8 +78,7 @@ def user_profiles(
                 F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
             )
         )
-    tastes = genre_weights(gains).groupBy("user_id").agg(*ranked_genre_arrays())
-    return visits.join(tastes, "user_id", "left").select(
+    return visits.join(ranked_genres(gains), "user_id", "left").select(
         "user_id",
         "num_events",
         F.sort_array("seen").alias("seen"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.json_objects import format_object, json_number, object_value, parse_object
+from reelwright.functions.json_objects import format_object, json_number, object_value
 from reelwright.operators.partitioning import spread
 
 TRENDING_KEY = "__TRENDING__"
@@ -30,27 +30,21 @@ def encode_rows(entries: DataFrame) -> DataFrame:
     The update time is the highest ``updated_at``, or 0. An entry without a ``rank_pos`` gives only
     its time, which is how an empty list is written.
     """
-    entry = F.when(F.isnotnull("rank_pos"), F.struct("rank_pos", *ENTRY_FIELDS))
+    content = format_object(movie_id=F.col("movie_id"), title=F.col("title"), score=json_number("score"))
+    entry = F.when(F.isnotnull("rank_pos"), F.struct("rank_pos", content.alias("content")))
 
-    def cell(name: Column, content: Column) -> Column:
-        return F.struct(name.alias("name"), content.alias("content"))
+    def cell(name: Column, text: Column) -> Column:
+        return F.struct(name.alias("name"), text.alias("content"))
 
-    def entry_cell(found: Column, number: Column) -> Column:
-        content = format_object(**{name: found[name] for name in ENTRY_FIELDS})
-        return cell(F.concat(F.lit(CELL_PREFIX), number.cast("string")), content)
-
-    listed = F.transform(F.sort_array(F.collect_list(entry)), entry_cell)
+    listed = F.transform(
+        F.sort_array(F.collect_list("entry"))["content"],
+        lambda text, number: cell(F.concat(F.lit(CELL_PREFIX), number.cast("string")), text),
+    )
     updated = cell(F.lit(UPDATED_CELL), F.coalesce(F.max("updated_at"), F.lit(0)).cast("string"))
-    by_key = entries.withColumn("score", json_number("score")).groupBy("row_key")
+    by_key = entries.withColumn("entry", entry).groupBy("row_key")
     return by_key.agg(F.array_append(listed, updated).alias("cells"))
 
 
-def explode_cells(speed_rows: DataFrame) -> DataFrame:
-    """One row per cell: ``name``, ``content`` and the parsed ``entry``, null if it is no object."""
-    cells = spread(speed_rows).select("*", F.inline("cells")).drop("cells")
-    return cells.withColumn("entry", parse_object("content", ENTRY_FIELDS))
-
-
 def decode_rows(speed_rows: DataFrame) -> DataFrame:
     """The list entries of each row, with ``rank_pos`` from 1 in the order of the cells' numbers.
 

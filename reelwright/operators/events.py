@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.json_objects import format_object, parse_object
+from reelwright.functions.json_objects import format_object, may_hold, parse_object
 from reelwright.operators.partitioning import spread
 from reelwright.operators.ratings import complete_ratings
 
@@ -61,6 +61,16 @@ def trend_events(events: DataFrame) -> DataFrame:
     return trends.select("message_id", arrival, "movie_id", "title", "event_sec")
 
 
+def decode_ratings(messages: DataFrame) -> DataFrame:
+    """The :func:`rating_events` of raw messages. Payloads that cannot be one are not parsed."""
+    return rating_events(decode_events(messages.where(may_hold("payload", "userId"))))
+
+
+def decode_trends(messages: DataFrame) -> DataFrame:
+    """The :func:`trend_events` of raw messages. Payloads that cannot be one are not parsed."""
+    return trend_events(decode_events(messages.where(may_hold("payload", TRENDING, FEED_SOURCE))))
+
+
 def malformed_messages(events: DataFrame) -> DataFrame:
     """The messages that fit neither shape, as they arrived."""
     malformed = events.where(F.col("kind") == MALFORMED)

@@ -8,34 +8,25 @@ only the first few unseen movies of each tier, not a row for each of 1,500 candi
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.titles import split_genres
-from reelwright.operators.affinity import (
-    FAVOURITES,
-    LIKED,
-    NEUTRAL,
-    genre_gains,
-    genre_weights,
-    movie_genres,
-    ranked_genre_arrays,
-)
+from reelwright.operators.affinity import FAVOURITES, genre_gains, movie_genres, ranked_genres
 from reelwright.operators.partitioning import broadcast_if_small
 from reelwright.operators.ranking import top_per_group
 from reelwright.operators.ratings import complete_ratings
-from reelwright.operators.running import slice_in_order, with_total_before
 from reelwright.sources.folders import checkpoint
 
 POOL_SIZE = 500
 LIST_LENGTH = 20
+SCORE_PLACES = 3
 
-# Each tier as the favourites, by position, whose pools hold its movies.
-_TIERS = [
-    [slot for slot in range(FAVOURITES) if members >> slot & 1]
-    for members in range(1, 2**FAVOURITES)
-]
+# Each tier says, for each favourite in turn, whether its pool holds the tier's movies.
+_TIERS = [tier for tier in product([True, False], repeat=FAVOURITES) if any(tier)]
+_BYTES_PER_ID = 8
 
 
 def genre_index(movies: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
@@ -46,7 +37,7 @@ def genre_index(movies: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
 
 @dataclass(frozen=True)
 class GenrePools:
-    """A catalog's genre pools, prepared once and used for any number of batches."""
+    """A catalog's pools, as one sorted ``pool`` per ``genre``, prepared once for many batches."""
 
     movies: DataFrame
     pools: DataFrame
@@ -65,121 +56,82 @@ class GenrePools:
         pooled = self.pools.select(F.explode("pool").alias("movie_id"))
         return rows.join(self._sized(pooled, self.num_genres), "movie_id", "left_semi")
 
-    def with_picks(self, profiles: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-        """Add ``picks``, an array of ``cost`` (the negated score) and ``movie_id``, best first.
-
-        ``profiles`` has the arrays ``seen``, ``genres`` and ``weights``, best genre first.
-        """
+    def lists(self, profiles: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+        """The ranked list of each user, from their ``seen``, ``genres`` and ``weights`` arrays."""
         favourites = F.sort_array(F.slice(F.arrays_zip("genres", "weights"), 1, FAVOURITES))
-        keyed = profiles.withColumns(
-            {"combination": favourites["genres"], "shares": favourites["weights"]}
+        users = profiles.where(F.size("genres") > 0).withColumn("favourites", favourites)
+        users = users.select("user_id", "seen", "favourites.genres", "favourites.weights")
+
+        shares = [
+            F.when(F.get("tier", slot), F.get("weights", slot)).otherwise(0.0)
+            for slot in range(FAVOURITES)
+        ]
+        # So many candidates are sure to fill a list, whichever of them the user has seen.
+        enough = F.size("seen") + length
+        heads = (
+            users.join(self._tiers(users.select("genres").distinct()), "genres")
+            .where(F.col("outranked_by") < enough)
+            .withColumn("members", F.slice("members", 1, enough - F.col("outranked_by")))
+            .select(
+                "user_id",
+                F.negative(F.round(sum(shares), SCORE_PLACES)).alias("cost"),
+                F.slice(F.array_except("members", "seen"), 1, length).alias("movie_id"),
+            )
         )
-        tiers = self._tiers(keyed.select("combination").distinct())
-        heads = {f"head_{number}": _tier_head(number, length) for number in range(len(_TIERS))}
-        costs = [F.array_repeat(-_tier_score(slots), F.size(head)) for slots, head in zip(_TIERS, heads)]
-        entries = F.arrays_zip(F.concat(*costs).alias("cost"), F.concat(*heads).alias("movie_id"))
-        picks = F.slice(F.sort_array(entries), 1, length).alias("picks")
-        return keyed.join(tiers, "combination").withColumns(heads).select(*profiles.columns, picks)
-
-    def lists(self, profiles: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-        """The picks of :meth:`with_picks` as ranked rows with titles and scores."""
-        picks = self.with_picks(profiles, length).select("user_id", F.posexplode_outer("picks"))
-        entries = picks.select("user_id", (F.col("pos") + 1).alias("rank_pos"), "col.*")
-        titles = broadcast_if_small(self.movies.select("movie_id", "title"))
-        return entries.join(titles, "movie_id").select(
-            "user_id", "rank_pos", "movie_id", "title", F.negative("cost").alias("score")
+        entries = F.arrays_zip(F.array_repeat("cost", F.size("movie_id")).alias("cost"), "movie_id")
+        picks = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, length)
+        return (
+            heads.select("user_id", entries.alias("entries"))
+            .groupBy("user_id")
+            .agg(picks.alias("picks"))
+            .select("user_id", F.posexplode_outer("picks"))
+            .select("user_id", (F.col("pos") + 1).alias("rank_pos"), "col.*")
+            .join(broadcast_if_small(self.movies.select("movie_id", "title")), "movie_id")
+            .select("user_id", "rank_pos", "movie_id", "title", F.negative("cost").alias("score"))
         )
 
     def _tiers(self, combinations: DataFrame) -> DataFrame:
-        """For each combination of genres, the sorted movie ids of each tier."""
+        """For each combination of ``genres``, each ``tier`` with its sorted ``members``.
+
+        ``outranked_by`` counts the movies that the same genres and more propose, and that
+        therefore score higher whatever the weights.
+        """
         pools = []
         for slot in range(FAVOURITES):
             genre, pool = f"genre_{slot}", f"pool_{slot}"
-            combinations = combinations.withColumn(genre, F.get("combination", slot)).join(
-                self._sized(self.pools.toDF(genre, pool), self.num_genres), genre, "left"
-            )
+            lookup = self._sized(self.pools.toDF(genre, pool), self.num_genres)
+            combinations = combinations.withColumn(genre, F.get("genres", slot))
+            combinations = combinations.join(lookup, genre, "left")
             pools.append(F.coalesce(pool, F.array()))
 
-        def tier(slots: list[int]) -> Column:
-            ids = pools[slots[0]]
-            for slot, pool in enumerate(pools):
-                if slot != slots[0]:
-                    ids = F.array_intersect(ids, pool) if slot in slots else F.array_except(ids, pool)
-            return ids
+        def describe(tier: tuple[bool, ...]) -> Column:
+            inside = [pool for pool, holds in zip(pools, tier) if holds]
+            outside = [pool for pool, holds in zip(pools, tier) if not holds]
+            return F.struct(
+                F.lit(list(tier)).alias("tier"),
+                reduce(F.array_intersect, inside).alias("inside"),
+                F.concat(F.array(), *outside).cast("array<bigint>").alias("outside"),
+            )
 
-        tiers = combinations.select("combination", F.array(*map(tier, _TIERS)).alias("tiers"))
+        tiers = (
+            combinations.select("genres", F.inline(F.array(*map(describe, _TIERS))))
+            .withColumn("members", F.array_except("inside", "outside"))
+            .withColumn("outranked_by", F.size("inside") - F.size("members"))
+            .drop("inside", "outside")
+        )
         most_pools = sum(size * math.comb(self.num_genres, size) for size in range(FAVOURITES + 1))
         return self._sized(tiers, most_pools)
 
     def _sized(self, lookup: DataFrame, pools_held: int) -> DataFrame:
-        return broadcast_if_small(lookup, at_most_bytes=8 * self.pool_size * pools_held)
+        return broadcast_if_small(lookup, _BYTES_PER_ID * self.pool_size * pools_held)
 
 
 def genre_recommendations(
     ratings: DataFrame, pools: GenrePools, length: int = LIST_LENGTH
 ) -> DataFrame:
     """The live list of every user with a liked genre, from all their ratings at once."""
-    weights = genre_weights(genre_gains(ratings, pools.movies))
-    tastes = weights.groupBy("user_id").agg(*ranked_genre_arrays())
+    tastes = ranked_genres(genre_gains(ratings, pools.movies))
     pooled = pools.keep_pooled(complete_ratings(ratings))
     seen = pooled.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    profiles = tastes.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array()))
-    return pools.lists(profiles, length)
-
-
-def replay_live_lists(events: DataFrame, pools: GenrePools, length: int = LIST_LENGTH) -> DataFrame:
-    """For each rating event, the length of the user's list just before it, and the movie's place.
-
-    No user is replayed in sequence. Weights are running sums, and a movie counts as seen from its
-    first message on, so every event is worked out on its own.
-    """
-    columns = ["message_id", "user_id", "movie_id", "rating"]
-    events = slice_in_order(checkpoint(events.select(columns)), "user_id", "message_id")
-    first_visits = (
-        pools.keep_pooled(events)
-        .groupBy("user_id", "movie_id")
-        .agg(F.min("message_id").alias("since"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("movie_id", "since")).alias("visits"))
-    )
-    visited = F.filter("visits", lambda visit: visit.since < F.col("message_id"))
-    profiles = _join_per_user(_tastes_before(events, pools.movies), events, first_visits)
-    profiles = profiles.withColumn("seen", F.coalesce(visited["movie_id"], F.array()))
-    place = F.array_position(F.col("picks")["movie_id"], F.col("movie_id"))
-    return pools.with_picks(profiles, length).select(
-        *columns,
-        F.size("picks").alias("list_length"),
-        F.nullif(place, F.lit(0)).cast("int").alias("rank_pos"),
-    )
-
-
-def _tastes_before(events: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add to sliced events the ``genres`` and ``weights`` that the user's earlier events give."""
-    ever_liked = genre_gains(events, movies).groupBy("user_id").agg(F.collect_set("genre"))
-    catalog = broadcast_if_small(movies.select("movie_id", split_genres("genres").alias("own")))
-    gains = (F.col("rating") >= LIKED) & F.array_contains("own", F.col("genre"))
-    grid = (
-        _join_per_user(events, events, ever_liked.toDF("user_id", "ever_liked"))
-        .join(catalog, "movie_id", "left")
-        .withColumn("genre", F.explode_outer("ever_liked"))
-        .select(*events.columns, "genre", F.when(gains, F.col("rating") - NEUTRAL).alias("gain"))
-    )
-    running = with_total_before(grid, "weight", F.col("gain"), ["user_id", "genre"], ["message_id"])
-    return checkpoint(running.groupBy(events.columns).agg(*ranked_genre_arrays()))
-
-
-def _join_per_user(rows: DataFrame, sliced: DataFrame, per_user: DataFrame) -> DataFrame:
-    """Left-join one row per user, with a copy for each slice so that a hot user stays spread."""
-    copies = sliced.select("user_id", "slice").distinct().join(per_user, "user_id")
-    return rows.join(copies, ["user_id", "slice"], "left")
-
-
-def _tier_score(slots: list[int]) -> Column:
-    weights = [F.coalesce(F.get("shares", slot), F.lit(0.0)) for slot in slots]
-    return F.round(sum(weights[1:], weights[0]), 3)
-
-
-def _tier_head(number: int, length: int) -> Column:
-    """The first ``length`` unseen movies of a tier."""
-    enough = F.slice(F.get("tiers", number), 1, F.size("seen") + length)
-    return F.slice(F.array_except(enough, "seen"), 1, length)
+    profiles = tastes.join(seen, "user_id", "left")
+    return pools.lists(profiles.withColumn("seen", F.coalesce("seen", F.array())), length)

@@ -55,3 +55,8 @@ def block_count(spark: SparkSession, rows: int, largest: int, smallest: int) ->
 def block_of(blocks: int, *keys: str) -> Column:
     """A block number from 0 to ``blocks - 1`` that depends only on the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+
+
+def every_block(blocks: int) -> Column:
+    """A generator of all block numbers, which gives each block its own copy of a row."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from reelwright.sources.folders import checkpoint
 
 
-def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:
+def slice_in_order(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """Add ``slice``, which never falls along ``order``. The checkpoint pins the sampled cuts."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(slices, *order)
+    return checkpoint(in_ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def with_total_before(

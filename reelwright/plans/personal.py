@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators import affinity, live_lists, trends
+from reelwright.operators import affinity, live_lists, replay, trends
 from reelwright.operators.cells import decode_rows
-from reelwright.operators.events import decode_events, rating_events, trend_events
+from reelwright.operators.events import decode_events, decode_ratings, rating_events, trend_events
 from reelwright.plans.sql_parts import (
     COMPLETE_RATINGS,
     MOVIE_GENRES,
@@ -36,7 +36,7 @@ FROM ({MOVIE_GENRES}) JOIN movies USING (movie_id) QUALIFY rank_pos <= 500
 def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ranked genre weights from their rating events."""
     movies = read_table(spark, data_dir, "movies")
-    return affinity.genre_affinity(rating_events(_events(spark, data_dir)), movies)
+    return affinity.genre_affinity(decode_ratings(_messages(spark, data_dir)), movies)
 
 
 def _affinity_sql(ratings: str) -> str:
@@ -106,7 +106,7 @@ LEFT JOIN (SELECT user_id, list(genre ORDER BY genre_rank) AS genres,
 def replay_live_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rating event, whether and where the movie was on the user's live list just then."""
     pools = live_lists.GenrePools.of(read_table(spark, data_dir, "movies"))
-    return live_lists.replay_live_lists(rating_events(_events(spark, data_dir)), pools)
+    return replay.replay_live_lists(decode_ratings(_messages(spark, data_dir)), pools)
 
 
 # Each event stands in as a user whose ratings are the earlier events of its real user.
@@ -125,7 +125,7 @@ GROUP BY ALL
 
 def trending_for_you(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the 12 best unseen trending movies in their favourite genres."""
-    events = checkpoint(_events(spark, data_dir).drop("message_key", "payload"))
+    events = checkpoint(decode_events(_messages(spark, data_dir)).drop("message_key", "payload"))
     trending = trends.trending_list(trends.latest_window(trends.as_tallies(trend_events(events))))
     movies = read_table(spark, data_dir, "movies")
     return affinity.trending_for_you(rating_events(events), trending, movies)
@@ -163,5 +163,5 @@ UNION ALL FROM ({STORED_ENTRIES})
 """
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_events(read_table(spark, data_dir, "topic_messages"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages")

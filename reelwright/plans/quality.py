@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import list_quality
-from reelwright.operators.events import decode_events, rating_events
+from reelwright.operators.events import decode_ratings
 from reelwright.plans.catalog import MOVIES_VIEW_SQL, rating_totals
 from reelwright.plans.sql_parts import (
     COMPLETE_RATINGS,
@@ -45,7 +45,7 @@ WHERE applies
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG at 20 of each list, by what its user went on to like."""
-    ratings = rating_events(decode_events(read_table(spark, data_dir, "topic_messages")))
+    ratings = decode_ratings(read_table(spark, data_dir, "topic_messages"))
     return list_quality.ranking_quality(read_table(spark, data_dir, "batch_lists"), ratings)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators import cells, pages
+from reelwright.operators.partitioning import spread
 from reelwright.operators.ratings import user_history
 from reelwright.operators.reports import stats_view
 from reelwright.plans.batch import USER_HISTORY_SQL
@@ -157,12 +158,15 @@ LEFT JOIN (SELECT user_id, list(movie_id ORDER BY rank_pos) AS ids,
 
 def encode_speed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the batch lists as speed-view rows for a bulk load; return the cells, decoded again."""
-    lists = read_table(spark, data_dir, "batch_lists")
+    lists = spread(read_table(spark, data_dir, "batch_lists"))
     titled = pages.with_catalog(lists, read_table(spark, data_dir, "movies"), "title")
     updated_at = F.unix_seconds("generated_at").alias("updated_at")
     store = FolderStore(spark, scratch_folder(spark))
-    store.replace("speed_rows", cells.encode_rows(titled.select("*", cells.user_row_key(), updated_at)))
-    return cells.explode_cells(store.read("speed_rows")).select("row_key", "name", "content", "entry.*")
+    store.replace("rows", cells.encode_rows(titled.select("*", cells.user_row_key(), updated_at)))
+    is_entry = F.col("name") != cells.UPDATED_CELL
+    entry = F.from_json(F.when(is_entry, F.col("content")), "movie_id long, title string, score double")
+    written = store.read("rows").select("row_key", F.inline("cells"))
+    return written.withColumn("entry", entry).select(*written.columns, "entry.*")
 
 
 SPEED_CELLS_SQL = f"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.operators import trends
-from reelwright.operators.events import decode_events, trend_events
+from reelwright.operators import bursts, trends
+from reelwright.operators.events import decode_trends
 from reelwright.plans.sql_parts import TREND_EVENTS
 from reelwright.sources.folders import checkpoint, scratch_folder
 from reelwright.sources.tables import read_table, stream_table
@@ -56,7 +56,7 @@ WHERE received_sec BETWEEN as_of - 21600 AND as_of GROUP BY as_of, movie_id QUAL
 
 def trend_score_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's six-hour score at each of its events beside the six hours before: its bursts."""
-    return trends.trend_scores(_events(spark, data_dir))
+    return bursts.trend_scores(_events(spark, data_dir))
 
 
 TREND_SCORES_SQL = f"""
@@ -88,4 +88,4 @@ FROM (SELECT *, coalesce(event_sec, received_sec) AS sent FROM ({TREND_EVENTS}))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend_events(decode_events(read_table(spark, data_dir, "topic_messages")))
+    return decode_trends(read_table(spark, data_dir, "topic_messages"))

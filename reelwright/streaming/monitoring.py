@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.times import HOUR, floor_to, hour_start
-from reelwright.operators.events import decode_events, event_counts, rating_events
+from reelwright.operators.events import decode_events, decode_ratings, event_counts
 from reelwright.operators.factor_model import FactorModel, error_totals
 from reelwright.operators.list_quality import shown_movies
 from reelwright.operators.pages import API_ROUTE, PAGE_ROUTE, user_requests
@@ -61,7 +61,7 @@ def start_movie_totals(
         target.replace(rating_totals(ratings).withColumn("live_ratings", F.lit(0)))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(rating_totals(rating_events(decode_events(batch)))) as totals:
+        with cached(rating_totals(decode_ratings(batch))) as totals:
             target.add(totals.withColumn("live_ratings", F.col("num_ratings")), tag)
 
     return options.for_each_batch(messages, handle)
@@ -73,7 +73,7 @@ def start_model_error(
     """Add the model's error on streamed ratings to a :func:`model_error_table`, by arrival hour."""
 
     def handle(batch: DataFrame, tag: str) -> None:
-        ratings = rating_events(decode_events(batch))
+        ratings = decode_ratings(batch)
         hourly = ratings.withColumn("hour_start", hour_start("received_at"))
         with cached(error_totals(hourly, model, ["hour_start"])) as totals:
             target.add(totals, tag)
@@ -99,7 +99,7 @@ def start_uptake(
     """
     asked = user_requests(requests, PAGE_ROUTE, API_ROUTE)
     asked = asked.select("request_id", "requested_at", "user_id")
-    rated = rating_events(decode_events(messages))
+    rated = decode_ratings(messages)
     if max_delay:
         asked = asked.withWatermark("requested_at", max_delay)
         rated = rated.withWatermark("received_at", max_delay)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.affinity import PROFILE_SCHEMA, user_profiles
-from reelwright.operators.events import decode_events, rating_events
+from reelwright.operators.events import decode_ratings
 from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
 from reelwright.operators.partitioning import spread
 from reelwright.sources.folders import cached, checkpoint
@@ -62,7 +62,7 @@ def start_user_profiles(
     catalog = checkpoint(movies)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(rating_events(decode_events(batch))) as ratings:
+        with cached(decode_ratings(batch)) as ratings:
             update_profiles(target, ratings, catalog, tag)
 
     return options.for_each_batch(messages, handle)
@@ -84,7 +84,7 @@ def start_live_lists(
     ]
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(rating_events(decode_events(batch))) as ratings:
+        with cached(decode_ratings(batch)) as ratings:
             target.upsert(lists.refresh(ratings, tag).groupBy("user_id").agg(*packed), tag)
 
     return options.for_each_batch(messages, handle)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.times import HOUR, floor_to
 from reelwright.operators import trends
-from reelwright.operators.events import decode_events, trend_events
+from reelwright.operators.events import decode_trends
 from reelwright.operators.feed import WIKI, decode_feed, look_up_titles, matched_edits, title_index
 from reelwright.sources.folders import cached, checkpoint
 from reelwright.sources.versioned import KeyedTable, VersionedTable
@@ -76,7 +76,7 @@ def start_trending(
     window = TrendWindow(target.spark, options, window_seconds)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(trend_events(decode_events(batch))) as events:
+        with cached(decode_trends(batch)) as events:
             target.replace(trends.trending_list(window.advance(events, tag), limit), tag)
 
     return options.for_each_batch(messages, handle)
@@ -125,7 +125,7 @@ def start_hourly_trends(
     is_late = sent < F.col("received_sec") - lateness_seconds
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(trend_events(decode_events(batch))) as events:
+        with cached(decode_trends(batch)) as events:
             by_hour = events.groupBy(floor_to(sent, HOUR).alias("hour_start"), "movie_id")
             counts = [F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")]
             target.add(by_hour.agg(*counts), tag)

@@ -7,12 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators import ranking, running, scoring
+from reelwright.operators.bursts import trend_scores
 from reelwright.operators.co_likes import co_liked_movies
+from reelwright.operators.events import decode_ratings, decode_trends
+from reelwright.operators.live_lists import GenrePools
 from reelwright.operators.partitioning import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
 from reelwright.operators.ratings import complete_ratings
+from reelwright.operators.replay import replay_live_lists
 from reelwright.plans import catalog, feed, serving
+from reelwright.plans.personal import REPLAYED_LISTS_SQL
 from reelwright.plans.ratings import CO_LIKED_MOVIES_SQL
 from reelwright.plans.scoring import BEST_UNSEEN_SQL, read_model
+from reelwright.plans.trends import TREND_SCORES_SQL
 from reelwright.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
@@ -38,6 +44,18 @@ def test_co_likes_counted_in_many_shards(spark, odd_dir):
     assert_matches_sql(partners, CO_LIKED_MOVIES_SQL, odd_dir)
 
 
+def test_replay_of_users_who_span_many_slices(spark, odd_dir):
+    events = decode_ratings(read_table(spark, odd_dir, "topic_messages"))
+    pools = GenrePools.of(read_table(spark, odd_dir, "movies"))
+    replayed = replay_live_lists(events, pools, events_per_slice=9)
+    assert_matches_sql(replayed, REPLAYED_LISTS_SQL, odd_dir)
+
+
+def test_trend_scores_of_movies_that_span_many_slices(spark, odd_dir):
+    events = decode_trends(read_table(spark, odd_dir, "topic_messages"))
+    assert_matches_sql(trend_scores(events, events_per_slice=9), TREND_SCORES_SQL, odd_dir)
+
+
 def test_running_aggregates_carry_a_hot_group_across_slices(table):
     draw = Random(2)
     rows = [(0 if step % 2 else draw.randrange(9), step, draw.randrange(50)) for step in range(400)]
