@@ -51,7 +51,8 @@ _OPTIONS = {
     "work": {"required": True, "help": "folder that the job keeps between runs"},
     "checkpoint": {"required": True, "help": "folder for the stream's position and state"},
     "service_url": {"required": True, "help": "poster service URL with {id} and {key}"},
-    "interval": {"help": "time between batches, such as '30 seconds'; without it, catch up and end"},
+    "interval": {"help": "time between batches, like '30 seconds'; without it, catch up and end"},
+    "batch_limit": {"type": int, "help": "most files, or Kafka messages, in one batch"},
     "model": {"help": "save the model here"},
     "speed": {"help": "output folder of the speed layer"},
     "wiki": {"default": WIKI, "help": "the wiki whose edits count"},
@@ -60,6 +61,8 @@ _OPTIONS = {
     "floor": {"type": int, "default": POPULARITY_FLOOR, "help": "ratings needed to be popular"},
 }
 
+_STREAMING = ("checkpoint", "interval", "batch_limit")
+
 _COMMANDS: list[tuple[Command, tuple[str | type, ...]]] = []
 
 
@@ -168,24 +171,25 @@ def pages(spark: SparkSession, args: Namespace) -> None:
     build_pages(_table(spark, args.requests, "page_requests"), views, _store(spark, args.output))
 
 
-@_command("topic", "catalog", "output", "checkpoint", "interval", SpeedSettings)
+@_command("topic", "catalog", "output", *_STREAMING, SpeedSettings)
 def speed_layer(spark: SparkSession, args: Namespace) -> dict:
     """Consume the topic into the speed view. A new Kafka consumer starts at the latest offset."""
     movies, settings = read_catalog(spark, args.catalog), _settings(SpeedSettings, args)
-    return start_speed_layer(_topic(args.topic), movies, args.output, _stream(args), settings).wait()
+    source = _topic(args.topic, args.batch_limit)
+    return start_speed_layer(source, movies, args.output, _stream(args), settings).wait()
 
 
-@_command("feed", "catalog", "topic", "wiki", "checkpoint", "interval")
+@_command("feed", "catalog", "topic", "wiki", *_STREAMING)
 def feed_to_topic(spark: SparkSession, args: Namespace) -> dict:
     """Publish a trend message for each edit of a catalog movie's page."""
-    inputs = _feed(spark, args.feed), read_catalog(spark, args.catalog)
-    return producers.start_feed_to_topic(*inputs, _topic(args.topic), _stream(args), args.wiki).wait()
+    ends = _feed(spark, args), read_catalog(spark, args.catalog), _topic(args.topic)
+    return producers.start_feed_to_topic(*ends, _stream(args), args.wiki).wait()
 
 
-@_command("feed", "catalog", "output", "wiki", "checkpoint", "interval")
+@_command("feed", "catalog", "output", "wiki", *_STREAMING)
 def feed_trending(spark: SparkSession, args: Namespace) -> dict:
     """Keep the trending list current straight from the change feed."""
-    inputs = _feed(spark, args.feed), read_catalog(spark, args.catalog)
+    inputs = _feed(spark, args), read_catalog(spark, args.catalog)
     target = trending.trending_table(spark, args.output)
     return trending.start_feed_trending(*inputs, target, _stream(args), args.wiki).wait()
 
@@ -215,13 +219,13 @@ def _parser() -> ArgumentParser:
 
 def _add_settings(command: ArgumentParser, settings: type) -> None:
     for setting in fields(settings):
-        flag, default = f"--{_dashed(setting.name)}", setting.default
-        if is_dataclass(setting.type):
-            _add_settings(command, setting.type)
-        elif setting.type is bool:
+        flag, kind, default = f"--{_dashed(setting.name)}", setting.type, setting.default
+        if is_dataclass(kind):
+            _add_settings(command, kind)
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
-            command.add_argument(flag, type=setting.type, default=default, help=f"default: {default}")
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def _settings(settings: type, args: Namespace):
@@ -247,17 +251,18 @@ def _store(spark: SparkSession, location: str) -> Store:
     return JdbcStore(spark, location, {name: value for name, value in login.items() if value})
 
 
-def _topic(location: str) -> Topic:
+def _topic(location: str, batch_limit: int | None = None) -> Topic:
     url = urlsplit(location)
-    if url.scheme == "kafka":
-        return KafkaTopic(url.netloc, url.path.lstrip("/"))
-    return FolderTopic(location)
+    if url.scheme != "kafka":
+        return FolderTopic(location, batch_limit)
+    limits = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+    return KafkaTopic(url.netloc, url.path.lstrip("/"), options=limits)
 
 
-def _feed(spark: SparkSession, location: str) -> DataFrame:
-    source = _topic(location)
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    source = _topic(args.feed, args.batch_limit)
     if isinstance(source, FolderTopic):
-        return read_file_stream(spark, location, TABLES["feed_lines"])
+        return read_file_stream(spark, args.feed, TABLES["feed_lines"], args.batch_limit)
     return source.subscribe(spark).withColumnsRenamed({"message_id": "line_id", "payload": "line"})
 
 

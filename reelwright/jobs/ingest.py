@@ -62,7 +62,7 @@ def ingest_rating_lines(lines: DataFrame, lake: FolderStore) -> dict[str, int]:
 
     Lines that the lake already holds are passed over, so loading a file again doubles nothing.
     """
-    parsed = parse_rating_lines(lines)
+    parsed = checkpoint(parse_rating_lines(lines))
     accepted, quarantined = run_together(
         lake.spark,
         lambda: _add_new_lines(delivered_ratings(lake), parsed.where("accepted")),
@@ -80,7 +80,7 @@ def merge_rating_lines(lines: DataFrame, ratings: DataFrame, lake: FolderStore)
     table = latest_ratings_table(lake)
     if not table.exists():
         table.replace(latest_ratings(ratings).withColumn("action", F.lit("kept")))
-    parsed = parse_rating_lines(lines)
+    parsed = checkpoint(parse_rating_lines(lines))
     merged, quarantined = run_together(
         lake.spark,
         lambda: table.replace(merge_latest_ratings(table.read(), parsed.where("accepted"))),

@@ -28,10 +28,12 @@ def trend_scores(
     messages up to the event's own count, even where arrival times are out of order.
     """
     events = checkpoint(events.select("movie_id", "message_id", "received_sec"))
-    slices = block_count(events.sparkSession, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
+    spark = events.sparkSession
+    slices = block_count(spark, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
     lane, by_time = ["movie_id", "lane"], ["at", "message_id"]
-    marks = slice_in_order(_marks(_with_runs(events, slices), window_seconds), lane + by_time, slices)
-    counted = with_total_before(marks, "below", F.col("counts"), lane, by_time)
+    marks = _marks(_with_runs(events, slices), window_seconds)
+    sliced = slice_in_order(marks, lane + by_time, slices)
+    counted = with_total_before(sliced, "below", F.col("counts"), lane, by_time)
 
     def below(edge: int) -> Column:
         return F.sum(F.when(F.col("edge") == edge, F.col("below")))
@@ -56,7 +58,7 @@ def _marks(events: DataFrame, window_seconds: int) -> DataFrame:
 
     Each run is a lane, and with a steady clock there are no others. Otherwise runs also meet in
     the lanes of a binary tree over the run numbers, where the left half is counted and the right
-    half probes. An event thus meets each earlier run exactly once, in a logarithmic number of lanes.
+    half probes. An event thus meets each earlier run exactly once, in log(runs) lanes.
     """
     levels = (events.agg(F.max("run")).first()[0] or 0).bit_length()
     run, second = F.col("run"), F.col("received_sec")

@@ -1,4 +1,4 @@
-"""The speed view's row format: a list as JSON cells ``rec:0``, ``rec:1``, ... and an update time."""
+"""The speed view's rows: a list as JSON cells ``rec:0``, ``rec:1``, ... and an update time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def encode_rows(entries: DataFrame) -> DataFrame:
     The update time is the highest ``updated_at``, or 0. An entry without a ``rank_pos`` gives only
     its time, which is how an empty list is written.
     """
-    content = format_object(movie_id=F.col("movie_id"), title=F.col("title"), score=json_number("score"))
+    score = json_number("score")
+    content = format_object(movie_id=F.col("movie_id"), title=F.col("title"), score=score)
     entry = F.when(F.isnotnull("rank_pos"), F.struct("rank_pos", content.alias("content")))
 
     def cell(name: Column, text: Column) -> Column:

@@ -1,17 +1,20 @@
 """Movies that are liked by the same users, counted exactly without a row for each pair of likes.
 
 The counts are the product of the user-by-movie matrix with itself. Users are cut into shards of
-bounded size, and a task adds up one shard's counts for a block of movies in a reusable array. A hot
-movie is thus counted in every shard at once, and a heavy user is one array of distinct movies.
+bounded size, and a task adds up one shard's counts for a block of movies, one movie at a time. A
+hot movie is thus counted in every shard at once, and a heavy user is one array of distinct movies.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.partitioning import block_count, block_of
+from reelwright.operators.partitioning import block_count, block_of, every_block
 from reelwright.operators.ranking import top_per_group
 from reelwright.operators.ratings import WELL_LIKED, liked_ratings
 from reelwright.sources.folders import checkpoint
@@ -22,6 +25,8 @@ LIKES_PER_SHARD = 8_000_000
 _ADDITIONS_PER_TASK = 50_000_000
 _ADDITIONS_WORTH_A_TASK = 200_000
 
+_MOVIES_PER_BATCH = 64
+
 
 def co_liked_movies(
     ratings: DataFrame,
@@ -38,19 +43,13 @@ def co_liked_movies(
     shards = block_count(spark, likes, likes_per_shard, likes_per_shard)
     blocks = block_count(spark, additions // shards, _ADDITIONS_PER_TASK, _ADDITIONS_WORTH_A_TASK)
 
-    # A single shard has the full counts, so it need emit only the winners and the movie itself.
-    keep = limit + 1 if shards == 1 else None
+    # A single shard has the full counts, so it need emit only the winners.
+    keep = limit if shards == 1 else None
     first_tile = block_of(shards, "user_id") * blocks
-    counts = (
-        baskets.select("liked", F.explode(F.sequence(first_tile, first_tile + blocks - 1)))
-        .toDF("liked", "tile")
-        .repartitionById(shards * blocks, "tile")
-        .groupBy("tile")
-        .applyInArrow(
-            lambda key, shard: _count_tile(shard["liked"], key[0].as_py() % blocks, blocks, keep),
-            "movie_id bigint, other_id bigint, common_users bigint",
-        )
-        .where(F.col("movie_id") != F.col("other_id"))
+    copies = baskets.withColumn("block", every_block(blocks))
+    counts = copies.repartitionById(shards * blocks, first_tile + F.col("block")).mapInArrow(
+        partial(_count_tile, blocks=blocks, keep=keep),
+        "movie_id bigint, other_id bigint, common_users bigint",
     )
     if shards > 1:
         counts = counts.groupBy("movie_id", "other_id").agg(
@@ -64,21 +63,31 @@ def co_liked_movies(
     )
 
 
-def _count_tile(baskets: pa.ChunkedArray, block: int, blocks: int, keep: int | None) -> pa.Table:
-    """For every ``blocks``-th movie of a shard, how many of its fans there like each movie."""
-    sizes = pc.list_value_length(baskets).to_numpy()
+def _count_tile(
+    batches: Iterator[pa.RecordBatch], blocks: int, keep: int | None
+) -> Iterator[pa.RecordBatch]:
+    """For one block of a shard's movies, how many of a movie's fans there like each other movie."""
+    batches = list(batches)
+    if not batches:
+        return
+    shard = pa.Table.from_batches(batches)
+    sizes = pc.list_value_length(shard["liked"]).to_numpy()
     ends = sizes.cumsum()
-    movie_ids, likes = np.unique(pc.list_flatten(baskets).to_numpy(), return_inverse=True)
-    fans_by_movie = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(likes)]
-    fan_lists = np.split(fans_by_movie, np.bincount(likes).cumsum()[:-1])
-    found = [np.empty((3, 0), dtype=np.int64)]
-    for movie in range(block, len(movie_ids), blocks):
-        fans = fan_lists[movie]
-        lengths = sizes[fans]
-        positions = np.repeat(ends[fans] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        common = np.bincount(likes[positions])
+    movie_ids, likes = np.unique(pc.list_flatten(shard["liked"]).to_numpy(), return_inverse=True)
+    users_by_movie = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(likes)]
+    fans = np.split(users_by_movie, np.bincount(likes).cumsum()[:-1])
+
+    def partners(movie: int) -> np.ndarray:
+        lengths = sizes[fans[movie]]
+        shifts = np.repeat(ends[fans[movie]] - lengths.cumsum(), lengths)
+        common = np.bincount(likes[shifts + np.arange(len(shifts))])
+        common[movie] = 0
         others = np.flatnonzero(common)
         if keep and len(others) > keep:
             others = others[np.argpartition(others - common[others] * len(common), keep)[:keep]]
-        found.append(np.stack(np.broadcast_arrays(movie_ids[movie], movie_ids[others], common[others])))
-    return pa.table(list(np.hstack(found)), names=["movie_id", "other_id", "common_users"])
+        return np.stack(np.broadcast_arrays(movie_ids[movie], movie_ids[others], common[others]))
+
+    own = range(shard["block"][0].as_py(), len(movie_ids), blocks)
+    for start in range(0, len(own), _MOVIES_PER_BATCH):
+        columns = np.hstack([partners(movie) for movie in own[start : start + _MOVIES_PER_BATCH]])
+        yield pa.record_batch(list(columns), names=["movie_id", "other_id", "common_users"])

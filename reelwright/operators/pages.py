@@ -164,7 +164,8 @@ def recommend_pages(users: DataFrame, views: Views) -> DataFrame:
     ]
     poster = null_if_empty("poster_url").alias("poster_url")
     title = F.when(F.col("section") == "live", F.col("stored_title")).otherwise(F.col("title"))
-    return with_catalog(reduce(DataFrame.unionByName, sections), views.movies, "title", poster).select(
+    entries = reduce(DataFrame.unionByName, sections)
+    return with_catalog(entries, views.movies, "title", poster).select(
         "user_id",
         "section",
         "slot",
@@ -187,6 +188,7 @@ def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
     cards = batch_cards(views, users).withColumn("score", json_number("score"))
     batch, live = F.coalesce("batch", F.array()), F.coalesce("live", F.array())
     realtime = F.transform(live, lambda entry: entry.dropFields("rank_pos"))
+    payload = format_object(user_id=F.col("user_id"), batch=batch, realtime=realtime)
     return (
         users.join(packed("batch", cards), "user_id", "left")
         .join(packed("live", _live_entries(views, users)), "user_id", "left")
@@ -194,7 +196,7 @@ def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
             "user_id",
             batch["movie_id"].alias("batch_ids"),
             live["movie_id"].alias("live_ids"),
-            format_object(user_id=F.col("user_id"), batch=batch, realtime=realtime).alias("payload"),
+            payload.alias("payload"),
         )
     )
 

@@ -94,7 +94,7 @@ def popular_by_genre(
 
 
 def most_rated(view: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` movies of a :func:`movies_view` with most ratings; none if it is not positive."""
+    """The ``limit`` movies of a :func:`movies_view` with most ratings; none if it is below 1."""
     return top_rows(view, [F.desc("num_ratings"), "movie_id"], max(limit, 0))
 
 
@@ -132,7 +132,8 @@ def popular_history(
     calendar = priors.agg(F.collect_list("at")).scalar()
 
     def still_holds(at: Column) -> Column:
-        return (at.month >= F.col("month")) & F.coalesce(at.month < F.col("next_change"), F.lit(True))
+        unchanged = F.isnull("next_change") | (at.month < F.col("next_change"))
+        return (at.month >= F.col("month")) & unchanged
 
     votes = F.col("num_ratings")
     standings = (

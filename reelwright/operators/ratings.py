@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.times import utc_date
-from reelwright.operators.partitioning import broadcast_if_small
+from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.ranking import lowest_rows, top_per_group
 from reelwright.sources.csv_files import RATINGS_HEADER
 
@@ -59,7 +59,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         for index, (name, (kind, _)) in enumerate(_LINE_FIELDS.items())
     }
     return (
-        lines.where(~F.col("line").isin("", ",".join(RATINGS_HEADER)))
+        spread(lines)
+        .where(~F.col("line").isin("", ",".join(RATINGS_HEADER)))
         .withColumn("accepted", F.col("line").rlike(rf"\A{layout}\z"))
         .withColumn("fields", fields)
         .withColumns(values)

@@ -3,18 +3,21 @@
 A message is a redelivery if an earlier one, kept or not, has the same key and payload and was
 received within the horizon of it. Time is cut into buckets as wide as the horizon. Of the copies in
 one bucket only the first can survive, and only copies in the two neighbouring buckets can still
-rule it out. Both checks are aggregates, so even a flood of copies is never paired up or sorted.
+rule it out. So even a flood of copies shrinks to one row per bucket and is never paired up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.times import HOUR, MICROS_PER_SECOND, floor_to
+from reelwright.operators.partitioning import broadcast_if_small, spread
+from reelwright.sources.folders import materialize
+from reelwright.sources.topics import MESSAGE_COLUMNS
 
 HORIZON_SECONDS = 6 * HOUR
 
 SIGHTING_KEYS = ["digest", "bucket"]
-SIGHTING_SCHEMA = "digest string, bucket bigint, earliest bigint, latest bigint"
+SIGHTING_SCHEMA = "digest binary, bucket bigint, earliest bigint, latest bigint"
 
 
 def fingerprint(messages: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -22,48 +25,56 @@ def fingerprint(messages: DataFrame, horizon_seconds: int = HORIZON_SECONDS) ->
     parts = ["message_key", "payload"]
     lengths = [F.coalesce(F.octet_length(part), F.lit(-1)).cast("string") for part in parts]
     micros = F.unix_micros("received_at")
-    return messages.withColumns(
+    return spread(messages).withColumns(
         {
-            "digest": F.sha2(F.concat_ws(":", *lengths, *parts), 256),
+            "digest": F.unhex(F.sha2(F.concat_ws(":", *lengths, *parts), 256)),
             "micros": micros,
             "bucket": floor_to(micros, horizon_seconds * MICROS_PER_SECOND),
         }
     )
 
 
-def sightings(fingerprinted: DataFrame, earlier: DataFrame) -> DataFrame:
-    """When each content of a batch was first and last seen in each bucket, ``earlier`` included."""
-    touched = earlier.join(fingerprinted.select(SIGHTING_KEYS).distinct(), SIGHTING_KEYS)
-    both = _as_sightings(fingerprinted).drop("message_id").unionByName(touched)
-    return both.groupBy(SIGHTING_KEYS).agg(
-        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+def sightings(fingerprinted: DataFrame) -> DataFrame:
+    """Per content and bucket: its ``first`` message, and the ``earliest`` and ``latest`` times."""
+    return fingerprinted.groupBy(SIGHTING_KEYS).agg(
+        F.min_by(F.struct(*MESSAGE_COLUMNS, "micros"), "message_id").alias("first"),
+        F.min("micros").alias("earliest"),
+        F.max("micros").alias("latest"),
+    )
+
+
+def merge_sightings(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The time spans of a batch's :func:`sightings`, widened by those of ``earlier`` batches."""
+    before = earlier.toDF(*SIGHTING_KEYS, "old_earliest", "old_latest")
+    return current.join(before, SIGHTING_KEYS, "left").select(
+        *SIGHTING_KEYS,
+        F.least("earliest", "old_earliest").alias("earliest"),
+        F.greatest("latest", "old_latest").alias("latest"),
     )
 
 
 def first_deliveries(
-    fingerprinted: DataFrame, earlier: DataFrame, horizon_seconds: int = HORIZON_SECONDS
+    fingerprinted: DataFrame,
+    current: DataFrame,
+    earlier: DataFrame,
+    horizon_seconds: int = HORIZON_SECONDS,
 ) -> DataFrame:
-    """The messages that are no redeliveries, given the :func:`sightings` of all ``earlier`` ones."""
+    """The new messages of a batch, given its ``current`` sightings and ``earlier`` ones."""
     horizon = horizon_seconds * MICROS_PER_SECOND
-    firsts = fingerprinted.groupBy(SIGHTING_KEYS).agg(
-        F.min("message_id").alias("first_id"), F.min_by("micros", "message_id").alias("micros")
-    )
-    bucket, micros = F.col("bucket"), F.col("micros")
-    within_reach = F.explode(F.array(bucket - horizon, bucket, bucket + horizon))
-    came_before = F.coalesce(F.col("message_id") < F.col("first_id"), F.lit(True))
-    is_near = (F.col("latest") >= micros - horizon) & (F.col("earliest") <= micros + horizon)
-    ruled_out = (
-        _as_sightings(fingerprinted)
-        .unionByName(earlier, allowMissingColumns=True)
-        .join(firsts.withColumn("bucket", within_reach), SIGHTING_KEYS)
-        .where(came_before & is_near)
-        .select("first_id")
-        .distinct()
-    )
-    kept = firsts.join(ruled_out, "first_id", "left_anti").select("first_id").toDF("message_id")
-    return fingerprinted.drop("micros", *SIGHTING_KEYS).join(kept, "message_id")
+    opens, closes = F.col("at") - horizon, F.col("at") + horizon
 
+    def probes(*steps: int) -> DataFrame:
+        buckets = F.explode(F.array(*[F.col("bucket") + step * horizon for step in steps]))
+        rows = current.select("digest", buckets, "first.message_id", "first.micros")
+        return rows.toDF(*SIGHTING_KEYS, "candidate", "at")
 
-def _as_sightings(fingerprinted: DataFrame) -> DataFrame:
-    span = [F.col("micros").alias("earliest"), F.col("micros").alias("latest")]
-    return fingerprinted.select(*SIGHTING_KEYS, *span, "message_id")
+    overlaps = (F.col("latest") >= opens) & (F.col("earliest") <= closes)
+    by_earlier_batch = probes(-1, 0, 1).join(earlier, SIGHTING_KEYS).where(overlaps)
+    # Few contents occur in adjacent buckets, so the batch is seldom shuffled to check them.
+    contested = materialize(probes(-1, 1).join(current, SIGHTING_KEYS, "left_semi"))
+    by_this_batch = fingerprinted.join(broadcast_if_small(contested), SIGHTING_KEYS).where(
+        (F.col("message_id") < F.col("candidate")) & F.col("micros").between(opens, closes)
+    )
+    ruled_out = by_earlier_batch.select("candidate").union(by_this_batch.select("candidate"))
+    candidates = current.select("first.*").drop("micros")
+    return candidates.join(ruled_out.distinct().toDF("message_id"), "message_id", "left_anti")

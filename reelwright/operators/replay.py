@@ -24,6 +24,7 @@ from reelwright.sources.folders import checkpoint
 
 EVENTS_PER_SLICE = 500_000
 _EVENTS_WORTH_A_TASK = 1_000
+_BYTES_PER_SPAN = 32
 _COMBINATIONS_KEPT = 4096
 _EVENT_COLUMNS = ["message_id", "user_id", "movie_id", "rating"]
 
@@ -36,11 +37,12 @@ def replay_live_lists(
 ) -> DataFrame:
     """Add to each event the ``list_length`` just before it, and its movie's ``rank_pos`` there."""
     events = checkpoint(events.select(_EVENT_COLUMNS))
-    slices = block_count(events.sparkSession, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
+    spark = events.sparkSession
+    slices = block_count(spark, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
     gain = F.when(F.col("rating") >= LIKED, F.col("rating") - NEUTRAL)
     sliced = slice_in_order(events, ["user_id", "message_id"], slices).withColumn("gain", gain)
     genres = pools.movies.select("movie_id", split_genres("genres").alias("genres"))
-    steps = sliced.unionByName(_carried_over(sliced), allowMissingColumns=True)
+    steps = sliced.unionByName(_carried_over(sliced, slices), allowMissingColumns=True)
     steps = steps.join(broadcast_if_small(genres), "movie_id", "left")
     copies = pools.pools.withColumn("slice", every_block(slices))
     return (
@@ -55,13 +57,14 @@ def replay_live_lists(
     )
 
 
-def _carried_over(sliced: DataFrame) -> DataFrame:
-    """For each slice that continues a user: that user's earlier movies, each with its total gain."""
-    spans = sliced.groupBy("user_id").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
+def _carried_over(sliced: DataFrame, slices: int) -> DataFrame:
+    """For each slice that continues a user: their earlier movies, each with its total gain."""
+    ends = [F.min("slice").alias("first"), F.max("slice").alias("last")]
+    spanning = sliced.groupBy("user_id").agg(*ends).where("first < last")
     so_far = Window.partitionBy("user_id", "movie_id").orderBy("slice")
     holds_until = F.coalesce(F.lead("slice").over(so_far), "last")
     return (
-        sliced.join(spans.where("first < last"), "user_id")
+        sliced.join(broadcast_if_small(spanning, _BYTES_PER_SPAN * slices), "user_id")
         .where("slice < last")
         .groupBy("user_id", "movie_id", "slice", "last")
         .agg(F.sum("gain").alias("gain"))
@@ -109,7 +112,8 @@ class _Candidates:
 
     def __init__(self, pools: pa.Table):
         members = dict(zip(pools["genre"].to_pylist(), pools["pool"].to_pylist()))
-        self._places = {movie: at for at, movie in enumerate(sorted(set().union(*members.values())))}
+        pooled = sorted(set().union(*members.values()))
+        self._places = {movie: place for place, movie in enumerate(pooled)}
         self._pools = {genre: sum(map(self.bit, pool)) for genre, pool in members.items()}
         self._tiers = lru_cache(_COMBINATIONS_KEPT)(self._split_into_tiers)
 

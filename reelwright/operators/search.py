@@ -42,8 +42,8 @@ def search_titles(
     is_match = F.when(F.isnull("regex"), F.contains("text", "pattern")).otherwise(
         F.regexp_like("text", "regex")
     )
-    matches = _rarest_gram(options, index).join(index, "gram").where(is_match)
-    found = matches.select("keyword", "movie_id", "num_ratings")
+    candidates = _rarest_gram(options, index).join(broadcast_if_small(index), "gram")
+    found = candidates.where(is_match).select("keyword", "movie_id", "num_ratings")
     best = top_per_group(found, ["keyword"], [F.desc("num_ratings"), "movie_id"], limit)
     shown = best.drop("num_ratings").join(broadcast_if_small(titles), "movie_id")
     return shown.select("keyword", "rank_pos", *view.columns)
@@ -65,5 +65,6 @@ def _rarest_gram(options: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _grams(text: str, character: str, length: Column) -> Column:
-    """Every run, overlapping or not, of ``length`` characters that match the regex ``character``."""
-    return F.regexp_extract_all(text, F.format_string("(?s)(?=(%s{%d})).?", F.lit(character), length))
+    """Every run of ``length`` characters that match the regex ``character``; runs may overlap."""
+    run_ahead = F.format_string("(?s)(?=(%s{%d})).?", F.lit(character), length)
+    return F.regexp_extract_all(text, run_ahead)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.vectors import squared_distance, to_matrix
+from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.ratings import SEED
 from reelwright.sources.folders import checkpoint
 
@@ -27,16 +28,17 @@ def taste_segments(
     if users.isEmpty():
         centres = np.zeros((1, 1))
     else:
-        points = users.select(array_to_vector("features").alias("features"))
+        points = spread(users).select(array_to_vector("features").alias("features"))
         centres = np.array(KMeans(k=segments, seed=seed, maxIter=12).fit(points).clusterCenters())
     for _ in range(_MAX_REFINEMENTS):
-        assigned = checkpoint(users.select("user_id", "features", _nearest(centres).alias("segment")))
+        assigned = checkpoint(spread(users).withColumn("segment", _nearest(centres)))
         mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
         means = checkpoint(
             assigned.groupBy("segment").agg(F.count("*").alias("num_users"), mean.alias("mean"))
         )
         distance = squared_distance("features", "mean")
-        members = assigned.join(F.broadcast(means), "segment").withColumn("distance", distance)
+        lookup = broadcast_if_small(means, 2 * centres.nbytes)
+        members = assigned.join(lookup, "segment").withColumn("distance", distance)
         used = sorted(means.collect())
         if not used:
             break

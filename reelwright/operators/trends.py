@@ -43,7 +43,7 @@ def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
 
 
 def latest_window(rows: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The rows within the window that ends at the newest of them, so an idle list stays as it is."""
+    """The rows in the window that ends at the newest of them, so an idle list stays as it is."""
     return rows.where(F.col("received_sec") >= _newest(rows) - window_seconds)
 
 

@@ -9,8 +9,7 @@ from reelwright.operators.pages import searches
 from reelwright.operators.posters import MOST_RATED_TARGETS
 from reelwright.operators.search import search_titles
 from reelwright.plans.sql_parts import MOVIE_GENRES, RATING_DATE, rounded, stripped
-from reelwright.sources.folders import scratch_folder
-from reelwright.sources.stores import FolderStore
+from reelwright.plans.workspace import new_store
 from reelwright.sources.tables import read_table, table_path
 
 
@@ -41,7 +40,7 @@ FROM movies LEFT JOIN ({RATING_TOTALS_SQL}) USING (movie_id)
 
 
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie's weighted rating and the prior behind it, as a score for other rankings."""
+    """Every rated movie's weighted rating and the prior behind it, for use in other rankings."""
     return popularity.weighted_ratings(rating_totals(spark, data_dir))
 
 
@@ -129,7 +128,8 @@ def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _search_sql(fold: str, columns: str) -> str:
     return f"""
 SELECT keyword,
-       row_number() OVER (PARTITION BY keyword ORDER BY num_ratings DESC, movie_id)::INT AS rank_pos,
+       row_number() OVER (PARTITION BY keyword ORDER BY num_ratings DESC, movie_id)::INT
+           AS rank_pos,
        {columns}
 FROM (SELECT DISTINCT keyword, {fold.format("keyword")} AS pattern
       FROM (SELECT {stripped("keyword")} AS keyword FROM page_requests WHERE route = '/search'))
@@ -194,7 +194,7 @@ GROUP BY genre QUALIFY rank_pos <= 15
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three report datasets, and return them as one table of labels and amounts."""
-    store = FolderStore(spark, scratch_folder(spark))
+    store = new_store(spark)
     build_reports(table_path(data_dir, "ratings"), table_path(data_dir, "movies"), store)
 
     def report(name: str, amount: str, **labels: str) -> DataFrame:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import feed
 from reelwright.operators.pages import with_posters
-from reelwright.operators.partitioning import spread
 from reelwright.plans.sql_parts import SPACE, epoch_seconds, json_field, json_object, stripped
 from reelwright.plans.trends import trending_list_sql
+from reelwright.plans.workspace import one_run, spread_stream
 from reelwright.sources.folders import scratch_folder
 from reelwright.sources.tables import read_table, stream_table
 from reelwright.sources.topics import FolderTopic
 from reelwright.streaming import producers, trending
-from reelwright.streaming.runner import StreamOptions
 
 
 def decode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +102,9 @@ FROM ({CHANGE_RECORDS_SQL})
 def feed_to_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into trend messages; return them as read back, with their values parsed."""
     topic = FolderTopic(scratch_folder(spark))
-    lines, movies = _spread_lines(spark, data_dir), read_table(spark, data_dir, "movies")
-    producers.start_feed_to_topic(lines, movies, topic, StreamOptions(scratch_folder(spark))).wait()
+    lines = spread_stream(spark, data_dir, "feed_lines")
+    movies = read_table(spark, data_dir, "movies")
+    producers.start_feed_to_topic(lines, movies, topic, one_run(spark)).wait()
     fields = "movieId bigint, title string, wiki_title string, wiki_user string, timestamp bigint"
     return (
         topic.read(spark)
@@ -127,8 +127,9 @@ FROM ({MATCHED_EDITS_SQL})
 def feed_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed straight into the trending list; return the final list with posters."""
     target = trending.trending_table(spark, scratch_folder(spark))
-    lines, movies = stream_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "movies")
-    trending.start_feed_trending(lines, movies, target, StreamOptions(scratch_folder(spark))).wait()
+    lines = stream_table(spark, data_dir, "feed_lines")
+    movies = read_table(spark, data_dir, "movies")
+    trending.start_feed_trending(lines, movies, target, one_run(spark)).wait()
     return with_posters(target.read().drop("updated_at"), movies)
 
 
@@ -143,15 +144,10 @@ FROM ({trending_list_sql(_FEED_EVENTS)}) JOIN movies USING (movie_id)
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed with fixed memory; return the pages with about 0.5% of all edits or more."""
     target = trending.hot_pages_table(spark, scratch_folder(spark))
-    lines = _spread_lines(spark, data_dir)
-    trending.start_hot_pages(lines, target, StreamOptions(scratch_folder(spark))).wait()
+    lines = spread_stream(spark, data_dir, "feed_lines")
+    trending.start_hot_pages(lines, target, one_run(spark)).wait()
     return target.read()
 
 
-def _spread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = stream_table(spark, data_dir, "feed_lines")
-    return spread(lines, sized_like=read_table(spark, data_dir, "feed_lines"))
-
-
 def _looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.look_up_titles(decode_change_feed(spark, data_dir), title_index(spark, data_dir))

@@ -14,11 +14,11 @@ from reelwright.plans.sql_parts import (
     rounded,
 )
 from reelwright.plans.trends import TRENDING_LIST_SQL
+from reelwright.plans.workspace import one_run
 from reelwright.sources.folders import checkpoint, scratch_folder
 from reelwright.sources.tables import read_table, stream_table, table_path
 from reelwright.sources.topics import FolderTopic
 from reelwright.streaming import personal, speed_layer
-from reelwright.streaming.runner import StreamOptions
 
 
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def genre_recommendations_backfill(spark: SparkSession, data_dir: str) -> DataFr
 
 def _live_lists_sql(ratings: str) -> str:
     return f"""
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS rank_pos,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS rank_pos,
        movie_id, title, score
 FROM (SELECT user_id, movie_id, {rounded("sum(weight)", 3)} AS score
       FROM ({_affinity_sql(ratings)}) JOIN ({GENRE_INDEX_SQL}) USING (genre)
@@ -76,8 +77,8 @@ def stream_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     """Stream the topic, and return each user's final list of unseen movies in their genres."""
     target = personal.live_lists_table(spark, scratch_folder(spark))
     messages = stream_table(spark, data_dir, "topic_messages")
-    movies, options = read_table(spark, data_dir, "movies"), StreamOptions(scratch_folder(spark))
-    personal.start_live_lists(messages, movies, target, options).wait()
+    movies = read_table(spark, data_dir, "movies")
+    personal.start_live_lists(messages, movies, target, one_run(spark)).wait()
     return target.read().select("user_id", F.inline("entries"))
 
 
@@ -88,8 +89,8 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and return each user's final genre weights and seen movies."""
     target = personal.profiles_table(spark, scratch_folder(spark))
     messages = stream_table(spark, data_dir, "topic_messages")
-    movies, options = read_table(spark, data_dir, "movies"), StreamOptions(scratch_folder(spark))
-    personal.start_user_profiles(messages, movies, target, options).wait()
+    movies = read_table(spark, data_dir, "movies")
+    personal.start_user_profiles(messages, movies, target, one_run(spark)).wait()
     return target.read()
 
 
@@ -114,7 +115,7 @@ REPLAYED_LISTS_SQL = f"""
 WITH events AS ({RATING_EVENTS}),
 earlier AS (
     SELECT now.message_id AS user_id, past.movie_id, past.rating
-    FROM events now JOIN events past ON now.user_id = past.user_id AND past.message_id < now.message_id
+    FROM events now JOIN events past USING (user_id) WHERE past.message_id < now.message_id
 )
 SELECT message_id, events.user_id, events.movie_id, rating, count(rank_pos)::INT AS list_length,
        min(rank_pos) FILTER (lists.movie_id = events.movie_id) AS rank_pos
@@ -148,8 +149,8 @@ def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = speed_layer.speed_view(spark, target)
     view.replace(read_table(spark, data_dir, "speed_rows"))
     source = FolderTopic(table_path(data_dir, "topic_messages"))
-    movies, options = read_table(spark, data_dir, "movies"), StreamOptions(scratch_folder(spark))
-    speed_layer.start_speed_layer(source, movies, target, options).wait()
+    movies = read_table(spark, data_dir, "movies")
+    speed_layer.start_speed_layer(source, movies, target, one_run(spark)).wait()
     return decode_rows(view.read())
 
 

@@ -16,15 +16,15 @@ from reelwright.plans.catalog import (
     popular_movies,
 )
 from reelwright.plans.sql_parts import json_field, json_object, stripped
+from reelwright.plans.workspace import new_store
 from reelwright.sources.folders import checkpoint, scratch_folder
 from reelwright.sources.poster_service import PosterService, recorded_service
-from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table, table_path
 
 
 def ingest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the links into a lake table with one poster-service id per movie, and return it."""
-    lake = FolderStore(spark, scratch_folder(spark))
+    lake = new_store(spark)
     return ingest.ingest_links(table_path(data_dir, "movie_links"), lake)
 
 

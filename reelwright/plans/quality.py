@@ -77,8 +77,8 @@ FROM (SELECT movie_id, count(user_id) AS num_users, min(rank_pos) AS best_rank,
 
 def cold_start_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many recommendation requests found no list, and how many need not have."""
-    tables = (read_table(spark, data_dir, name) for name in ("page_requests", "batch_lists", "ratings"))
-    return list_quality.cold_start_rate(*tables)
+    names = ("page_requests", "batch_lists", "ratings")
+    return list_quality.cold_start_rate(*[read_table(spark, data_dir, name) for name in names])
 
 
 COLD_START_RATE_SQL = f"""

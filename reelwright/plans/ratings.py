@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from reelwright.jobs import ingest
 from reelwright.operators import audience, co_likes, ratings
 from reelwright.plans.sql_parts import COMPLETE_RATINGS, RATING_DATE
+from reelwright.plans.workspace import new_store
 from reelwright.sources.csv_files import read_ratings, write_ratings
 from reelwright.sources.folders import join_path, scratch_folder
-from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered lines into a lake, and return each as it was accepted or quarantined."""
-    lake = FolderStore(spark, scratch_folder(spark))
+    lake = new_store(spark)
     ingest.ingest_rating_lines(read_table(spark, data_dir, "rating_lines"), lake)
     accepted = ingest.delivered_ratings(lake).read().withColumn("accepted", F.lit(True))
     rejected = ingest.quarantined_lines(lake).read().withColumn("accepted", F.lit(False))
@@ -29,7 +29,8 @@ SELECT line_id, accepted,
        CASE WHEN accepted THEN fields[3]::DOUBLE END AS rating,
        CASE WHEN accepted THEN nullif(fields[4], '')::BIGINT END AS rated_at
 FROM (SELECT line_id,
-             [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS fields,
+             [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')]
+                 AS fields,
              len(fields) = 4 AND fields[1] ~ '^\d{1,18}$' AND fields[2] ~ '^\d{1,18}$'
                  AND fields[3] ~ '^-?\d+(\.\d+)?$' AND fields[4] ~ '^\d{0,18}$' AS accepted
       FROM rating_lines WHERE line NOT IN ('', 'userId,movieId,rating,timestamp'))
@@ -39,7 +40,7 @@ FROM (SELECT line_id,
 def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie once the delivered lines are merged in."""
     lines = read_table(spark, data_dir, "rating_lines")
-    lake = FolderStore(spark, scratch_folder(spark))
+    lake = new_store(spark)
     return ingest.merge_rating_lines(lines, read_table(spark, data_dir, "ratings"), lake)
 
 
@@ -127,7 +128,7 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated raters per genre, by year and for all time, answered from stored sketches."""
-    store = FolderStore(spark, scratch_folder(spark))
+    store = new_store(spark)
     movies = read_table(spark, data_dir, "movies")
     sketches = audience.genre_year_sketches(read_table(spark, data_dir, "ratings"), movies)
     store.replace("genre_year_sketches", sketches)

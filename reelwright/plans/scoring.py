@@ -72,7 +72,9 @@ def recommend_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.recommend(read_model(spark, data_dir), users=users)
 
 
-BEST_FOR_REQUESTERS_SQL = _best_movies_sql(f"user_id IN (SELECT user_id FROM ({RECOMMEND_REQUESTS}))")
+BEST_FOR_REQUESTERS_SQL = _best_movies_sql(
+    f"user_id IN (SELECT user_id FROM ({RECOMMEND_REQUESTS}))"
+)
 
 
 def recommend_eligible(spark: SparkSession, data_dir: str) -> DataFrame:

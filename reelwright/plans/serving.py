@@ -17,14 +17,15 @@ from reelwright.plans.catalog import (
     popular_movies,
 )
 from reelwright.plans.sql_parts import STORED_ENTRIES, epoch_seconds
-from reelwright.sources.folders import materialize, scratch_folder
-from reelwright.sources.stores import FolderStore
+from reelwright.plans.workspace import new_store
+from reelwright.sources.folders import materialize
 from reelwright.sources.tables import has_table, read_table
 
 
 def batch_list_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display cards for the first 20 entries of every stored batch list."""
-    return pages.batch_cards(_views(spark, data_dir, movies=materialize(movies_view(spark, data_dir))))
+    movies = materialize(movies_view(spark, data_dir))
+    return pages.batch_cards(_views(spark, data_dir, movies=movies))
 
 
 _BATCH_ENTRIES = """
@@ -66,7 +67,8 @@ LEFT JOIN movies USING (movie_id) WHERE place <= 40
 
 def popular_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display cards for the 12 popular movies that a cold start gets."""
-    return pages.popular_cards(_views(spark, data_dir, popular_movies=popular_movies(spark, data_dir)))
+    popular = popular_movies(spark, data_dir)
+    return pages.popular_cards(_views(spark, data_dir, popular_movies=popular))
 
 
 POPULAR_CARDS_SQL = f"""
@@ -97,7 +99,8 @@ SELECT 'popular' AS section, rank_pos AS slot, movie_id, title AS label, avg_rat
        poster_url
 FROM ({POPULAR_CARDS_SQL})
 UNION ALL SELECT 'trending', * FROM ({TRENDING_CARDS_SQL}) WHERE rank_pos <= 24
-UNION ALL SELECT 'stats', unnest([1, 2, 3]), NULL, unnest(['num_movies', 'num_users', 'num_ratings']),
+UNION ALL SELECT 'stats', unnest([1, 2, 3]), NULL,
+                 unnest(['num_movies', 'num_users', 'num_ratings']),
                  unnest([num_movies, num_users, num_ratings]), NULL
           FROM ({DATASET_TOTALS_SQL})
 """
@@ -161,10 +164,10 @@ def encode_speed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = spread(read_table(spark, data_dir, "batch_lists"))
     titled = pages.with_catalog(lists, read_table(spark, data_dir, "movies"), "title")
     updated_at = F.unix_seconds("generated_at").alias("updated_at")
-    store = FolderStore(spark, scratch_folder(spark))
+    store = new_store(spark)
     store.replace("rows", cells.encode_rows(titled.select("*", cells.user_row_key(), updated_at)))
-    is_entry = F.col("name") != cells.UPDATED_CELL
-    entry = F.from_json(F.when(is_entry, F.col("content")), "movie_id long, title string, score double")
+    text = F.when(F.col("name") != cells.UPDATED_CELL, F.col("content"))
+    entry = F.from_json(text, "movie_id bigint, title string, score double")
     written = store.read("rows").select("row_key", F.inline("cells"))
     return written.withColumn("entry", entry).select(*written.columns, "entry.*")
 
@@ -175,8 +178,8 @@ SELECT user_id::VARCHAR AS row_key,
        to_json(struct_pack(movie_id, title, score))::VARCHAR AS content, movie_id, title, score
 FROM (SELECT * REPLACE ({_JSON_SCORE}) FROM batch_lists) LEFT JOIN movies USING (movie_id)
 UNION ALL
-SELECT user_id::VARCHAR, 'rec:updated_at', coalesce({epoch_seconds("max(generated_at)")}, 0)::VARCHAR,
-       NULL, NULL, NULL
+SELECT user_id::VARCHAR, 'rec:updated_at',
+       coalesce({epoch_seconds("max(generated_at)")}, 0)::VARCHAR, NULL, NULL, NULL
 FROM batch_lists GROUP BY user_id
 """
 

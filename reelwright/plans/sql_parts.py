@@ -9,7 +9,7 @@ def stripped(text: str) -> str:
 
 
 def rounded(number: str, places: int) -> str:
-    """SQL that rounds a double half up, going by its decimal digits."""
+    """SQL for a double rounded half up, going by its decimal digits."""
     return f"round(({number})::VARCHAR::DECIMAL(38, 20), {places})::DOUBLE"
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelwright.jobs.ingest import ingest_messages
 from reelwright.operators.events import MALFORMED
 from reelwright.operators.factor_model import error_measures
-from reelwright.operators.partitioning import spread
 from reelwright.operators.popularity import avg_rating
 from reelwright.plans.scoring import read_model
 from reelwright.plans.sql_parts import (
@@ -17,18 +16,17 @@ from reelwright.plans.sql_parts import (
     dot,
     rounded,
 )
+from reelwright.plans.workspace import new_store, one_run, spread_stream
 from reelwright.sources.folders import scratch_folder
-from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table, stream_table
 from reelwright.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from reelwright.sources.versioned import VersionedTable
 from reelwright.streaming import monitoring, producers, redeliveries
-from reelwright.streaming.runner import StreamOptions
 
 
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the archived topic into events and a quarantine; return every message's fate."""
-    lake = FolderStore(spark, scratch_folder(spark))
+    lake = new_store(spark)
     ingest_messages(read_table(spark, data_dir, "topic_messages"), lake)
     malformed = lake.read("malformed_messages").select("message_id", F.lit(MALFORMED).alias("kind"))
     return lake.read("events").drop("received_at").unionByName(malformed, allowMissingColumns=True)
@@ -44,11 +42,10 @@ FROM ({MESSAGES})
 
 
 def publish_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored ratings as messages; return them as read back, with their values parsed."""
+    """Publish the stored ratings; return the messages as read back, with their values parsed."""
     topic = FolderTopic(scratch_folder(spark))
-    ratings = stream_table(spark, data_dir, "ratings")
-    ratings = spread(ratings, sized_like=read_table(spark, data_dir, "ratings"))
-    producers.start_rating_backfill(ratings, topic, _options(spark)).wait()
+    ratings = spread_stream(spark, data_dir, "ratings")
+    producers.start_rating_backfill(ratings, topic, one_run(spark)).wait()
     fields = "userId bigint, movieId bigint, rating double, event_type string"
     return (
         topic.read(spark)
@@ -61,7 +58,8 @@ def publish_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and return the final totals of messages by kind."""
     target = monitoring.counters_table(spark, scratch_folder(spark))
-    monitoring.start_counters(_messages(spark, data_dir), target, _options(spark)).wait()
+    messages = spread_stream(spark, data_dir, "topic_messages")
+    monitoring.start_counters(messages, target, one_run(spark)).wait()
     totals = target.read()
     return totals.agg(*[F.sum(name).alias(name) for name in totals.columns]).fillna(0)
 
@@ -77,7 +75,8 @@ FROM ({MESSAGES})
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and return it without the copies that came within six hours of another."""
     sink = VersionedTable(spark, scratch_folder(spark), MESSAGE_SCHEMA)
-    redeliveries.start_dropping_redeliveries(_messages(spark, data_dir), sink, _options(spark)).wait()
+    messages = stream_table(spark, data_dir, "topic_messages")
+    redeliveries.start_dropping_redeliveries(messages, sink, one_run(spark)).wait()
     return sink.read().drop("received_at")
 
 
@@ -95,7 +94,8 @@ def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's ratings into the batch totals, and return each movie's fresh figures."""
     target = monitoring.movie_totals_table(spark, scratch_folder(spark))
     ratings = read_table(spark, data_dir, "ratings")
-    monitoring.start_movie_totals(_messages(spark, data_dir), ratings, target, _options(spark)).wait()
+    messages = stream_table(spark, data_dir, "topic_messages")
+    monitoring.start_movie_totals(messages, ratings, target, one_run(spark)).wait()
     return target.read().select("movie_id", "num_ratings", "live_ratings", avg_rating())
 
 
@@ -112,7 +112,8 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and return the saved model's coverage and error on it, hour by hour."""
     target = monitoring.model_error_table(spark, scratch_folder(spark))
     model = read_model(spark, data_dir)
-    monitoring.start_model_error(_messages(spark, data_dir), model, target, _options(spark)).wait()
+    messages = stream_table(spark, data_dir, "topic_messages")
+    monitoring.start_model_error(messages, model, target, one_run(spark)).wait()
     num_events = F.col("num_ratings").alias("num_events")
     return target.read().select("hour_start", num_events, "scored", *error_measures())
 
@@ -128,11 +129,13 @@ GROUP BY 1
 
 
 def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream requests and ratings; return the recommended movies rated within an hour of showing."""
+    """Stream requests and ratings; return the shown movies that were rated within an hour."""
     target = monitoring.uptake_table(spark, scratch_folder(spark))
-    streams = stream_table(spark, data_dir, "page_requests"), _messages(spark, data_dir)
+    requests = stream_table(spark, data_dir, "page_requests")
+    messages = spread_stream(spark, data_dir, "topic_messages")
     lists = read_table(spark, data_dir, "batch_lists")
-    monitoring.start_uptake(*streams, lists, target, _options(spark), max_delay=None).wait()
+    job = monitoring.start_uptake(requests, messages, lists, target, one_run(spark), max_delay=None)
+    job.wait()
     return target.read()
 
 
@@ -142,11 +145,3 @@ FROM ({RATING_EVENTS}) JOIN ({SHOWN_MOVIES}) USING (user_id, movie_id)
 JOIN ({RECOMMEND_REQUESTS}) USING (user_id)
 WHERE epoch_us(received_at) - epoch_us(requested_at) BETWEEN 0 AND 3600e6
 """
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")
-
-
-def _options(spark: SparkSession) -> StreamOptions:
-    return StreamOptions(scratch_folder(spark))

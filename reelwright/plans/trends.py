@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.operators import bursts, trends
 from reelwright.operators.events import decode_trends
 from reelwright.plans.sql_parts import TREND_EVENTS
+from reelwright.plans.workspace import one_run
 from reelwright.sources.folders import checkpoint, scratch_folder
 from reelwright.sources.tables import read_table, stream_table
 from reelwright.streaming import trending
-from reelwright.streaming.runner import StreamOptions
 
 
 def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and return the final 40 movies with most trend events in six hours."""
     target = trending.trending_table(spark, scratch_folder(spark))
     messages = stream_table(spark, data_dir, "topic_messages")
-    trending.start_trending(messages, target, StreamOptions(scratch_folder(spark))).wait()
+    trending.start_trending(messages, target, one_run(spark)).wait()
     return target.read()
 
 
@@ -75,7 +75,7 @@ def stream_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     target = trending.hourly_trends_table(spark, scratch_folder(spark))
     late = trending.late_events_table(spark, scratch_folder(spark))
     messages = stream_table(spark, data_dir, "topic_messages")
-    trending.start_hourly_trends(messages, target, late, StreamOptions(scratch_folder(spark))).wait()
+    trending.start_hourly_trends(messages, target, late, one_run(spark)).wait()
     return target.read()
 
 

@@ -23,10 +23,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path or glob matches anything."""
-    file_system, location = hadoop_path(spark, path)
-    return bool(file_system.globStatus(location))
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
+    return glob(spark, join_path(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder), pattern))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -36,16 +41,9 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return posixpath.join(folder, f"{{{name}}}") if file_system.isFile(location) else path
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
-    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    file_system, location = hadoop_path(spark, join_path(literal_folder, pattern))
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
 def require_inputs(spark: SparkSession, **paths: str) -> None:
     """Raise ``FileNotFoundError`` naming every input whose path or glob matches nothing."""
-    missing = [f"{name} ({path})" for name, path in paths.items() if not exists(spark, path)]
+    missing = [f"{name} ({path})" for name, path in paths.items() if not any(glob(spark, path))]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 

@@ -36,7 +36,7 @@ class FolderStore:
     def read(self, name: str) -> DataFrame | None:
         """Every file of the view's folder. A half-written view counts as missing."""
         path = join_path(self.folder, name)
-        if find(self.spark, path, "_temporary") or not find(self.spark, path, "[^_.]*"):
+        if any(find(self.spark, path, "_temporary")) or not any(find(self.spark, path, "[^_.]*")):
             return None
         return self.spark.read.parquet(path)
 
@@ -74,11 +74,8 @@ class JdbcStore:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Load the table anew. If its columns still fit, it keeps its indexes and grants."""
         old = self.read(name)
-        writer = rows.write.options(
-            truncate=old is not None and old.columns == rows.columns,
-            numPartitions=self.connections,
-            batchsize=10_000,
-        )
+        fits = old is not None and old.columns == rows.columns
+        writer = rows.repartition(self.connections).write.options(truncate=fits, batchsize=10_000)
         writer.jdbc(self.url, name, "overwrite", dict(self.properties))
 
     def _sql_state(self, failure) -> str | None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.schemas import TABLES
-from reelwright.sources.folders import exists, join_path, stream_path
+from reelwright.sources.folders import glob, join_path, stream_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the named table."""
-    return exists(spark, table_path(data_dir, name))
+    return any(glob(spark, table_path(data_dir, name)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +49,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def conform(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
-    """``rows`` with exactly the declared columns. Missing ones are null; no table is an empty one."""
+    """``rows`` with exactly the declared columns. Missing ones are null; ``None`` is empty."""
     declared = empty_table(spark, schema)
     if rows is None:
         return declared

@@ -53,7 +53,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that keeps the producer's own ids and times, as there is no broker to set them."""
+        """A writer that keeps the producer's ids and times, as no broker sets them."""
         rows = messages.select(*MESSAGE_COLUMNS)
         return rows.writeStream.format("parquet").option("path", self.path)
 
@@ -71,7 +71,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream. Only a consumer without a checkpoint uses the starting offsets."""
+        """The messages as a stream. Only a new consumer uses the starting offsets."""
         options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

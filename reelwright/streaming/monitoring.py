@@ -47,7 +47,9 @@ def uptake_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema)
 
 
-def start_counters(messages: DataFrame, target: VersionedTable, options: StreamOptions) -> RunningJob:
+def start_counters(
+    messages: DataFrame, target: VersionedTable, options: StreamOptions
+) -> RunningJob:
     """Replace a :func:`counters_table` after each batch. The totals live in the checkpoint."""
     totals = decode_events(messages).agg(*event_counts())
     return options.write_stateful(totals, target.replace, "complete")
@@ -56,7 +58,7 @@ def start_counters(messages: DataFrame, target: VersionedTable, options: StreamO
 def start_movie_totals(
     messages: DataFrame, ratings: DataFrame, target: KeyedTable, options: StreamOptions
 ) -> RunningJob:
-    """Add streamed ratings to a :func:`movie_totals_table`, which starts from stored ``ratings``."""
+    """Add streamed ratings to a :func:`movie_totals_table`, which starts from ``ratings``."""
     if not target.exists():
         target.replace(rating_totals(ratings).withColumn("live_ratings", F.lit(0)))
 
@@ -117,5 +119,6 @@ def start_uptake(
     )
     deadline = F.col("requested_at") + F.expr(f"interval {within_seconds} seconds")
     meet = [asked[key] == taken_up[key] for key in ("user_id", "bucket", "salt")]
-    pairs = asked.join(taken_up, [*meet, F.col("received_at").between(F.col("requested_at"), deadline)])
+    in_time = F.col("received_at").between(F.col("requested_at"), deadline)
+    pairs = asked.join(taken_up, [*meet, in_time])
     return options.write_stateful(pairs.drop(asked.user_id), target.append, "append")

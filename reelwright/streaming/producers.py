@@ -16,7 +16,9 @@ def start_feed_to_topic(
 ) -> RunningJob:
     """Publish a trend message for each edit of a catalog movie's page. Reports seen and matched."""
     records = look_up_titles(decode_feed(lines, wiki), checkpoint(title_index(movies)))
-    counted = records.observe("feed", F.count("*").alias("seen"), F.count("movie_id").alias("matched"))
+    counted = records.observe(
+        "feed", F.count("*").alias("seen"), F.count("movie_id").alias("matched")
+    )
     messages = encode_trend_events(matched_edits(counted)).withColumns(
         {"message_id": F.col("line_id"), "received_at": F.timestamp_seconds("received_sec")}
     )

@@ -10,6 +10,7 @@ from reelwright.operators.redeliveries import (
     SIGHTING_SCHEMA,
     fingerprint,
     first_deliveries,
+    merge_sightings,
     sightings,
 )
 from reelwright.sources.folders import cached
@@ -37,16 +38,15 @@ def start_dropping_redeliveries(
     bucket = F.col("bucket")
 
     def handle(batch: DataFrame, tag: str) -> dict[str, int] | None:
-        with cached(fingerprint(batch, horizon_seconds)) as rows:
+        with cached(fingerprint(batch, horizon_seconds)) as rows, cached(sightings(rows)) as seen:
             received, first, last = rows.agg(F.count("*"), F.min(bucket), F.max(bucket)).first()
             if not received:
                 return None
             earlier = memory.read().where(bucket.between(first - horizon, last + horizon))
             # The sink goes first: once a batch is remembered, all of it looks redelivered.
-            with cached(first_deliveries(rows, earlier, horizon_seconds)) as fresh:
-                kept = sink.append(fresh, tag).count()
+            kept = sink.append(first_deliveries(rows, seen, earlier, horizon_seconds), tag).count()
             still_needed = bucket >= first - horizon - retention_seconds * MICROS_PER_SECOND
-            memory.upsert(sightings(rows, earlier), tag, keep=still_needed)
+            memory.upsert(merge_sightings(seen, earlier), tag, keep=still_needed)
         return {"kept": kept, "dropped": received - kept}
 
     return options.for_each_batch(messages, handle)

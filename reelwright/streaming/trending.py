@@ -34,7 +34,9 @@ def hourly_trends_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def late_events_table(spark: SparkSession, path: str) -> VersionedTable:
     """The trend events that arrived too late for the window."""
-    schema = "message_id bigint, received_sec bigint, movie_id bigint, title string, event_sec bigint"
+    schema = (
+        "message_id bigint, received_sec bigint, movie_id bigint, title string, event_sec bigint"
+    )
     return VersionedTable(spark, path, schema)
 
 

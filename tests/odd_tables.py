@@ -52,9 +52,9 @@ PAGES = [
     7,
 ]
 KEYWORDS = [
-    *["ROAD", " road\t", "z_ro", "cafe", "CAFÉ", "é", "e", "%", "_", "%%_", "_" * 30, "100%", "l_s"],
+    *["ROAD", " road\t", "z_ro", "cafe", "CAFÉ", "é", "e", "%", "_", "%%_", "_" * 30, "100%"],
     *["\\", "k\\s", '"', "(19", ".", "[a]", "o%o%o", "n _ r", "🌙", "two_lines", "x" * 601, "夜"],
-    *["", NO_BREAK, None, "\N{COMBINING ACUTE ACCENT}", "no such movie"],
+    *["", NO_BREAK, None, "\N{COMBINING ACUTE ACCENT}", "no such movie", "l_s"],
 ]
 BROKEN = [None, "", "null", "[]", "ping", "{}", '{"movieId": 1', '{"movieId": 1} and more']
 
@@ -124,12 +124,15 @@ def _ratings(draw: Random) -> list[tuple]:
         for row in scattered
     ]
     for movie, votes in [(0, 2500), (1, 1000), (3, 1200), (6, 990), (900, 1100)]:
-        rows += [(_user(draw), movie, draw.choice(STARS), draw.choice(times[2:5])) for _ in range(votes)]
+        rows += [
+            (_user(draw), movie, draw.choice(STARS), draw.choice(times[2:5])) for _ in range(votes)
+        ]
     return rows
 
 
 def _rating_lines(draw: Random) -> list[tuple]:
-    lines = [None, "", "userId,movieId,rating,timestamp", '"1","2","3.5",""', "1,2,3.,4", "1,2,.5,4"]
+    lines = [None, "", "userId,movieId,rating,timestamp", '"1","2","3.5",""']
+    lines += ["1,2,3.,4", "1,2,.5,4"]
     lines += ["1,2,3", "1,2,3,4,5", " 1,2,3,4", '"1,2",3,4', '""1"",2,3,4', "-1,2,3,4", "1,2,3,4\n"]
     lines += ["1" * 19 + ",2,3,4", "1" * 18 + ",002,-0.5,", "١,2,3,4", "1,2,1e1,4", "1,2,,4"]
     times = ["", 0, 1_700_000_000, 253_402_300_800]
@@ -161,11 +164,17 @@ def _messages(draw: Random) -> list[tuple]:
     for _ in range(500):
         sent = int(_instant(draw).timestamp())
         rating = {"userId": _user(draw), "movieId": _movie(draw), "rating": draw.choice(STARS)}
-        mark = draw.choice([{"event_type": "trending"}, {"event_type": "rating", "source": "wikipedia"}])
-        trend = {"movieId": _movie(draw), "title": draw.choice(TITLES[:12]), "timestamp": sent, **mark}
+        mark = draw.choice(
+            [{"event_type": "trending"}, {"event_type": "rating", "source": "wikipedia"}]
+        )
+        trend = {
+            "movieId": _movie(draw), "title": draw.choice(TITLES[:12]), "timestamp": sent, **mark
+        }
         fresh = (draw.choice([None, "", "k"]), _damaged(draw, draw.choice([rating, trend])))
         broken = (draw.choice([None, ""]), draw.choice(BROKEN))
-        contents.append(draw.choices([fresh, broken, draw.choice(contents[:8] or [fresh])], [7, 1, 2])[0])
+        contents.append(
+            draw.choices([fresh, broken, draw.choice(contents[:8] or [fresh])], [7, 1, 2])[0]
+        )
     return [(number * 7, _instant(draw), *content) for number, content in enumerate(contents)]
 
 
@@ -180,7 +189,9 @@ def _feed_lines(draw: Random) -> list[tuple]:
             "user": draw.choice(["Editor1", "Editor2", "Bot"]),
         }
         data = draw.choice(BROKEN) if draw.random() < 0.1 else _damaged(draw, record)
-        frame = draw.choice(["data: {}"] * 6 + ["data:{}", f"{NO_BREAK}data:\t{{}}\r", "DATA: {}", "{}"])
+        frame = draw.choice(
+            ["data: {}"] * 6 + ["data:{}", f"{NO_BREAK}data:\t{{}}\r", "DATA: {}", "{}"]
+        )
         lines.append(_sometimes_null(draw, frame.format(data)))
     return [(number * 3, _instant(draw), line) for number, line in enumerate(lines)]
 
@@ -196,11 +207,11 @@ def _batch_lists(draw: Random) -> list[tuple]:
     ranks = {0: range(1, 31), 2: range(1, 4), 3: range(2, 60, 2), 4: [25], USERS[-1]: [-1, 0, 9000]}
     ages = [timedelta(0)] * 9 + [timedelta(days=1), timedelta(days=1, microseconds=1)]
     scores = [None, float("nan"), *STARS]
-    return sound + [
-        (user, rank, _movie(draw), draw.choice(scores), _sometimes_null(draw, START - draw.choice(ages)))
-        for user, places in ranks.items()
-        for rank in places
-    ]
+
+    def entry() -> tuple:
+        return _movie(draw), draw.choice(scores), _sometimes_null(draw, START - draw.choice(ages))
+
+    return sound + [(user, rank, *entry()) for user, places in ranks.items() for rank in places]
 
 
 def _speed_rows(draw: Random) -> list[tuple]:
@@ -211,10 +222,14 @@ def _speed_rows(draw: Random) -> list[tuple]:
         return [{"name": name, "content": content()} for name in names]
 
     def content() -> str | None:
-        entry = {"movie_id": _movie(draw), "title": draw.choice(TITLES[:12]), "score": draw.choice(STARS)}
+        entry = {
+            "movie_id": _movie(draw), "title": draw.choice(TITLES[:12]), "score": draw.choice(STARS)
+        }
         return draw.choice(BROKEN) if draw.random() < 0.15 else _damaged(draw, entry)
 
-    lengths = {"0": 30, "2": 3, "5": 4, "77": 25, "007": 2, "-3": 2, "9" * 20: 2, "__TRENDING__": 55}
+    lengths = {
+        "0": 30, "2": 3, "5": 4, "77": 25, "007": 2, "-3": 2, "9" * 20: 2, "__TRENDING__": 55
+    }
     return [("1", []), *[(key, cells(length)) for key, length in lengths.items()]]
 
 

@@ -55,8 +55,12 @@ def test_the_written_lists_are_the_best_of_the_saved_model(spark, trained):
     model = load_model(spark, model_path)
     expected = []
     for user, taste, _ in tuples(model.users):
-        ranked = sorted((-np.dot(taste, traits), movie) for movie, traits, _ in tuples(model.movies))
-        expected += [(user, n, movie, round(-cost, 4)) for n, (cost, movie) in enumerate(ranked[:20], 1)]
+        ranked = sorted(
+            (-np.dot(taste, traits), movie) for movie, traits, _ in tuples(model.movies)
+        )
+        expected += [
+            (user, n, movie, round(-cost, 4)) for n, (cost, movie) in enumerate(ranked[:20], 1)
+        ]
     assert_rows(store.read("user_recommendations").drop("generated_at"), expected)
 
 
@@ -69,7 +73,8 @@ def test_the_candidate_floor_and_the_user_limit(inputs, store):
 
 def test_the_daily_run_copes_without_any_ratings(empty_dir, store):
     paths = table_path(empty_dir, "ratings"), table_path(empty_dir, "movies")
-    assert list(batch_views.daily_retrain(*paths, store, QUICK).values()) == [0, 0, 0, None, None, 3]
+    metrics = batch_views.daily_retrain(*paths, store, QUICK)
+    assert list(metrics.values()) == [0, 0, 0, None, None, 3]
 
 
 def test_missing_inputs_are_named_before_any_work(inputs, store, tmp_path):
@@ -122,9 +127,12 @@ def test_the_chain_stops_at_a_failed_stage_and_posters_survive_reruns(
 
 
 def test_loading_the_same_lines_again_doubles_nothing(table, store):
-    lines = [(1, "a.csv", "userId,movieId,rating,timestamp"), (2, "a.csv", '1,"2",3.5,'), (3, "a.csv", "1;2")]
+    texts = ["userId,movieId,rating,timestamp", '1,"2",3.5,', "1;2"]
+    lines = [(number, "a.csv", text) for number, text in enumerate(texts, 1)]
     first = ingest.ingest_rating_lines(table(lines, "rating_lines"), store)
-    again = ingest.ingest_rating_lines(table([*lines, (2, "b.csv", "1,2,3.5,")], "rating_lines"), store)
+    again = ingest.ingest_rating_lines(
+        table([*lines, (2, "b.csv", "1,2,3.5,")], "rating_lines"), store
+    )
     assert (first, again) == ({"accepted": 1, "quarantined": 1}, {"accepted": 1, "quarantined": 0})
     assert_rows(ingest.quarantined_lines(store).read(), lines[2:])
     assert ingest.delivered_ratings(store).read().count() == 2
@@ -154,5 +162,7 @@ def test_refreshing_twice_leaves_whole_new_lists_and_no_old_ranks(spark, odd_dir
     for _ in range(2):
         changes = refresh_lists(lists, read_model(spark, odd_dir))
     kept = "SELECT * EXCLUDE generated_at FROM batch_lists ANTI JOIN user_factors USING (user_id)"
-    assert_matches_sql(lists.read().drop("generated_at"), f"{BEST_MOVIES_SQL} UNION ALL {kept}", odd_dir)
+    assert_matches_sql(
+        lists.read().drop("generated_at"), f"{BEST_MOVIES_SQL} UNION ALL {kept}", odd_dir
+    )
     assert changes.where(F.col("retained") != F.col("old_movies")).isEmpty()

@@ -38,20 +38,27 @@ def test_loading_the_lake(run, tmp_path):
     assert run("load-catalog", "catalog", lake=tmp_path) == {"movies": 45}
     assert run("load-links", "links", lake=tmp_path)["links"] > 0
     assert run("load-ratings", "lines", lake=tmp_path) == {"accepted": 152, "quarantined": 13}
-    assert set(run("merge-ratings", "lines", "ratings", lake=tmp_path)) == {"inserted", "updated", "kept"}
+    actions = run("merge-ratings", "lines", "ratings", lake=tmp_path)
+    assert set(actions) == {"inserted", "updated", "kept"}
 
 
 def test_from_a_csv_sample_to_served_pages(spark, run, odd_dir, database, tmp_path, monkeypatch):
-    sample, views, topic, speed = (tmp_path / name for name in ("sample.csv", "views", "topic", "speed"))
+    sample, views, topic, speed = (
+        tmp_path / name for name in ("sample.csv", "views", "topic", "speed")
+    )
     run("sample", "ratings", output=sample, rows=3000)
-    metrics = run("retrain", "catalog", ratings=sample, views=views, rank=2, iterations=1, popularity_floor=5)
+    metrics = run(
+        "retrain", "catalog", ratings=sample, views=views, rank=2, iterations=1, popularity_floor=5
+    )
     assert (metrics["num_ratings"], metrics["als_rank"]) == (3000, 2)
     history = run("history", ratings=sample, views=views, per_user=2)
     assert history["history_rows"] == 2 * history["history_users"] > 0
 
     replies = read_table(spark, odd_dir, "poster_replies")
     monkeypatch.setattr(cli, "http_service", lambda url, key: recorded_service(replies))
-    counts = run("fetch-posters", "links", views=views, service_url="unused", work=tmp_path / "work")
+    counts = run(
+        "fetch-posters", "links", views=views, service_url="unused", work=tmp_path / "work"
+    )
     assert counts["posters_found"] > 0
     assert run("publish", views=views, serving=database.url)["stats"] == 6
 
@@ -67,11 +74,13 @@ def test_from_a_csv_sample_to_served_pages(spark, run, odd_dir, database, tmp_pa
 def test_feed_jobs_and_reports(spark, run, tmp_path):
     inputs = "feed", "catalog"
     direct = run("feed-trending", *inputs, output=tmp_path / "trending", checkpoint=tmp_path / "a")
-    assert run("feed-to-topic", *inputs, topic=tmp_path / "topic", checkpoint=tmp_path / "b") == direct
+    relayed = run("feed-to-topic", *inputs, topic=tmp_path / "topic", checkpoint=tmp_path / "b")
+    assert relayed == direct
     assert trending_table(spark, str(tmp_path / "trending")).read().count() > 0
     run("reports", "ratings", "catalog", output=tmp_path / "reports", floor=1)
     assert spark.read.parquet(str(tmp_path / "reports" / "popular_report")).count() == 15
 
 
 def test_a_kafka_address_gives_a_consumer_at_the_latest_offset():
-    assert cli._topic("kafka://a:9092,b:9092/events") == KafkaTopic("a:9092,b:9092", "events", "latest")
+    topic = cli._topic("kafka://a:9092,b:9092/events")
+    assert topic == KafkaTopic("a:9092,b:9092", "events", "latest")

@@ -25,7 +25,9 @@ def assert_last_column_is_near(estimated, exact):
 
 
 def test_movie_audience(spark, data_dir):
-    exact = f"SELECT movie_id, count(*), count(DISTINCT user_id) FROM ({COMPLETE_RATINGS}) GROUP BY 1"
+    exact = f"""
+        SELECT movie_id, count(*), count(DISTINCT user_id) FROM ({COMPLETE_RATINGS}) GROUP BY 1
+    """
     estimated = ratings.approx_movie_audience(spark, data_dir)
     assert_last_column_is_near(tuples(estimated), tuples(run_sql(exact, data_dir)))
 
@@ -49,7 +51,8 @@ def test_activity_quantiles(spark, data_dir):
         assert [row[0] for row in own] == ([10, 25, 50, 75, 90, 99] if len(counts) else [])
         for percentile, population, value in own:
             assert population == len(counts) and value in counts
-            assert np.mean(counts < value) - 0.001 <= percentile / 100 <= np.mean(counts <= value) + 0.001
+            assert np.mean(counts < value) <= percentile / 100 + 0.001
+            assert np.mean(counts <= value) >= percentile / 100 - 0.001
 
 
 def test_the_split_is_whole_fair_and_independent_of_partitioning(spark, sample_dir):
@@ -85,6 +88,8 @@ def test_the_shortlist_grows_when_tastes_are_diverse(table):
         spiky = np.random.default_rng(seed).random((count, 24)) ** 8
         return enumerate((spiky / np.linalg.norm(spiky, axis=1, keepdims=True)).tolist())
 
-    model = FactorModel(table(directions(3000, 1), "user_factors"), table(directions(4000, 2), "movie_factors"))
+    model = FactorModel(
+        table(directions(3000, 1), "user_factors"), table(directions(4000, 2), "movie_factors")
+    )
     lists = scoring.recommend(model, candidates=scoring.shortlist(model, pilot_size=30))
     assert share_of_good_rows(model, lists) > 0.95

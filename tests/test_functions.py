@@ -34,7 +34,8 @@ def test_strip_removes_every_kind_of_white_space_but_only_at_the_ends(apply):
 
 
 def test_fold_accents_drops_marks_and_case(apply):
-    assert apply(text.fold_accents("value"), ["CAFÉ Ünïon", "Øß", None]) == ["cafe union", "øß", None]
+    folded = apply(text.fold_accents("value"), ["CAFÉ Ünïon", "Øß", None])
+    assert folded == ["cafe union", "øß", None]
 
 
 def test_year_and_key_of_catalog_titles(apply):
@@ -87,7 +88,8 @@ def test_wildcard_regex_agrees_with_plain_backtracking(table, draw):
 
     pairs = [(word("ab%%__.\\(^$🌙", 5), word("aab_%.\\(^$\n🌙", 9)) for _ in range(400)]
     found = F.regexp_like("title", text.wildcard_regex("pattern"))
-    for pattern, title, matches in table(pairs, "pattern string, title string").select("*", found).collect():
+    tried = table(pairs, "pattern string, title string").select("*", found)
+    for pattern, title, matches in tried.collect():
         regex = "".join({"%": ".*", "_": "."}.get(char, re.escape(char)) for char in pattern)
         assert matches == bool(re.search(regex, title, re.DOTALL)), (pattern, title)
 
@@ -121,7 +123,8 @@ def test_parse_object_agrees_with_a_strict_parser(apply, draw):
     # The documents are made up, and many are broken on purpose.
     values = ["1", "-0", "1.0", "1e2", str(2**63 - 1), str(2**63), '"1"', '"NaN"', '""', "true"]
     values += ["null", "[1]", '{"i": 5}', r'"\"\\\n"', "NaN", "01", "'x'", '"a\tb"', r'"\q"', ""]
-    frames = ["{%s}"] * 8 + [" {%s}\n", "{%s", "{%s,}", "{%s} x", "{%s}]", "{%s},{}", "[{%s}]", "%s"]
+    frames = ["{%s}"] * 8
+    frames += [" {%s}\n", "{%s", "{%s,}", "{%s} x", "{%s}]", "{%s},{}", "[{%s}]", "%s"]
 
     def document():
         names = draw.choices("inwIx", k=draw.randrange(4))
@@ -133,13 +136,16 @@ def test_parse_object_agrees_with_a_strict_parser(apply, draw):
 
 
 def test_format_object_writes_nulls_and_only_real_numbers(apply):
-    written = apply(format_object(score=json_number("value")), [-1.5, None, np.nan, np.inf], "double")
+    written = apply(
+        format_object(score=json_number("value")), [-1.5, None, np.nan, np.inf], "double"
+    )
     assert written == ['{"score":-1.5}'] + ['{"score":null}'] * 3
 
 
 def test_vector_expressions_and_conversions(table):
     rows = table([([1.0, 2.0], [3.0, 0.5])], "a array<float>, b array<float>")
-    assert tuple(rows.select(vectors.dot("a", "b"), vectors.squared_distance("a", "b")).first()) == (4, 6.25)
+    measured = rows.select(vectors.dot("a", "b"), vectors.squared_distance("a", "b"))
+    assert tuple(measured.first()) == (4, 6.25)
     matrix = np.arange(6.0).reshape(3, 2)
     assert (vectors.to_matrix(vectors.to_vectors(matrix)[1:]) == matrix[1:]).all()
 

@@ -54,18 +54,24 @@ def enrich(store, tmp_path):
 
 
 def posters(store):
-    return dict(store.read("movies").where("poster_url <> ''").select("movie_id", "poster_url").collect())
+    return dict(
+        store.read("movies").where("poster_url <> ''").select("movie_id", "poster_url").collect()
+    )
 
 
 def test_how_lookups_end(table):
     scripts = {
         "after a wait": [(429, 4, None), (429, None, None), (200, None, BODY)],
         "gone": [(404, None, None), (401, None, None)],
-        "too late": [(500, None, None), (None, None, None), (200, None, "<html>"), (200, None, BODY)],
+        "too late": [
+            (500, None, None), (None, None, None), (200, None, "<html>"), (200, None, BODY)
+        ],
         "bare": [(200, None, '{"poster_path": null}')],
     }
     flat = [(name, *reply) for name, script in scripts.items() for reply in script]
-    service = recorded_service(table([(n, *reply) for n, reply in enumerate(flat)], "poster_replies"))
+    service = recorded_service(
+        table([(n, *reply) for n, reply in enumerate(flat)], "poster_replies")
+    )
     ids = table([(name,) for name in [*scripts, "gone", "silent"]], "tmdb_id string")
     expected = [
         ("after a wait", "found", 3, 7.0, "/p.jpg"),
@@ -106,7 +112,8 @@ def test_a_refused_key_stops_the_job_and_saved_waves_are_not_fetched_again(spark
     saved = {row.tmdb_id for row in outcomes_table(spark, folder).read().collect()}
     assert 0 < len(saved) < 12
     assert run_lookups(ids, counting_service(tmp_path / "second"), folder, one_by_one).count() == 12
-    assert sorted([*saved, *(tmp_path / "second").read_text().split()]) == sorted(map(str, range(12)))
+    fetched_later = (tmp_path / "second").read_text().split()
+    assert sorted([*saved, *fetched_later]) == sorted(map(str, range(12)))
 
 
 def test_held_posters_are_fetched_only_by_force(store, enrich, tmp_path):
@@ -126,7 +133,9 @@ def test_a_stop_while_rewriting_a_catalog_without_posters_loses_nothing(
     store.replace("movies", view.drop("poster_url"))
     replace = FolderStore.replace
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(FolderStore, "replace", lambda self, name, rows: replace(self, name, failing(rows)))
+        patch.setattr(
+            FolderStore, "replace", lambda self, name, rows: replace(self, name, failing(rows))
+        )
         enrich()
     enrich()
     assert store.read("movies").count() == len(MOVIES) and set(posters(store)) == {1, 2, 3}

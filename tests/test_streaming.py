@@ -32,7 +32,14 @@ from reelwright.streaming.redeliveries import start_dropping_redeliveries
 from reelwright.streaming.runner import StreamOptions
 from tests.examples import MOVIES
 from tests.odd_tables import START
-from tests.support import arrow_table, assert_matches_sql, assert_rows, run_sql, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 PARTS = 3
 
@@ -56,19 +63,21 @@ class Deliveries:
         (self.folder / name).mkdir()
         return read_file_stream(self.spark, self.path(name), TABLES[name], files_per_batch=1)
 
-    def run(self, start, stop=True):
+    def run(self, start, *arguments, stop=True):
         """Deliver all parts to the job that ``start`` starts; returns its summed reports."""
         totals = Counter()
         for part in range(PARTS):
             for name in self.names:
                 rows = pq.read_table(table_path(self.data_dir, name))
                 rows, size = rows.sort_by(rows.column_names[0]), len(rows) // PARTS + 1
-                pq.write_table(rows.slice(part * size, size), self.folder / name / f"{part}.parquet")
+                pq.write_table(
+                    rows.slice(part * size, size), self.folder / name / f"{part}.parquet"
+                )
             if part == 1 and stop:
                 with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(runner, "_report", interrupt)
-                    start().wait()
-            totals.update(start().wait())
+                    start(*arguments, self.options).wait()
+            totals.update(start(*arguments, self.options).wait())
         return dict(totals)
 
     def expect(self, result, sql):
@@ -91,8 +100,10 @@ def test_speed_layer(spark, odd):
     target, source = odd.path("target"), FolderTopic(odd.path("topic_messages"))
     odd.stream("topic_messages")
     speed_layer.speed_view(spark, target).replace(odd.table("speed_rows"))
-    counts = odd.run(lambda: speed_layer.start_speed_layer(source, odd.table("movies"), target, odd.options))
-    odd.expect(decode_rows(speed_layer.speed_view(spark, target).read()), personal_plans.SPEED_VIEW_SQL)
+    counts = odd.run(speed_layer.start_speed_layer, source, odd.table("movies"), target)
+    odd.expect(
+        decode_rows(speed_layer.speed_view(spark, target).read()), personal_plans.SPEED_VIEW_SQL
+    )
     assert counts == odd.one_row(topic_plans.MESSAGE_COUNTS_SQL)
     assert speed_layer.quarantine(spark, target).read().count() == counts["malformed"]
 
@@ -104,8 +115,12 @@ def test_a_new_consumer_takes_over_the_view_and_an_empty_list_replaces_the_old(
         payloads = [json.dumps({"userId": user, "movieId": movie, "rating": 5}) for movie in movies]
         messages = [(number, START, None, payload) for number, payload in enumerate(payloads)]
         pq.write_table(arrow_table(messages, "topic_messages"), tmp_path / f"{name}.parquet")
-        source, options = FolderTopic(f"{tmp_path / name}.parquet"), StreamOptions(str(tmp_path / name))
-        speed_layer.start_speed_layer(source, table(MOVIES, "movies"), str(tmp_path), options).wait()
+        source, options = FolderTopic(
+            f"{tmp_path / name}.parquet"
+        ), StreamOptions(str(tmp_path / name))
+        speed_layer.start_speed_layer(
+            source, table(MOVIES, "movies"), str(tmp_path), options
+        ).wait()
         return speed_layer.speed_view(spark, str(tmp_path)).read()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -117,58 +132,70 @@ def test_a_new_consumer_takes_over_the_view_and_an_empty_list_replaces_the_old(
 
 
 def test_user_profiles(spark, odd):
-    target, messages = personal.profiles_table(spark, odd.path("target")), odd.stream("topic_messages")
-    odd.run(lambda: personal.start_user_profiles(messages, odd.table("movies"), target, odd.options))
+    target = personal.profiles_table(spark, odd.path("target"))
+    messages = odd.stream("topic_messages")
+    odd.run(personal.start_user_profiles, messages, odd.table("movies"), target)
     odd.expect(target.read(), personal_plans.USER_PROFILES_SQL)
 
 
 def test_live_lists(spark, odd):
-    target, messages = personal.live_lists_table(spark, odd.path("target")), odd.stream("topic_messages")
-    odd.run(lambda: personal.start_live_lists(messages, odd.table("movies"), target, odd.options))
+    target = personal.live_lists_table(spark, odd.path("target"))
+    messages = odd.stream("topic_messages")
+    odd.run(personal.start_live_lists, messages, odd.table("movies"), target)
     odd.expect(target.read().select("user_id", F.inline("entries")), personal_plans.LIVE_LISTS_SQL)
 
 
 def test_trending_keeps_only_the_window(spark, odd):
-    target, messages = trending.trending_table(spark, odd.path("target")), odd.stream("topic_messages")
-    odd.run(lambda: trending.start_trending(messages, target, odd.options))
+    target = trending.trending_table(spark, odd.path("target"))
+    messages = odd.stream("topic_messages")
+    odd.run(trending.start_trending, messages, target)
     odd.expect(target.read(), trend_plans.TRENDING_LIST_SQL)
-    kept = tuples(VersionedTable(spark, odd.options.state_path("window"), "received_sec long").read())
+    kept = tuples(
+        VersionedTable(spark, odd.options.state_path("window"), "received_sec long").read()
+    )
     assert kept[-1][0] - kept[0][0] <= 21_600
 
 
 def test_hourly_trends(spark, odd):
     target = trending.hourly_trends_table(spark, odd.path("target"))
-    late, messages = trending.late_events_table(spark, odd.path("late")), odd.stream("topic_messages")
-    odd.run(lambda: trending.start_hourly_trends(messages, target, late, odd.options))
+    late = trending.late_events_table(spark, odd.path("late"))
+    messages = odd.stream("topic_messages")
+    odd.run(trending.start_hourly_trends, messages, target, late)
     odd.expect(target.read(), trend_plans.HOURLY_TRENDS_SQL)
     assert late.read().count() == target.read().agg(F.sum("late")).first()[0] > 0
 
 
 def test_feed_trending(spark, odd):
-    target, lines = trending.trending_table(spark, odd.path("target")), odd.stream("feed_lines")
-    counts = odd.run(lambda: trending.start_feed_trending(lines, odd.table("movies"), target, odd.options))
+    target = trending.trending_table(spark, odd.path("target"))
+    lines = odd.stream("feed_lines")
+    counts = odd.run(trending.start_feed_trending, lines, odd.table("movies"), target)
     expected = f"SELECT * EXCLUDE poster_url FROM ({feed_plans.FEED_TRENDING_SQL})"
     odd.expect(target.read().drop("updated_at"), expected)
     assert counts == odd.one_row(f"SELECT seen, matched FROM ({feed_plans.FEED_FUNNEL_SQL})")
 
 
 def test_the_feed_gives_the_same_trends_through_the_topic(spark, odd):
-    topic, lines = FolderTopic(odd.path("topic")), odd.stream("feed_lines")
+    topic = FolderTopic(odd.path("topic"))
+    lines = odd.stream("feed_lines")
     movies = odd.table("movies")
-    counts = odd.run(lambda: producers.start_feed_to_topic(lines, movies, topic, odd.options), stop=False)
+    counts = odd.run(producers.start_feed_to_topic, lines, movies, topic, stop=False)
     assert counts == odd.one_row(f"SELECT seen, matched FROM ({feed_plans.FEED_FUNNEL_SQL})")
     assert topic.read(spark).count() == counts["matched"]
     target = trending.trending_table(spark, odd.path("target"))
-    trending.start_trending(topic.subscribe(spark), target, StreamOptions(odd.path("consumer"))).wait()
+    trending.start_trending(
+        topic.subscribe(spark), target, StreamOptions(odd.path("consumer"))
+    ).wait()
     expected = f"SELECT * EXCLUDE poster_url FROM ({feed_plans.FEED_TRENDING_SQL})"
     odd.expect(target.read().drop("updated_at"), expected)
 
 
 def test_rating_backfill(spark, odd):
-    topic, ratings = FolderTopic(odd.path("topic")), odd.stream("ratings")
-    counts = odd.run(lambda: producers.start_rating_backfill(ratings, topic, odd.options), stop=False)
+    topic = FolderTopic(odd.path("topic"))
+    ratings = odd.stream("ratings")
+    counts = odd.run(producers.start_rating_backfill, ratings, topic, stop=False)
     events = rating_events(decode_events(topic.read(spark)))
-    odd.expect(events.drop("message_id", "received_at"), f"SELECT * EXCLUDE rated_at FROM ({COMPLETE_RATINGS})")
+    expected = f"SELECT * EXCLUDE rated_at FROM ({COMPLETE_RATINGS})"
+    odd.expect(events.drop("message_id", "received_at"), expected)
     assert counts["published"] == events.select("message_id").distinct().count()
     assert counts["skipped"] == odd.table("ratings").count() - counts["published"] > 0
 
@@ -193,21 +220,24 @@ def test_hot_pages_among_more_pages_than_the_sketch_holds(spark, tmp_path):
     lines = [(n, START, "data: " + json.dumps(edit | {"title": page(n)})) for n in range(60_000)]
     feed = Deliveries(spark, tmp_path, write_tables(tmp_path / "data", feed_lines=lines))
     target, stream = trending.hot_pages_table(spark, feed.path("target")), feed.stream("feed_lines")
-    feed.run(lambda: trending.start_hot_pages(stream, target, feed.options))
-    expected = [("Hot", pytest.approx(20_000, abs=60), 60_000), ("Warm", pytest.approx(400, abs=60), 60_000)]
+    feed.run(trending.start_hot_pages, stream, target)
+    expected = [
+        ("Hot", pytest.approx(20_000, abs=60), 60_000), ("Warm", pytest.approx(400, abs=60), 60_000)
+    ]
     assert tuples(target.read()) == expected
 
 
 def test_counters(spark, odd):
-    target, messages = monitoring.counters_table(spark, odd.path("target")), odd.stream("topic_messages")
-    odd.run(lambda: monitoring.start_counters(messages, target, odd.options))
+    target = monitoring.counters_table(spark, odd.path("target"))
+    messages = odd.stream("topic_messages")
+    odd.run(monitoring.start_counters, messages, target)
     odd.expect(target.read(), topic_plans.MESSAGE_COUNTS_SQL)
 
 
 def test_movie_totals(spark, odd):
     target = monitoring.movie_totals_table(spark, odd.path("target"))
     messages = odd.stream("topic_messages")
-    odd.run(lambda: monitoring.start_movie_totals(messages, odd.table("ratings"), target, odd.options))
+    odd.run(monitoring.start_movie_totals, messages, odd.table("ratings"), target)
     totals = target.read().select("movie_id", "num_ratings", "live_ratings", avg_rating())
     odd.expect(totals, topic_plans.FRESH_MOVIE_STATS_SQL)
 
@@ -215,7 +245,7 @@ def test_movie_totals(spark, odd):
 def test_model_error(spark, odd):
     target = monitoring.model_error_table(spark, odd.path("target"))
     messages, model = odd.stream("topic_messages"), read_model(spark, odd.data_dir)
-    odd.run(lambda: monitoring.start_model_error(messages, model, target, odd.options))
+    odd.run(monitoring.start_model_error, messages, model, target)
     hours = target.read().withColumnRenamed("num_ratings", "num_events")
     hours = hours.select("hour_start", "num_events", "scored", *error_measures())
     odd.expect(hours, topic_plans.HOURLY_MODEL_ERROR_SQL)
@@ -224,14 +254,14 @@ def test_model_error(spark, odd):
 def test_uptake(spark, odd):
     target = monitoring.uptake_table(spark, odd.path("target"))
     streams = odd.stream("page_requests"), odd.stream("topic_messages")
-    odd.run(lambda: monitoring.start_uptake(*streams, odd.table("batch_lists"), target, odd.options))
+    odd.run(monitoring.start_uptake, *streams, odd.table("batch_lists"), target)
     odd.expect(target.read(), topic_plans.UPTAKE_SQL)
 
 
 def test_redeliveries(spark, odd):
     sink = VersionedTable(spark, odd.path("target"), MESSAGE_SCHEMA)
     messages = odd.stream("topic_messages")
-    counts = odd.run(lambda: start_dropping_redeliveries(messages, sink, odd.options))
+    counts = odd.run(start_dropping_redeliveries, messages, sink)
     odd.expect(sink.read().drop("received_at"), topic_plans.FIRST_DELIVERIES_SQL)
     kept = sink.read().count()
     assert counts == {"kept": kept, "dropped": odd.table("topic_messages").count() - kept}

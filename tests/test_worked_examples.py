@@ -87,7 +87,11 @@ def test_seen_movies_use_up_places_in_a_pool(ratings, movies):
 
 @pytest.mark.parametrize(
     ("arrived", "expected"),
-    [(2, [(1, 1, 1.0), (2, 2, 1.0)]), (3, [(1, 2, 2.0), (2, 1, 1.0)]), (4, [(1, 2, 2.0), (2, 3, 1.0)])],
+    [
+        (2, [(1, 1, 1.0), (2, 2, 1.0)]),
+        (3, [(1, 2, 2.0), (2, 1, 1.0)]),
+        (4, [(1, 2, 2.0), (2, 3, 1.0)]),
+    ],
 )
 def test_the_trending_window_includes_both_ends(table, arrived, expected):
     events = [(1, 0, 1, ""), (2, 100, 2, ""), (3, 21_600, 2, ""), (4, 21_601, 3, "")]
@@ -117,7 +121,9 @@ def test_model_error_leaves_out_unknown_ids(table, model):
 
 def test_cells_give_back_the_lists_they_were_made_from(table):
     entries = [("7", rank * 2, 100 - rank, f'"{rank}"\\', rank / 3, rank) for rank in range(1, 13)]
-    schema = "row_key string, rank_pos int, movie_id bigint, title string, score double, updated_at long"
+    schema = (
+        "row_key string, rank_pos int, movie_id bigint, title string, score double, updated_at long"
+    )
     rows = cells.encode_rows(table([*entries, ("8", None, None, None, None, 5)], schema))
     expected = [(key, rank // 2, *rest) for key, rank, *rest, _ in entries]
     assert_rows(cells.decode_rows(rows), expected)
