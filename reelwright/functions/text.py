@@ -18,6 +18,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_start(text: Column | str) -> Column:
+    """Like :func:`strip` but only at the start, which needs no pass over the whole text."""
+    return F.ltrim(text, F.lit(WHITE_SPACE))
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

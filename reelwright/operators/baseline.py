@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.factor_model import REGULARISATION
-from reelwright.operators.partitioning import broadcast_if_small
+from reelwright.operators.partitioning import block_count, broadcast_if_small
 from reelwright.operators.ratings import complete_ratings
 from reelwright.sources.folders import cached, checkpoint
 
 _BYTES_PER_OFFSET = 32
+_ROWS_PER_TASK = 5_000_000
+_ROWS_WORTH_A_TASK = 20_000
 
 
 def rating_baseline(
@@ -24,7 +26,8 @@ def rating_baseline(
         raise ValueError("At least one iteration is needed")
     by_pair = complete_ratings(ratings).groupBy("user_id", "movie_id")
     folded = by_pair.agg(F.count("*").alias("rows"), F.sum("rating").alias("total"))
-    with cached(folded.repartition("user_id").sortWithinPartitions("user_id")) as pairs:
+    tasks = block_count(ratings.sparkSession, ratings.count(), _ROWS_PER_TASK, _ROWS_WORTH_A_TASK)
+    with cached(folded.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as pairs:
         overall = F.try_divide(F.sum("total"), F.sum("rows"))
         mean, num_movies = pairs.agg(overall, F.count_distinct("movie_id")).fillna(0).first()
         unexplained = F.sum(F.col("total") - F.col("rows") * (F.col("offset") + mean))

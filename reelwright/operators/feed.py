@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.json_objects import parse_object
-from reelwright.functions.text import strip
+from reelwright.functions.text import strip, strip_start
 from reelwright.functions.titles import page_key, title_key
 from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.trends import WINDOW_SECONDS, latest_window
@@ -38,7 +38,7 @@ def decode_feed(lines: DataFrame, wiki: str = WIKI) -> DataFrame:
     )
     return (
         spread(lines)
-        .withColumn("line", strip("line"))
+        .withColumn("line", strip_start("line"))
         .where(F.col("line").startswith(_DATA_PREFIX))
         .withColumn("record", parse_object(data, RECORD_FIELDS))
         .where(record.isNotNull())

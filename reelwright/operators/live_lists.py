@@ -74,20 +74,16 @@ class GenrePools:
             .withColumn("members", F.slice("members", 1, enough - F.col("outranked_by")))
             .select(
                 "user_id",
-                F.negative(F.round(sum(shares), SCORE_PLACES)).alias("cost"),
-                F.slice(F.array_except("members", "seen"), 1, length).alias("movie_id"),
+                F.round(sum(shares), SCORE_PLACES).alias("score"),
+                F.slice(F.array_except("members", "seen"), 1, length).alias("ids"),
             )
         )
-        entries = F.arrays_zip(F.array_repeat("cost", F.size("movie_id")).alias("cost"), "movie_id")
-        picks = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, length)
         return (
-            heads.select("user_id", entries.alias("entries"))
-            .groupBy("user_id")
-            .agg(picks.alias("picks"))
-            .select("user_id", F.posexplode_outer("picks"))
-            .select("user_id", (F.col("pos") + 1).alias("rank_pos"), "col.*")
+            heads.groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(F.struct("score", "ids")), asc=False).alias("heads"))
+            .transform(_merge_heads, length)
             .join(broadcast_if_small(self.movies.select("movie_id", "title")), "movie_id")
-            .select("user_id", "rank_pos", "movie_id", "title", F.negative("cost").alias("score"))
+            .select("user_id", "rank_pos", "movie_id", "title", "score")
         )
 
     def _tiers(self, combinations: DataFrame) -> DataFrame:
@@ -135,3 +131,21 @@ def genre_recommendations(
     seen = pooled.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
     profiles = tastes.join(seen, "user_id", "left")
     return pools.lists(profiles.withColumn("seen", F.coalesce("seen", F.array())), length)
+
+
+def _merge_heads(users: DataFrame, length: int) -> DataFrame:
+    """Turn each user's tier ``heads``, best first, into ranked rows. Tied tiers interleave by id."""
+
+    def scores_of(head: Column) -> Column:
+        return F.array_repeat(head.score, F.size(head.ids))
+
+    def ids_with(score: Column) -> Column:
+        return F.sort_array(F.flatten(F.filter("heads", lambda head: head.score == score)["ids"]))
+
+    scores = F.slice(F.flatten(F.transform("heads", scores_of)), 1, length)
+    ids = F.slice(F.flatten(F.transform(F.array_distinct("scores"), ids_with)), 1, length)
+    return (
+        users.withColumn("scores", scores)
+        .select("user_id", "scores", F.posexplode(ids).alias("place", "movie_id"))
+        .withColumns({"rank_pos": F.col("place") + 1, "score": F.get("scores", "place")})
+    )

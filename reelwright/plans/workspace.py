@@ -16,7 +16,8 @@ def new_store(spark: SparkSession) -> FolderStore:
 
 def one_run(spark: SparkSession) -> StreamOptions:
     """Options for a streaming job that starts afresh and ends when its input is used up."""
-    return StreamOptions(scratch_folder(spark))
+    cores = spark.sparkContext.defaultParallelism
+    return StreamOptions(scratch_folder(spark), state_partitions=cores)
 
 
 def spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """The input tables as Parquet, read in one go or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwright.schemas import TABLES
 from reelwright.sources.folders import glob, join_path, stream_path
@@ -43,9 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def conform(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:

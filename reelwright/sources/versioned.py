@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright.sources.folders import find, hadoop_path, join_path
 from reelwright.sources.tables import empty_table
@@ -80,8 +81,7 @@ class VersionedTable:
             return self._scan(known[-1:])
         number = known[-1].number + 1 if known else 0
         version = _Version(number, kind, uuid.uuid4().hex[:8], tag or "untagged")
-        declared = [rows[field.name].cast(field.dataType) for field in self._scan([]).schema]
-        rows.select(declared).write.parquet(self._location(version))
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(self._location(version))
         self._written.append(version)
         return self._scan([version])
 

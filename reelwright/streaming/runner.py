@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, str], Mapping[str, int] | None]
 
 _POLL_SECONDS = 5
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass
@@ -44,10 +45,13 @@ class StreamOptions:
     """Where a job keeps its position and state, and how often it runs.
 
     Without an ``interval``, such as "30 seconds", the job works off what has arrived and ends.
+    ``state_partitions`` applies to Spark's own stateful operators, which cannot adapt their number
+    of partitions and would otherwise take the session's number of shuffle partitions for good.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def state_path(self, name: str) -> str:
         """A place for a state table, which has to live and die with the stream's position."""
@@ -90,7 +94,14 @@ class StreamOptions:
                 rows.count()
                 write(rows, tag)
 
-        return self.for_each_batch(stream, handle, output_mode)
+        # A query copies the session's settings as it starts.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self.for_each_batch(stream, handle, output_mode)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def _report(totals: Counter, batch_id: int, counts: Mapping[str, int] | None) -> None:
