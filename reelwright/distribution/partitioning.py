@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 << 20
+_BYTES_PER_KEY = 48
+
+_HOT_SHARE = 0.01
+_SALTS_PER_CORE = 4
 
 # Spark gives a file split at least this many bytes, so smaller inputs leave cores idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -27,6 +31,33 @@ def broadcast_if_small(lookup: DataFrame, at_most_bytes: int | None = None) -> D
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for a derived table of short keys, sized by counting it."""
+    return broadcast_if_small(keys, keys.count() * len(keys.columns) * _BYTES_PER_KEY)
+
+
+def keep_matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The part of a large table whose keys occur in ``rows``. For a few keys it is only scanned."""
+    wanted = rows.select(*keys).distinct()
+    if size_in_bytes(table) > BROADCAST_LIMIT_BYTES:
+        wanted = broadcast_if_few(wanted)
+    return table.join(wanted, list(keys), "left_semi")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to a large table of unique keys.
+
+    One pass finds the keys, a hundred at most, that may hold over 1% of the rows. Their rows are
+    spread over salts, and only their rows of ``table`` are copied. ``how`` is inner or a left join.
+    """
+    hot = F.col(key).isin(rows.freqItems([key], _HOT_SHARE).first()[0])
+    salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    drawn = block_of(salts, F.spark_partition_id(), *rows.columns)
+    copies = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", F.when(hot, drawn).otherwise(0))
+    return salted.join(table.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out a small input to idle cores ahead of costly per-row work. Large ones stay put.
 
@@ -52,7 +83,7 @@ def block_count(spark: SparkSession, rows: int, largest: int, smallest: int) ->
     return max(1, to_fill_cores, math.ceil(rows / largest))
 
 
-def block_of(blocks: int, *keys: str) -> Column:
+def block_of(blocks: int, *keys: Column | str) -> Column:
     """A block number from 0 to ``blocks - 1`` that depends only on the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.operators.partitioning import block_of
+from reelwright.distribution.partitioning import block_of
 
 Order = Sequence[Column | str]
 
@@ -31,13 +31,13 @@ def top_per_group(
     the groups are salted and trimmed in a pass of their own.
     """
 
-    def trim(table: DataFrame, groups: Sequence[Column | str], name: str) -> DataFrame:
+    def trim(table: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return table.withColumn(name, position).where(F.col(name) <= limit)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_task", F.spark_partition_id())
-        rows = trim(salted, [*keys, block_of(_SALTS, "_task")], "_place").drop("_task", "_place")
+        salted = rows.withColumn("_salt", block_of(_SALTS, F.spark_partition_id()))
+        rows = trim(salted, [*keys, "_salt"], "_place").drop("_salt", "_place")
     return trim(rows, keys, rank)
 
 

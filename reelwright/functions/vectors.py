@@ -38,9 +38,10 @@ def to_bytes(matrix: np.ndarray, precision: str) -> pa.BinaryArray:
 
 
 def from_bytes(rows: pa.ChunkedArray, precision: str) -> np.ndarray:
-    """The matrix of doubles held by a non-empty column from :func:`to_bytes`."""
-    values = np.frombuffer(b"".join(rows.to_numpy()), precision)
-    return values.astype(np.float64).reshape(len(rows), -1)
+    """The matrix held by a non-empty column from :func:`to_bytes`."""
+    whole = pa.concat_arrays(rows.chunks)
+    _, _, values = whole.buffers()
+    return np.frombuffer(values[: whole.total_values_length], precision).reshape(len(rows), -1)
 
 
 def _total(values: Column) -> Column:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import keep_matching
 from reelwright.operators.events import MALFORMED, decode_events, event_counts, malformed_messages
 from reelwright.operators.posters import service_ids
 from reelwright.operators.ratings import (
@@ -22,8 +23,6 @@ from reelwright.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_LINE_KEY = ["file_name", "line_id"]
-
 
 def ingest_catalog(path: str, lake: Store) -> DataFrame:
     """Replace the lake's ``movies`` table by the catalog file, and return the table."""
@@ -105,4 +104,5 @@ def ingest_messages(messages: DataFrame, lake: Store) -> dict[str, int]:
 
 
 def _add_new_lines(table: VersionedTable, lines: DataFrame) -> int:
-    return table.append(lines.join(table.read(), _LINE_KEY, "left_anti")).count()
+    loaded = keep_matching(table.read(), lines, "file_name")
+    return table.append(lines.join(loaded, ["file_name", "line_id"], "left_anti")).count()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.titles import split_genres
-from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.ranking import top_per_group
 from reelwright.operators.ratings import complete_ratings, liked_ratings
 from reelwright.sources.folders import materialize
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small
 from reelwright.functions.times import utc_date
 from reelwright.functions.titles import split_genres
-from reelwright.operators.partitioning import broadcast_if_small
 from reelwright.operators.ratings import complete_ratings, rows_per_id
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)

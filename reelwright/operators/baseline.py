@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import block_count, broadcast_if_small
 from reelwright.operators.factor_model import REGULARISATION
-from reelwright.operators.partitioning import block_count, broadcast_if_small
 from reelwright.operators.ratings import complete_ratings
 from reelwright.sources.folders import cached, checkpoint
 

@@ -8,8 +8,8 @@ movie over the cluster like any other rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.partitioning import block_count
-from reelwright.operators.running import slice_in_order, with_max_before, with_total_before
+from reelwright.distribution.partitioning import block_count
+from reelwright.distribution.running import slice_in_order, with_max_before, with_total_before
 from reelwright.operators.trends import WINDOW_SECONDS
 from reelwright.sources.folders import checkpoint
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import spread
 from reelwright.functions.json_objects import format_object, json_number, object_value
-from reelwright.operators.partitioning import spread
 
 TRENDING_KEY = "__TRENDING__"
 CELL_PREFIX = "rec:"

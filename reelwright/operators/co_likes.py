@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.partitioning import block_count, block_of, every_block
-from reelwright.operators.ranking import top_per_group
+from reelwright.distribution.partitioning import block_count, block_of, every_block
+from reelwright.distribution.ranking import top_per_group
 from reelwright.operators.ratings import WELL_LIKED, liked_ratings
 from reelwright.sources.folders import checkpoint
 

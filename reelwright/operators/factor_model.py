@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small, salted_join
 from reelwright.functions.vectors import dot
-from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.rating_matrix import RatingMatrix
+from reelwright.operators.rating_matrix import PAIRS_PER_BLOCK, RatingMatrix
 from reelwright.operators.ratings import SEED, complete_ratings
 from reelwright.session import run_together
 from reelwright.sources.folders import checkpoint, materialize
@@ -20,12 +20,17 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How to fit a model. The regularisation applies once per rating (Zhou et al., 2008)."""
+    """How to fit a model. The regularisation applies once per rating (Zhou et al., 2008).
+
+    ``pairs_per_block`` does not change the model. Larger blocks mean fewer tasks and less shuffle;
+    a task needs up to ``8 * rank`` bytes for each pair.
+    """
 
     rank: int = 64
     iterations: int = 10
     regularisation: float = REGULARISATION
     seed: int = SEED
+    pairs_per_block: int = PAIRS_PER_BLOCK
 
     def __post_init__(self) -> None:
         if min(self.rank, self.iterations, self.regularisation) <= 0:
@@ -54,7 +59,7 @@ def fit_model(ratings: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
     Both tables of the model also have ``num_trained``, the id's number of rows.
     """
-    return fit_matrix(RatingMatrix(ratings), settings)
+    return fit_matrix(RatingMatrix(ratings, pairs_per_block=settings.pairs_per_block), settings)
 
 
 def fit_matrix(matrix: RatingMatrix, settings: ModelSettings) -> FactorModel:
@@ -78,8 +83,9 @@ def fold_in_users(
     ``loss`` is the squared error plus the penalty that the user's vector minimises.
     """
     known = broadcast_if_small(model.movies.select("movie_id"))
-    usable = ratings.join(known, "movie_id", "left_semi").join(model.users, "user_id", "left_anti")
-    matrix = RatingMatrix(usable)
+    usable = checkpoint(ratings.join(known, "movie_id", "left_semi"))
+    of_newcomers = salted_join(usable, model.users.select("user_id"), "user_id", "left_anti")
+    matrix = RatingMatrix(of_newcomers)
     fixed = matrix.ids("movie").join(model.movies.withColumnRenamed("movie_id", "id"), "id")
     users = checkpoint(matrix.solve("user", fixed, regularisation))
     penalty = regularisation * F.col("num_ratings") * dot("features", "features")
@@ -88,18 +94,19 @@ def fold_in_users(
 
 
 def predict(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:
-    """Add the unclipped ``prediction`` to rows with a user and a movie.
+    """Add the unclipped ``prediction`` to pairs of user and movie that hardly repeat.
 
     Rows whose user or movie has no vector are dropped, or get null with ``keep_unknown``.
     """
     how = "left" if keep_unknown else "inner"
-    users = model.users.select("user_id", F.col("features").alias("taste"))
-    movies = model.movies.select("movie_id", F.col("features").alias("traits"))
-    return (
-        pairs.join(users, "user_id", how)
-        .join(broadcast_if_small(movies), "movie_id", how)
-        .select(*pairs.columns, dot("taste", "traits").alias("prediction"))
-    )
+    scored = _with_prediction(pairs.join(_tastes(model), "user_id", how), model, how)
+    return scored.select(*pairs.columns, "prediction")
+
+
+def predict_each(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """Like :func:`predict`, for raw rows, of which one user may have any number."""
+    scored = _with_prediction(salted_join(ratings, _tastes(model), "user_id"), model, "inner")
+    return scored.select(*ratings.columns, "prediction")
 
 
 def prediction_error(prediction: Column | None = None) -> list[Column]:
@@ -143,6 +150,16 @@ def model_error(ratings: DataFrame, model: FactorModel) -> DataFrame:
     return error_totals(ratings, model).select("scored", dropped, *error_measures())
 
 
+def _tastes(model: FactorModel) -> DataFrame:
+    return model.users.select("user_id", F.col("features").alias("taste"))
+
+
+def _with_prediction(with_tastes: DataFrame, model: FactorModel, how: str) -> DataFrame:
+    movies = model.movies.select("movie_id", F.col("features").alias("traits"))
+    with_both = with_tastes.join(broadcast_if_small(movies), "movie_id", how)
+    return with_both.withColumn("prediction", dot("taste", "traits"))
+
+
 def _random_vector(settings: ModelSettings) -> Column:
     """A non-negative vector of about unit length that depends only on ``id`` and the seed."""
     scale = (3 / settings.rank) ** 0.5 / 2.0**63

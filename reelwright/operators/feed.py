@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small, spread
 from reelwright.functions.json_objects import parse_object
 from reelwright.functions.text import strip, strip_start
 from reelwright.functions.titles import page_key, title_key
-from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.trends import WINDOW_SECONDS, latest_window
 from reelwright.sources.folders import checkpoint
 

@@ -14,9 +14,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.ranking import top_per_group
 from reelwright.operators.affinity import FAVOURITES, genre_gains, movie_genres, ranked_genres
-from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.ranking import top_per_group
 from reelwright.operators.ratings import complete_ratings
 from reelwright.sources.folders import checkpoint
 
@@ -134,7 +134,7 @@ def genre_recommendations(
 
 
 def _merge_heads(users: DataFrame, length: int) -> DataFrame:
-    """Turn each user's tier ``heads``, best first, into ranked rows. Tied tiers interleave by id."""
+    """Turn each user's ``heads``, best first, into ranked rows. Tied tiers interleave by id."""
 
     def scores_of(head: Column) -> Column:
         return F.array_repeat(head.score, F.size(head.ids))

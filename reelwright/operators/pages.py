@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.ranking import top_per_group, top_rows
 from reelwright.functions.json_objects import format_object, json_number
 from reelwright.functions.text import null_if_empty
 from reelwright.operators.cells import ENTRY_FIELDS, TRENDING_KEY, decode_rows, user_rows
-from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.ranking import top_per_group, top_rows
 from reelwright.operators.ratings import HISTORY_LENGTH
 from reelwright.operators.reports import stats_summary
 from reelwright.operators.trends import TRENDING_LENGTH

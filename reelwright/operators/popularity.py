@@ -7,10 +7,10 @@ so a hot movie costs nothing extra and every later step is the size of the catal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.ranking import top_per_group, top_rows
 from reelwright.functions.times import utc_date
 from reelwright.functions.titles import extract_year, split_genres
-from reelwright.operators.partitioning import broadcast_if_small
-from reelwright.operators.ranking import top_per_group, top_rows
 from reelwright.sources.folders import checkpoint
 
 POPULARITY_FLOOR = 1000

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small, spread
+from reelwright.distribution.ranking import lowest_rows, top_per_group
 from reelwright.functions.times import utc_date
-from reelwright.operators.partitioning import broadcast_if_small, spread
-from reelwright.operators.ranking import lowest_rows, top_per_group
 from reelwright.sources.csv_files import RATINGS_HEADER
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")

@@ -9,9 +9,8 @@ rule it out. So even a flood of copies shrinks to one row per bucket and is neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_few, spread
 from reelwright.functions.times import HOUR, MICROS_PER_SECOND, floor_to
-from reelwright.operators.partitioning import broadcast_if_small, spread
-from reelwright.sources.folders import materialize
 from reelwright.sources.topics import MESSAGE_COLUMNS
 
 HORIZON_SECONDS = 6 * HOUR
@@ -71,8 +70,8 @@ def first_deliveries(
     overlaps = (F.col("latest") >= opens) & (F.col("earliest") <= closes)
     by_earlier_batch = probes(-1, 0, 1).join(earlier, SIGHTING_KEYS).where(overlaps)
     # Few contents occur in adjacent buckets, so the batch is seldom shuffled to check them.
-    contested = materialize(probes(-1, 1).join(current, SIGHTING_KEYS, "left_semi"))
-    by_this_batch = fingerprinted.join(broadcast_if_small(contested), SIGHTING_KEYS).where(
+    contested = broadcast_if_few(probes(-1, 1).join(current, SIGHTING_KEYS, "left_semi"))
+    by_this_batch = fingerprinted.join(contested, SIGHTING_KEYS).where(
         (F.col("message_id") < F.col("candidate")) & F.col("micros").between(opens, closes)
     )
     ruled_out = by_earlier_batch.select("candidate").union(by_this_batch.select("candidate"))

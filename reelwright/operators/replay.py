@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import block_count, broadcast_if_small, every_block
+from reelwright.distribution.running import slice_in_order
 from reelwright.functions.titles import split_genres
 from reelwright.operators.affinity import FAVOURITES, LIKED, NEUTRAL
 from reelwright.operators.live_lists import LIST_LENGTH, SCORE_PLACES, GenrePools
-from reelwright.operators.partitioning import block_count, broadcast_if_small, every_block
-from reelwright.operators.running import slice_in_order
 from reelwright.sources.folders import checkpoint
 
 EVENTS_PER_SLICE = 500_000

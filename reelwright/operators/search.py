@@ -8,9 +8,9 @@ those are tested against the whole pattern.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small, spread
+from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.text import fold_accents, strip, wildcard_regex
-from reelwright.operators.partitioning import broadcast_if_small, spread
-from reelwright.operators.ranking import top_per_group
 from reelwright.session import run_together
 from reelwright.sources.folders import materialize
 

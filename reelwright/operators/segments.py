@@ -8,11 +8,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import broadcast_if_small, spread
 from reelwright.functions.vectors import squared_distance, to_matrix
-from reelwright.operators.partitioning import broadcast_if_small, spread
 from reelwright.operators.ratings import SEED
 from reelwright.sources.folders import checkpoint
 
+_KMEANS_ITERATIONS = 8
 _MAX_REFINEMENTS = 100
 
 
@@ -25,34 +26,37 @@ def taste_segments(
     refined until every segment is used, if the vectors allow that, and at most ``unsettled_share``
     of the users are nearer to another segment's mean than to their own.
     """
-    if users.isEmpty():
-        centres = np.zeros((1, 1))
-    else:
-        points = spread(users).select(array_to_vector("features").alias("features"))
-        centres = np.array(KMeans(k=segments, seed=seed, maxIter=12).fit(points).clusterCenters())
+    users = checkpoint(spread(users.select("user_id", "features")))
+    population = users.count()
+    if not population:
+        members, means = _assign(users, np.zeros((1, 1)))
+        return members.drop("features"), means
+    points = users.select(array_to_vector("features").alias("features"))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=_KMEANS_ITERATIONS)
+    centres = np.array(kmeans.fit(points).clusterCenters())
     for _ in range(_MAX_REFINEMENTS):
-        assigned = checkpoint(spread(users).withColumn("segment", _nearest(centres)))
-        mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
-        means = checkpoint(
-            assigned.groupBy("segment").agg(F.count("*").alias("num_users"), mean.alias("mean"))
-        )
-        distance = squared_distance("features", "mean")
-        lookup = broadcast_if_small(means, 2 * centres.nbytes)
-        members = assigned.join(lookup, "segment").withColumn("distance", distance)
-        used = sorted(means.collect())
-        if not used:
-            break
-        centres = np.array([segment.mean for segment in used])
-        if len(used) < segments:
+        members, means = _assign(users, centres)
+        centres = np.array([segment.mean for segment in sorted(means.collect())])
+        if len(centres) < segments:
             outlier = members.orderBy(F.desc("distance"), "user_id").first()
             if outlier.distance == 0:
                 break
             centres = np.vstack([centres, outlier.features])
             continue
-        unsettled = assigned.where(_nearest(centres) != F.col("segment")).count()
-        if unsettled <= unsettled_share * sum(segment.num_users for segment in used):
+        unsettled = members.where(_nearest(centres) != F.col("segment"))
+        if unsettled.count() <= unsettled_share * population:
             break
-    return members.select("user_id", "segment", "distance"), means
+    return members.drop("features"), means
+
+
+def _assign(users: DataFrame, centres: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Put each user in the segment of the nearest centre, and measure them against its mean."""
+    assigned = checkpoint(users.withColumn("segment", _nearest(centres)))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("mean")
+    means = checkpoint(assigned.groupBy("segment").agg(F.count("*").alias("num_users"), mean))
+    members = assigned.join(broadcast_if_small(means, 2 * centres.nbytes), "segment")
+    distance = squared_distance("features", "mean").alias("distance")
+    return members.select(*assigned.columns, distance), means
 
 
 def _nearest(centres: np.ndarray) -> Column:

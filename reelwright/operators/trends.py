@@ -8,8 +8,8 @@ Tallies merge in any order, so bursts shrink before the shuffle and batch bounda
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.distribution.ranking import top_per_group, top_rows
 from reelwright.functions.times import HOUR, floor_to
-from reelwright.operators.ranking import top_per_group, top_rows
 
 WINDOW_SECONDS = 6 * HOUR
 TRENDING_LENGTH = 40

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import spread
 from reelwright.operators import cells, pages
-from reelwright.operators.partitioning import spread
 from reelwright.operators.ratings import user_history
 from reelwright.operators.reports import stats_view
 from reelwright.plans.batch import USER_HISTORY_SQL

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.operators.partitioning import spread
+from reelwright.distribution.partitioning import spread
 from reelwright.sources.folders import scratch_folder
 from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table, stream_table

@@ -12,7 +12,7 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.ranking import top_per_group
+from reelwright.distribution.ranking import top_per_group
 
 
 class Reply(NamedTuple):

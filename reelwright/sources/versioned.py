@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.distribution.partitioning import keep_matching
 from reelwright.sources.folders import find, hadoop_path, join_path
 from reelwright.sources.tables import empty_table
 
@@ -105,14 +106,18 @@ class KeyedTable(VersionedTable):
         self.max_parts = max_parts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or of just the keys that occur in ``matching``."""
+        """The newest row of every key, or of just those that occur in ``matching``.
+
+        ``matching`` needs only some of the key columns.
+        """
         versions = self._current()
         if not versions:
             return self._scan([])
         parts = [self._scan([part]).withColumn("_version", F.lit(part.number)) for part in versions]
         rows = reduce(DataFrame.unionByName, parts)
         if matching is not None:
-            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
+            given = [key for key in self.keys if key in matching.columns]
+            rows = keep_matching(rows, matching, *given)
         if len(versions) > 1:
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import block_of, keep_matching
 from reelwright.functions.times import HOUR, floor_to, hour_start
 from reelwright.operators.events import decode_events, decode_ratings, event_counts
 from reelwright.operators.factor_model import FactorModel, error_totals
 from reelwright.operators.list_quality import shown_movies
 from reelwright.operators.pages import API_ROUTE, PAGE_ROUTE, user_requests
-from reelwright.operators.partitioning import block_of
 from reelwright.operators.popularity import rating_totals
 from reelwright.sources.folders import cached, materialize
 from reelwright.sources.versioned import KeyedTable, VersionedTable
@@ -63,7 +63,8 @@ def start_movie_totals(
         target.replace(rating_totals(ratings).withColumn("live_ratings", F.lit(0)))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(rating_totals(decode_ratings(batch))) as totals:
+        with cached(decode_ratings(batch)) as streamed:
+            totals = rating_totals(streamed)
             target.add(totals.withColumn("live_ratings", F.col("num_ratings")), tag)
 
     return options.for_each_batch(messages, handle)
@@ -75,10 +76,10 @@ def start_model_error(
     """Add the model's error on streamed ratings to a :func:`model_error_table`, by arrival hour."""
 
     def handle(batch: DataFrame, tag: str) -> None:
-        ratings = decode_ratings(batch)
-        hourly = ratings.withColumn("hour_start", hour_start("received_at"))
-        with cached(error_totals(hourly, model, ["hour_start"])) as totals:
-            target.add(totals, tag)
+        hourly = decode_ratings(batch).withColumn("hour_start", hour_start("received_at"))
+        with cached(hourly) as ratings:
+            needed = FactorModel(keep_matching(model.users, ratings, "user_id"), model.movies)
+            target.add(error_totals(ratings, needed, ["hour_start"]), tag)
 
     return options.for_each_batch(messages, handle)
 

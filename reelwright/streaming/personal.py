@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.distribution.partitioning import spread
 from reelwright.operators.affinity import PROFILE_SCHEMA, user_profiles
 from reelwright.operators.events import decode_ratings
 from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
-from reelwright.operators.partitioning import spread
 from reelwright.sources.folders import cached, checkpoint
 from reelwright.sources.versioned import KeyedTable
 from reelwright.streaming.runner import RunningJob, StreamOptions

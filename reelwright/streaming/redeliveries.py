@@ -42,7 +42,8 @@ def start_dropping_redeliveries(
             received, first, last = rows.agg(F.count("*"), F.min(bucket), F.max(bucket)).first()
             if not received:
                 return None
-            earlier = memory.read().where(bucket.between(first - horizon, last + horizon))
+            earlier = memory.read(matching=seen.select("digest"))
+            earlier = earlier.where(bucket.between(first - horizon, last + horizon))
             # The sink goes first: once a batch is remembered, all of it looks redelivered.
             kept = sink.append(first_deliveries(rows, seen, earlier, horizon_seconds), tag).count()
             still_needed = bucket >= first - horizon - retention_seconds * MICROS_PER_SECOND

@@ -64,11 +64,12 @@ def start_speed_layer(
     def handle(batch: DataFrame, tag: str) -> dict[str, int]:
         with cached(decode_events(batch)) as events:
             counts = events.agg(*event_counts()).first().asDict()
-            personal, tallies, _ = run_together(
+            if counts["malformed"]:
+                set_aside.append(malformed_messages(events), tag)
+            personal, tallies = run_together(
                 spark,
                 lambda: lists.refresh(rating_events(events), tag),
                 lambda: window.advance(trend_events(events), tag),
-                lambda: counts["malformed"] and set_aside.append(malformed_messages(events), tag),
             )
             trending = trending_list(tallies, settings.trending_length)
             entries = personal.select("*", user_row_key()).drop("user_id")

@@ -131,7 +131,8 @@ def start_hourly_trends(
             by_hour = events.groupBy(floor_to(sent, HOUR).alias("hour_start"), "movie_id")
             counts = [F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")]
             target.add(by_hour.agg(*counts), tag)
-            late_events.append(events.where(is_late), tag)
+            if not events.where(is_late).isEmpty():
+                late_events.append(events.where(is_late), tag)
 
     return options.for_each_batch(messages, handle)
 

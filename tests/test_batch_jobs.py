@@ -93,6 +93,13 @@ def test_verification_names_every_doubled_view(trained, store):
         batch_views.verify_batch_views(store, QUICK)
 
 
+def test_verification_notices_that_a_trained_model_gave_no_lists(trained, store):
+    for name in BATCH_VIEW_NAMES:
+        store.replace(name, trained[0].read(name).where(F.lit(name != "user_recommendations")))
+    with pytest.raises(ViewError, match="views: user_recommendations$"):
+        batch_views.verify_batch_views(store, QUICK)
+
+
 def test_publishing_twice_to_a_database_and_skipping_a_missing_view(trained, table, database):
     views, old = trained[0], [(1, 2)]
     database.replace("user_history", table(old, "user_id bigint, movie_id bigint"))

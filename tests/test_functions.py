@@ -4,6 +4,7 @@ import json
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -148,6 +149,9 @@ def test_vector_expressions_and_conversions(table):
     assert tuple(measured.first()) == (4, 6.25)
     matrix = np.arange(6.0).reshape(3, 2)
     assert (vectors.to_matrix(vectors.to_vectors(matrix)[1:]) == matrix[1:]).all()
+    packed = vectors.to_bytes(matrix, "float32")
+    unpacked = vectors.from_bytes(pa.chunked_array([packed[2:], packed[1:2]]), "float32")
+    assert (unpacked == matrix[[2, 1]]).all()
 
 
 @pytest.mark.parametrize("height", [1, 5, 12, 40])

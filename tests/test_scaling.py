@@ -6,12 +6,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.operators import ranking, running, scoring
+from reelwright.distribution import ranking, running
+from reelwright.distribution.partitioning import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    keep_matching,
+    salted_join,
+    spread,
+)
+from reelwright.operators import scoring
 from reelwright.operators.bursts import trend_scores
 from reelwright.operators.co_likes import co_liked_movies
 from reelwright.operators.events import decode_ratings, decode_trends
 from reelwright.operators.live_lists import GenrePools
-from reelwright.operators.partitioning import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
 from reelwright.operators.ratings import complete_ratings
 from reelwright.operators.replay import replay_live_lists
 from reelwright.plans import catalog, feed, serving
@@ -20,7 +27,7 @@ from reelwright.plans.ratings import CO_LIKED_MOVIES_SQL
 from reelwright.plans.scoring import BEST_UNSEEN_SQL, read_model
 from reelwright.plans.trends import TREND_SCORES_SQL
 from reelwright.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
 
 
 def test_scoring_a_catalog_of_many_blocks(spark, odd_dir):
@@ -95,6 +102,19 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
     assert is_broadcast(BROADCAST_LIMIT_BYTES, bound=100)
 
 
+def test_a_large_table_is_not_shuffled_to_look_up_a_few_keys(spark):
+    batch = spark.range(10**7).where("id % 1000000 = 0")
+    plan = physical_plan(keep_matching(spark.range(10**10), batch, "id"))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") <= 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(900).selectExpr("nullif(if(id % 3 = 0, 0, id % 300), 7) AS key", "id")
+    lookup = spark.range(0, 300, 2).selectExpr("id AS key", "-id AS value")
+    assert_rows(salted_join(rows, lookup, "key", how), tuples(rows.join(lookup, "key", how)))
+
+
 def test_only_small_inputs_are_dealt_out(spark):
     assert "Exchange" in physical_plan(spread(spark.range(100_000)))
     assert "Exchange" not in physical_plan(spread(spark.range(10**10)))
