@@ -16,6 +16,7 @@ from reelwright.sources.folders import materialize
 
 RESULT_LENGTH = 20
 _GRAM_LENGTH = 3
+_GRAMS_WEIGHED = 16
 
 
 def search_titles(
@@ -35,25 +36,33 @@ def search_titles(
     )
     grams = [_grams("text", ".", F.lit(length)) for length in range(_GRAM_LENGTH + 1)]
     index = materialize(
-        spread(titles.select("movie_id", "num_ratings", "text"), sized_like=titles)
-        .withColumn("gram", F.explode(F.array_distinct(F.concat(*grams))))
+        spread(titles)
+        .select("movie_id", F.explode(F.array_distinct(F.concat(*grams))).alias("gram"))
         .join(options.select("gram").distinct(), "gram", "left_semi")
     )
     is_match = F.when(F.isnull("regex"), F.contains("text", "pattern")).otherwise(
         F.regexp_like("text", "regex")
     )
-    candidates = _rarest_gram(options, index).join(broadcast_if_small(index), "gram")
-    found = candidates.where(is_match).select("keyword", "movie_id", "num_ratings")
+    found = (
+        _rarest_gram(options, index)
+        .join(broadcast_if_small(index), "gram")
+        .join(broadcast_if_small(titles), "movie_id")
+        .where(is_match)
+        .select("keyword", *view.columns)
+    )
     best = top_per_group(found, ["keyword"], [F.desc("num_ratings"), "movie_id"], limit)
-    shown = best.drop("num_ratings").join(broadcast_if_small(titles), "movie_id")
-    return shown.select("keyword", "rank_pos", *view.columns)
+    return best.select("keyword", "rank_pos", *view.columns)
 
 
 def _with_grams(patterns: DataFrame) -> DataFrame:
-    """One row per pattern and longest ``gram`` that it holds; for only wildcards, the empty one."""
+    """Rows with some of each pattern's longest grams; for only wildcards, the empty ``gram``.
+
+    Any one gram leads to all matches, so weighing more of them could only save a little work.
+    """
     longest_piece = F.array_max(F.transform(F.split("pattern", "[%_]"), F.length))
     grams = _grams("pattern", "[^%_]", F.least(longest_piece, F.lit(_GRAM_LENGTH)))
-    return patterns.withColumn("gram", F.explode(F.array_distinct(grams)))
+    weighed = F.slice(F.array_distinct(grams), 1, _GRAMS_WEIGHED)
+    return patterns.withColumn("gram", F.explode(weighed))
 
 
 def _rarest_gram(options: DataFrame, index: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from reelwright.plans.catalog import (
 from reelwright.plans.sql_parts import STORED_ENTRIES, epoch_seconds
 from reelwright.plans.workspace import new_store
 from reelwright.sources.folders import materialize
-from reelwright.sources.tables import has_table, read_table
+from reelwright.sources.tables import read_table, read_table_or_empty
 
 
 def batch_list_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,15 +186,11 @@ FROM batch_lists GROUP BY user_id
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
-    return user_history(ratings, read_table(spark, data_dir, "batch_lists"))
+    return user_history(ratings, read_table_or_empty(spark, data_dir, "batch_lists"))
 
 
 def _views(spark: SparkSession, data_dir: str, **derived: DataFrame) -> pages.Views:
     """The views that the data folder holds as tables, with any that the caller has derived."""
     tables = {"movies": "movies", "user_recommendations": "batch_lists", "speed_rows": "speed_rows"}
-    stored = {
-        view: read_table(spark, data_dir, table)
-        for view, table in tables.items()
-        if has_table(spark, data_dir, table)
-    }
+    stored = {view: read_table_or_empty(spark, data_dir, table) for view, table in tables.items()}
     return pages.Views.of(spark, **stored | derived)

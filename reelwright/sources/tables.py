@@ -11,16 +11,18 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder holds the named table."""
-    return any(glob(spark, table_path(data_dir, name)))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables of a data folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table that some job may not have written yet."""
+    if any(glob(spark, table_path(data_dir, name))):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, TABLES[name])
+
+
 def read_file_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

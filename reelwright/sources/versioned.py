@@ -8,7 +8,6 @@ A table has one writer at a time.
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +18,8 @@ from reelwright.distribution.partitioning import keep_matching
 from reelwright.sources.folders import find, hadoop_path, join_path
 from reelwright.sources.tables import empty_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _Version(NamedTuple):
     number: int
@@ -82,7 +83,8 @@ class VersionedTable:
             return self._scan(known[-1:])
         number = known[-1].number + 1 if known else 0
         version = _Version(number, kind, uuid.uuid4().hex[:8], tag or "untagged")
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(self._location(version))
+        writer = rows.to(StructType.fromDDL(self.schema)).write.option(_MARK_SUCCESS, True)
+        writer.parquet(self._location(version))
         self._written.append(version)
         return self._scan([version])
 
@@ -113,8 +115,8 @@ class KeyedTable(VersionedTable):
         versions = self._current()
         if not versions:
             return self._scan([])
-        parts = [self._scan([part]).withColumn("_version", F.lit(part.number)) for part in versions]
-        rows = reduce(DataFrame.unionByName, parts)
+        number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
+        rows = self._scan(versions).withColumn("_version", number.cast("bigint"))
         if matching is not None:
             given = [key for key in self.keys if key in matching.columns]
             rows = keep_matching(rows, matching, *given)

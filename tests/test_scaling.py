@@ -21,6 +21,7 @@ from reelwright.operators.events import decode_ratings, decode_trends
 from reelwright.operators.live_lists import GenrePools
 from reelwright.operators.ratings import complete_ratings
 from reelwright.operators.replay import replay_live_lists
+from reelwright.operators.search import search_titles
 from reelwright.plans import catalog, feed, serving
 from reelwright.plans.personal import REPLAYED_LISTS_SQL
 from reelwright.plans.ratings import CO_LIKED_MOVIES_SQL
@@ -63,6 +64,15 @@ def test_trend_scores_of_movies_that_span_many_slices(spark, odd_dir):
     assert_matches_sql(trend_scores(events, events_per_slice=9), TREND_SCORES_SQL, odd_dir)
 
 
+def test_search_reads_long_keywords_and_titles_to_their_ends(table):
+    long = "".join(Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=50_000))
+    titles = [(1, long + "end", 0), (2, long + "fin", 0)]
+    view = table(titles, "movie_id bigint, title string, num_ratings bigint")
+    keywords = table([(long + "end",), (long + "%_n",), (long + "x",)], "keyword string")
+    found = search_titles(keywords, view).select(F.right("keyword", F.lit(3)), "movie_id")
+    assert_rows(found, [("end", 1), ("%_n", 1), ("%_n", 2)])
+
+
 def test_running_aggregates_carry_a_hot_group_across_slices(table):
     draw = Random(2)
     rows = [(0 if step % 2 else draw.randrange(9), step, draw.randrange(50)) for step in range(400)]

@@ -87,6 +87,14 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, table, tmp_pat
     assert_rows(VersionedTable(spark, str(tmp_path), PAIRS).read(), [(1, 2)])
 
 
+def test_a_versioned_table_works_where_success_markers_are_turned_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stored = VersionedTable(session, str(tmp_path), "id bigint")
+    stored.replace(session.range(1))
+    assert_rows(stored.read(), [(0,)])
+
+
 def test_a_repeated_tag_changes_nothing_even_after_a_restart(spark, table, tmp_path):
     for tag in ("a-1.0", "a-1.1", "a-1.1"):
         written = VersionedTable(spark, str(tmp_path), PAIRS).append(table([(1, 1)], PAIRS), tag)

@@ -1,6 +1,7 @@
 """Results worked out by hand, which catch a misreading that the code and its SQL could share."""
 
 import json
+import shutil
 
 import pytest
 
@@ -9,6 +10,8 @@ from reelwright.operators.factor_model import FactorModel, model_error
 from reelwright.operators.live_lists import GenrePools, genre_recommendations
 from reelwright.operators.ratings import user_history
 from reelwright.operators.search import search_titles
+from reelwright.plans import serving
+from reelwright.sources.tables import table_path
 from tests.examples import MOVIES, RATINGS
 from tests.support import assert_rows
 
@@ -142,6 +145,13 @@ def test_a_cold_start_hides_the_live_list(spark, table, movies, totals):
     assert_rows(page, [(0, "popular", 1, True, 1, MOVIES[0][1], 4.0, MOVIES[0][3])])
 
 
+def test_everyone_is_a_cold_start_before_any_lists_are_written(spark, odd_dir, tmp_path):
+    for name in ("movies", "ratings", "page_requests"):
+        shutil.copy(table_path(odd_dir, name), tmp_path)
+    sections = serving.recommend_pages(spark, str(tmp_path)).select("section", "cold_start")
+    assert_rows(sections.distinct(), [("popular", True)])
+
+
 def test_pages_render_without_any_view(spark, table):
     views, users = pages.Views.of(spark), table([(5,)], "user_id bigint")
     totals = [("num_movies", 0.0), ("num_ratings", 0.0), ("num_users", 0.0)]
