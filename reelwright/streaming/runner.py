@@ -3,12 +3,14 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwright.sources.folders import cached, join_path
+from reelwright.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +82,17 @@ class StreamOptions:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
         return RunningJob(self.start(writer).query, totals)
 
+    def skip_backlog(self, stream: DataFrame) -> None:
+        """Put a new job's position at the end of what its source holds, without reading any of it.
+
+        This happens only once, so a job that is started again misses nothing.
+        """
+        spark = stream.sparkSession
+        attached = VersionedTable(spark, self.state_path("attached"), "attached_at timestamp")
+        if not attached.exists():
+            replace(self, interval=None).for_each_batch(stream, lambda batch, tag: None).wait()
+            attached.replace(spark.range(1).select(F.current_timestamp().alias("attached_at")))
+
     def write_stateful(
         self, stream: DataFrame, write: Callable[[DataFrame, str], object], output_mode: str
     ) -> RunningJob:

@@ -27,11 +27,15 @@ from reelwright.streaming.trending import TrendWindow
 
 @dataclass(frozen=True)
 class SpeedSettings:
-    """The lengths of the two kinds of list, and of the trending window."""
+    """The lengths of the two kinds of list, and of the trending window.
+
+    With ``from_latest``, the consumer passes over what the topic holds when it first attaches.
+    """
 
     list_length: int = LIST_LENGTH
     trending_length: int = TRENDING_LENGTH
     window_seconds: int = WINDOW_SECONDS
+    from_latest: bool = False
 
 
 def speed_view(spark: SparkSession, target: str) -> KeyedTable:
@@ -57,6 +61,9 @@ def start_speed_layer(
     consumer can take over an existing view. Reports the messages processed, by kind.
     """
     spark = movies.sparkSession
+    messages = source.subscribe(spark)
+    if settings.from_latest:
+        options.skip_backlog(messages)
     view, set_aside = speed_view(spark, target), quarantine(spark, target)
     lists = LiveLists(movies, options, settings.list_length)
     window = TrendWindow(spark, options, settings.window_seconds)
@@ -77,4 +84,4 @@ def start_speed_layer(
             view.upsert(encode_rows(entries), tag)
         return counts
 
-    return options.for_each_batch(source.subscribe(spark), handle)
+    return options.for_each_batch(messages, handle)

@@ -131,6 +131,28 @@ def test_a_new_consumer_takes_over_the_view_and_an_empty_list_replaces_the_old(
     assert_rows(consume("second", 0, [1, 2, 3, 4, 6, 7]), [("0", [stamp])])
 
 
+def test_a_running_consumer_from_the_latest_offset_misses_only_the_backlog(spark, table, tmp_path):
+    def publish(user):
+        message = (user, START, None, json.dumps({"userId": user, "movieId": 6, "rating": 5}))
+        table([message], "topic_messages").write.mode("append").parquet(source.path)
+
+    def start(interval):
+        options = StreamOptions(str(tmp_path / "checkpoint"), interval)
+        settings = speed_layer.SpeedSettings(from_latest=True)
+        return speed_layer.start_speed_layer(source, movies, str(tmp_path), options, settings)
+
+    source, movies = FolderTopic(str(tmp_path / "topic")), table(MOVIES, "movies")
+    publish(1)
+    running = start("100 milliseconds").query
+    publish(2)
+    running.processAllAvailable()
+    running.stop()
+    publish(3)
+    start(None).wait()
+    view = speed_layer.speed_view(spark, str(tmp_path)).read()
+    assert_rows(view.select("row_key"), [("2",), ("3",)])
+
+
 def test_user_profiles(spark, odd):
     target = personal.profiles_table(spark, odd.path("target"))
     messages = odd.stream("topic_messages")
