@@ -23,7 +23,7 @@ def verify_batch_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIST_FAULTS_SQL = """
 WITH entries AS (
-    SELECT *, nullif(score, 'NaN'::DOUBLE) AS known_score,
+    SELECT *, if(isnan(score), NULL, score) AS known_score,
            lag(known_score IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY rank_pos) AS before,
            epoch_us(max(generated_at) OVER ()) - epoch_us(generated_at) AS age
     FROM batch_lists

@@ -4,7 +4,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +23,19 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = hadoop_path(spark, pattern)
-    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path or glob pattern matches anything."""
+    return bool(_matches(spark, path))
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
-    return glob(spark, join_path(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder), pattern))
+    return [status.getPath().toString() for status in _matches(spark, _under(folder, pattern))]
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths :func:`find` would give, without fetching them one by one."""
+    return len(_matches(spark, _under(folder, pattern)))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -43,7 +47,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def require_inputs(spark: SparkSession, **paths: str) -> None:
     """Raise ``FileNotFoundError`` naming every input whose path or glob matches nothing."""
-    missing = [f"{name} ({path})" for name, path in paths.items() if not any(glob(spark, path))]
+    missing = [f"{name} ({path})" for name, path in paths.items() if not exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
@@ -94,3 +98,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, location = hadoop_path(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def _under(folder: str, pattern: str) -> str:
+    """The pattern below a folder whose own name is taken literally."""
+    return join_path(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder), pattern)

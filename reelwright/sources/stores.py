@@ -8,11 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.sources.folders import find, join_path
+from reelwright.sources.folders import count_matches, join_path
 
 # SQLSTATE codes for "no such table" in MySQL, PostgreSQL and Derby.
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
 
+# The files that Spark does not take for its own bookkeeping.
+_VISIBLE = "[^_.]*"
+
 
 class Store(Protocol):
     """A set of views, each of which is replaced whole."""
@@ -35,14 +38,19 @@ class FolderStore:
 
     def read(self, name: str) -> DataFrame | None:
         """Every file of the view's folder. A half-written view counts as missing."""
-        path = join_path(self.folder, name)
-        if any(find(self.spark, path, "_temporary")) or not any(find(self.spark, path, "[^_.]*")):
+        if self._count(name, "_temporary") or not self._count(name, _VISIBLE):
             return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(join_path(self.folder, name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Write the view's folder anew."""
-        rows.write.mode("overwrite").parquet(join_path(self.folder, name))
+        """Write the view anew. A folder of that name with other things in it is left alone."""
+        path = join_path(self.folder, name)
+        if self._count(name, _VISIBLE) > self._count(name, "part-*.parquet"):
+            raise FileExistsError(f"{path} holds more than a view's files, so it is not replaced")
+        rows.write.mode("overwrite").parquet(path)
+
+    def _count(self, name: str, pattern: str) -> int:
+        return count_matches(self.spark, join_path(self.folder, name), pattern)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.schemas import TABLES
-from reelwright.sources.folders import glob, join_path, stream_path
+from reelwright.sources.folders import exists, join_path, stream_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for a table that some job may not have written yet."""
-    if any(glob(spark, table_path(data_dir, name))):
+    if exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     return empty_table(spark, TABLES[name])
 

@@ -70,6 +70,14 @@ def test_an_unreachable_database_is_not_taken_for_a_missing_view(spark, database
         JdbcStore(spark, "jdbc:derby:memory:never_made").read("movies")
 
 
+def test_a_folder_that_is_no_view_is_never_replaced(spark, table, tmp_path):
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movies" / "holiday.mp4").touch()
+    with pytest.raises(FileExistsError):
+        FolderStore(spark, str(tmp_path)).replace("movies", table([], "movies"))
+    assert (tmp_path / "movies" / "holiday.mp4").exists()
+
+
 def test_a_view_whose_write_failed_counts_as_missing(spark, table, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
