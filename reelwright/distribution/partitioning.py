@@ -4,12 +4,25 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 _BYTES_PER_KEY = 48
+_BYTES_PER_ROW = 40
+_BYTES_PER_FIELD = 8
 
 _HOT_SHARE = 0.01
 _SALTS_PER_CORE = 4
+_PLAIN_TYPES = (NumericType, StringType, BinaryType, TimestampType)
 
 # Spark gives a file split at least this many bytes, so smaller inputs leave cores idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -21,19 +34,31 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(lookup: DataFrame, at_most_bytes: int | None = None) -> bool:
+    """Whether a join side is within the broadcast limit once it is held in memory.
+
+    Its size is ``at_most_bytes`` where the caller has a bound. Otherwise a side whose files are
+    small is measured by its rows and their widths, since files may be compressed a hundredfold.
+    """
+    if at_most_bytes is None:
+        if size_in_bytes(lookup) > BROADCAST_LIMIT_BYTES:
+            return False
+        widths = [_width(lookup[index], f.dataType) for index, f in enumerate(lookup.schema)]
+        at_most_bytes = lookup.agg(F.sum(sum(widths, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
+    return at_most_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, at_most_bytes: int | None = None) -> DataFrame:
-    """Mark a join side for broadcast if it is within the limit.
+    """Mark a join side for broadcast if it :func:`fits_broadcast`.
 
-    Its size is ``at_most_bytes`` where the caller has a bound, and otherwise that of the files it
-    is read from. A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
+    A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = size_in_bytes(lookup) if at_most_bytes is None else at_most_bytes
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, at_most_bytes) else lookup
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """:func:`broadcast_if_small` for a derived table of short keys, sized by counting it."""
-    return broadcast_if_small(keys, keys.count() * len(keys.columns) * _BYTES_PER_KEY)
+    return broadcast_if_small(keys, _bytes_of_keys(keys, keys.count()))
 
 
 def keep_matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,6 +69,19 @@ def keep_matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return table.join(wanted, list(keys), "left_semi")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_most_rows: int | None = None
+) -> DataFrame:
+    """Join skewed ``rows`` to a table of unique keys: by broadcast if it fits, else with salts.
+
+    ``at_most_rows`` spares measuring a table of short columns whose length the caller can bound.
+    """
+    bound = None if at_most_rows is None else _bytes_of_keys(table, at_most_rows)
+    if fits_broadcast(table, bound):
+        return rows.join(F.broadcast(table), key, how)
+    return rows.join(table, key, how) if rows.isStreaming else salted_join(rows, table, key, how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to a large table of unique keys.
 
@@ -52,7 +90,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """
     hot = F.col(key).isin(rows.freqItems([key], _HOT_SHARE).first()[0])
     salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    drawn = block_of(salts, F.spark_partition_id(), *rows.columns)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    drawn = block_of(salts, F.spark_partition_id(), *plain)
     copies = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", F.when(hot, drawn).otherwise(0))
     return salted.join(table.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
@@ -91,3 +130,25 @@ def block_of(blocks: int, *keys: Column | str) -> Column:
 def every_block(blocks: int) -> Column:
     """A generator of all block numbers, which gives each block its own copy of a row."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _bytes_of_keys(keys: DataFrame, count: int) -> int:
+    return count * len(keys.columns) * _BYTES_PER_KEY
+
+
+def _width(value: Column, kind: DataType) -> Column | int:
+    """The bytes that a value takes in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=inner):
+            zero = F.lit(0).cast("bigint")
+            content = F.aggregate(value, zero, lambda total, item: total + _width(item, inner))
+        case MapType():
+            keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _width(F.map_values(value), ArrayType(kind.valueType))
+        case StructType():
+            content = sum((_width(value[f.name], f.dataType) for f in kind), F.lit(0))
+        case _:
+            return _BYTES_PER_FIELD
+    return F.coalesce(content, F.lit(0)) + 2 * _BYTES_PER_FIELD

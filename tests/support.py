@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB and with rows written out by hand."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -69,6 +70,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_native(rows: DataFrame) -> None:
+    """The plan for ``rows`` runs no Python on the executors."""
+    assert not re.search("Python|Pandas|InArrow", physical_plan(rows))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
