@@ -1,6 +1,9 @@
 """Size checks that decide how work is laid out over the cluster."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    IntegralType,
     MapType,
     NumericType,
     StringType,
@@ -20,6 +24,9 @@ _BYTES_PER_KEY = 48
 _BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 8
 
+_KEYS_LISTED = 10_000
+_MOST_SPANS = 64
+
 _HOT_SHARE = 0.01
 _SALTS_PER_CORE = 4
 _PLAIN_TYPES = (NumericType, StringType, BinaryType, TimestampType)
@@ -53,7 +60,7 @@ def broadcast_if_small(lookup: DataFrame, at_most_bytes: int | None = None) -> D
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup, at_most_bytes) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, at_most_bytes) else _too_large(lookup)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -61,29 +68,63 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(keys, _bytes_of_keys(keys, keys.count()))
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Some keys, prepared for cutting large tables down to them.
+
+    If the first key is an integer, ``within`` holds for a few ranges of it that cover them all. It
+    reaches a table's scan, so files that are sorted by that key are mostly skipped.
+    """
+
+    keys: DataFrame
+    within: Column
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *names: str) -> "KeySet":
+        """The distinct values that ``rows`` have in the named columns."""
+        keys, first = rows.select(*names).dropna().distinct(), F.col(names[0])
+        if isinstance(keys.schema[0].dataType, IntegralType):
+            listed = keys.select(first).orderBy(first).limit(_KEYS_LISTED + 1).toArrow()[0]
+            count, spans = len(listed), _spans(sorted(listed.unique().to_pylist()))
+            if count > _KEYS_LISTED:
+                count, *ends = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+                spans = [ends]
+            within = _any_of([f"{names[0]} BETWEEN {low} AND {high}" for low, high in spans])
+        else:
+            count, within = keys.count(), "true"
+        return cls(keys, F.expr(within), fits_broadcast(keys, _bytes_of_keys(keys, count)))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys. For a small set it is not shuffled."""
+        wanted = F.broadcast(self.keys) if self.is_small else self.keys
+        matches = table.where(self.within).join(wanted, self.keys.columns, "left_semi")
+        return matches.select(table.columns)
+
+
 def keep_matching(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """The part of a large table whose keys occur in ``rows``. For a few keys it is only scanned."""
-    wanted = rows.select(*keys).distinct()
-    if size_in_bytes(table) > BROADCAST_LIMIT_BYTES:
-        wanted = broadcast_if_few(wanted)
-    return table.join(wanted, list(keys), "left_semi")
+    """The part of a large table whose keys occur in ``rows``; see :class:`KeySet`."""
+    return KeySet.of(rows, *keys).keep(table)
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_most_rows: int | None = None
 ) -> DataFrame:
-    """Join skewed ``rows`` to a table of unique keys: by broadcast if it fits, else with salts.
+    """Join skewed ``rows`` to a table with few rows per key: by broadcast if it fits, else salted.
 
     ``at_most_rows`` spares measuring a table of short columns whose length the caller can bound.
     """
     bound = None if at_most_rows is None else _bytes_of_keys(table, at_most_rows)
     if fits_broadcast(table, bound):
         return rows.join(F.broadcast(table), key, how)
+    table = _too_large(table)
     return rows.join(table, key, how) if rows.isStreaming else salted_join(rows, table, key, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which one key may hold a large share, to a large table of unique keys.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to a large table.
 
     One pass finds the keys, a hundred at most, that may hold over 1% of the rows. Their rows are
     spread over salts, and only their rows of ``table`` are copied. ``how`` is inner or a left join.
@@ -94,7 +135,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     drawn = block_of(salts, F.spark_partition_id(), *plain)
     copies = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", F.when(hot, drawn).otherwise(0))
-    return salted.join(table.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+    joined = salted.join(table.withColumn("_salt", copies), [key, *also_on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -132,6 +174,25 @@ def every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
+def _too_large(lookup: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a side all the same, on the strength of its small files."""
+    return lookup.hint("merge") if size_in_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
+def _spans(keys: list[int]) -> list[tuple[int, int]]:
+    """A few ranges that cover the sorted keys and leave out the widest gaps between them."""
+    widest_first = sorted(range(1, len(keys)), key=lambda at: keys[at - 1] - keys[at])
+    cuts = sorted(widest_first[: _MOST_SPANS - 1])
+    return [(keys[start], keys[end - 1]) for start, end in pairwise([0, *cuts, len(keys)]) if keys]
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """Their disjunction as a balanced tree, since Spark walks it recursively."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
+
+
 def _bytes_of_keys(keys: DataFrame, count: int) -> int:
     return count * len(keys.columns) * _BYTES_PER_KEY
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import block_of
+from reelwright.distribution.partitioning import KeySet, block_of
 
 Order = Sequence[Column | str]
 
@@ -41,6 +41,21 @@ def top_per_group(
     return trim(rows, keys, rank)
 
 
+def top_for_keys(
+    rows: DataFrame, wanted: KeySet, order: Order, limit: int, rank: str = "rank_pos"
+) -> DataFrame:
+    """:func:`top_per_group` for just the wanted groups.
+
+    A small set of keys filters the rows before they are ranked. Filtering by a large one takes a
+    shuffle, so there the rows are trimmed first, and a hot group still never moves whole.
+    """
+    keys = wanted.keys.columns
+    if wanted.is_small:
+        return top_per_group(wanted.keep(rows), keys, order, limit, rank)
+    best = top_per_group(rows.where(wanted.within), keys, order, limit, rank)
+    return best.join(wanted.keys, keys)
+
+
 def lowest_rows(rows: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows by all columns, ascending with nulls last, for large limits.
 
