@@ -38,6 +38,12 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, _under(folder, pattern)))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` in a form that file streams accept: a single file becomes a glob that matches it."""
     file_system, location = hadoop_path(spark, path)
@@ -55,14 +61,16 @@ def require_inputs(spark: SparkSession, **paths: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by the session.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelwright-")
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -10,136 +10,185 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.distribution.partitioning import keep_matching
-from reelwright.sources.folders import find, hadoop_path, join_path
+from reelwright.sources.folders import find, folder_bytes, hadoop_path, join_path, scratch_folder
 from reelwright.sources.tables import empty_table
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Parquet skips whole pages, so this many rows are what finding one sorted key costs.
+    "parquet.page.row.count.limit": 2048,
+}
 
 
 class _Version(NamedTuple):
+    """One write. It stands for the writes from ``since`` up to its own ``number``."""
+
     number: int
-    kind: str
-    attempt: str
+    since: int
     tag: str
+    folder: str
 
     @classmethod
     def from_folder(cls, name: str) -> "_Version":
-        number, kind, attempt, tag = name.split("-", 3)
-        return cls(int(number), kind, attempt, tag)
+        number, kind, _, tag = name.split("-", 3)
+        since = {"whole": "0", "part": number}.get(kind, kind.removeprefix("since"))
+        return cls(int(number), int(since), tag, name)
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.attempt}-{self.tag}"
+    @classmethod
+    def new(cls, number: int, since: int | None, tag: str | None) -> "_Version":
+        kind = {0: "whole", None: "part"}.get(since, f"since{since}")
+        return cls.from_folder(f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{tag or 'untagged'}")
 
 
 class VersionedTable:
-    """A table that is replaced or appended to atomically."""
+    """A table that is replaced or appended to atomically.
+
+    Without a ``schema`` it has the columns last written. Its files are sorted by ``order``, so a
+    filter on the first of those columns skips most of them. It is read from at most ``max_parts``
+    folders: beyond that, the newest are merged.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        order: Sequence[str] = (),
+        max_parts: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.order = list(order)
+        self.max_parts = max_parts
         self._written: list[_Version] = []
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._current())
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the current rows, oldest first."""
+        return [self._location(version) for version in self._current()]
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return self._scan(self._current())
+        return self._rows(self._current())
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows, "part", tag)
+        versions = self._current()
+        if len(versions) >= self.max_parts and versions[-1].tag != tag:
+            self._merge_newest(versions)
+            versions = self._current()
+        return self._write(rows, versions, None, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its content; return them as stored.
-
-        The content just replaced stays on disk for readers that are under way. Anything older is
-        removed if this object wrote it; what earlier runs wrote is never touched.
-        """
-        replaced = self._current()
-        stored = self._write(rows, "whole", tag)
-        while replaced and self._written and self._written[0].number < replaced[0].number:
-            file_system, location = hadoop_path(self.spark, self._location(self._written.pop(0)))
-            file_system.delete(location, True)
-        return stored
+        """Make ``rows``, which may be computed from this table, its content; return them."""
+        return self._write(rows, self._current(), 0, tag)
 
     def _current(self) -> list[_Version]:
         markers = find(self.spark, self.path, "[0-9]*-*-*-*/_SUCCESS")
-        versions = sorted(_Version.from_folder(marker.split("/")[-2]) for marker in markers)
-        start = max((version.number for version in versions if version.kind == "whole"), default=0)
-        return [version for version in versions if version.number >= start]
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        known = self._written or self._current()
-        if known and known[-1].tag == tag:
-            return self._scan(known[-1:])
-        number = known[-1].number + 1 if known else 0
-        version = _Version(number, kind, uuid.uuid4().hex[:8], tag or "untagged")
-        writer = rows.to(StructType.fromDDL(self.schema)).write.option(_MARK_SUCCESS, True)
-        writer.parquet(self._location(version))
+        versions, current = [_Version.from_folder(marker.split("/")[-2]) for marker in markers], []
+        for version in sorted(versions, reverse=True):
+            if not current or version.number < current[-1].since:
+                current.append(version)
+        return current[::-1]
+
+    def _merge_newest(self, versions: Sequence[_Version]) -> None:
+        """Merge back to the oldest part that is no larger than all later ones together.
+
+        So a large part is left alone until as much again has been written.
+        """
+        sizes = [folder_bytes(self.spark, self._location(version)) for version in versions]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2)
+        rows = self._rows(versions[first:])
+        merged = rows.repartitionByRange(*self.order) if self.order else rows.hint("rebalance")
+        self._write(merged, versions, versions[first].since, None)
+
+    def _write(
+        self, rows: DataFrame, versions: Sequence[_Version], since: int | None, tag: str | None
+    ) -> DataFrame:
+        """Write the next version. What it supersedes stays on disk for readers that are under way.
+
+        What was superseded before is removed if this object wrote it; what earlier runs wrote is
+        never touched.
+        """
+        if versions and versions[-1].tag == tag:
+            return self._scan(versions[-1:])
+        version = _Version.new(versions[-1].number + 1 if versions else 0, since, tag)
+        if self.schema:
+            rows = rows.to(StructType.fromDDL(self.schema))
+        if self.order:
+            rows = rows.sortWithinPartitions(self.order)
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._location(version))
+        if since is not None:
+            for unused in set(self._written) - set(versions):
+                file_system, location = hadoop_path(self.spark, self._location(unused))
+                file_system.delete(location, True)
+                self._written.remove(unused)
         self._written.append(version)
-        return self._scan([version])
+        return self._scan([version], rows.schema)
+
+    def _rows(self, versions: Sequence[_Version]) -> DataFrame:
+        return self._scan(versions)
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[_Version], written: StructType | None = None) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._location, versions))
+        schema = self.schema or written
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*map(self._location, versions))
 
     def _location(self, version: _Version) -> str:
         return join_path(self.path, version.folder)
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key. An upsert writes only the rows that changed."""
+    """A table with one row per key. An upsert writes only the rows that changed.
+
+    Lookups skip by the first of the ``keys``, so in a table that grows with time that is the time.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keys, max_parts)
         self.keys = list(keys)
-        self.max_parts = max_parts
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or of just those that occur in ``matching``.
+        """The newest row of every key, or of just those that occur in ``matching``."""
+        return self._rows(self._current(), matching)
 
-        ``matching`` needs only some of the key columns.
-        """
-        versions = self._current()
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Set the rows of the keys in ``rows``, and return them as stored."""
+        return self.append(rows, tag)
+
+    def add(self, increments: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``increments`` to the stored totals of their keys; every other column is a sum."""
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
+        both = increments.unionByName(self.read(matching=increments))
+        return self.upsert(both.groupBy(self.keys).agg(*sums), tag)
+
+    def _rows(self, versions: Sequence[_Version], matching: DataFrame | None = None) -> DataFrame:
         if not versions:
             return self._scan([])
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
         rows = self._scan(versions).withColumn("_version", number.cast("bigint"))
         if matching is not None:
-            given = [key for key in self.keys if key in matching.columns]
-            rows = keep_matching(rows, matching, *given)
+            rows = keep_matching(rows, matching, *self.keys)
         if len(versions) > 1:
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")
 
-    def upsert(
-        self, rows: DataFrame, tag: str | None = None, keep: Column | None = None
-    ) -> DataFrame:
-        """Set the rows of the keys in ``rows``, and return them as stored.
-
-        Once ``max_parts`` writes have piled up they are first merged into one. Stored rows that
-        fail ``keep`` expire at that point.
-        """
-        versions = self._current()
-        if len(versions) >= self.max_parts and versions[-1].tag != tag:
-            self.replace(self.read() if keep is None else self.read().where(keep))
-        return self.append(rows, tag)
 
-    def add(self, increments: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``increments`` to the stored totals of their keys; every other column is a sum."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-        both = increments.unionByName(self.read(matching=increments))
-        return self.upsert(both.groupBy(self.keys).agg(*sums), tag)
+def sorted_copy(rows: DataFrame, key: str) -> DataFrame:
+    """A snapshot in scratch space in which ``keep_matching`` finds a few keys without a scan."""
+    table = VersionedTable(rows.sparkSession, scratch_folder(rows.sparkSession), order=[key])
+    return table.replace(rows.repartitionByRange(key))
