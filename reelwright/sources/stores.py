@@ -1,20 +1,26 @@
-"""Places that hold named views: Parquet folders, or tables of a relational database."""
+"""Places that hold named views: Parquet folders, or tables of a relational database.
 
+In both, a new view is written aside and takes the old one's place only when it is complete.
+"""
+
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwright.sources.folders import count_matches, join_path
+from reelwright.sources.versioned import VersionedTable
 
 # SQLSTATE codes for "no such table" in MySQL, PostgreSQL and Derby.
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
 
-# The files that Spark does not take for its own bookkeeping.
+# The entries that Spark does not take for its own bookkeeping, and those that a view consists of.
 _VISIBLE = "[^_.]*"
+_PLAIN_FILES = "[^_.]*.parquet"
+_VERSIONS = "[0-9]*-whole-*-untagged"
 
 
 class Store(Protocol):
@@ -26,28 +32,43 @@ class Store(Protocol):
         """The view's rows, or ``None`` if the store has no such view."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the view's only content. They must not be computed from that view."""
+        """Make ``rows``, which may be computed from the view, its content, or leave it as it is."""
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Views as plain Parquet folders under one parent."""
+    """Views as folders under one parent, each with a Parquet folder per version.
+
+    A folder of plain Parquet files, as another tool may have left it, is a view too.
+    """
 
     spark: SparkSession
     folder: str
+    _tables: dict[str, VersionedTable] = field(default_factory=dict, repr=False, compare=False)
+
+    def path(self, name: str) -> str | None:
+        """The Parquet folder that holds the view now, or ``None`` if there is no such view."""
+        if versions := self._table(name).folders():
+            return versions[-1]
+        is_whole = self._count(name, _PLAIN_FILES) and not self._count(name, "_temporary")
+        return join_path(self.folder, name) if is_whole else None
 
     def read(self, name: str) -> DataFrame | None:
-        """Every file of the view's folder. A half-written view counts as missing."""
-        if self._count(name, "_temporary") or not self._count(name, _VISIBLE):
-            return None
-        return self.spark.read.parquet(join_path(self.folder, name))
+        """Every file of the view's current folder."""
+        path = self.path(name)
+        return self.spark.read.parquet(path) if path else None
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Write the view anew. A folder of that name with other things in it is left alone."""
-        path = join_path(self.folder, name)
-        if self._count(name, _VISIBLE) > self._count(name, "part-*.parquet"):
-            raise FileExistsError(f"{path} holds more than a view's files, so it is not replaced")
-        rows.write.mode("overwrite").parquet(path)
+        """Write the next version, sorted by user or movie. A folder of other things is refused."""
+        table = self._table(name)
+        if self._count(name, _VISIBLE) > self._count(name, f"{{{_PLAIN_FILES},{_VERSIONS}}}"):
+            raise FileExistsError(f"{table.path} holds more than a view, so it is not replaced")
+        key = _lookup_key(rows)
+        table.replace(rows.sortWithinPartitions(key) if key else rows)
+
+    def _table(self, name: str) -> VersionedTable:
+        table = VersionedTable(self.spark, join_path(self.folder, name))
+        return self._tables.setdefault(name, table)
 
     def _count(self, name: str, pattern: str) -> int:
         return count_matches(self.spark, join_path(self.folder, name), pattern)
@@ -64,27 +85,58 @@ class JdbcStore:
 
     def read(self, name: str) -> DataFrame | None:
         """The table, read in parallel by ranges of its user or movie id."""
-        properties = dict(self.properties)
-        try:
-            table = self.spark.read.jdbc(self.url, name, properties=properties)
-        except Py4JJavaError as error:
-            if self._sql_state(error.java_exception) in _NO_SUCH_TABLE:
-                return None
-            raise
-        key = next((key for key in ("user_id", "movie_id") if key in table.columns), None)
-        lowest, highest = table.agg(F.min(key), F.max(key)).first() if key else (None, None)
+        table = self._open(name)
+        if table is None or not (key := _lookup_key(table)):
+            return table
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(key)
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds"
+        lowest, highest = self._open(bounds).collect()[0]
         if lowest is None:
             return table
         return self.spark.read.jdbc(
-            self.url, name, key, lowest, highest, self.connections, properties=properties
+            self.url, name, key, lowest, highest, self.connections, properties=dict(self.properties)
         )
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Load the table anew. If its columns still fit, it keeps its indexes and grants."""
-        old = self.read(name)
-        fits = old is not None and old.columns == rows.columns
-        writer = rows.repartition(self.connections).write.options(truncate=fits, batchsize=10_000)
-        writer.jdbc(self.url, name, "overwrite", dict(self.properties))
+        """Load a staging table, then move its rows over in one transaction.
+
+        If the table's columns still fit, it keeps its indexes and grants.
+        """
+        staging, properties = f"{name}_{uuid.uuid4().hex[:8]}", dict(self.properties)
+        try:
+            writer = rows.repartition(self.connections).write.option("batchsize", 10_000)
+            writer.jdbc(self.url, staging, properties=properties)
+            old, new = self._open(name), self._open(staging)
+            if old is None or old.columns != new.columns:
+                new.limit(0).write.jdbc(self.url, name, "overwrite", properties)
+            self._commit(f"DELETE FROM {name}", f"INSERT INTO {name} SELECT * FROM {staging}")
+        finally:
+            if self._open(staging) is not None:
+                self._commit(f"DROP TABLE {staging}")
+
+    def _open(self, table: str) -> DataFrame | None:
+        """A table or subquery on one connection. Only its schema has been read so far."""
+        try:
+            return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        except Py4JJavaError as error:
+            if self._sql_state(error.java_exception) in _NO_SUCH_TABLE:
+                return None
+            raise
+
+    def _commit(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _sql_state(self, failure) -> str | None:
         sql_exception = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
@@ -99,3 +151,7 @@ def require_view(store: Store, name: str) -> DataFrame:
     if rows is None:
         raise FileNotFoundError(f"The store has no '{name}' view")
     return rows
+
+
+def _lookup_key(view: DataFrame) -> str | None:
+    return next((key for key in ("user_id", "movie_id") if key in view.columns), None)
