@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small, salted_join
+from reelwright.distribution.partitioning import lookup_join, salted_join
 from reelwright.functions.vectors import dot
 from reelwright.operators.rating_matrix import PAIRS_PER_BLOCK, RatingMatrix
 from reelwright.operators.ratings import SEED, complete_ratings
@@ -59,7 +59,8 @@ def fit_model(ratings: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
     Both tables of the model also have ``num_trained``, the id's number of rows.
     """
-    return fit_matrix(RatingMatrix(ratings, pairs_per_block=settings.pairs_per_block), settings)
+    with RatingMatrix(ratings, pairs_per_block=settings.pairs_per_block) as matrix:
+        return fit_matrix(matrix, settings)
 
 
 def fit_matrix(matrix: RatingMatrix, settings: ModelSettings) -> FactorModel:
@@ -82,12 +83,12 @@ def fold_in_users(
 
     ``loss`` is the squared error plus the penalty that the user's vector minimises.
     """
-    known = broadcast_if_small(model.movies.select("movie_id"))
-    usable = checkpoint(ratings.join(known, "movie_id", "left_semi"))
+    known = model.movies.select("movie_id")
+    usable = checkpoint(lookup_join(ratings, known, "movie_id", "left_semi"))
     of_newcomers = salted_join(usable, model.users.select("user_id"), "user_id", "left_anti")
-    matrix = RatingMatrix(of_newcomers)
-    fixed = matrix.ids("movie").join(model.movies.withColumnRenamed("movie_id", "id"), "id")
-    users = checkpoint(matrix.solve("user", fixed, regularisation))
+    with RatingMatrix(of_newcomers) as matrix:
+        fixed = matrix.ids("movie").join(model.movies.withColumnRenamed("movie_id", "id"), "id")
+        users = checkpoint(matrix.solve("user", fixed, regularisation))
     penalty = regularisation * F.col("num_ratings") * dot("features", "features")
     loss = F.col("squared_error") + penalty
     return users.select(F.col("id").alias("user_id"), "num_ratings", loss.alias("loss"), "features")
@@ -156,7 +157,7 @@ def _tastes(model: FactorModel) -> DataFrame:
 
 def _with_prediction(with_tastes: DataFrame, model: FactorModel, how: str) -> DataFrame:
     movies = model.movies.select("movie_id", F.col("features").alias("traits"))
-    with_both = with_tastes.join(broadcast_if_small(movies), "movie_id", how)
+    with_both = lookup_join(with_tastes, movies, "movie_id", how)
     return with_both.withColumn("prediction", dot("taste", "traits"))
 
 
