@@ -14,17 +14,21 @@ from reelwright.operators.ratings import SEED
 from reelwright.sources.folders import checkpoint
 
 _KMEANS_ITERATIONS = 8
-_MAX_REFINEMENTS = 100
 
 
 def taste_segments(
-    users: DataFrame, segments: int = 10, unsettled_share: float = 0.04, seed: int = SEED
+    users: DataFrame,
+    segments: int = 10,
+    unsettled_share: float = 0.04,
+    seed: int = SEED,
+    max_refinements: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Each user's ``segment`` and squared ``distance`` to its mean, and the segments' means.
 
     MLlib's k-means finds the centres. It may leave a segment empty or stop early, so its result is
     refined until every segment is used, if the vectors allow that, and at most ``unsettled_share``
-    of the users are nearer to another segment's mean than to their own.
+    of the users are nearer to another segment's mean than to their own. If ``max_refinements`` do
+    not get there, this raises ``RuntimeError``.
     """
     users = checkpoint(spread(users.select("user_id", "features")))
     population = users.count()
@@ -34,7 +38,7 @@ def taste_segments(
     points = users.select(array_to_vector("features").alias("features"))
     kmeans = KMeans(k=segments, seed=seed, maxIter=_KMEANS_ITERATIONS)
     centres = np.array(kmeans.fit(points).clusterCenters())
-    for _ in range(_MAX_REFINEMENTS):
+    for _ in range(max_refinements):
         members, means = _assign(users, centres)
         centres = np.array([segment.mean for segment in sorted(means.collect())])
         if len(centres) < segments:
@@ -46,6 +50,8 @@ def taste_segments(
         unsettled = members.where(_nearest(centres) != F.col("segment"))
         if unsettled.count() <= unsettled_share * population:
             break
+    else:
+        raise RuntimeError(f"The segments have not settled after {max_refinements} refinements")
     return members.drop("features"), means
 
 

@@ -2,13 +2,13 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> Iterator[list[str]]:
+    """The columns that each shuffle in the plan for ``rows`` moves. Cached rows count as given."""
+    waiting = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+
+
+def rows_scanned(spark: SparkSession, job_group: str) -> int:
+    """How many input rows the jobs of a group have read."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_native(rows: DataFrame) -> None:
     """The plan for ``rows`` runs no Python on the executors."""
     assert not re.search("Python|Pandas|InArrow", physical_plan(rows))
