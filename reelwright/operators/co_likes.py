@@ -1,93 +1,155 @@
 """Movies that are liked by the same users, counted exactly without a row for each pair of likes.
 
-The counts are the product of the user-by-movie matrix with itself. Users are cut into shards of
-bounded size, and a task adds up one shard's counts for a block of movies, one movie at a time. A
-hot movie is thus counted in every shard at once, and a heavy user is one array of distinct movies.
+The counts are the product of the user-by-movie matrix with itself. A task owns a block of movies,
+few enough for all their counts to fit into its memory. The baskets of their fans stream through
+it, and it emits only each movie's winners. A block whose movies are so popular that one task would
+hold up the job is split by user; only its partial counts are shuffled and added up.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import block_count, block_of, every_block
+from reelwright.distribution.partitioning import block_count, block_of, lookup_join
 from reelwright.distribution.ranking import top_per_group
 from reelwright.operators.ratings import WELL_LIKED, liked_ratings
 from reelwright.sources.folders import checkpoint
 
-LIKES_PER_SHARD = 8_000_000
+COUNTS_PER_BLOCK = 8_000_000
+ADDITIONS_WORTH_A_SPLIT = 50 * COUNTS_PER_BLOCK
 
-# Bounds on the additions that one task does, which also bound the counts that it emits.
-_ADDITIONS_PER_TASK = 50_000_000
-_ADDITIONS_WORTH_A_TASK = 200_000
-
-_MOVIES_PER_BATCH = 64
+_COUNTS_WORTH_A_TASK = 200_000
+_LIKES_AT_ONCE = 2_000_000
+_PRIME = 2**31 - 1
 
 
 def co_liked_movies(
     ratings: DataFrame,
     limit: int = 20,
     liked: float = WELL_LIKED,
-    likes_per_shard: int = LIKES_PER_SHARD,
+    counts_per_block: int = COUNTS_PER_BLOCK,
+    additions_worth_a_split: int = ADDITIONS_WORTH_A_SPLIT,
 ) -> DataFrame:
     """Each movie's top partners by ``common_users``; ``confidence`` is their share of its fans."""
-    spark = ratings.sparkSession
     by_user = liked_ratings(ratings, liked).groupBy("user_id")
     baskets = checkpoint(by_user.agg(F.collect_set("movie_id").alias("liked")))
-    size = F.size("liked").cast("bigint")
-    likes, additions = baskets.agg(F.sum(size), F.sum(size * size)).fillna(0).first()
-    shards = block_count(spark, likes, likes_per_shard, likes_per_shard)
-    blocks = block_count(spark, additions // shards, _ADDITIONS_PER_TASK, _ADDITIONS_WORTH_A_TASK)
-
-    # A single shard has the full counts, so it need emit only the winners.
-    keep = limit if shards == 1 else None
-    first_tile = block_of(shards, "user_id") * blocks
-    copies = baskets.withColumn("block", every_block(blocks))
-    counts = copies.repartitionById(shards * blocks, first_tile + F.col("block")).mapInArrow(
-        partial(_count_tile, blocks=blocks, keep=keep),
-        "movie_id bigint, other_id bigint, common_users bigint",
+    partial = partial_counts(baskets, limit, counts_per_block, additions_worth_a_split)
+    counts = partial.groupBy("movie_id", "other_id").agg(F.sum("count").alias("common_users"))
+    # A movie's count with itself is its number of fans, and takes the first place.
+    order = [F.col("other_id") != F.col("movie_id"), F.desc("common_users"), "other_id"]
+    fans = F.max("common_users").over(Window.partitionBy("movie_id"))
+    return (
+        top_per_group(counts, ["movie_id"], order, limit + 1, "place")
+        .withColumns({"rank_pos": F.col("place") - 1, "confidence": F.col("common_users") / fans})
+        .where(F.col("rank_pos") > 0)
+        .select("movie_id", "rank_pos", "other_id", "common_users", "confidence")
     )
-    if shards > 1:
-        counts = counts.groupBy("movie_id", "other_id").agg(
-            F.sum("common_users").alias("common_users")
-        )
-    fans = baskets.select(F.explode("liked").alias("movie_id")).groupBy("movie_id").count()
-    best = top_per_group(counts, ["movie_id"], [F.desc("common_users"), "other_id"], limit)
-    confidence = (F.col("common_users") / F.col("count")).alias("confidence")
-    return best.join(fans, "movie_id").select(
-        "movie_id", "rank_pos", "other_id", "common_users", confidence
+
+
+def partial_counts(
+    baskets: DataFrame, limit: int, counts_per_block: int, additions_worth_a_split: int
+) -> DataFrame:
+    """What the tasks emit: ``movie_id``, ``other_id`` and a ``count`` of common users.
+
+    That is ``limit + 1`` rows per movie at most, and a block's counts from each task of a split
+    block. There are never more such tasks than four per core, however many baskets there are.
+    """
+    spark = baskets.sparkSession
+    likes = baskets.select(F.explode("liked").alias("movie_id"), F.size("liked").alias("size"))
+    work = checkpoint(likes.groupBy("movie_id").agg(F.sum("size").alias("additions")))
+    most_counts = work.agg(F.sum(F.least("additions", F.lit(work.count())))).first()[0] or 0
+    blocks = block_count(spark, most_counts, counts_per_block, _COUNTS_WORTH_A_TASK)
+    additions = dict(work.groupBy(_block(F.col("movie_id"), blocks)).sum("additions").collect())
+    fair_share = sum(additions.values()) / (2 * spark.sparkContext.defaultParallelism)
+    per_task = max(additions_worth_a_split, fair_share)
+    splits = np.array([math.ceil(additions.get(block, 1) / per_task) for block in range(blocks)])
+    layout = {"block": np.arange(blocks), "splits": splits, "first": splits.cumsum() - splits}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _BlockCounts(blocks)
+        for chunk in _in_chunks(batches):
+            counts.add(chunk)
+        yield from counts.rows(limit if splits[counts.block] == 1 else None)
+
+    touched = F.array_distinct(F.transform("liked", lambda movie: _block(movie, blocks)))
+    copies = baskets.withColumn("block", F.explode(touched))
+    tasks = spark.createDataFrame(pa.table(layout))
+    task = (F.col("first") + block_of(_PRIME, "user_id") % F.col("splits")).cast("int")
+    return (
+        lookup_join(copies, tasks, "block", at_most_rows=blocks)
+        .repartitionById(int(splits.sum()), task)
+        .select("block", "liked")
+        .mapInArrow(count, "movie_id bigint, other_id bigint, count bigint")
     )
 
 
-def _count_tile(
-    batches: Iterator[pa.RecordBatch], blocks: int, keep: int | None
-) -> Iterator[pa.RecordBatch]:
-    """For one block of a shard's movies, how many of a movie's fans there like each other movie."""
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.Table.from_batches(batches)
-    sizes = pc.list_value_length(shard["liked"]).to_numpy()
-    ends = sizes.cumsum()
-    movie_ids, likes = np.unique(pc.list_flatten(shard["liked"]).to_numpy(), return_inverse=True)
-    users_by_movie = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(likes)]
-    fans = np.split(users_by_movie, np.bincount(likes).cumsum()[:-1])
-
-    def partners(movie: int) -> np.ndarray:
-        lengths = sizes[fans[movie]]
-        shifts = np.repeat(ends[fans[movie]] - lengths.cumsum(), lengths)
-        common = np.bincount(likes[shifts + np.arange(len(shifts))])
-        common[movie] = 0
-        others = np.flatnonzero(common)
-        if keep and len(others) > keep:
-            others = others[np.argpartition(others - common[others] * len(common), keep)[:keep]]
-        return np.stack(np.broadcast_arrays(movie_ids[movie], movie_ids[others], common[others]))
-
-    own = range(shard["block"][0].as_py(), len(movie_ids), blocks)
-    for start in range(0, len(own), _MOVIES_PER_BATCH):
-        columns = np.hstack([partners(movie) for movie in own[start : start + _MOVIES_PER_BATCH]])
-        yield pa.record_batch(list(columns), names=["movie_id", "other_id", "common_users"])
+def _block(movie_ids: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
+    """A movie's block, by a hash that Spark and NumPy compute alike."""
+    return (movie_ids % _PRIME + _PRIME) * 1_583_458_089 % _PRIME % blocks
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, likes = [], 0
+    for batch in batches:
+        held.append(batch)
+        likes += len(batch["liked"].values)
+        if likes >= _LIKES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, likes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _BlockCounts:
+    """For each movie of one block, the partners seen so far and their common users.
+
+    Movies go by their place in ``movie_ids``, which grows as new ones turn up.
+    """
+
+    def __init__(self, blocks: int):
+        self.blocks, self.block = blocks, 0
+        self.movie_ids = np.zeros(0, np.int64)
+        self.partners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def add(self, baskets: pa.Table) -> None:
+        """Count some more baskets, one movie of the block at a time."""
+        self.block = baskets["block"][0].as_py()
+        liked = pc.list_flatten(baskets["liked"])
+        self.movie_ids = np.append(self.movie_ids, np.setdiff1d(liked.unique(), self.movie_ids))
+        likes = pc.index_in(liked, pa.array(self.movie_ids)).to_numpy()
+        sizes = pc.list_value_length(baskets["liked"]).to_numpy()
+        ends = sizes.cumsum()
+        own = np.flatnonzero((_block(self.movie_ids, self.blocks) == self.block)[likes])
+        own = own[np.argsort(likes[own])]
+        movies, firsts = np.unique(likes[own], return_index=True)
+        for movie, fans in zip(movies, np.split(ends.searchsorted(own, "right"), firsts[1:])):
+            shifts = np.repeat(ends[fans] - sizes[fans].cumsum(), sizes[fans])
+            met = likes[shifts + np.arange(len(shifts))]
+            common = np.bincount(met, minlength=len(self.movie_ids))
+            if movie in self.partners:
+                others, before = self.partners[movie]
+                common[others] += before
+            others = np.flatnonzero(common > 0).astype(np.int32)
+            self.partners[movie] = others, common[others]
+
+    def rows(self, limit: int | None) -> Iterator[pa.RecordBatch]:
+        """Each movie with itself and its ``limit`` best partners, or else all of them."""
+        held, size = [], 0
+        while self.partners:
+            movie, (others, common) = self.partners.popitem()
+            if limit is not None and len(others) > limit + 1:
+                close = np.flatnonzero(common >= np.partition(common, -limit - 1)[-limit - 1])
+                order = self.movie_ids[others[close]], -common[close], others[close] != movie
+                best = close[np.lexsort(order)[: limit + 1]]
+                others, common = others[best], common[best]
+            columns = np.broadcast_arrays(self.movie_ids[movie], self.movie_ids[others], common)
+            held.append(np.stack(columns))
+            size += len(others)
+            if size >= _COUNTS_WORTH_A_TASK or not self.partners:
+                yield pa.record_batch(list(np.hstack(held)), ["movie_id", "other_id", "count"])
+                held, size = [], 0
