@@ -1,9 +1,11 @@
 """What users like: genre weights and seen movies, from stored ratings or rating events alike."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.partitioning import broadcast_if_small, lookup_join
 from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.titles import split_genres
 from reelwright.operators.ratings import complete_ratings, liked_ratings
@@ -24,13 +26,18 @@ def movie_genres(movies: DataFrame, *columns: str) -> DataFrame:
     return movies.select("movie_id", F.explode(split_genres("genres")).alias("genre"), *columns)
 
 
-def genre_gains(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``weight`` that each liked rating adds to each ``genre`` of its movie.
+def gain() -> Column:
+    """What a rating adds to each genre of its movie; null unless it is a liked one.
 
     Weights only grow: a repeat adds again and a low rating takes nothing away.
     """
-    liked = liked_ratings(ratings, LIKED).withColumn("weight", F.col("rating") - NEUTRAL)
-    return liked.join(broadcast_if_small(movie_genres(movies)), "movie_id")
+    return F.when(F.col("rating") >= LIKED, F.col("rating") - NEUTRAL)
+
+
+def genre_gains(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``weight`` that each liked rating adds to each ``genre`` of its movie."""
+    liked = liked_ratings(ratings, LIKED).withColumn("weight", gain())
+    return lookup_join(liked, movie_genres(movies), "movie_id")
 
 
 def genre_weights(gains: DataFrame) -> DataFrame:
@@ -40,50 +47,62 @@ def genre_weights(gains: DataFrame) -> DataFrame:
 
 def genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's genres ranked by weight, then name, with the first three marked favourite."""
-    heaviest_first = Window.partitionBy("user_id").orderBy(F.desc("weight"), "genre")
+    by_weight = Window.partitionBy("user_id").orderBy(F.desc("weight"), "genre")
     return (
         genre_weights(genre_gains(ratings, movies))
-        .withColumn("genre_rank", F.row_number().over(heaviest_first))
+        .withColumn("genre_rank", F.row_number().over(by_weight))
         .withColumn("favourite", F.col("genre_rank") <= FAVOURITES)
     )
 
 
-def ranked_genres(gains: DataFrame) -> DataFrame:
-    """One row per user, with the arrays ``genres`` and ``weights``, heaviest first."""
-    entry = F.struct(F.negative("weight").alias("order"), "genre", "weight")
-    ranked = F.sort_array(F.collect_list(entry))
-    by_user = genre_weights(gains).groupBy("user_id")
-    return by_user.agg(ranked["genre"].alias("genres"), ranked["weight"].alias("weights"))
+def heaviest_first(weight: Column) -> Column:
+    """An aggregate: ``genre`` and ``weight`` of the rows that have one, by weight and then name."""
+    entry = F.struct(F.negative(weight).alias("order"), "genre", weight.alias("weight"))
+    return F.sort_array(F.collect_list(F.when(weight.isNotNull(), entry)))
+
+
+def catalog_genres(movies: DataFrame) -> list[str]:
+    """The names of the catalog's genres, in order."""
+    return sorted(row.genre for row in movie_genres(movies).select("genre").distinct().collect())
 
 
 def user_profiles(
-    ratings: DataFrame, movies: DataFrame, earlier: DataFrame | None = None
+    ratings: DataFrame,
+    movies: DataFrame,
+    slots: Sequence[str | None] | None = None,
+    **also: Column,
 ) -> DataFrame:
-    """Each user's number of ratings, seen movies and ranked genres, on top of ``earlier`` profiles.
+    """Each user's number of ratings, seen movies and ranked genres, and ``also`` other aggregates.
 
-    A profile grows with the number of distinct movies, not with the number of ratings.
+    Each genre has its own sum in a single aggregation, which is all that a stream allows. ``slots``
+    fixes their order, with ``None`` for genres to come. A profile grows with the number of distinct
+    movies, not with the number of ratings.
     """
-    gains = genre_gains(ratings, movies).select("user_id", "genre", "weight")
-    visits = complete_ratings(ratings).groupBy("user_id").agg(
-        F.count("*").alias("num_events"), F.collect_set("movie_id").alias("seen")
+    slots = catalog_genres(movies) + [None] if slots is None else slots
+    names = F.lit(list(slots)).cast("array<string>")
+    places = F.transform(split_genres("genres"), lambda genre: F.array_position(names, genre))
+    catalog = movies.select("movie_id", places.alias("places"))
+    events = lookup_join(complete_ratings(ratings), catalog, "movie_id", "left")
+    sums = [f"sum(gain) FILTER (WHERE array_contains(places, {n + 1}))" for n in range(len(slots))]
+    totals = events.withColumn("gain", gain()).groupBy("user_id").agg(
+        F.count("*").alias("num_events"),
+        F.collect_set("movie_id").alias("seen"),
+        F.expr(f"array({', '.join(sums)})").alias("sums"),
+        *[aggregate.alias(name) for name, aggregate in also.items()],
     )
-    if earlier is not None:
-        carried = F.inline(F.arrays_zip("genres", "weights")).alias("genre", "weight")
-        gains = gains.unionByName(earlier.select("user_id", carried))
-        visits = (
-            visits.unionByName(earlier.select(visits.columns))
-            .groupBy("user_id")
-            .agg(
-                F.sum("num_events").alias("num_events"),
-                F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
-            )
-        )
-    return visits.join(ranked_genres(gains), "user_id", "left").select(
+
+    def entry(genre: Column, weight: Column) -> Column:
+        ordered = F.struct((-weight).alias("order"), genre.alias("genre"), weight.alias("weight"))
+        return F.when(weight.isNotNull(), ordered)
+
+    ranked = F.sort_array(F.array_compact(F.zip_with(names, "sums", entry)))
+    return totals.withColumn("ranked", ranked).select(
         "user_id",
         "num_events",
         F.sort_array("seen").alias("seen"),
-        F.coalesce("genres", F.array()).alias("genres"),
-        F.coalesce("weights", F.array()).alias("weights"),
+        F.col("ranked.genre").alias("genres"),
+        F.col("ranked.weight").alias("weights"),
+        *also,
     )
 
 

@@ -14,11 +14,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.partitioning import broadcast_if_small, lookup_join
 from reelwright.distribution.ranking import top_per_group
-from reelwright.operators.affinity import FAVOURITES, genre_gains, movie_genres, ranked_genres
+from reelwright.functions.titles import split_genres
+from reelwright.operators.affinity import FAVOURITES, gain, heaviest_first, movie_genres
 from reelwright.operators.ratings import complete_ratings
-from reelwright.sources.folders import checkpoint
+from reelwright.sources.folders import checkpoint, materialize
 
 POOL_SIZE = 500
 LIST_LENGTH = 20
@@ -125,12 +126,24 @@ class GenrePools:
 def genre_recommendations(
     ratings: DataFrame, pools: GenrePools, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """The live list of every user with a liked genre, from all their ratings at once."""
-    tastes = ranked_genres(genre_gains(ratings, pools.movies))
-    pooled = pools.keep_pooled(complete_ratings(ratings))
-    seen = pooled.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    profiles = tastes.join(seen, "user_id", "left")
-    return pools.lists(profiles.withColumn("seen", F.coalesce("seen", F.array())), length)
+    """The live list of every user with a liked genre, from one pass over all their ratings."""
+    catalog = pools.movies.select("movie_id", split_genres("genres").alias("genres"))
+    pooled = pools.keep_pooled(catalog).select("movie_id", F.col("movie_id").alias("seen"))
+    details = materialize(catalog.join(pooled, "movie_id", "left"))
+    # Each rating gives a row per genre that it adds to, and one without a genre for its movie.
+    liked_genres = F.when(gain().isNotNull(), F.col("genres")).otherwise(F.array())
+    is_genre = F.isnotnull("genre")
+    ranked = heaviest_first(F.when(is_genre, F.col("weight")))
+    profiles = (
+        lookup_join(complete_ratings(ratings), details, "movie_id")
+        .withColumn("genre", F.explode(F.array_append(liked_genres, F.lit(None).cast("string"))))
+        .groupBy("user_id", "genre", F.when(~is_genre, F.col("seen")).alias("seen"))
+        .agg(F.sum(gain()).alias("weight"))
+        .groupBy("user_id")
+        .agg(F.collect_list("seen").alias("seen"), ranked.alias("ranked"))
+        .select("user_id", "seen", "ranked.genre", "ranked.weight")
+    )
+    return pools.lists(checkpoint(profiles.toDF("user_id", "seen", "genres", "weights")), length)
 
 
 def _merge_heads(users: DataFrame, length: int) -> DataFrame:

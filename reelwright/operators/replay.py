@@ -1,33 +1,28 @@
 """Replaying rating events, to see what each user's live list was at the moment of each event.
 
-Events are cut into equal slices by user and message, so a hot user spans many tasks. What such a
-user did in earlier slices is summed per movie and put ahead of their events, and every slice can
-then be walked on its own. In a task, pools and seen movies are bit sets over the pooled movies in
-id order, so an event costs the same however much its user has rated.
+Running totals give every event its user's genre weights and number of seen movies just before it;
+they are summed in slices, so a hot user spans many tasks. Only a first rating can find its movie on
+the list, and the list's length depends only on the favourite genres and the movies seen. So lists
+are built once per such state, of which a user has about as many as there are pooled movies at most.
 """
 
-from collections import defaultdict
-from functools import lru_cache
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import block_count, broadcast_if_small, every_block
-from reelwright.distribution.running import slice_in_order
+from reelwright.distribution.partitioning import block_count, lookup_join
+from reelwright.distribution.running import slice_in_order, with_total_before
 from reelwright.functions.titles import split_genres
-from reelwright.operators.affinity import FAVOURITES, LIKED, NEUTRAL
-from reelwright.operators.live_lists import LIST_LENGTH, SCORE_PLACES, GenrePools
-from reelwright.sources.folders import checkpoint
+from reelwright.operators.affinity import FAVOURITES, gain, genre_gains, heaviest_first
+from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
+from reelwright.sources.folders import checkpoint, materialize
 
 EVENTS_PER_SLICE = 500_000
 _EVENTS_WORTH_A_TASK = 1_000
-_BYTES_PER_SPAN = 32
-_COMBINATIONS_KEPT = 4096
 _EVENT_COLUMNS = ["message_id", "user_id", "movie_id", "rating"]
 
+# No genre has this name, so its running total can count the pooled movies that a user has seen.
+_SEEN = ""
+
 
 def replay_live_lists(
     events: DataFrame,
@@ -37,102 +32,55 @@ def replay_live_lists(
 ) -> DataFrame:
     """Add to each event the ``list_length`` just before it, and its movie's ``rank_pos`` there."""
     events = checkpoint(events.select(_EVENT_COLUMNS))
-    spark = events.sparkSession
-    slices = block_count(spark, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
-    gain = F.when(F.col("rating") >= LIKED, F.col("rating") - NEUTRAL)
-    sliced = slice_in_order(events, ["user_id", "message_id"], slices).withColumn("gain", gain)
-    genres = pools.movies.select("movie_id", split_genres("genres").alias("genres"))
-    steps = sliced.unionByName(_carried_over(sliced, slices), allowMissingColumns=True)
-    steps = steps.join(broadcast_if_small(genres), "movie_id", "left")
-    copies = pools.pools.withColumn("slice", every_block(slices))
-    return (
-        steps.repartitionById(slices, "slice")
-        .groupBy("slice")
-        .cogroup(copies.repartitionById(slices, "slice").groupBy("slice"))
-        .applyInArrow(
-            lambda own_steps, own_pools: _replay_slice(own_steps, own_pools, length),
-            "message_id bigint, user_id bigint, movie_id bigint, rating double, "
-            "list_length int, rank_pos int",
-        )
+    by_pair = pools.keep_pooled(events).groupBy("user_id", "movie_id")
+    firsts = checkpoint(by_pair.agg(F.min("message_id").alias("message_id")))
+    marks = firsts.select("message_id", F.col("movie_id").alias("new_movie"))
+    moments = _with_state(events.join(marks, "message_id", "left"), pools, events_per_slice)
+
+    # A first rating ends a state, so there is one at most, and its weights order the list.
+    last = F.max_by(F.struct("user_id", "num_seen", "favourites", "new_movie"), "message_id")
+    states = checkpoint(moments.groupBy("state").agg(last.alias("last")).select("state", "last.*"))
+    in_order = F.sort_array(F.collect_list(F.struct("message_id", "movie_id")))["movie_id"]
+    histories = materialize(firsts.groupBy("user_id").agg(in_order.alias("history")))
+    profiles = lookup_join(states, histories, "user_id", "left").select(
+        F.struct("state", "new_movie").alias("user_id"),
+        F.slice(F.coalesce("history", F.array()), 1, F.col("num_seen")).alias("seen"),
+        F.col("favourites.genre").alias("genres"),
+        F.col("favourites.weight").alias("weights"),
     )
-
-
-def _carried_over(sliced: DataFrame, slices: int) -> DataFrame:
-    """For each slice that continues a user: their earlier movies, each with its total gain."""
-    ends = [F.min("slice").alias("first"), F.max("slice").alias("last")]
-    spanning = sliced.groupBy("user_id").agg(*ends).where("first < last")
-    so_far = Window.partitionBy("user_id", "movie_id").orderBy("slice")
-    holds_until = F.coalesce(F.lead("slice").over(so_far), "last")
-    return (
-        sliced.join(broadcast_if_small(spanning, _BYTES_PER_SPAN * slices), "user_id")
-        .where("slice < last")
-        .groupBy("user_id", "movie_id", "slice", "last")
-        .agg(F.sum("gain").alias("gain"))
-        .withColumns({"gain": F.sum("gain").over(so_far), "last": holds_until})
-        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "last")))
-        .drop("last")
+    is_rated = F.col("movie_id") == F.col("user_id.new_movie")
+    standings = pools.lists(profiles, length).groupBy("user_id.state").agg(
+        F.count("*").cast("int").alias("list_length"),
+        F.min(F.when(is_rated, F.col("rank_pos"))).alias("rank_pos"),
+    )
+    return lookup_join(moments, materialize(standings), "state", "left").select(
+        *_EVENT_COLUMNS,
+        F.coalesce("list_length", F.lit(0)).alias("list_length"),
+        F.when(F.isnotnull("new_movie"), F.col("rank_pos")).alias("rank_pos"),
     )
 
 
-def _replay_slice(steps: pa.Table, pools: pa.Table, length: int) -> pa.Table:
-    candidates = _Candidates(pools)
-    steps = steps.append_column("is_event", steps["message_id"].is_valid())
-    steps = steps.sort_by([(name, "ascending") for name in ("user_id", "is_event", "message_id")])
-    columns = steps.select(["user_id", "is_event", "movie_id", "gain", "genres"]).to_pydict()
-    standings = []
-    for _, own_steps in groupby(zip(*columns.values()), key=itemgetter(0)):
-        weights, unseen = defaultdict(float), -1
-        for _, is_event, movie_id, gain, genres in own_steps:
-            movie = candidates.bit(movie_id)
-            if is_event:
-                standings.append(_standing(candidates.by_score(weights), unseen, movie, length))
-            unseen &= ~movie
-            for genre in genres if gain and genres else []:
-                weights[genre] += gain
-    lengths, ranks = (pa.array([row[at] for row in standings], pa.int32()) for at in (0, 1))
-    events = steps.filter(steps["is_event"]).select(_EVENT_COLUMNS)
-    return events.append_column("list_length", lengths).append_column("rank_pos", ranks)
-
-
-def _standing(groups: list[int], unseen: int, movie: int, length: int) -> tuple[int, int | None]:
-    """The length of the list made from these groups of candidates, and the movie's rank in it."""
-    size, rank = 0, length + 1
-    for group in groups:
-        group &= unseen
-        if group & movie:
-            rank = size + (group & (movie - 1)).bit_count() + 1
-        size += group.bit_count()
-        if size >= length:
-            break
-    return min(size, length), rank if rank <= length else None
-
-
-class _Candidates:
-    """The genre pools as bit sets, with lower movie ids on lower bits."""
-
-    def __init__(self, pools: pa.Table):
-        members = dict(zip(pools["genre"].to_pylist(), pools["pool"].to_pylist()))
-        pooled = sorted(set().union(*members.values()))
-        self._places = {movie: place for place, movie in enumerate(pooled)}
-        self._pools = {genre: sum(map(self.bit, pool)) for genre, pool in members.items()}
-        self._tiers = lru_cache(_COMBINATIONS_KEPT)(self._split_into_tiers)
-
-    def bit(self, movie_id: int) -> int:
-        """The set of just this movie; empty if it is in no pool."""
-        return 1 << self._places[movie_id] if movie_id in self._places else 0
-
-    def by_score(self, weights: dict[str, float]) -> list[int]:
-        """A user's candidates in groups of equal score, best first."""
-        favourites = sorted(sorted(weights), key=weights.get, reverse=True)[:FAVOURITES]
-        groups = defaultdict(int)
-        for genres, members in self._tiers(frozenset(favourites)):
-            groups[(sum(map(weights.get, genres)) * 10**SCORE_PLACES + 0.5) // 1] |= members
-        return [groups[score] for score in sorted(groups, reverse=True)]
-
-    def _split_into_tiers(self, favourites: frozenset[str]) -> list[tuple[list[str], int]]:
-        tiers = [([], -1)]
-        for genre in sorted(favourites):
-            pool = self._pools[genre]
-            inside = [([*genres, genre], members & pool) for genres, members in tiers]
-            tiers = inside + [(genres, members & ~pool) for genres, members in tiers]
-        return [(genres, members) for genres, members in tiers if genres and members]
+def _with_state(events: DataFrame, pools: GenrePools, events_per_slice: int) -> DataFrame:
+    """Add the user's ``favourites`` and ``num_seen`` before each event, and their ``state``."""
+    spark, genre, weight = events.sparkSession, F.col("genre"), F.col("weight")
+    events = checkpoint(events)
+    slices = block_count(spark, events.count(), events_per_slice, _EVENTS_WORTH_A_TASK)
+    sliced = slice_in_order(events, ["user_id", "message_id"], slices)
+    by_user = genre_gains(events, pools.movies).groupBy("user_id")
+    tastes = materialize(by_user.agg(F.collect_set(genre).alias("tastes")))
+    catalog = pools.movies.select("movie_id", split_genres("genres").alias("genres"))
+    known = lookup_join(lookup_join(sliced, catalog, "movie_id", "left"), tastes, "user_id", "left")
+
+    tracked = F.explode(F.array_append(F.coalesce("tastes", F.array()), _SEEN))
+    added = F.when(genre == _SEEN, F.isnotnull("new_movie").cast("double")).when(
+        F.array_contains("genres", genre), gain()
+    )
+    steps = known.withColumn("genre", tracked).withColumn("added", added).drop("tastes", "genres")
+    totals = with_total_before(steps, "weight", steps.added, ["user_id", "genre"], ["message_id"])
+    ranked = heaviest_first(F.when((genre != _SEEN) & (weight > 0), weight))
+    moments = totals.groupBy(events.columns).agg(
+        F.max(F.when(genre == _SEEN, weight)).cast("int").alias("num_seen"),
+        F.slice(ranked, 1, FAVOURITES).alias("favourites"),
+    )
+    state = F.concat_ws("|", "user_id", "num_seen", F.sort_array("favourites.genre"))
+    return checkpoint(moments.withColumn("state", state))

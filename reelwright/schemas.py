@@ -36,4 +36,7 @@ VIEWS = {
     "speed_rows": TABLES["speed_rows"],
 }
 
+# Holds a message id, and also the time, partition and offset by which a broker orders messages.
+ARRIVAL_TYPE = "decimal(38, 0)"
+
 BATCH_VIEW_NAMES = ("movies", "popular_movies", "user_recommendations", "stats")

@@ -5,13 +5,14 @@ Messages are rows of ``message_id``, ``received_at``, ``message_key`` and ``payl
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelwright.schemas import TABLES
+from reelwright.schemas import ARRIVAL_TYPE, TABLES
 from reelwright.sources.tables import read_file_stream
 
 MESSAGE_SCHEMA = TABLES["topic_messages"]
@@ -91,15 +92,27 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Ids are unique, and in arrival order among those of one key."""
+    """Kafka records as messages. Ids are unique, and in arrival order among those of one key.
+
+    Offsets of different partitions are unrelated, so an extra column, ``arrival``, orders all
+    messages: by time, partition and offset. It is too wide to serve as the id.
+    """
+    millis = F.unix_millis("timestamp").cast("decimal(14, 0)")
+    place = (millis * 10**5 + F.col("partition")).cast("decimal(19, 0)")
     return records.select(
         (F.col("offset") * _MOST_PARTITIONS + F.col("partition")).alias("message_id"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
+        (place * Decimal(10**19) + F.col("offset")).cast(ARRIVAL_TYPE).alias("arrival"),
     )
 
 
+def numbered_by_arrival(rows: DataFrame, id_column: str = "message_id") -> DataFrame:
+    """The rows with ids that ascend in the order of arrival across all keys."""
+    return rows.withColumn(id_column, F.col("arrival")) if "arrival" in rows.columns else rows
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records."""
     return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))

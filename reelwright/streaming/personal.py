@@ -1,23 +1,25 @@
-"""Keeping each user's profile and live list current as their ratings arrive."""
+"""Keeping each user's profile and live list current as their ratings arrive.
 
+Profiles live in Spark's state store, so a batch costs as much as the users that it touches.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import spread
-from reelwright.operators.affinity import PROFILE_SCHEMA, user_profiles
+from reelwright.operators.affinity import PROFILE_SCHEMA, catalog_genres, user_profiles
 from reelwright.operators.events import decode_ratings
 from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
-from reelwright.sources.folders import cached, checkpoint
-from reelwright.sources.versioned import KeyedTable
+from reelwright.sources.folders import checkpoint
+from reelwright.sources.versioned import KeyedTable, VersionedTable
 from reelwright.streaming.runner import RunningJob, StreamOptions
 
+# How many genres may join the catalog before a job needs a new checkpoint.
+SPARE_GENRES = 32
 
-def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored profiles.
 
-    They never expire and their genres change with the catalog, so they live in a table and not in
-    the state store, whose schema and partitioning are fixed by the first batch.
-    """
+def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored profiles."""
     return KeyedTable(spark, path, PROFILE_SCHEMA, ["user_id"])
 
 
@@ -28,44 +30,27 @@ def live_lists_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["user_id"])
 
 
-def update_profiles(
-    profiles: KeyedTable, ratings: DataFrame, movies: DataFrame, tag: str
-) -> DataFrame:
-    """Merge a batch of rating events into their users' profiles, and return those profiles."""
-    return profiles.upsert(user_profiles(ratings, movies, profiles.read(matching=ratings)), tag)
+def changed_profiles(messages: DataFrame, movies: DataFrame, options: StreamOptions) -> DataFrame:
+    """In update mode, the whole profiles of the users whose ratings each batch holds."""
+    slots, newest = _genre_slots(movies, options), F.max(F.unix_seconds("received_at"))
+    return user_profiles(decode_ratings(messages), movies, slots, updated_at=newest)
 
 
-class LiveLists:
-    """The state behind the live lists, with the catalog as it was when the job started."""
+def list_entries(profiles: DataFrame, pools: GenrePools, length: int) -> DataFrame:
+    """The new list entries of some profiles' users.
 
-    def __init__(self, movies: DataFrame, options: StreamOptions, length: int = LIST_LENGTH):
-        self._pools = GenrePools.of(checkpoint(movies))
-        self._profiles = profiles_table(movies.sparkSession, options.state_path("profiles"))
-        self._length = length
-
-    def refresh(self, ratings: DataFrame, tag: str) -> DataFrame:
-        """Take in a batch of rating events, and return the new list entries of their users.
-
-        Every such user also gets a row without a ``rank_pos`` that holds their ``updated_at``.
-        """
-        profiles = update_profiles(self._profiles, ratings, self._pools.movies, tag)
-        newest = F.max(F.unix_seconds("received_at")).alias("updated_at")
-        stamps = ratings.groupBy("user_id").agg(newest)
-        entries = self._pools.lists(spread(profiles), self._length)
-        return entries.unionByName(stamps, allowMissingColumns=True)
+    Every user also gets a row without a ``rank_pos`` that holds their ``updated_at``.
+    """
+    stamps = profiles.select("user_id", "updated_at")
+    return pools.lists(profiles, length).unionByName(stamps, allowMissingColumns=True)
 
 
 def start_user_profiles(
     messages: DataFrame, movies: DataFrame, target: KeyedTable, options: StreamOptions
 ) -> RunningJob:
     """Upsert the profiles of the users that each batch touches into a :func:`profiles_table`."""
-    catalog = checkpoint(movies)
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        with cached(decode_ratings(batch)) as ratings:
-            update_profiles(target, ratings, catalog, tag)
-
-    return options.for_each_batch(messages, handle)
+    profiles = changed_profiles(messages, checkpoint(movies), options)
+    return options.write_stateful(profiles, target.upsert, "update")
 
 
 def start_live_lists(
@@ -75,16 +60,38 @@ def start_live_lists(
     options: StreamOptions,
     length: int = LIST_LENGTH,
 ) -> RunningJob:
-    """Replace the lists of the users that each batch touches in a :func:`live_lists_table`."""
-    lists = LiveLists(movies, options, length)
+    """Replace the lists of the users that each batch touches in a :func:`live_lists_table`.
+
+    The catalog is taken as it is when the job starts.
+    """
+    pools = GenrePools.of(checkpoint(movies))
     entry = F.when(F.isnotnull("rank_pos"), F.struct("rank_pos", "movie_id", "title", "score"))
     packed = [
         F.max("updated_at").alias("updated_at"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     ]
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        with cached(decode_ratings(batch)) as ratings:
-            target.upsert(lists.refresh(ratings, tag).groupBy("user_id").agg(*packed), tag)
+    def handle(profiles: DataFrame, tag: str) -> None:
+        target.upsert(list_entries(profiles, pools, length).groupBy("user_id").agg(*packed), tag)
+
+    return options.for_each_update(changed_profiles(messages, pools.movies, options), handle)
 
-    return options.for_each_batch(messages, handle)
+
+def _genre_slots(movies: DataFrame, options: StreamOptions) -> list[str | None]:
+    """The genre that each sum in the state stands for; ``None`` where a sum is still free.
+
+    The state's columns are fixed by the first batch, so new genres take the free ones.
+    """
+    spark = movies.sparkSession
+    table = VersionedTable(spark, options.state_path("genres"), "slot bigint, genre string")
+    genres = set(catalog_genres(movies))
+    stored = [row.genre for row in sorted(table.read().collect())]
+    room = len(stored) or len(genres) + SPARE_GENRES
+    taken = [*filter(None, stored), *sorted(genres - set(stored))]
+    if len(taken) > room:
+        raise ValueError(f"Over {SPARE_GENRES} genres are new; start again from a new checkpoint")
+    slots = taken + [None] * (room - len(taken))
+    if slots != stored:
+        columns = {"slot": list(range(room)), "genre": pa.array(slots, pa.string())}
+        table.replace(spark.createDataFrame(pa.table(columns)).coalesce(1))
+    return slots

@@ -1,11 +1,13 @@
 """Starting streaming jobs and following what they report."""
 
 import logging
+import threading
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,7 +20,17 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, str], Mapping[str, int] | None]
 
 _POLL_SECONDS = 5
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
+
+class Level(int):
+    """A reported figure that replaces the one before, whereas counts add up."""
 
 
 @dataclass
@@ -83,41 +95,66 @@ class StreamOptions:
         return RunningJob(self.start(writer).query, totals)
 
     def skip_backlog(self, stream: DataFrame) -> None:
-        """Put a new job's position at the end of what its source holds, without reading any of it.
+        """Put a new job's position at the end of what its source holds.
 
-        This happens only once, so a job that is started again misses nothing.
+        ``stream`` is the job's own stream with all input filtered out, so that its state is set up
+        but stays empty. This happens only once, so a job that is started again misses nothing.
         """
         spark = stream.sparkSession
         attached = VersionedTable(spark, self.state_path("attached"), "attached_at timestamp")
         if not attached.exists():
-            replace(self, interval=None).for_each_batch(stream, lambda batch, tag: None).wait()
+            replace(self, interval=None).for_each_update(stream, lambda batch, tag: None).wait()
             attached.replace(spark.range(1).select(F.current_timestamp().alias("attached_at")))
 
-    def write_stateful(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], object], output_mode: str
+    def for_each_update(
+        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "update"
     ) -> RunningJob:
-        """Start passing the output of Spark's own stateful operators to a table's ``write`` method.
+        """Like :meth:`for_each_batch`, for the output of Spark's own stateful operators.
 
-        They commit their state only when a batch is computed in full, so that happens even if the
-        table has seen the batch before.
+        Their state is kept in RocksDB, on disk. They commit it only when a batch is computed in
+        full, so that happens even if the tables have seen the batch before.
         """
 
-        def handle(batch: DataFrame, tag: str) -> None:
+        def run(batch: DataFrame, tag: str) -> Mapping[str, int] | None:
             with cached(batch) as rows:
                 rows.count()
-                write(rows, tag)
+                return handle(rows, tag)
 
+        own = dict(_STATE_SETTINGS)
+        if self.state_partitions:
+            own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return self.for_each_batch(stream, handle, output_mode)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        with _STARTING, _settings(stream.sparkSession, own):
+            return self.for_each_batch(stream, run, output_mode)
+
+    def write_stateful(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object], output_mode: str
+    ) -> RunningJob:
+        """Start passing the output of stateful operators to a table's ``write`` method."""
+
+        def handle(batch: DataFrame, tag: str) -> None:
+            write(batch, tag)
+
+        return self.for_each_update(stream, handle, output_mode)
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _report(totals: Counter, batch_id: int, counts: Mapping[str, int] | None) -> None:
     if counts:
-        totals.update(counts)
+        for name, count in counts.items():
+            totals[name] = int(count) if isinstance(count, Level) else totals[name] + count
         log.info("After batch %d: %s", batch_id, dict(totals))

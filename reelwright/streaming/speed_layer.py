@@ -10,17 +10,16 @@ from reelwright.operators.events import (
     decode_events,
     event_counts,
     malformed_messages,
-    rating_events,
     trend_events,
 )
-from reelwright.operators.live_lists import LIST_LENGTH
+from reelwright.operators.live_lists import LIST_LENGTH, GenrePools
 from reelwright.operators.trends import TRENDING_LENGTH, WINDOW_SECONDS, trending_list
 from reelwright.schemas import VIEWS
 from reelwright.session import run_together
-from reelwright.sources.folders import cached, join_path
-from reelwright.sources.topics import MESSAGE_SCHEMA, Topic
+from reelwright.sources.folders import cached, checkpoint, join_path
+from reelwright.sources.topics import MESSAGE_SCHEMA, Topic, numbered_by_arrival
 from reelwright.sources.versioned import KeyedTable, VersionedTable
-from reelwright.streaming.personal import LiveLists
+from reelwright.streaming.personal import changed_profiles, list_entries
 from reelwright.streaming.runner import RunningJob, StreamOptions
 from reelwright.streaming.trending import TrendWindow
 
@@ -62,26 +61,31 @@ def start_speed_layer(
     """
     spark = movies.sparkSession
     messages = source.subscribe(spark)
-    if settings.from_latest:
-        options.skip_backlog(messages)
     view, set_aside = speed_view(spark, target), quarantine(spark, target)
-    lists = LiveLists(movies, options, settings.list_length)
+    pools = GenrePools.of(checkpoint(movies))
     window = TrendWindow(spark, options, settings.window_seconds)
 
+    def with_profiles(wanted: DataFrame) -> DataFrame:
+        """The messages, followed by the profiles that they have changed."""
+        profiles = changed_profiles(wanted, pools.movies, options)
+        return wanted.unionByName(profiles, allowMissingColumns=True)
+
     def handle(batch: DataFrame, tag: str) -> dict[str, int]:
-        with cached(decode_events(batch)) as events:
+        is_profile = F.isnotnull("user_id")
+        with cached(decode_events(batch.where(~is_profile).select(messages.columns))) as events:
             counts = events.agg(*event_counts()).first().asDict()
-            if counts["malformed"]:
-                set_aside.append(malformed_messages(events), tag)
-            personal, tallies = run_together(
+            tallies, personal, _ = run_together(
                 spark,
-                lambda: lists.refresh(rating_events(events), tag),
-                lambda: window.advance(trend_events(events), tag),
+                lambda: window.advance(trend_events(numbered_by_arrival(events)), tag),
+                lambda: list_entries(batch.where(is_profile), pools, settings.list_length),
+                lambda: counts["malformed"] and set_aside.append(malformed_messages(events), tag),
             )
-            trending = trending_list(tallies, settings.trending_length)
-            entries = personal.select("*", user_row_key()).drop("user_id")
-            entries = entries.unionByName(trending.withColumn("row_key", F.lit(TRENDING_KEY)))
-            view.upsert(encode_rows(entries), tag)
+        trending = trending_list(tallies, settings.trending_length)
+        entries = personal.select("*", user_row_key()).drop("user_id")
+        entries = entries.unionByName(trending.withColumn("row_key", F.lit(TRENDING_KEY)))
+        view.upsert(encode_rows(entries), tag)
         return counts
 
-    return options.for_each_batch(messages, handle)
+    if settings.from_latest:
+        options.skip_backlog(with_profiles(messages.where(F.lit(False))))
+    return options.for_each_update(with_profiles(messages), handle)
