@@ -28,7 +28,7 @@ from reelwright.session import build_session
 from reelwright.sources.csv_files import read_catalog, read_ratings, stream_ratings, write_ratings
 from reelwright.sources.poster_service import PosterService, http_service
 from reelwright.sources.stores import FolderStore, JdbcStore, Store
-from reelwright.sources.tables import read_file_stream
+from reelwright.sources.tables import read_file_stream, read_line_stream
 from reelwright.sources.topics import FolderTopic, KafkaTopic, Topic
 from reelwright.streaming import producers, trending
 from reelwright.streaming.runner import StreamOptions
@@ -43,6 +43,7 @@ _OPTIONS = {
     "lines": {"required": True, "help": "Parquet table of delivered rating lines"},
     "requests": {"required": True, "help": "Parquet table of page requests"},
     "feed": {"required": True, "help": "folder of feed lines, or a Kafka TOPIC that carries them"},
+    "text": {"action": "store_true", "help": "the feed's files are plain text, not Parquet"},
     "topic": {"required": True, "help": "TOPIC of rating and trend messages"},
     "lake": {"required": True, "help": "folder of the lake's tables"},
     "views": {"required": True, "help": "STORE of the batch views"},
@@ -179,14 +180,14 @@ def speed_layer(spark: SparkSession, args: Namespace) -> dict:
     return start_speed_layer(source, movies, args.output, _stream(args), settings).wait()
 
 
-@_command("feed", "catalog", "topic", "wiki", *_STREAMING)
+@_command("feed", "text", "catalog", "topic", "wiki", *_STREAMING)
 def feed_to_topic(spark: SparkSession, args: Namespace) -> dict:
     """Publish a trend message for each edit of a catalog movie's page."""
     ends = _feed(spark, args), read_catalog(spark, args.catalog), _topic(args.topic)
     return producers.start_feed_to_topic(*ends, _stream(args), args.wiki).wait()
 
 
-@_command("feed", "catalog", "output", "wiki", *_STREAMING)
+@_command("feed", "text", "catalog", "output", "wiki", *_STREAMING)
 def feed_trending(spark: SparkSession, args: Namespace) -> dict:
     """Keep the trending list current straight from the change feed."""
     inputs = _feed(spark, args), read_catalog(spark, args.catalog)
@@ -261,6 +262,8 @@ def _topic(location: str, batch_limit: int | None = None) -> Topic:
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     source = _topic(args.feed, args.batch_limit)
+    if args.text:
+        return read_line_stream(spark, args.feed, args.batch_limit)
     if isinstance(source, FolderTopic):
         return read_file_stream(spark, args.feed, TABLES["feed_lines"], args.batch_limit)
     return source.subscribe(spark).withColumnsRenamed({"message_id": "line_id", "payload": "line"})

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from reelwright.distribution.ranking import top_per_group, top_rows
 from reelwright.functions.times import HOUR, floor_to
+from reelwright.schemas import ARRIVAL_TYPE
 
 WINDOW_SECONDS = 6 * HOUR
 TRENDING_LENGTH = 40
 
 TALLY_SCHEMA = (
-    "movie_id bigint, received_sec bigint, num_events bigint, first_id bigint, last_id bigint, "
-    "title string"
+    f"movie_id bigint, received_sec bigint, num_events bigint, first_id {ARRIVAL_TYPE}, "
+    f"last_id {ARRIVAL_TYPE}, title string"
 )
 
 

@@ -1,6 +1,7 @@
-"""The input tables as Parquet, read in one go or as streams."""
+"""The input tables, read in one go or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwright.schemas import TABLES
 from reelwright.sources.folders import exists, join_path, stream_path
@@ -36,6 +37,28 @@ def read_file_stream(
     return reader.parquet(stream_path(spark, path))
 
 
+def read_line_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Text files, such as the rolled captures of a feed, as a stream of feed lines.
+
+    A file is read whole, and its lines count as received when it was last changed. Ids ascend by
+    that second and then along each file; files of one second start at ids drawn from their names.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    changed = F.col("_metadata.file_modification_time")
+    drawn = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(1 << 30))
+    lines = reader.text(stream_path(spark, path), wholetext=True).select(
+        (F.shiftleft(F.unix_seconds(changed), 31) + drawn).alias("first_id"),
+        changed.alias("received_at"),
+        F.posexplode(F.split("value", r"\r\n?|\n")).alias("place", "line"),
+    )
+    line_id = (F.col("first_id") + F.col("place")).alias("line_id")
+    return lines.select(line_id, "received_at", "line")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables of a data folder, as a stream."""
     return read_file_stream(spark, table_path(data_dir, name), TABLES[name])

@@ -1,6 +1,5 @@
 """Keeping the trending list and other trend figures current."""
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,9 @@ from reelwright.operators import trends
 from reelwright.operators.events import decode_trends
 from reelwright.operators.feed import WIKI, decode_feed, look_up_titles, matched_edits, title_index
 from reelwright.sources.folders import cached, checkpoint
+from reelwright.sources.topics import numbered_by_arrival
 from reelwright.sources.versioned import KeyedTable, VersionedTable
-from reelwright.streaming.runner import RunningJob, StreamOptions
-
-log = logging.getLogger(__name__)
+from reelwright.streaming.runner import Level, RunningJob, StreamOptions
 
 # The frequent-items sketch keeps this many pages, which bounds its error to 0.02% of all edits.
 _PAGES_TRACKED = 10_000
@@ -78,7 +76,7 @@ def start_trending(
     window = TrendWindow(target.spark, options, window_seconds)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(decode_trends(batch)) as events:
+        with cached(decode_trends(numbered_by_arrival(batch))) as events:
             target.replace(trends.trending_list(window.advance(events, tag), limit), tag)
 
     return options.for_each_batch(messages, handle)
@@ -93,7 +91,10 @@ def start_feed_trending(
     window_seconds: int = trends.WINDOW_SECONDS,
     limit: int = trends.TRENDING_LENGTH,
 ) -> RunningJob:
-    """Like :func:`start_trending`, but straight from the change feed. Reports seen and matched."""
+    """Like :func:`start_trending`, but straight from the change feed.
+
+    Reports the records ``seen`` and ``matched``, and how many matches are ``in_window`` by now.
+    """
     window = TrendWindow(target.spark, options, window_seconds)
     index = checkpoint(title_index(movies))
 
@@ -105,10 +106,9 @@ def start_feed_trending(
             in_window = tallies.agg(F.sum("num_events")).fillna(0).scalar()
             counts = records.agg(F.count("*"), F.count("movie_id")).select("*", in_window)
             seen, matched, recent = counts.first()
-        log.info("%d matches are in the window", recent)
-        return {"seen": seen, "matched": matched}
+        return {"seen": seen, "matched": matched, "in_window": Level(recent)}
 
-    return options.for_each_batch(lines, handle)
+    return options.for_each_batch(numbered_by_arrival(lines, "line_id"), handle)
 
 
 def start_hourly_trends(

@@ -6,6 +6,7 @@ import pytest
 
 from reelwright import cli
 from reelwright.sources.poster_service import recorded_service
+from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table, table_path
 from reelwright.sources.topics import KafkaTopic
 from reelwright.streaming.trending import trending_table
@@ -67,7 +68,7 @@ def test_from_a_csv_sample_to_served_pages(spark, run, odd_dir, database, tmp_pa
     assert got["rating_events"] == sent["published"] > 0
 
     run("pages", "requests", serving=database.url, speed=speed, output=tmp_path / "pages")
-    pages = spark.read.parquet(str(tmp_path / "pages" / "recommend_pages"))
+    pages = FolderStore(spark, str(tmp_path / "pages")).read("recommend_pages")
     assert {row.section for row in pages.collect()} == {"history", "batch", "live", "popular"}
 
 
@@ -75,10 +76,10 @@ def test_feed_jobs_and_reports(spark, run, tmp_path):
     inputs = "feed", "catalog"
     direct = run("feed-trending", *inputs, output=tmp_path / "trending", checkpoint=tmp_path / "a")
     relayed = run("feed-to-topic", *inputs, topic=tmp_path / "topic", checkpoint=tmp_path / "b")
-    assert relayed == direct
+    assert 0 < direct.pop("in_window") <= direct["matched"] and relayed == direct
     assert trending_table(spark, str(tmp_path / "trending")).read().count() > 0
     run("reports", "ratings", "catalog", output=tmp_path / "reports", floor=1)
-    assert spark.read.parquet(str(tmp_path / "reports" / "popular_report")).count() == 15
+    assert FolderStore(spark, str(tmp_path / "reports")).read("popular_report").count() == 15
 
 
 def test_a_kafka_address_gives_a_consumer_at_the_latest_offset():

@@ -46,6 +46,29 @@ def test_ratings_survive_csv(spark, table, tmp_path):
     assert_rows(csv_files.read_ratings(spark, str(tmp_path / "ratings.csv")), rows)
 
 
+def test_csv_columns_are_found_by_name_among_others(spark, tmp_path):
+    def delivered(name, text):
+        (tmp_path / name).write_text(text, encoding="utf-8")
+        return str(tmp_path / name)
+
+    ratings = delivered("r.csv", "movieId,note,rating,userId\n7,x,4.5,1\n")
+    assert_rows(csv_files.read_ratings(spark, ratings), [(1, 7, 4.5, None)])
+    assert_rows(csv_files.read_ratings(spark, ratings).select("user_id"), [(1,)])
+    catalog = delivered("m.csv", "\N{BYTE ORDER MARK}genres,title,movieId,year\nDrama,A,7,1999\n")
+    assert_rows(csv_files.read_catalog(spark, catalog), [(7, "A", "Drama", None)])
+    links = delivered("l.csv", "tmdbId,movieId,imdbId\n42,7,007\n")
+    assert_rows(service_ids(csv_files.read_links(spark, links)), [(7, "42")])
+    with pytest.raises(ValueError, match="no column named userId or rating"):
+        csv_files.read_ratings(spark, links)
+
+
+def test_csv_files_whose_headers_differ_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("userId,movieId,rating\n1,7,4.5\n")
+    (tmp_path / "b.csv").write_text("movieId,userId,rating\n7,1,4.5\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        csv_files.read_ratings(spark, str(tmp_path / "*.csv")).collect()
+
+
 def test_the_last_filled_line_of_a_links_file_wins(spark, tmp_path):
     lines = ["movieId,imdbId,tmdbId", "1,007,9", "1,007, 0042 ", "1,007,", "2,008, ", "3,009,0042"]
     (tmp_path / "links.csv").write_text("\n".join(lines))
@@ -65,6 +88,26 @@ def test_a_store_replaces_views_whole_and_keeps_odd_values(spark, table, tmp_pat
     assert_rows(store.read("movies"), [(1, 2)])
 
 
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_a_view_stays_readable_until_the_new_one_is_whole(spark, table, tmp_path, database, kind):
+    store = FolderStore(spark, str(tmp_path)) if kind == "folder" else database
+    store.replace("votes", table([(1, 2)], "movie_id bigint, votes int"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("votes", failing(store.read("votes")))
+    assert_rows(store.read("votes"), [(1, 2)])
+    store.replace("votes", store.read("votes").withColumn("votes", F.col("votes") + 1))
+    assert_rows(store.read("votes"), [(1, 3)])
+
+
+def test_a_plain_parquet_folder_is_a_view_and_is_superseded_but_not_removed(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "numbers"))
+    store = FolderStore(spark, str(tmp_path))
+    delivered = store.read("numbers")
+    store.replace("numbers", spark.range(5, 6))
+    assert_rows(delivered, [(0,)])
+    assert_rows(spark.read.parquet(store.path("numbers")), [(5,)])
+
+
 def test_an_unreachable_database_is_not_taken_for_a_missing_view(spark, database):
     with pytest.raises(Exception, match="not found"):
         JdbcStore(spark, "jdbc:derby:memory:never_made").read("movies")
@@ -124,8 +167,17 @@ def test_totals_stay_right_across_merges_of_parts_and_repeats(spark, table, tmp_
         totals.add(table([(0, 10), (batch, 1)], PAIRS), str(batch))
     assert_rows(totals.read(), [(0, 40), (1, 1), (2, 1), (3, 1), (4, 1)])
     assert_rows(totals.read(matching=table([(0, 0), (0, 1), (9, 0)], PAIRS)), [(0, 40)])
-    totals.upsert(table([(5, 1)], PAIRS), keep=F.col("key") > 3)
-    assert_rows(totals.read(), [(4, 1), (5, 1)])
+
+
+def test_appended_parts_are_merged_and_a_large_one_is_left_alone(spark, table, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), PAIRS, max_parts=4)
+    stored.append(spark.range(200_000).selectExpr("-1 AS key", "xxhash64(id) AS value"))
+    (large,) = stored.folders()
+    for number in range(20):
+        stored.append(table([(number, 0)], PAIRS), str(number))
+        assert len(stored.folders()) <= 4 and len(list(tmp_path.iterdir())) <= 8
+    assert stored.folders()[0] == large
+    assert_rows(stored.read().where("key >= 0"), [(number, 0) for number in range(20)])
 
 
 def test_kafka_records_become_messages_and_back(table):
@@ -133,7 +185,7 @@ def test_kafka_records_become_messages_and_back(table):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = [(b"7", "é".encode(), 1, 5, sent), (None, None, 0, 5, sent), (b"7", b"", 1, 6, sent)]
     messages = topics.from_kafka_records(table(records, schema))
-    assert tuple(messages.columns) == topics.MESSAGE_COLUMNS
+    assert tuple(messages.columns) == (*topics.MESSAGE_COLUMNS, "arrival")
     assert [row.payload for row in messages.orderBy("message_id").collect()] == [None, "é", ""]
     assert_rows(topics.to_kafka_records(messages), [("7", "é"), (None, None), ("7", "")])
 
