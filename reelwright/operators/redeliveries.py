@@ -15,8 +15,8 @@ from reelwright.sources.topics import MESSAGE_COLUMNS
 
 HORIZON_SECONDS = 6 * HOUR
 
-SIGHTING_KEYS = ["digest", "bucket"]
-SIGHTING_SCHEMA = "digest binary, bucket bigint, earliest bigint, latest bigint"
+SIGHTING_KEYS = ["bucket", "digest"]
+SIGHTING_SCHEMA = "bucket bigint, digest binary, earliest bigint, latest bigint"
 
 
 def fingerprint(messages: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -64,7 +64,7 @@ def first_deliveries(
 
     def probes(*steps: int) -> DataFrame:
         buckets = F.explode(F.array(*[F.col("bucket") + step * horizon for step in steps]))
-        rows = current.select("digest", buckets, "first.message_id", "first.micros")
+        rows = current.select(buckets, "digest", "first.message_id", "first.micros")
         return rows.toDF(*SIGHTING_KEYS, "candidate", "at")
 
     overlaps = (F.col("latest") >= opens) & (F.col("earliest") <= closes)

@@ -21,7 +21,7 @@ from reelwright.sources.folders import scratch_folder
 from reelwright.sources.tables import read_table, stream_table
 from reelwright.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from reelwright.sources.versioned import VersionedTable
-from reelwright.streaming import monitoring, producers, redeliveries
+from reelwright.streaming import monitoring, producers, redeliveries, uptake
 
 
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +130,11 @@ GROUP BY 1
 
 def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream requests and ratings; return the shown movies that were rated within an hour."""
-    target = monitoring.uptake_table(spark, scratch_folder(spark))
+    target = uptake.uptake_table(spark, scratch_folder(spark))
     requests = stream_table(spark, data_dir, "page_requests")
     messages = spread_stream(spark, data_dir, "topic_messages")
     lists = read_table(spark, data_dir, "batch_lists")
-    job = monitoring.start_uptake(requests, messages, lists, target, one_run(spark), max_delay=None)
-    job.wait()
+    uptake.start_uptake(requests, messages, lists, target, one_run(spark)).wait()
     return target.read()
 
 

@@ -1,21 +1,17 @@
-"""Running figures from the topic: counters, movie statistics, model error and uptake."""
+"""Running figures from the topic: counters, movie statistics and the model's error."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import block_of, keep_matching
-from reelwright.functions.times import HOUR, floor_to, hour_start
+from reelwright.distribution.partitioning import keep_matching
+from reelwright.functions.times import hour_start
 from reelwright.operators.events import decode_events, decode_ratings, event_counts
 from reelwright.operators.factor_model import FactorModel, error_totals
-from reelwright.operators.list_quality import shown_movies
-from reelwright.operators.pages import API_ROUTE, PAGE_ROUTE, user_requests
 from reelwright.operators.popularity import rating_totals
-from reelwright.sources.folders import cached, materialize
-from reelwright.sources.versioned import KeyedTable, VersionedTable
+from reelwright.sources.folders import cached
+from reelwright.sources.versioned import KeyedTable, VersionedTable, sorted_copy
 from reelwright.streaming.runner import RunningJob, StreamOptions
 
-_REQUEST_SALTS = 8
-
 
 def counters_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored totals of messages by kind."""
@@ -38,15 +34,6 @@ def model_error_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["hour_start"])
 
 
-def uptake_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored pairs of a request and a rating of a movie that it showed."""
-    schema = (
-        "request_id bigint, message_id bigint, user_id bigint, movie_id bigint, rank_pos int, "
-        "rating double"
-    )
-    return VersionedTable(spark, path, schema)
-
-
 def start_counters(
     messages: DataFrame, target: VersionedTable, options: StreamOptions
 ) -> RunningJob:
@@ -74,52 +61,12 @@ def start_model_error(
     messages: DataFrame, model: FactorModel, target: KeyedTable, options: StreamOptions
 ) -> RunningJob:
     """Add the model's error on streamed ratings to a :func:`model_error_table`, by arrival hour."""
+    users = sorted_copy(model.users, "user_id")
 
     def handle(batch: DataFrame, tag: str) -> None:
         hourly = decode_ratings(batch).withColumn("hour_start", hour_start("received_at"))
         with cached(hourly) as ratings:
-            needed = FactorModel(keep_matching(model.users, ratings, "user_id"), model.movies)
+            needed = FactorModel(keep_matching(users, ratings, "user_id"), model.movies)
             target.add(error_totals(ratings, needed, ["hour_start"]), tag)
 
     return options.for_each_batch(messages, handle)
-
-
-def start_uptake(
-    requests: DataFrame,
-    messages: DataFrame,
-    lists: DataFrame,
-    target: VersionedTable,
-    options: StreamOptions,
-    within_seconds: int = HOUR,
-    max_delay: str | None = "2 days",
-) -> RunningJob:
-    """Pair each recommendation request with the ratings that its movies got soon after.
-
-    Ratings are first cut down to those of recommended movies. The streams then meet on user, time
-    bucket and a salt, which spreads a hot user's requests over the state store. Rows wait there
-    until the streams are ``max_delay`` past them; with ``None`` they wait for good, which suits an
-    archive whose times may be in any order.
-    """
-    asked = user_requests(requests, PAGE_ROUTE, API_ROUTE)
-    asked = asked.select("request_id", "requested_at", "user_id")
-    rated = decode_ratings(messages)
-    if max_delay:
-        asked = asked.withWatermark("requested_at", max_delay)
-        rated = rated.withWatermark("received_at", max_delay)
-
-    first_bucket = floor_to(F.unix_seconds("requested_at"), within_seconds)
-    asked = (
-        asked.dropDuplicates(["request_id", "requested_at"])
-        .withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + within_seconds)))
-        .withColumn("salt", block_of(_REQUEST_SALTS, "request_id"))
-    )
-    taken_up = (
-        rated.join(materialize(shown_movies(lists)), ["user_id", "movie_id"])
-        .withColumn("bucket", floor_to(F.unix_seconds("received_at"), within_seconds))
-        .withColumn("salt", F.explode(F.lit(list(range(_REQUEST_SALTS)))))
-    )
-    deadline = F.col("requested_at") + F.expr(f"interval {within_seconds} seconds")
-    meet = [asked[key] == taken_up[key] for key in ("user_id", "bucket", "salt")]
-    in_time = F.col("received_at").between(F.col("requested_at"), deadline)
-    pairs = asked.join(taken_up, [*meet, in_time])
-    return options.write_stateful(pairs.drop(asked.user_id), target.append, "append")

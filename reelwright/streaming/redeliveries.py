@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.times import DAY, MICROS_PER_SECOND
+from reelwright.functions.times import MICROS_PER_SECOND
 from reelwright.operators.redeliveries import (
     HORIZON_SECONDS,
     SIGHTING_KEYS,
@@ -20,34 +20,28 @@ from reelwright.streaming.runner import RunningJob, StreamOptions
 
 
 def start_dropping_redeliveries(
-    messages: DataFrame,
-    sink: Sink,
-    options: StreamOptions,
-    horizon_seconds: int = HORIZON_SECONDS,
-    retention_seconds: int = 7 * DAY,
+    messages: DataFrame, sink: Sink, options: StreamOptions, horizon_seconds: int = HORIZON_SECONDS
 ) -> RunningJob:
     """Append each message to ``sink`` unless it is a redelivery. Reports kept and dropped.
 
     ``dropDuplicatesWithinWatermark`` will not do, because a dropped copy must extend the horizon
-    too. Sightings are remembered for ``retention_seconds`` beyond the horizon, which is how far
-    the arrival clock may step back without a redelivery slipping through.
+    too, and the arrival clock may step by any amount. So sightings never expire. They are stored
+    by time bucket, and a batch reads only its own buckets and those next to them.
     """
     path = options.state_path("sightings")
     memory = KeyedTable(messages.sparkSession, path, SIGHTING_SCHEMA, SIGHTING_KEYS)
-    horizon = horizon_seconds * MICROS_PER_SECOND
-    bucket = F.col("bucket")
+    horizon, bucket = horizon_seconds * MICROS_PER_SECOND, F.col("bucket")
+    nearby = F.explode(F.array(bucket - horizon, bucket, bucket + horizon)).alias("bucket")
 
     def handle(batch: DataFrame, tag: str) -> dict[str, int] | None:
         with cached(fingerprint(batch, horizon_seconds)) as rows, cached(sightings(rows)) as seen:
-            received, first, last = rows.agg(F.count("*"), F.min(bucket), F.max(bucket)).first()
+            received = rows.count()
             if not received:
                 return None
-            earlier = memory.read(matching=seen.select("digest"))
-            earlier = earlier.where(bucket.between(first - horizon, last + horizon))
+            earlier = memory.read(matching=seen.select(nearby, "digest"))
             # The sink goes first: once a batch is remembered, all of it looks redelivered.
             kept = sink.append(first_deliveries(rows, seen, earlier, horizon_seconds), tag).count()
-            still_needed = bucket >= first - horizon - retention_seconds * MICROS_PER_SECOND
-            memory.upsert(merge_sightings(seen, earlier), tag, keep=still_needed)
+            memory.upsert(merge_sightings(seen, earlier), tag)
         return {"kept": kept, "dropped": received - kept}
 
     return options.for_each_batch(messages, handle)

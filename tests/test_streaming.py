@@ -30,6 +30,7 @@ from reelwright.sources.versioned import VersionedTable
 from reelwright.streaming import monitoring, personal, producers, runner, speed_layer, trending
 from reelwright.streaming.redeliveries import start_dropping_redeliveries
 from reelwright.streaming.runner import StreamOptions
+from reelwright.streaming.uptake import start_uptake, uptake_table
 from tests.examples import MOVIES
 from tests.odd_tables import START
 from tests.support import (
@@ -50,7 +51,7 @@ class Deliveries:
     def __init__(self, spark, folder: Path, data_dir: str):
         self.spark, self.folder, self.data_dir = spark, folder, data_dir
         self.options = StreamOptions(self.path("checkpoint"))
-        self.names = []
+        self.names, self.last_report = [], {}
 
     def path(self, name):
         return str(self.folder / name)
@@ -77,7 +78,8 @@ class Deliveries:
                 with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(runner, "_report", interrupt)
                     start(*arguments, self.options).wait()
-            totals.update(start(*arguments, self.options).wait())
+            self.last_report = start(*arguments, self.options).wait()
+            totals.update(self.last_report)
         return dict(totals)
 
     def expect(self, result, sql):
@@ -193,7 +195,8 @@ def test_feed_trending(spark, odd):
     counts = odd.run(trending.start_feed_trending, lines, odd.table("movies"), target)
     expected = f"SELECT * EXCLUDE poster_url FROM ({feed_plans.FEED_TRENDING_SQL})"
     odd.expect(target.read().drop("updated_at"), expected)
-    assert counts == odd.one_row(f"SELECT seen, matched FROM ({feed_plans.FEED_FUNNEL_SQL})")
+    funnel = odd.one_row(f"SELECT seen, matched, in_window FROM ({feed_plans.FEED_FUNNEL_SQL})")
+    assert counts | {"in_window": odd.last_report["in_window"]} == funnel
 
 
 def test_the_feed_gives_the_same_trends_through_the_topic(spark, odd):
@@ -274,9 +277,9 @@ def test_model_error(spark, odd):
 
 
 def test_uptake(spark, odd):
-    target = monitoring.uptake_table(spark, odd.path("target"))
+    target = uptake_table(spark, odd.path("target"))
     streams = odd.stream("page_requests"), odd.stream("topic_messages")
-    odd.run(monitoring.start_uptake, *streams, odd.table("batch_lists"), target)
+    odd.run(start_uptake, *streams, odd.table("batch_lists"), target)
     odd.expect(target.read(), topic_plans.UPTAKE_SQL)
 
 
