@@ -8,13 +8,8 @@ from reelwright.jobs.posters import enrich_posters, run_lookups
 from reelwright.operators import posters
 from reelwright.operators.ratings import user_history
 from reelwright.operators.reports import history_counts
-from reelwright.plans.batch import USER_HISTORY_SQL, write_untrained_views
-from reelwright.plans.catalog import (
-    MOST_RATED_MOVIES_SQL,
-    POPULAR_MOVIES_SQL,
-    movies_view,
-    popular_movies,
-)
+from reelwright.plans.batch import USER_HISTORY_SQL, write_catalog_views
+from reelwright.plans.catalog import MOST_RATED_MOVIES_SQL, POPULAR_MOVIES_SQL
 from reelwright.plans.sql_parts import json_field, json_object, stripped
 from reelwright.plans.workspace import new_store
 from reelwright.sources.folders import checkpoint, scratch_folder
@@ -37,9 +32,10 @@ WHERE tmdb_id <> '' GROUP BY movie_id
 
 def poster_todo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that pages will show, and which of them need a poster lookup."""
+    store = write_catalog_views(spark, data_dir)
     return posters.poster_todo(
-        movies_view(spark, data_dir),
-        popular_movies(spark, data_dir),
+        store.read("movies"),
+        store.read("popular_movies"),
         read_table(spark, data_dir, "batch_lists"),
         read_table(spark, data_dir, "movie_links"),
     )
@@ -93,9 +89,9 @@ FROM tries GROUP BY ALL
 
 def poster_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the missing posters into the movies view; return each movie's poster afterwards."""
-    store = write_untrained_views(spark, data_dir)
-    links_path = table_path(data_dir, "movie_links")
-    found, _ = enrich_posters(store, links_path, _service(spark, data_dir), scratch_folder(spark))
+    store, service = write_catalog_views(spark, data_dir), _service(spark, data_dir)
+    links, lists = (table_path(data_dir, name) for name in ("movie_links", "batch_lists"))
+    found, _ = enrich_posters(store, links, service, scratch_folder(spark), lists_path=lists)
     fetched = found.select("movie_id", F.lit(True).alias("fetched"))
     catalog = store.read("movies").select("movie_id", "poster_url")
     return catalog.join(fetched, "movie_id", "left").fillna(False, ["fetched"])

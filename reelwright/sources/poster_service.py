@@ -74,4 +74,4 @@ def recorded_service(replies: DataFrame) -> PosterService:
         remaining = (request["script"] or [])[tries_made:]
         return Reply(*[remaining[0][name] for name in Reply._fields]) if remaining else Reply()
 
-    return PosterService(call, lambda seconds: None, prepare, save_every=1_000_000)
+    return PosterService(call, lambda seconds: None, prepare)

@@ -1,6 +1,7 @@
 """Poster lookups and the enrichment job. The key, addresses and replies are made up."""
 
 import io
+import multiprocessing
 from email.message import Message
 from pathlib import Path
 from urllib.error import HTTPError
@@ -8,13 +9,17 @@ from urllib.response import addinfourl
 
 import pytest
 
+from reelwright.jobs.batch_views import BatchSettings, build_batch_views
 from reelwright.jobs.posters import PosterSettings, enrich_posters, outcomes_table, run_lookups
+from reelwright.operators.factor_model import ModelSettings
 from reelwright.operators.popularity import movies_view, rating_totals
-from reelwright.operators.posters import look_up_posters
+from reelwright.operators.posters import look_up_posters, poster_requests
+from reelwright.session import build_session
 from reelwright.sources.poster_service import PosterService, Reply, http_service, recorded_service
 from reelwright.sources.stores import FolderStore
+from reelwright.sources.tables import table_path
 from tests.examples import MOVIES, RATINGS
-from tests.support import assert_rows, failing
+from tests.support import assert_rows, failing, write_tables
 
 BODY = '{"poster_path": "/p.jpg"}'
 
@@ -59,6 +64,19 @@ def posters(store):
     )
 
 
+def stop_writing_movies(patch):
+    replace = FolderStore.replace
+
+    def stopping(self, name, rows):
+        replace(self, name, failing(rows) if name == "movies" else rows)
+
+    patch.setattr(FolderStore, "replace", stopping)
+
+
+def saved_posters(spark, folder):
+    return outcomes_table(spark, folder).read().where("outcome = 'found'")
+
+
 def test_how_lookups_end(table):
     scripts = {
         "after a wait": [(429, 4, None), (429, None, None), (200, None, BODY)],
@@ -80,7 +98,7 @@ def test_how_lookups_end(table):
         ("bare", "no_poster", 1, 0.0, None),
         ("silent", "gave_up", 3, 1.5, None),
     ]
-    outcomes = look_up_posters(ids, service, parallel_calls=3)
+    outcomes = look_up_posters(poster_requests(ids, service, parallel_calls=3), service)
     assert_rows(outcomes, expected)
     assert outcomes.rdd.getNumPartitions() == 3
 
@@ -109,13 +127,40 @@ def test_a_refused_key_stops_the_job_and_saved_waves_are_not_fetched_again(spark
     one_by_one = PosterSettings(parallel_calls=1)
     with pytest.raises(Exception, match="status 401"):
         run_lookups(ids, counting_service(tmp_path / "first", 11, save_every=4), folder, one_by_one)
-    saved = {row.tmdb_id for row in outcomes_table(spark, folder).read().collect()}
+    saved = {row.tmdb_id for row in saved_posters(spark, folder).collect()}
     assert 0 < len(saved) < 12
     assert run_lookups(ids, counting_service(tmp_path / "second"), folder, one_by_one).count() == 12
     fetched_later = (tmp_path / "second").read_text().split()
     assert sorted([*saved, *fetched_later]) == sorted(map(str, range(12)))
 
 
+def refused_on_a_cluster(folder: Path) -> None:
+    """Look up ids, of which the service refuses one, in a session that retries failed tasks."""
+
+    def call(request, _):
+        with (folder / "calls").open("a") as calls:
+            calls.write(request["tmdb_id"] + "\n")
+        return Reply(401) if request["tmdb_id"] == "7" else Reply(200, body=BODY)
+
+    spark = build_session("retries", {"spark.master": "local[2,4]"})
+    ids = spark.range(20).selectExpr("string(id) AS tmdb_id")
+    with pytest.raises(PermissionError, match="status 401"):
+        run_lookups(ids, PosterService(call), str(folder), PosterSettings(parallel_calls=2))
+
+
+def test_a_refusal_repeats_no_call_and_keeps_the_finds_of_its_wave(spark, tmp_path):
+    with multiprocessing.get_context("spawn").Pool(1) as own_session:
+        own_session.apply(refused_on_a_cluster, [tmp_path])
+    calls = (tmp_path / "calls").read_text().split()
+    saved = [row.tmdb_id for row in saved_posters(spark, str(tmp_path)).collect()]
+    assert saved and sorted(calls) == sorted([*saved, "7"])
+
+
+def test_recorded_replies_are_saved_as_often_as_real_ones(table):
+    real = http_service("https://posters.example/{id}", "made up")
+    assert recorded_service(table([], "poster_replies")).save_every == real.save_every
+
+
 def test_held_posters_are_fetched_only_by_force(store, enrich, tmp_path):
     fetched = "https://img.example/t/p/w342/p.jpg"
     assert list(enrich().values()) == [3, 1, 2, 2]
@@ -131,12 +176,28 @@ def test_a_stop_while_rewriting_a_catalog_without_posters_loses_nothing(
 ):
     view = movies_view(table(MOVIES, "movies"), rating_totals(table(RATINGS, "ratings")))
     store.replace("movies", view.drop("poster_url"))
-    replace = FolderStore.replace
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(
-            FolderStore, "replace", lambda self, name, rows: replace(self, name, failing(rows))
-        )
+        stop_writing_movies(patch)
         enrich()
     enrich()
     assert store.read("movies").count() == len(MOVIES) and set(posters(store)) == {1, 2, 3}
     assert sorted((tmp_path / "calls").read_text().split()) == [*"abc"]
+
+
+def test_posters_survive_a_failed_retraining_and_a_view_without_them(
+    store, enrich, tmp_path, monkeypatch
+):
+    def retrain():
+        paths = [table_path(data_dir, name) for name in ("ratings", "movies")]
+        build_batch_views(*paths, store, BatchSettings(ModelSettings(rank=2, iterations=1)))
+
+    data_dir = write_tables(tmp_path / "data", ratings=RATINGS, movies=MOVIES)
+    enrich()
+    enriched = posters(store)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        stop_writing_movies(patch)
+        retrain()
+    assert posters(store) == enriched and len(enriched) == 3
+    store.replace("movies", store.read("movies").drop("poster_url"))
+    retrain()
+    assert posters(store) == enriched
