@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small
+from reelwright.distribution.partitioning import lookup_join
 from reelwright.functions.times import utc_date
 from reelwright.functions.titles import split_genres
 from reelwright.operators.ratings import complete_ratings, rows_per_id
@@ -31,18 +31,14 @@ def genre_year_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For each genre and year: the number of ratings and a mergeable sketch of the raters."""
     genres = movies.select("movie_id", F.explode(split_genres("genres")).alias("genre"))
     dated = complete_ratings(ratings).withColumn("year", F.year(utc_date(F.col("rated_at"))))
-    # Sketch aggregation sorts each task's rows, which is several times faster on one numeric key.
-    labels = ["genre", "year"]
     return (
-        dated.where(F.isnotnull("year"))
-        .join(broadcast_if_small(genres), "movie_id")
-        .groupBy(F.xxhash64(*labels).alias("group"))
+        lookup_join(dated.where(F.isnotnull("year")), genres, "movie_id")
+        .groupBy("year", "genre")
         .agg(
-            *[F.first(label).alias(label) for label in labels],
             F.count("*").alias("num_ratings"),
             F.hll_sketch_agg("user_id", _GENRE_SKETCH_BITS).alias("raters"),
         )
-        .drop("group")
+        .select("genre", "year", "num_ratings", "raters")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small, spread
+from reelwright.distribution.partitioning import lookup_join, spread
 from reelwright.functions.json_objects import parse_object
 from reelwright.functions.text import strip, strip_start
 from reelwright.functions.titles import page_key, title_key
@@ -76,8 +76,8 @@ def look_up_titles(records: DataFrame, index: DataFrame) -> DataFrame:
     """
     key = F.when(F.col("relevant"), page_key("wiki_title")).otherwise("")
     keyed = records.withColumnRenamed("title", "wiki_title").withColumn("title_key", key)
-    movies = broadcast_if_small(index.select("title_key", "movie_id", "title"))
-    return keyed.join(movies, "title_key", "left").drop("title_key")
+    movies = index.select("title_key", "movie_id", "title")
+    return lookup_join(keyed, movies, "title_key", "left").drop("title_key")
 
 
 def matched_edits(looked_up: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small
-from reelwright.distribution.ranking import top_per_group, top_rows
+from reelwright.distribution.partitioning import KeySet, lookup_join
+from reelwright.distribution.ranking import top_for_keys, top_per_group, top_rows
 from reelwright.functions.json_objects import format_object, json_number
 from reelwright.functions.text import null_if_empty
 from reelwright.operators.cells import ENTRY_FIELDS, TRENDING_KEY, decode_rows, user_rows
@@ -68,7 +68,7 @@ def searches(requests: DataFrame) -> DataFrame:
 def with_catalog(rows: DataFrame, movies: DataFrame, *columns: Column | str) -> DataFrame:
     """Add catalog columns by ``movie_id``; they are null for a movie that the catalog lacks."""
     details = movies.select("movie_id", *columns)
-    joined = rows.join(broadcast_if_small(details), "movie_id", "left")
+    joined = lookup_join(rows, details, "movie_id", "left")
     return joined.select(*rows.columns, *details.columns[1:])
 
 
@@ -87,7 +87,7 @@ def batch_cards(
     views: Views, users: DataFrame | None = None, limit: int = CARDS_PER_LIST
 ) -> DataFrame:
     """The head of each batch list with its catalog details. Ranks stay as stored, gaps included."""
-    entries = _batch_entries(views, users, limit).drop("slot")
+    entries = _batch_entries(views, _key_set(users), limit).drop("slot")
     return with_catalog(entries, views.movies, "title", "genres", "avg_rating", "poster_url")
 
 
@@ -95,7 +95,7 @@ def history_cards(
     views: Views, users: DataFrame | None = None, limit: int = HISTORY_LENGTH
 ) -> DataFrame:
     """Each user's best-liked movies with their catalog details."""
-    liked = _of_users(views.user_history.where(F.col("rank_pos") <= limit), users)
+    liked = _of_users(views.user_history.where(F.col("rank_pos") <= limit), _key_set(users))
     return with_catalog(liked, views.movies, "title", "genres", "poster_url")
 
 
@@ -103,7 +103,7 @@ def live_cards(
     views: Views, users: DataFrame | None = None, limit: int = CARDS_PER_LIST
 ) -> DataFrame:
     """The head of each stored live list, with posters."""
-    return with_posters(_live_entries(views, users, limit), views.movies)
+    return with_posters(_live_entries(views, _key_set(users), limit), views.movies)
 
 
 def trending_cards(views: Views, limit: int = TRENDING_LENGTH) -> DataFrame:
@@ -144,9 +144,12 @@ def recommend_pages(users: DataFrame, views: Views) -> DataFrame:
     A user with a batch list gets their history, that list and their live list. A user without one
     is a cold start and gets only the popular movies.
     """
-    listed = views.user_recommendations.select("user_id").distinct().withColumn("warm", F.lit(True))
-    visitors = checkpoint(users.select("user_id").distinct().join(listed, "user_id", "left"))
-    warm, cold = visitors.where(F.isnotnull("warm")), visitors.where(F.isnull("warm"))
+    asking = KeySet.of(users, "user_id")
+    listed = asking.keep(views.user_recommendations.select("user_id")).distinct()
+    flagged = listed.withColumn("warm", F.lit(True))
+    visitors = checkpoint(asking.keys.join(flagged, "user_id", "left"))
+    warm = KeySet.of(visitors.where(F.isnotnull("warm")), "user_id")
+    cold = visitors.where(F.isnull("warm"))
 
     def section(name: str, rows: DataFrame, slot: str, score: str, title: Column) -> DataFrame:
         shown = rows.select("user_id", F.lit(name), slot, "movie_id", score, title)
@@ -179,7 +182,7 @@ def recommend_pages(users: DataFrame, views: Views) -> DataFrame:
 
 def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
     """The API answer for each distinct user: both lists side by side, empty where missing."""
-    users = users.select("user_id").distinct()
+    users = checkpoint(users.select("user_id").distinct())
 
     def packed(name: str, rows: DataFrame) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct(*rows.drop("user_id").columns)))
@@ -191,7 +194,7 @@ def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
     payload = format_object(user_id=F.col("user_id"), batch=batch, realtime=realtime)
     return (
         users.join(packed("batch", cards), "user_id", "left")
-        .join(packed("live", _live_entries(views, users)), "user_id", "left")
+        .join(packed("live", _live_entries(views, _key_set(users))), "user_id", "left")
         .select(
             "user_id",
             batch["movie_id"].alias("batch_ids"),
@@ -201,15 +204,21 @@ def recommend_payloads(users: DataFrame, views: Views) -> DataFrame:
     )
 
 
-def _batch_entries(views: Views, users: DataFrame | None, limit: int = CARDS_PER_LIST) -> DataFrame:
+def _key_set(users: DataFrame | None) -> KeySet | None:
+    return None if users is None else KeySet.of(users, "user_id")
+
+
+def _batch_entries(views: Views, users: KeySet | None, limit: int = CARDS_PER_LIST) -> DataFrame:
     lists = views.user_recommendations.select("user_id", "rank_pos", "movie_id", "score")
-    return _of_users(top_per_group(lists, ["user_id"], ["rank_pos"], limit, rank="slot"), users)
+    if users is None:
+        return top_per_group(lists, ["user_id"], ["rank_pos"], limit, rank="slot")
+    return top_for_keys(lists, users, ["rank_pos"], limit, rank="slot")
 
 
-def _live_entries(views: Views, users: DataFrame | None, limit: int = CARDS_PER_LIST) -> DataFrame:
+def _live_entries(views: Views, users: KeySet | None, limit: int = CARDS_PER_LIST) -> DataFrame:
     entries = decode_rows(_of_users(user_rows(views.speed_rows), users))
     return entries.where(F.col("rank_pos") <= limit).select("user_id", "rank_pos", *ENTRY_FIELDS)
 
 
-def _of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    return rows if users is None else rows.join(users, "user_id", "left_semi")
+def _of_users(rows: DataFrame, users: KeySet | None) -> DataFrame:
+    return rows if users is None else users.keep(rows)

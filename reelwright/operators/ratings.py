@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small, spread
-from reelwright.distribution.ranking import lowest_rows, top_per_group
+from reelwright.distribution.partitioning import KeySet, lookup_join, spread
+from reelwright.distribution.ranking import lowest_rows, top_for_keys, top_per_group
 from reelwright.functions.times import utc_date
 from reelwright.sources.csv_files import RATINGS_HEADER
 
@@ -114,10 +114,10 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.sum(F.col("num_rows") - 1).alias("copies"),
         )
     )
-    catalog = broadcast_if_small(movies.select("movie_id", F.lit(True).alias("known")))
+    catalog = movies.select("movie_id", F.lit(True).alias("known"))
     has_both_ids = F.isnotnull("user_id") & F.isnotnull("movie_id")
     return (
-        pairs.join(catalog, "movie_id", "left")
+        lookup_join(pairs, catalog, "movie_id", "left")
         .groupBy("year")
         .agg(
             F.sum("num_rows").alias("num_rows"),
@@ -166,6 +166,5 @@ def user_history(
 ) -> DataFrame:
     """The best-liked movies of the users that occur in ``users``; repeats each take a place."""
     rows = liked_ratings(ratings, liked).select("user_id", "movie_id", "rating")
-    best = top_per_group(rows, ["user_id"], [F.desc("rating"), "movie_id"], length)
-    wanted = best.join(users.select("user_id").distinct(), "user_id")
-    return wanted.select("user_id", "rank_pos", "movie_id", "rating")
+    best = top_for_keys(rows, KeySet.of(users, "user_id"), [F.desc("rating"), "movie_id"], length)
+    return best.select("user_id", "rank_pos", "movie_id", "rating")

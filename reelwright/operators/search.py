@@ -12,7 +12,7 @@ from reelwright.distribution.partitioning import broadcast_if_small, spread
 from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.text import fold_accents, strip, wildcard_regex
 from reelwright.session import run_together
-from reelwright.sources.folders import materialize
+from reelwright.sources.folders import checkpoint, materialize
 
 RESULT_LENGTH = 20
 _GRAM_LENGTH = 3
@@ -29,11 +29,14 @@ def search_titles(
     """
     fold = fold_accents if ignore_accents else F.lower
     typed = keywords.select(strip("keyword").alias("keyword")).where(F.col("keyword") != "")
-    options, titles = run_together(
+    patterns, catalog = run_together(
         view.sparkSession,
-        lambda: materialize(_with_grams(typed.distinct().withColumn("pattern", fold("keyword")))),
+        lambda: checkpoint(typed.distinct().withColumn("pattern", fold("keyword"))),
         lambda: materialize(view.where(F.isnotnull("title")).withColumn("text", fold("title"))),
     )
+    titles = catalog.select("movie_id", "num_ratings", "text")
+    # Keywords that differ only in case or accents share a pattern, which is matched once.
+    options = _with_grams(patterns.select("pattern").distinct())
     grams = [_grams("text", ".", F.lit(length)) for length in range(_GRAM_LENGTH + 1)]
     index = materialize(
         spread(titles)
@@ -48,10 +51,11 @@ def search_titles(
         .join(broadcast_if_small(index), "gram")
         .join(broadcast_if_small(titles), "movie_id")
         .where(is_match)
-        .select("keyword", *view.columns)
+        .select("pattern", "movie_id", "num_ratings")
     )
-    best = top_per_group(found, ["keyword"], [F.desc("num_ratings"), "movie_id"], limit)
-    return best.select("keyword", "rank_pos", *view.columns)
+    best = top_per_group(found, ["pattern"], [F.desc("num_ratings"), "movie_id"], limit)
+    cards = patterns.join(best.drop("num_ratings"), "pattern").join(catalog, "movie_id")
+    return cards.select("keyword", "rank_pos", *view.columns)
 
 
 def _with_grams(patterns: DataFrame) -> DataFrame:
@@ -68,9 +72,9 @@ def _with_grams(patterns: DataFrame) -> DataFrame:
 def _rarest_gram(options: DataFrame, index: DataFrame) -> DataFrame:
     """Each pattern with the gram that fewest titles hold, and its regex if it has wildcards."""
     counted = options.join(index.groupBy("gram").count(), "gram", "left")
-    rarest = top_per_group(counted, ["keyword"], [F.asc_nulls_first("count"), "gram"], 1)
+    rarest = top_per_group(counted, ["pattern"], [F.asc_nulls_first("count"), "gram"], 1)
     regex = F.when(F.col("pattern").rlike("[%_]"), wildcard_regex("pattern"))
-    return rarest.select("keyword", "pattern", "gram", regex.alias("regex"))
+    return rarest.select("pattern", "gram", regex.alias("regex"))
 
 
 def _grams(text: str, character: str, length: Column) -> Column:

@@ -109,7 +109,8 @@ UNION ALL SELECT 'stats', unnest([1, 2, 3]), NULL,
 def recommend_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation page of every user who asked for it."""
     users = pages.requesting_users(read_table(spark, data_dir, "page_requests"), pages.PAGE_ROUTE)
-    history, popular = _history(spark, data_dir), popular_movies(spark, data_dir)
+    history = user_history(read_table(spark, data_dir, "ratings"), users)
+    popular = popular_movies(spark, data_dir)
     views = _views(spark, data_dir, user_history=history, popular_movies=popular)
     return pages.recommend_pages(users, views)
 

@@ -1,6 +1,8 @@
 """The paths that only large inputs take give the same results, and plans stay lean."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
 from random import Random
 
 import pytest
@@ -9,12 +11,16 @@ from pyspark.sql import functions as F
 from reelwright.distribution import ranking, running
 from reelwright.distribution.partitioning import (
     BROADCAST_LIMIT_BYTES,
+    KeySet,
     broadcast_if_small,
+    fits_broadcast,
     keep_matching,
+    lookup_join,
     salted_join,
+    size_in_bytes,
     spread,
 )
-from reelwright.operators import scoring
+from reelwright.operators import co_likes, scoring
 from reelwright.operators.bursts import trend_scores
 from reelwright.operators.co_likes import co_liked_movies
 from reelwright.operators.events import decode_ratings, decode_trends
@@ -27,8 +33,9 @@ from reelwright.plans.personal import REPLAYED_LISTS_SQL
 from reelwright.plans.ratings import CO_LIKED_MOVIES_SQL
 from reelwright.plans.scoring import BEST_UNSEEN_SQL, read_model
 from reelwright.plans.trends import TREND_SCORES_SQL
+from reelwright.sources.folders import materialize
 from reelwright.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
+from tests.support import assert_matches_sql, assert_native, assert_rows, physical_plan, tuples
 
 
 def test_scoring_a_catalog_of_many_blocks(spark, odd_dir):
@@ -47,16 +54,40 @@ def test_equal_movies_tie_exactly_whatever_their_digits(table):
     assert_rows(best, [(user, movie + 1, movie) for user in range(9) for movie in range(3)])
 
 
-def test_co_likes_counted_in_many_shards(spark, odd_dir):
-    partners = co_liked_movies(read_table(spark, odd_dir, "ratings"), likes_per_shard=20)
+def test_co_likes_counted_in_many_blocks_and_splits(spark, odd_dir):
+    ratings = read_table(spark, odd_dir, "ratings")
+    partners = co_liked_movies(ratings, counts_per_block=300, additions_worth_a_split=1)
     assert_matches_sql(partners, CO_LIKED_MOVIES_SQL, odd_dir)
 
 
+def test_co_likes_emit_only_winners_but_for_the_block_of_a_hot_movie(table, monkeypatch):
+    # Everyone likes movie -1, and user 0 likes the whole catalog.
+    draw, catalog = Random(5), range(-1, 199)
+    baskets = [list(catalog)] + [[-1, *draw.sample(catalog[1:], 9)] for _ in range(30_000)]
+    monkeypatch.setattr(co_likes, "_LIKES_AT_ONCE", 1000)
+    rows = table(enumerate(baskets), "user_id bigint, liked array<bigint>")
+    emitted = co_likes.partial_counts(rows, 3, 2000, 300_000)
+    assert emitted.rdd.getNumPartitions() > 20
+    assert emitted.count() <= 4 * 200 + 2 * 15 * 200
+
+    common = Counter(pair for basket in baskets for pair in product(basket, repeat=2))
+    expected = [
+        (movie, rank, other, -count, -count / common[movie, movie])
+        for movie in catalog
+        for rank, (count, other) in enumerate(
+            sorted((-common[movie, other], other) for other in catalog if other != movie)[:3], 1
+        )
+    ]
+    ratings = rows.selectExpr("user_id", "explode(liked) AS movie_id", "5d AS rating")
+    assert_rows(co_liked_movies(ratings, 3, 4.0, 2000, 300_000), expected)
+
+
 def test_replay_of_users_who_span_many_slices(spark, odd_dir):
     events = decode_ratings(read_table(spark, odd_dir, "topic_messages"))
     pools = GenrePools.of(read_table(spark, odd_dir, "movies"))
     replayed = replay_live_lists(events, pools, events_per_slice=9)
     assert_matches_sql(replayed, REPLAYED_LISTS_SQL, odd_dir)
+    assert_native(replayed)
 
 
 def test_trend_scores_of_movies_that_span_many_slices(spark, odd_dir):
@@ -107,11 +138,30 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
         lookup = broadcast_if_small(spark.range(rows), bound)
         return "Broadcast" in physical_plan(spark.range(10**10).join(lookup, "id"))
 
-    assert is_broadcast(BROADCAST_LIMIT_BYTES // 8)
+    assert is_broadcast(BROADCAST_LIMIT_BYTES // 64)
     assert not is_broadcast(BROADCAST_LIMIT_BYTES)
     assert is_broadcast(BROADCAST_LIMIT_BYTES, bound=100)
 
 
+def test_a_large_table_in_a_small_file_is_not_broadcast(spark):
+    padded = spark.range(40_000).withColumn("text", F.repeat(F.lit("x"), 1000))
+    stored = materialize(padded)
+    assert size_in_bytes(stored) < BROADCAST_LIMIT_BYTES / 100
+    assert not fits_broadcast(stored) and fits_broadcast(stored.select("id"))
+    rows = spark.range(10**10)
+    assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(stored), "id"))
+    assert "_salt" in physical_plan(lookup_join(spark.range(10), stored, "id"))
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_the_top_rows_of_some_keys_however_many_they_are(spark, is_small):
+    rows = spark.range(90_000).selectExpr("id % 30000 AS key", "id")
+    wanted = replace(KeySet.of(rows.where("key % 2 = 1"), "key"), is_small=is_small)
+    best = ranking.top_for_keys(rows, wanted, [F.desc("id")], 1)
+    assert_rows(best, [(key, key + 60_000, 1) for key in range(1, 30_000, 2)])
+    assert "Partial" in physical_plan(best)
+
+
 def test_a_large_table_is_not_shuffled_to_look_up_a_few_keys(spark):
     batch = spark.range(10**7).where("id % 1000000 = 0")
     plan = physical_plan(keep_matching(spark.range(10**10), batch, "id"))
@@ -141,6 +191,7 @@ def test_history_filters_in_the_scan_and_trims_before_the_shuffle(spark, sample_
     plan = physical_plan(serving.history_cards(spark, sample_dir))
     assert "row_number(), 10, Partial" in plan
     assert "rated_at" not in plan
+    assert plan.index("row_number(), 10, Partial") < plan.index("LeftSemi")
 
 
 def test_feed_lines_are_parsed_once(spark, sample_dir):
