@@ -4,7 +4,6 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelwright.llm.language_id import fit_languages, keep_identified
 from reelwright.llm.mixing import mix_sources
