@@ -53,10 +53,9 @@ def repetition_rates(documents: DataFrame, target: MixTarget = MixTarget()) -> D
         .agg(F.sum(stored_size()).alias("size"))
         .withColumn("weight", target.weight(F.col("source"), F.col("size")))
     )
-    # Decimals add up to the same total in any order.
-    exact_weight = F.col("weight").cast("decimal(38, 15)")
-    total_size, total_weight = sizes.agg(F.sum("size"), F.sum(exact_weight)).first()
-    share = F.col("weight") / float(total_weight or 1)
+    total_size, total_weight = sizes.agg(F.sum("size"), F.sum("weight")).first()
+    # The last digits of the sum depend on the order of its terms.
+    share = F.col("weight") / float(f"{total_weight or 1:.12g}")
     rate = share * target.epochs * (total_size or 0) / F.col("size")
     return sizes.select("source", "size", share.alias("share"), rate.alias("rate"))
 
