@@ -24,6 +24,7 @@ from reelwright.llm.arrays import (
     offsets_of,
     text_blocks,
 )
+from reelwright.llm.batches import in_small_batches
 from reelwright.llm.columns import text_bytes
 
 # The pattern by which the byte-level vocabularies cut a text into words.
@@ -41,7 +42,7 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFr
     ``ranks`` gives each token's id, which is also its place in the merge order. There are no
     special tokens. Tokens depend on the text alone, so ``doc_id`` may be null and rows may repeat.
     """
-    return documents.withColumn("token_ids", encode(text_bytes(), ranks))
+    return in_small_batches(documents).withColumn("token_ids", encode(text_bytes(), ranks))
 
 
 def encode(
@@ -53,13 +54,19 @@ def encode(
     """The token ids of UTF-8 bytes. ``block_bytes`` trades a task's memory against its speed."""
     merges, pattern = MergeTable(ranks), regex.compile(split_pattern)
 
+    def of_block(texts: list[str]) -> Iterator[pa.Array]:
+        distinct, numbers, offsets = number_words(texts, pattern.findall)
+        distinct = [word.encode(errors="surrogateescape") for word in distinct]
+        tokens_by_word = MergeReplay(merges, distinct).run()
+        for some in bounded_slices(np.diff(offsets), _TOKENS_AT_ONCE):
+            bounds = offsets[some.start : some.stop + 1]
+            tokens = tokens_by_word.take(numbers[bounds[0] : bounds[-1]])
+            yield list_array(tokens.offsets.to_numpy()[bounds - bounds[0]], tokens.values)
+
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_blocks(batches, block_bytes):
-            words = number_words(texts, pattern.findall)
-            spelled = [word.encode(errors="surrogateescape") for word in words.distinct]
-            tokens = MergeReplay(merges, spelled).run().take(words.numbers)
-            yield list_array(tokens.offsets.to_numpy()[words.offsets], tokens.values)
+            yield from of_block(texts)
 
     return token_ids(text)
 
