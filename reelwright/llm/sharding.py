@@ -69,7 +69,7 @@ def plan_shards(
     points = _with_groups_united(rows.withColumn("point", F.array(*scaled)), total / shards)
 
     # A node is named by its first shard, and spans ``leaves`` shards.
-    points = materialize(points).withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    points = materialize(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     for _ in range(math.ceil(math.log2(shards))):
         points = _split_nodes(points, len(dimensions))
 

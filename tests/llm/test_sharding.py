@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.queries import shard_manifest
 from reelwright.llm.sharding import plan_shards, write_shards
 from tests.llm.corpora import ODD_DOCUMENTS, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def by_shard(manifest) -> dict[int, list]:
@@ -24,7 +24,9 @@ def by_shard(manifest) -> dict[int, list]:
 
 
 def test_the_sample_fills_sixteen_even_shards(spark, sample_dir, sample_rows):
-    shards = by_shard(shard_manifest(spark, sample_dir))
+    manifest = shard_manifest(spark, sample_dir)
+    assert "NestedLoop" not in physical_plan(manifest)
+    shards = by_shard(manifest)
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows}
     rows = [row for members in shards.values() for row in members]
     assert sorted(shards) == list(range(16))
