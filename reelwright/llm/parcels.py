@@ -16,10 +16,10 @@ PARCEL_FIELDS = pa.schema({"bucket": pa.int64(), "lane": pa.int64(), "parcel": p
 TableFunction = Callable[[pa.Table], pa.Table]
 
 
-def pack(table: pa.Table | pa.RecordBatch) -> bytes:
+def pack(table: pa.Table) -> bytes:
     """A table as one compressed value."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 2), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write(table)
     return sink.getvalue().to_pybytes()

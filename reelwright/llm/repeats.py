@@ -4,7 +4,7 @@ One suffix array of the whole corpus would need every position shuffled. But equ
 same anchor (see :mod:`reelwright.llm.excerpts`), so the array falls into independent parts, one
 per anchor, and most of them hold no repeat. The documents are stored in compressed blocks, and:
 
-1. Anchors are counted. One that occurs once rules out a repeat, so its windows are never sorted.
+1. Anchors are counted. One that a single text has rules out a repeat; its windows are never sorted.
 2. The excerpts of the other anchors meet by anchor, and their suffixes are sorted deep-shallow. In
    each stretch of the suffix array that agrees for a whole window, all documents but the first
    have a repeat. The windows of a hot anchor are spread by their own hashes instead.
@@ -37,6 +37,7 @@ from reelwright.llm.arrays import (
     replace_columns,
     true_runs,
 )
+from reelwright.llm.batches import in_small_batches
 from reelwright.llm.excerpts import (
     NO_TWIN,
     Runs,
@@ -90,7 +91,7 @@ def find_repeats(
     """
     spark, length = documents.sparkSession, settings.min_bytes
     rows = documents.drop("repeats", "kept").select(F.struct("*").alias("row"))
-    packed = rows.mapInArrow(
+    packed = in_small_batches(rows).mapInArrow(
         lambda batches: _pack_blocks(batches, settings.block_bytes), "size bigint, rows binary"
     )
     # The checkpoint pins the blocks, to whose numbers and positions all later records refer.
@@ -162,11 +163,21 @@ class _Block:
         self.data, self.offsets = flat_bytes(self.rows.field("text"))
 
     def tally_anchors(self, anchor_bits: int) -> pa.Table:
-        """How often the block has each anchor."""
+        """How often the block has each anchor, and whether more than one of its texts has it."""
         runs = anchored_runs(self.data, self.offsets, self.length, anchor_bits)
-        keys, counts = np.unique(runs.anchors, return_counts=True)
-        blocks, settled = np.full(len(keys), self.number), np.zeros(len(keys), bool)
-        return pa.table({"key": keys, "count": counts, "block": blocks, "settled": settled})
+        order = np.argsort(runs.anchors)
+        keys, rows = runs.anchors[order], self._rows_at(runs.starts)[order]
+        heads, counts = equal_runs(keys)
+        in_other_rows = offsets_of(rows != np.repeat(rows[heads], counts))
+        return pa.table(
+            {
+                "key": keys[heads],
+                "count": counts,
+                "is_shared": in_other_rows[heads + counts] > in_other_rows[heads],
+                "block": np.full(len(heads), self.number),
+                "settled": np.zeros(len(heads), bool),
+            }
+        )
 
     def excerpts(self, shared: pa.Table, anchor_bits: int) -> Iterator[pa.Table]:
         """The excerpts of the shared anchors, those of hot ones window by window."""
@@ -233,10 +244,23 @@ class _Block:
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks, each of which ends with the row that fills it."""
+    held, size = [], 0
+
+    def block() -> pa.RecordBatch:
+        return pa.record_batch({"size": [size], "rows": [pack(pa.Table.from_batches(held))]})
+
     for batch in batches:
         sizes = np.diff(flat_bytes(batch["row"].field("text"))[1]) + ROW_BYTES
-        for some in bounded_slices(sizes, block_bytes):
-            yield pa.record_batch({"size": [sizes[some].sum()], "rows": [pack(batch[some])]})
+        while len(sizes):
+            taken = sizes.cumsum().searchsorted(block_bytes - size) + 1
+            held.append(batch[:taken])
+            size, batch, sizes = size + sizes[:taken].sum(), batch[taken:], sizes[taken:]
+            if size >= block_bytes:
+                yield block()
+                held, size = [], 0
+    if held:
+        yield block()
 
 
 def _totals(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -261,10 +285,11 @@ def _settle_hot(tallies: pa.Table, hot_count: int) -> pa.Table:
 
 
 def _shared_anchors(tallies: pa.Table, hot_count: int) -> pa.Table:
-    """Tell each block which of its anchors occur more than once in the corpus."""
+    """Tell each block which of its anchors are hot, or occur in more than one text."""
     totals, _ = _totals(tallies)
-    replies = replace_columns(tallies.select(["block", "key"]), is_hot=totals > hot_count)
-    return _per_block(replies.filter(totals > 1))
+    is_hot, is_elsewhere = totals > hot_count, totals > tallies["count"].to_numpy()
+    replies = replace_columns(tallies.select(["block", "key"]), is_hot=is_hot)
+    return _per_block(replies.filter(is_hot | is_elsewhere | tallies["is_shared"].to_numpy()))
 
 
 def _mark_repeats(excerpts: pa.Table, length: int) -> pa.Table:
