@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwright.distribution.partitioning import block_count
+from reelwright.distribution.partitioning import block_count, size_in_bytes
 from reelwright.llm.arrays import (
     ROW_BYTES,
     binary_array,
@@ -56,6 +56,8 @@ _SPANS = "repeats array<struct<start: int, size: int>>, kept binary"
 
 _EXCERPTS_AT_ONCE = 1 << 17
 _SUFFIXES_AT_ONCE = 1 << 15
+_FILE_BYTES = 256 << 20
+_MOST_FILES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,13 @@ def find_repeats(
     """
     spark, length = documents.sparkSession, settings.min_bytes
     rows = documents.drop("repeats", "kept").select(F.struct("*").alias("row"))
-    packed = in_small_batches(rows).mapInArrow(
+
+    def in_few_parts(table: DataFrame, size: int) -> DataFrame:
+        """Packing and cutting are quick, so a task does many blocks and writes one fair file."""
+        parts = block_count(spark, size, _FILE_BYTES, 1 + settings.block_bytes // 16)
+        return table.coalesce(min(parts, _MOST_FILES))
+
+    packed = in_few_parts(in_small_batches(rows), size_in_bytes(documents)).mapInArrow(
         lambda batches: _pack_blocks(batches, settings.block_bytes), "size bigint, rows binary"
     )
     # The checkpoint pins the blocks, to whose numbers and positions all later records refer.
@@ -134,7 +142,8 @@ def find_repeats(
         lambda excerpts: _mark_repeats(excerpts, length),
         _MARKS,
     )
-    return with_blocks(marks).applyInArrow(cut_texts, schema).select("row.*", "repeats", "kept")
+    found = with_blocks(marks).applyInArrow(cut_texts, schema)
+    return in_few_parts(found, size).select("row.*", "repeats", "kept")
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
