@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import lookup_join
+from reelwright.distribution.partitioning import broadcast_if_small, lookup_join
 from reelwright.distribution.ranking import top_per_group
 from reelwright.llm.columns import text_bytes
 from reelwright.llm.components import component_roots
@@ -58,12 +58,23 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     It is the row with the smallest ``doc_id``, null last; among equal ids the rows' content
-    decides, the same way in every run. Texts are shuffled once.
+    decides, the same way in every run. Texts are shuffled only if the list of the rows to drop is
+    too long to broadcast.
     """
-    _, firsts = _grouped(documents, shingle_words, max_distance)
+    members, firsts = _grouped(documents, shingle_words, max_distance)
+    stays = firsts.select("first.identity", F.lit(True).alias("stays"))
+    counted = members.groupBy("identity").count().join(stays, "identity", "left")
+    surplus = materialize(counted.where(F.isnull("stays") | (F.col("count") > 1)))
     rows = documents.select(F.struct("*").alias("row"), _identity().alias("identity"))
-    once = top_per_group(rows, ["identity"], [F.to_json(F.col("row").dropFields("text"))], 1)
-    return once.join(firsts.select("first.identity"), "identity", "left_semi").select("row.*")
+    kept = rows.join(broadcast_if_small(surplus.select("identity")), "identity", "left_anti")
+
+    # A row that stays may itself occur several times.
+    repeated = surplus.where("stays").select("identity")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        once = top_per_group(copies, ["identity"], [F.to_json(F.col("row").dropFields("text"))], 1)
+        kept = kept.unionByName(once.select(kept.columns))
+    return kept.select("row.*")
 
 
 def _identity() -> Column:
@@ -75,7 +86,7 @@ def _identity() -> Column:
 def _grouped(
     documents: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's id, fingerprint and the ``root`` of its group; and each root's ``first`` row."""
+    """Each row's id, identity, fingerprint and group's ``root``; and each root's ``first`` row."""
     row = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", _identity().alias("identity"))
     fingerprint = simhash(text_bytes(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select(fingerprint, row.alias("row")))
@@ -88,7 +99,7 @@ def _grouped(
         return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
     firsts = materialize(with_root(distinct).groupBy("root").agg(F.min("first").alias("first")))
-    return with_root(rows.select("row.doc_id", "fingerprint")), firsts
+    return with_root(rows.select("row.doc_id", "row.identity", "fingerprint")), firsts
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
