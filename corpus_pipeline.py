@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.llm.language_id import fit_languages, keep_identified
@@ -10,6 +12,7 @@ from reelwright.llm.mixing import mix_sources
 from reelwright.llm.queries import read_documents, with_checked_tokens
 from reelwright.llm.repeats import remove_repeats
 from reelwright.llm.simhash import drop_near_duplicates
+from reelwright.session import build_session
 from reelwright.sources.folders import materialize
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline over a data folder and write the tokens to a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="where the tokenized mix goes")
+    args = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
