@@ -41,6 +41,7 @@ class GenrePools:
     """A catalog's pools, as one sorted ``pool`` per ``genre``, prepared once for many batches."""
 
     movies: DataFrame
+    titles: DataFrame
     pools: DataFrame
     num_genres: int
     pool_size: int
@@ -50,7 +51,8 @@ class GenrePools:
         """Prepare the pools of a catalog."""
         ids = F.sort_array(F.collect_list("movie_id")).alias("pool")
         pools = checkpoint(genre_index(movies, pool_size).groupBy("genre").agg(ids))
-        return cls(movies, pools, pools.count(), pool_size)
+        titles = broadcast_if_small(movies.select("movie_id", "title"))
+        return cls(movies, titles, pools, pools.count(), pool_size)
 
     def keep_pooled(self, rows: DataFrame) -> DataFrame:
         """The rows whose movie is in some pool. Having seen any other movie changes no list."""
@@ -83,7 +85,7 @@ class GenrePools:
             heads.groupBy("user_id")
             .agg(F.sort_array(F.collect_list(F.struct("score", "ids")), asc=False).alias("heads"))
             .transform(_merge_heads, length)
-            .join(broadcast_if_small(self.movies.select("movie_id", "title")), "movie_id")
+            .join(self.titles, "movie_id")
             .select("user_id", "rank_pos", "movie_id", "title", "score")
         )
 

@@ -25,6 +25,7 @@ from reelwright.operators.bursts import trend_scores
 from reelwright.operators.co_likes import co_liked_movies
 from reelwright.operators.events import decode_ratings, decode_trends
 from reelwright.operators.live_lists import GenrePools
+from reelwright.operators.pages import Views, batch_cards
 from reelwright.operators.ratings import complete_ratings
 from reelwright.operators.replay import replay_live_lists
 from reelwright.operators.search import search_titles
@@ -34,8 +35,16 @@ from reelwright.plans.ratings import CO_LIKED_MOVIES_SQL
 from reelwright.plans.scoring import BEST_UNSEEN_SQL, read_model
 from reelwright.plans.trends import TREND_SCORES_SQL
 from reelwright.sources.folders import materialize
+from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_native, assert_rows, physical_plan, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_native,
+    assert_rows,
+    physical_plan,
+    rows_scanned,
+    tuples,
+)
 
 
 def test_scoring_a_catalog_of_many_blocks(spark, odd_dir):
@@ -68,7 +77,8 @@ def test_co_likes_emit_only_winners_but_for_the_block_of_a_hot_movie(table, monk
     rows = table(enumerate(baskets), "user_id bigint, liked array<bigint>")
     emitted = co_likes.partial_counts(rows, 3, 2000, 300_000)
     assert emitted.rdd.getNumPartitions() > 20
-    assert emitted.count() <= 4 * 200 + 2 * 15 * 200
+    # Four rows per movie, and all counts of the hot movie's block from each of its two tasks.
+    assert emitted.count() <= 4 * len(catalog) + 2 * 15 * len(catalog)
 
     common = Counter(pair for basket in baskets for pair in product(basket, repeat=2))
     expected = [
@@ -194,5 +204,16 @@ def test_history_filters_in_the_scan_and_trims_before_the_shuffle(spark, sample_
     assert plan.index("row_number(), 10, Partial") < plan.index("LeftSemi")
 
 
+def test_the_cards_of_a_few_users_skip_most_of_a_stored_view(spark, table, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    lists = spark.range(1_000_000).selectExpr("id DIV 10 AS user_id", "int(id % 10) AS rank_pos")
+    store.replace("user_recommendations", lists.orderBy(F.hash("user_id")).coalesce(4))
+    spark.sparkContext.setJobGroup("cards", "three users")
+    users = table([(5,), (50_000,), (99_999,)], "user_id bigint")
+    assert len(batch_cards(Views.load(store), users).collect()) == 30
+    spark.sparkContext.setJobGroup("tests", "everything else")
+    assert 0 < rows_scanned(spark, "cards") < 50_000
+
+
 def test_feed_lines_are_parsed_once(spark, sample_dir):
     assert physical_plan(feed.match_feed_titles(spark, sample_dir)).count("from_json") == 1
