@@ -73,23 +73,33 @@ def encode(
 
 def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        spelled = list_array(offsets_of(_lengths(lists)), tokens.take(known))
-        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+    decoder = Decoder(ranks)
 
     @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        parts = [spell(lists[some]) for some in bounded_slices(_lengths(lists), _TOKENS_AT_ONCE)]
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for some in bounded_slices(_lengths(lists), _TOKENS_AT_ONCE):
+                yield decoder.spell(lists[some])
 
     return decoded(token_ids)
 
 
+class Decoder:
+    """Each token's bytes by its id."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """What :func:`decode` gives for each list of ids."""
+        ids = lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        tokens = self.tokens.take(pc.if_else(is_known, ids, None))
+        spelled = pc.binary_join(list_array(offsets_of(_lengths(lists)), tokens), b"")
+        return pc.if_else(lists.is_valid(), spelled, None)
+
+
 class MergeTable:
     """Every pair of tokens that spells a token, with that token's rank."""
 

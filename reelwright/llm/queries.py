@@ -6,13 +6,16 @@ Vocabularies come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 import hashlib
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.distribution.partitioning import spread
 from reelwright.llm import byte_bpe
+from reelwright.llm.batches import in_small_batches
+from reelwright.llm.columns import text_bytes
 from reelwright.llm.language_id import fit_languages, identify_languages
 from reelwright.llm.licenses import scan_licenses
 from reelwright.llm.mixing import mix_sources
@@ -38,6 +41,8 @@ SHARDS = 16
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
+_CHECKS = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder, with the columns of :data:`DOCUMENT_COLUMNS`."""
@@ -130,28 +135,33 @@ FROM scores QUALIFY rank <= {NEIGHBOURS}
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    encoded = with_checked_tokens(read_documents(spark, data_dir))
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
-
-
-def with_checked_tokens(documents: DataFrame) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and the SHA-256 of the ids and of their decoded bytes."""
-    ranks, ids = read_byte_ranks(vocabulary_path(BYTE_VOCABULARY)), F.col("token_ids")
-    return byte_bpe.encode_documents(documents, ranks).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("bigint"),
-            "ids_sha256": _ids_digest(ids),
-            "decoded_sha256": F.sha2(byte_bpe.decode(ids, ranks), 256),
-        }
-    )
+    return with_checked_tokens(read_documents(spark, data_dir), _CHECKS).select("doc_id", *_CHECKS)
 
 
-def _ids_digest(token_ids: Column) -> Column:
-    """The SHA-256 of the ids as little-endian unsigned 32-bit integers."""
+def with_checked_tokens(
+    documents: DataFrame, columns: Collection[str] = ("token_ids", *_CHECKS)
+) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens``, and the SHA-256 of the ids and of their decoded bytes.
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return digest(token_ids)
+    Ids are hashed as little-endian unsigned 32-bit integers. They are decoded and hashed by the
+    Python worker that has encoded them, and leave it only if they are among the ``columns``.
+    """
+    ranks = read_byte_ranks(vocabulary_path(BYTE_VOCABULARY))
+    decoder, types = byte_bpe.Decoder(ranks), {"token_ids": "array<int>", **_CHECKS}
+
+    def digests(values: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
+
+    @F.arrow_udf(", ".join(f"{name} {types[name]}" for name in columns))
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            found = {
+                "token_ids": lists,
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": digests(ids.values.to_numpy().astype("<u4") for ids in lists),
+                "decoded_sha256": digests(decoder.spell(lists).to_pylist()),
+            }
+            yield pa.StructArray.from_arrays([found[name] for name in columns], list(columns))
+
+    checked = check(byte_bpe.encode(text_bytes(), ranks))
+    return in_small_batches(documents).withColumns({name: checked[name] for name in columns})
