@@ -23,7 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for each linked node that is no root.
 
     ``links`` has the integer columns ``node`` and ``root``, the root being the smaller end. They
-    are rewired by alternating large and small stars (Kiveris et al., 2014), which takes few rounds
+    are rewired by alternating large and small stars (Kiveris et al., 2014), which takes few passes
     even on long chains, never adds links, and never gathers a node's neighbours in one place.
     """
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")

@@ -22,7 +22,7 @@ from reelwright.llm.arrays import (
 )
 from reelwright.llm.suffix_sort import WORD_BYTES, word_offsets, words_of
 
-# In an excerpt's ``twin``: there is no other place in the block whose verdict it takes.
+# In an excerpt's ``twin``: there is no other place in the block whose outcome it takes.
 NO_TWIN = -1
 
 _MOST_WINDOWS = 64
@@ -99,7 +99,7 @@ def settle_equal_excerpts(excerpts: pa.Table) -> pa.Table:
     """Leave open only the first of equal excerpts; the others need no text from here on.
 
     One in a later document is repeated for certain. One in the same document and block gets the
-    first as its ``twin``, whose verdict it will share.
+    first as its ``twin``, whose outcome it will share.
     """
     codes = excerpts["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     settled, twins = excerpts["settled"].to_numpy().copy(), excerpts["twin"].to_numpy().copy()

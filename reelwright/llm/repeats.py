@@ -239,13 +239,13 @@ class _Block:
 
         for part in in_parts(np.flatnonzero(twins == NO_TWIN)):
             marked[ranges(starts[part], windows[part])] = True
-        # A twin may have a twin in turn, so verdicts are handed on until none is new.
+        # A twin may have a twin in turn, so outcomes are handed on until none is new.
         followers, known = in_parts(np.flatnonzero(twins != NO_TWIN)), 0
         while np.count_nonzero(marked) > known:
             known = np.count_nonzero(marked)
             for part in followers:
-                verdicts = marked[ranges(twins[part], windows[part])]
-                marked[ranges(starts[part], windows[part])] = verdicts
+                outcomes = marked[ranges(twins[part], windows[part])]
+                marked[ranges(starts[part], windows[part])] = outcomes
         return marked
 
     def _rows_at(self, positions: np.ndarray) -> np.ndarray:
