@@ -1,5 +1,6 @@
-"""How much text Spark hands to Python at once."""
+"""Keeping the memory of Spark's Python workers small."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BATCH_BYTES = 8 << 20
@@ -16,3 +17,10 @@ def in_small_batches(documents: DataFrame) -> DataFrame:
     if settings.get(_SETTING, None) is None:
         settings.set(_SETTING, BATCH_BYTES)
     return documents
+
+
+def with_memory_released(result: pa.Table) -> pa.Table:
+    """Hand back what computing ``result`` has freed, since the worker lives on for later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelwright.llm.arrays import equal_runs, scramble
+from reelwright.llm.batches import with_memory_released
 
 PARCEL_SCHEMA = "bucket bigint, lane bigint, parcel binary"
 PARCEL_FIELDS = pa.schema({"bucket": pa.int64(), "lane": pa.int64(), "parcel": pa.binary()})
@@ -61,7 +62,7 @@ class KeyShuffle:
         """Apply ``handle`` to the records of each bucket."""
 
         def open_and_handle(rows: pa.Table) -> pa.Table:
-            return handle(unpack(rows["parcel"]))
+            return with_memory_released(handle(unpack(rows["parcel"])))
 
         for hop in range(1, self.hops):
             parcels = self._regroup(parcels, hop)

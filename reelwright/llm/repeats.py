@@ -37,7 +37,7 @@ from reelwright.llm.arrays import (
     replace_columns,
     true_runs,
 )
-from reelwright.llm.batches import in_small_batches
+from reelwright.llm.batches import in_small_batches, with_memory_released
 from reelwright.llm.excerpts import (
     NO_TWIN,
     Runs,
@@ -56,7 +56,7 @@ _SPANS = "repeats array<struct<start: int, size: int>>, kept binary"
 
 _EXCERPTS_AT_ONCE = 1 << 17
 _SUFFIXES_AT_ONCE = 1 << 15
-_FILE_BYTES = 256 << 20
+_FILE_BYTES = 64 << 20
 _MOST_FILES = 1 << 20
 
 
@@ -124,10 +124,11 @@ def find_repeats(
     def send_excerpts(stored: pa.Table, anchors: pa.Table) -> pa.Table:
         block = _Block(stored, length)
         sent = [sorting.send(some, block.number) for some in block.excerpts(anchors, anchor_bits)]
-        return pa.concat_tables([PARCEL_FIELDS.empty_table(), *sent])
+        return with_memory_released(pa.concat_tables([PARCEL_FIELDS.empty_table(), *sent]))
 
     def cut_texts(stored: pa.Table, marks: pa.Table) -> pa.Table:
-        return _Block(stored, length).cut(marks, whole_characters).cast(arrow_schema)
+        cut = _Block(stored, length).cut(marks, whole_characters)
+        return with_memory_released(cut.cast(arrow_schema))
 
     def with_blocks(replies: DataFrame):
         return blocks.groupBy("block").cogroup(replies.groupBy("block"))
