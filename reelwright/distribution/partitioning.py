@@ -50,8 +50,9 @@ def fits_broadcast(lookup: DataFrame, at_most_bytes: int | None = None) -> bool:
     if at_most_bytes is None:
         if size_in_bytes(lookup) > BROADCAST_LIMIT_BYTES:
             return False
-        widths = [_width(lookup[index], f.dataType) for index, f in enumerate(lookup.schema)]
-        at_most_bytes = lookup.agg(F.sum(sum(widths, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
+        widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in lookup.schema)
+        total = lookup.coalesce(1).selectExpr(f"sum({_BYTES_PER_ROW} + {widths})")
+        at_most_bytes = total.collect()[0][0] or 0
     return at_most_bytes <= BROADCAST_LIMIT_BYTES
 
 
@@ -83,16 +84,17 @@ class KeySet:
     @classmethod
     def of(cls, rows: DataFrame, *names: str) -> "KeySet":
         """The distinct values that ``rows`` have in the named columns."""
-        keys, first = rows.select(*names).dropna().distinct(), F.col(names[0])
-        if isinstance(keys.schema[0].dataType, IntegralType):
-            listed = keys.select(first).orderBy(first).limit(_KEYS_LISTED + 1).toArrow()[0]
-            count, spans = len(listed), _spans(sorted(listed.unique().to_pylist()))
-            if count > _KEYS_LISTED:
-                count, *ends = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
-                spans = [ends]
-            within = _any_of([f"{names[0]} BETWEEN {low} AND {high}" for low, high in spans])
+        keys, first, within = rows.select(*names).dropna().distinct(), names[0], "true"
+        values = keys.groupBy(first).count().orderBy(first).limit(_KEYS_LISTED + 1).toArrow()
+        if len(values) > _KEYS_LISTED:
+            count, *ends = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
         else:
-            count, within = keys.count(), "true"
+            count, ends = sum(values["count"].to_pylist()), None
+            if len(names) == 1:
+                keys = rows.sparkSession.createDataFrame(values.select([first]))
+        if isinstance(keys.schema[0].dataType, IntegralType):
+            spans = [ends] if ends else _spans(sorted(values[first].to_pylist()))
+            within = _any_of([f"{first} BETWEEN {low} AND {high}" for low, high in spans])
         return cls(keys, F.expr(within), fits_broadcast(keys, _bytes_of_keys(keys, count)))
 
     def keep(self, table: DataFrame) -> DataFrame:
@@ -139,10 +141,11 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None, by: str = "") -> DataFrame:
     """Deal out a small input to idle cores ahead of costly per-row work. Large ones stay put.
 
-    A stream has no size, so it is dealt out only if the table that it replays is given.
+    A stream has no size, so it is dealt out only if the table that it replays is given. Rows
+    are dealt ``by`` one column if a grouping on it is to follow, and otherwise by all.
     """
     measured = rows if sized_like is None else sized_like
     if measured.isStreaming:
@@ -152,7 +155,7 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, *rows.columns)
+    return rows.repartition(tasks, *([by] if by else rows.columns))
 
 
 def block_count(spark: SparkSession, rows: int, largest: int, smallest: int) -> int:
@@ -182,7 +185,9 @@ def _too_large(lookup: DataFrame) -> DataFrame:
 def _spans(keys: list[int]) -> list[tuple[int, int]]:
     """A few ranges that cover the sorted keys and leave out the widest gaps between them."""
     widest_first = sorted(range(1, len(keys)), key=lambda at: keys[at - 1] - keys[at])
-    cuts = sorted(widest_first[: _MOST_SPANS - 1])
+    # Among many keys, only the gaps between clusters are worth leaving out.
+    most = _MOST_SPANS if len(keys) <= 8 * _MOST_SPANS else _MOST_SPANS // 16
+    cuts = sorted(widest_first[: most - 1])
     return [(keys[start], keys[end - 1]) for start, end in pairwise([0, *cuts, len(keys)]) if keys]
 
 
@@ -197,19 +202,19 @@ def _bytes_of_keys(keys: DataFrame, count: int) -> int:
     return count * len(keys.columns) * _BYTES_PER_KEY
 
 
-def _width(value: Column, kind: DataType) -> Column | int:
-    """The bytes that a value takes in one of Spark's rows."""
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in one of Spark's rows."""
     match kind:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            content = f"octet_length({value})"
+        case ArrayType(elementType=NumericType()):
+            content = f"{_BYTES_PER_FIELD} * array_size({value})"
         case ArrayType(elementType=inner):
-            zero = F.lit(0).cast("bigint")
-            content = F.aggregate(value, zero, lambda total, item: total + _width(item, inner))
-        case MapType():
-            keys = _width(F.map_keys(value), ArrayType(kind.keyType))
-            content = keys + _width(F.map_values(value), ArrayType(kind.valueType))
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_width('item', inner)})"
         case StructType():
-            content = sum((_width(value[f.name], f.dataType) for f in kind), F.lit(0))
+            content = " + ".join(_width(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case MapType():
+            content = f"octet_length(to_json({value}))"
         case _:
-            return _BYTES_PER_FIELD
-    return F.coalesce(content, F.lit(0)) + 2 * _BYTES_PER_FIELD
+            return str(_BYTES_PER_FIELD)
+    return f"coalesce({content}, 0) + {2 * _BYTES_PER_FIELD}"

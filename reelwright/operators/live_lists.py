@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.distribution.partitioning import broadcast_if_small, lookup_join
+from reelwright.distribution.partitioning import broadcast_if_small, lookup_join, spread
 from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.titles import split_genres
 from reelwright.operators.affinity import FAVOURITES, gain, heaviest_first, movie_genres
@@ -137,7 +137,7 @@ def genre_recommendations(
     is_genre = F.isnotnull("genre")
     ranked = heaviest_first(F.when(is_genre, F.col("weight")))
     profiles = (
-        lookup_join(complete_ratings(ratings), details, "movie_id")
+        lookup_join(spread(complete_ratings(ratings), by="user_id"), details, "movie_id")
         .withColumn("genre", F.explode(F.array_append(liked_genres, F.lit(None).cast("string"))))
         .groupBy("user_id", "genre", F.when(~is_genre, F.col("seen")).alias("seen"))
         .agg(F.sum(gain()).alias("weight"))

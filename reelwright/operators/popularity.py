@@ -150,7 +150,7 @@ def popular_history(
 
 def _contenders(movies: DataFrame, totals: DataFrame, floor: int) -> DataFrame:
     eligible = weighted_ratings(totals, floor).where("eligible")
-    return eligible.join(broadcast_if_small(movies), "movie_id")
+    return eligible.join(movies, "movie_id")
 
 
 def _best_first() -> list[Column]:

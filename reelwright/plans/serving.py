@@ -18,7 +18,7 @@ from reelwright.plans.catalog import (
 )
 from reelwright.plans.sql_parts import STORED_ENTRIES, epoch_seconds
 from reelwright.plans.workspace import new_store
-from reelwright.sources.folders import materialize
+from reelwright.sources.folders import checkpoint, materialize
 from reelwright.sources.tables import read_table, read_table_or_empty
 
 
@@ -109,6 +109,7 @@ UNION ALL SELECT 'stats', unnest([1, 2, 3]), NULL,
 def recommend_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation page of every user who asked for it."""
     users = pages.requesting_users(read_table(spark, data_dir, "page_requests"), pages.PAGE_ROUTE)
+    users = checkpoint(users)
     history = user_history(read_table(spark, data_dir, "ratings"), users)
     popular = popular_movies(spark, data_dir)
     views = _views(spark, data_dir, user_history=history, popular_movies=popular)

@@ -112,7 +112,7 @@ def test_similarity_ignores_length_and_zero_vectors(run):
 
 
 def test_offsets_of_a_full_table_are_its_damped_means(run):
-    # Everyone rates everything, so the offsets of each side add up to zero in every round.
+    # Everyone rates everything, so the offsets of each side add up to zero in every step.
     rows = [(1, 1, 5.0, 0), (1, 2, 3.0, 0), (2, 1, 4.0, 0), (2, 2, 2.0, 0)]
     expected = [("movie", 1, 2, 3.5 + 1 / 1.08), ("movie", 2, 2, 3.5 - 1 / 1.08)]
     expected += [("user", 1, 2, 3.5 + 0.5 / 1.08), ("user", 2, 2, 3.5 - 0.5 / 1.08)]
