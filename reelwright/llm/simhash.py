@@ -48,8 +48,10 @@ def near_duplicate_groups(
     component, so a component of only such rows has a null id.
     """
     members, firsts = _grouped(documents, shingle_words, max_distance)
-    names = firsts.select("root", F.col("first.doc_id").alias("component_id"))
-    return lookup_join(members, names, "root").select("doc_id", "fingerprint", "component_id")
+    names = firsts.where(F.col("rows") > 1).select("root", F.col("first.doc_id").alias("name"))
+    return lookup_join(members, materialize(names), "root", "left").select(
+        "doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(
@@ -86,19 +88,21 @@ def _identity() -> Column:
 def _grouped(
     documents: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's id, identity, fingerprint and group's ``root``; and each root's ``first`` row."""
+    """Each row's id, identity, fingerprint and ``root``; each root's ``first`` of its ``rows``."""
     row = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", _identity().alias("identity"))
     fingerprint = simhash(text_bytes(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select(fingerprint, row.alias("row")))
     # Copies become one fingerprint before any search, however many there are.
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
+    by_value = rows.groupBy("fingerprint")
+    distinct = materialize(by_value.agg(F.min("row").alias("first"), F.count("*").alias("rows")))
     roots = component_roots(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
 
     def with_root(table: DataFrame) -> DataFrame:
         joined = lookup_join(table, roots, "fingerprint", "left")
         return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
-    firsts = materialize(with_root(distinct).groupBy("root").agg(F.min("first").alias("first")))
+    by_root = with_root(distinct).groupBy("root")
+    firsts = materialize(by_root.agg(F.min("first").alias("first"), F.sum("rows").alias("rows")))
     return with_root(rows.select("row.doc_id", "row.identity", "fingerprint")), firsts
 
 
