@@ -61,8 +61,10 @@ def search_top_k(
 
     def in_tiles(rows: DataFrame, name: str, block: Column, query_block: Column) -> GroupedData:
         dealt = rows.withColumn("block", block).withColumn("query_block", query_block)
-        own = [F.col("vec_id").alias(f"{name}_id"), F.col("vector").alias(name)]
-        return dealt.select("block", "query_block", *own).groupBy("block", "query_block")
+        tile = (F.col("block") * query_blocks + F.col("query_block")).alias("tile")
+        own = dealt.select(tile, F.col("vec_id").alias(f"{name}_id"), F.col("vector").alias(name))
+        # Tiles are few bytes but much work, so each gets a task of its own.
+        return own.repartitionById(blocks * query_blocks, "tile").groupBy("tile")
 
     asking = in_tiles(queries, "query", every_block(blocks), block_of(query_blocks, "vec_id"))
     offered = in_tiles(candidates, "vec", block_of(blocks, "vec_id"), every_block(query_blocks))
