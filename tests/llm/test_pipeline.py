@@ -43,9 +43,11 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, odd_documents):
     assert all(row.text for row in cut) and len(mixed) == len(encoded) > 0
 
 
-def test_a_run_tokenizes_one_of_many_copies(spark, tmp_path):
+def test_the_command_line_tokenizes_one_of_many_copies(spark, tmp_path, monkeypatch):
     rows = [(doc_id, prose(doc_id % 20, 60), "north", "web", 0) for doc_id in range(60)]
-    found = corpus_pipeline.run(spark, write_documents(tmp_path, rows)).collect()
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([write_documents(tmp_path, rows), str(tmp_path / "tokens")])
+    found = spark.read.parquet(str(tmp_path / "tokens")).collect()
     assert found and all(row.doc_id < 20 and row.n_tokens > 60 for row in found)
 
 
