@@ -74,11 +74,12 @@ def start_speed_layer(
         is_profile = F.isnotnull("user_id")
         with cached(decode_events(batch.where(~is_profile).select(messages.columns))) as events:
             counts = events.agg(*event_counts()).first().asDict()
-            tallies, personal, _ = run_together(
+            if counts["malformed"]:
+                set_aside.append(malformed_messages(events), tag)
+            tallies, personal = run_together(
                 spark,
                 lambda: window.advance(trend_events(numbered_by_arrival(events)), tag),
                 lambda: list_entries(batch.where(is_profile), pools, settings.list_length),
-                lambda: counts["malformed"] and set_aside.append(malformed_messages(events), tag),
             )
         trending = trending_list(tallies, settings.trending_length)
         entries = personal.select("*", user_row_key()).drop("user_id")
