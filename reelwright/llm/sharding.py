@@ -28,7 +28,7 @@ _COORDINATE_BITS = 22
 _TIE_BITS = 40
 _MEMBER_BITS = 24
 
-# No cut parts equal texts that fill no more than this share of a shard.
+# Equal texts that fill no more than this share of a shard count as one point.
 _GROUP_SHARE = 0.05
 _MOST_BINS = 4096
 _BINS_PER_PASS = 1 << 20
@@ -45,12 +45,12 @@ def plan_shards(
 
     There are as many shards as it takes to reach ``target_bytes``; if ``shards`` is given, the
     target is the total size over that number. Each split misses its share by at most half of the
-    document or group at the median. Slots count from 0 without gaps, in a pseudo-random order.
+    document or small group at the median. Slots count from 0 without gaps, in a random order.
 
-    Numbers and times are placed by value, other metadata by hash, and nulls first. Equal texts lie
-    side by side, and are parted only if a median falls among them and they fill over a twentieth
-    of a shard. A null text has the size 1 and the checksum 0. Every row gets a slot, also one
-    without an id; rows that are equal in id, text and metadata share a shard.
+    Numbers and times are placed by value, other metadata by hash, and nulls first. Equal texts go
+    to one shard unless even sizes forbid it: if they would overfill it, or if too few other
+    documents can make up for them. A null text has the size 1 and the checksum 0. Every row gets a
+    slot, also one without an id; rows that are equal in id, text and metadata share a shard.
     """
     rows = materialize(
         documents.select(
@@ -129,20 +129,25 @@ def _scaled(axis: int, low: float | None, high: float | None) -> Column:
 
 
 def _with_groups_united(rows: DataFrame, shard_bytes: float) -> DataFrame:
-    """Give equal texts one point, and add ``tie``: the same in a small group, close in a large."""
+    """Give equal texts one point, and add ``tie``: the same in a small group, close in a large.
+
+    ``is_bulky`` marks the large groups that would still fit into one shard.
+    """
     groups = rows.groupBy("group").agg(
         F.min_by("point", "row_hash").alias("common"),
-        (F.sum("size") > _GROUP_SHARE * shard_bytes).alias("is_large"),
+        (F.sum("size") / shard_bytes).alias("share"),
         F.count("*").alias("members"),
     )
     copied = materialize(groups.where(F.col("members") > 1).drop("members"))
-    member = F.when(F.col("is_large"), F.pmod("row_hash", F.lit(1 << _MEMBER_BITS))).otherwise(0)
-    tie = F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(member)
-    return (
-        lookup_join(rows, copied, "group", "left")
-        .withColumns({"point": F.coalesce("common", "point"), "tie": tie})
-        .drop("group", "common", "is_large")
-    )
+    is_large = F.col("share") > _GROUP_SHARE
+    member = F.when(is_large, F.pmod("row_hash", F.lit(1 << _MEMBER_BITS))).otherwise(0)
+    placed = {
+        "point": F.coalesce("common", "point"),
+        "tie": F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(member),
+        "is_bulky": F.coalesce(is_large & (F.col("share") <= 1), F.lit(False)),
+    }
+    joined = lookup_join(rows, copied, "group", "left")
+    return joined.withColumns(placed).drop(*copied.columns)
 
 
 def _split_nodes(points: DataFrame, axes: int) -> DataFrame:
@@ -160,48 +165,65 @@ def _split_nodes(points: DataFrame, axes: int) -> DataFrame:
         {
             "wanted": nodes["size"] * (nodes["leaves"] // 2 / nodes["leaves"]),
             "axis": widest[1],
+            "fence": 1 << (_COORDINATE_BITS + _TIE_BITS),
             "low": low[widest] << _TIE_BITS,
             "high": ((high[widest] + 1) << _TIE_BITS) - 1,
         }
     )
-    planes = searches[["axis"]].assign(cut=_weighted_medians(points, searches))
+    medians = _weighted_medians(points, searches)
+    # From a bulky group at the median on, such groups go right whole and other points fill in.
+    blocked = medians[medians.is_bulky]
+    if not blocked.empty:
+        fences = blocked.low - blocked.low % (1 << _MEMBER_BITS)
+        around = _weighted_medians(points, searches.loc[blocked.index].assign(fence=fences))
+        medians = pd.concat([medians.drop(around.index), around])
+    planes = medians[["axis", "fence", "cut"]]
     half, goes_left = F.shiftright("leaves", 1), _split_key() < F.col("cut")
     child = {
         "shard": F.col("shard") + F.when(goes_left, 0).otherwise(half),
         "leaves": F.when(goes_left, half).otherwise(F.col("leaves") - half),
     }
-    return _with_node(points, planes).withColumns(child).drop("axis", "cut")
+    return _with_node(points, planes).withColumns(child).drop(*planes.columns)
 
 
-def _weighted_medians(points: DataFrame, nodes: pd.DataFrame) -> pd.Series:
-    """For each node the exact cut that leaves the weight nearest to ``wanted`` below it.
+def _weighted_medians(points: DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    """For each node the exact ``cut`` with the weight nearest to ``wanted`` below it.
 
     Each pass sums the weights in bins between a node's ``low`` and ``high`` key and narrows these
-    to the bin that holds the median, until one key is left. Only the bins are collected.
+    to the bin that holds the median, until one key is left. Only the bins are collected. A node
+    that lacks the wanted weight is left out.
     """
-    key, cuts = F.col("key"), []
+    key, medians = F.col("key"), []
+    summary = [
+        F.sum("size").alias("weight"),
+        F.min(key).alias("low"),
+        F.max(key).alias("high"),
+        F.max("is_bulky").alias("is_bulky"),
+    ]
     while not nodes.empty:
         count = min(_MOST_BINS, max(4, _BINS_PER_PASS // len(nodes)))
-        bounds = nodes[["axis", "low", "high"]].assign(width=(nodes.high - nodes.low) // count + 1)
+        bounds = nodes[["axis", "fence", "low", "high"]]
         histogram = (
-            _with_node(points, bounds)
+            _with_node(points, bounds.assign(width=(nodes.high - nodes.low) // count + 1))
             .withColumn("key", _split_key())
             .where(key.between(F.col("low"), F.col("high")))
             .groupBy("shard", F.expr("(key - low) DIV width").alias("bin"))
-            .agg(F.sum("size").alias("weight"), F.min(key).alias("low"), F.max(key).alias("high"))
+            .agg(*summary)
         )
         bins = histogram.toArrow().to_pandas().sort_values(["shard", "bin"])
-        bins = bins.join(nodes[["axis", "wanted"]], on="shard")
+        bins = bins.join(nodes[["axis", "fence", "wanted"]], on="shard")
         bins["wanted"] -= bins.groupby("shard").weight.cumsum() - bins.weight
         nodes = bins[bins.wanted <= bins.weight].groupby("shard").first()
-        found = nodes.low == nodes.high
-        cuts.append((nodes.low + (2 * nodes.wanted >= nodes.weight))[found])
-        nodes = nodes[~found]
-    return pd.concat(cuts)
+        nodes["cut"] = nodes.low + (2 * nodes.wanted >= nodes.weight)
+        medians.append(nodes[nodes.low == nodes.high])
+        nodes = nodes[nodes.low < nodes.high]
+    return pd.concat(medians)
 
 
 def _split_key() -> Column:
-    return F.shiftleft(F.get("point", F.col("axis").cast("int")), _TIE_BITS) + F.col("tie")
+    """A point's place on its node's axis; null, which goes right, if bulky and past the fence."""
+    key = F.shiftleft(F.get("point", F.col("axis").cast("int")), _TIE_BITS) + F.col("tie")
+    return F.when(~F.col("is_bulky") | (key < F.col("fence")), key)
 
 
 def _with_node(points: DataFrame, nodes: pd.DataFrame) -> DataFrame:

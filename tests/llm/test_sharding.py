@@ -56,6 +56,19 @@ def test_a_huge_group_of_copies_is_split_over_an_odd_number_of_shards(spark):
     assert [len(shards[shard]) for shard in range(5)] == pytest.approx([1800] * 5, abs=1)
 
 
+@pytest.mark.parametrize(("groups", "parted"), [(1, 0), (5, 1)])
+def test_a_group_at_the_median_stays_whole_if_the_shards_can_still_be_even(spark, groups, parted):
+    # Five stretches of 200 documents, of which the middle one or all five are copies.
+    stretch = F.floor(F.col("id") / 200)
+    name = F.when(F.abs(stretch - 2) <= groups // 2, 1000 + stretch).otherwise(F.col("id"))
+    text = F.format_string("%04d", name).alias("text")
+    documents = spark.range(1000).select(F.col("id").alias("doc_id"), text)
+    manifest = plan_shards(documents, shards=2, dimensions=["doc_id"])
+    assert [len(rows) for rows in by_shard(manifest).values()] == [500, 500]
+    spread = manifest.join(documents, "doc_id").groupBy("text").agg(F.count_distinct("shard"))
+    assert sum(shards > 1 for _, shards in spread.collect()) == parted
+
+
 def test_odd_rows_are_written_once_each_in_slot_order(spark, odd_documents, tmp_path):
     wide, folder = with_clashing_columns(odd_documents), tmp_path / "shards"
     manifest = plan_shards(wide, shards=3)
