@@ -12,7 +12,7 @@ from reelwright.distribution.partitioning import broadcast_if_small, spread
 from reelwright.distribution.ranking import top_per_group
 from reelwright.functions.text import fold_accents, strip, wildcard_regex
 from reelwright.session import run_together
-from reelwright.sources.folders import checkpoint, materialize
+from reelwright.sources.folders import materialize
 
 RESULT_LENGTH = 20
 _GRAM_LENGTH = 3
@@ -31,7 +31,7 @@ def search_titles(
     typed = keywords.select(strip("keyword").alias("keyword")).where(F.col("keyword") != "")
     patterns, catalog = run_together(
         view.sparkSession,
-        lambda: checkpoint(typed.distinct().withColumn("pattern", fold("keyword"))),
+        lambda: materialize(typed.distinct().withColumn("pattern", fold("keyword"))),
         lambda: materialize(view.where(F.isnotnull("title")).withColumn("text", fold("title"))),
     )
     titles = catalog.select("movie_id", "num_ratings", "text")
