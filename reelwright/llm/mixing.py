@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwright.distribution.partitioning import block_count, lookup_join
 from reelwright.llm.columns import stored_size
+from reelwright.llm.occurrences import number_occurrences, own_hash
 from reelwright.sources.folders import materialize
 
 _COPIES_PER_RUN = 256
@@ -64,8 +65,8 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget(), seed: int
     """The mix: each document's copies, numbered from 0 in ``copy``, in a global random order.
 
     Rows ascend by ``shuffle_key`` within and across partitions. Null and empty texts take part
-    with a size of 1. Rows with the same id, or none, and the same text draw the same count and each
-    get their copies. Texts are shuffled by that uniform key, so no task gets a whole source.
+    with a size of 1. Every row draws for itself, also a repeated one or one without an id. Texts
+    are shuffled by that uniform key, so no task gets a whole source or group of copies.
     """
     # A source as a join key under which null equals null.
     source = F.to_json(F.array(F.col("source").cast("string"))).alias("source")
@@ -75,7 +76,10 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget(), seed: int
     # Until the end the documents' own columns go by number, so that no name can clash.
     originals = documents.drop("copy", "shuffle_key")
     own = [f"column_{number}" for number in range(len(originals.columns))]
-    rows = originals.select("*", source, draw).toDF(*own, "source", "draw")
+    drawn = originals.select("*", source, draw).toDF(*own, "source", "draw")
+    alike, content = F.xxhash64("source", "draw"), F.md5(F.to_json(F.struct(*own)))
+    numbered = number_occurrences(drawn.withColumn("alike", alike), "alike", [content])
+    rows = numbered.select(*own, "source", own_hash("draw").alias("draw"))
     passed = F.filter("cumulative", lambda mass: mass <= _unit_interval(F.col("draw")))
     counted = lookup_join(rows, materialize(_poisson_tables(rates)), "source").select(
         *own, "draw", (F.col("least") + F.size(passed)).alias("copies")

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from reelwright.distribution.partitioning import lookup_join
 from reelwright.distribution.running import with_total_before
 from reelwright.llm.columns import stored_size, text_bytes
+from reelwright.llm.occurrences import number_occurrences, own_hash
 from reelwright.sources.folders import materialize
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -34,6 +35,8 @@ _MOST_BINS = 4096
 _BINS_PER_PASS = 1 << 20
 _ROWS_PER_SLICE = 1 << 18
 
+_ROW_NAME = ["row_key", "occurrence"]
+
 
 def plan_shards(
     documents: DataFrame,
@@ -41,7 +44,7 @@ def plan_shards(
     shards: int | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
-    """The manifest: ``doc_id``, ``row_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """The manifest: each row's ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     There are as many shards as it takes to reach ``target_bytes``; if ``shards`` is given, the
     target is the total size over that number. Each split misses its share by at most half of the
@@ -50,12 +53,13 @@ def plan_shards(
     Numbers and times are placed by value, other metadata by hash, and nulls first. Equal texts go
     to one shard unless even sizes forbid it: if they would overfill it, or if too few other
     documents can make up for them. A null text has the size 1 and the checksum 0. Every row gets a
-    slot, also one without an id; rows that are equal in id, text and metadata share a shard.
+    slot, also a repeated one or one without an id; ``row_key`` and ``occurrence`` name it.
     """
     rows = materialize(
         documents.select(
             "doc_id",
-            _row_hash(dimensions).alias("row_hash"),
+            _row_key(dimensions),
+            _row_hash(dimensions).alias("draw"),
             stored_size().alias("size"),
             F.crc32(text_bytes()).alias("text_crc32"),
             F.xxhash64(text_bytes()).alias("group"),
@@ -66,7 +70,9 @@ def plan_shards(
     total = whole.size or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
     scaled = [_scaled(axis, whole.low[axis], whole.high[axis]) for axis in range(len(dimensions))]
-    points = _with_groups_united(rows.withColumn("point", F.array(*scaled)), total / shards)
+    located = {"point": F.array(*scaled), "draw": own_hash("draw")}
+    rows = number_occurrences(rows, "row_key").withColumns(located)
+    points = _with_groups_united(rows, total / shards)
 
     # A node is named by its first shard, and spans ``leaves`` shards.
     points = materialize(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
@@ -75,9 +81,9 @@ def plan_shards(
 
     cores = documents.sparkSession.sparkContext.defaultParallelism
     slice_bits = max(8 * cores, whole.rows // shards // _ROWS_PER_SLICE).bit_length()
-    columns = ["doc_id", "row_hash", "size", "text_crc32", "shard"]
-    sliced = points.select(*columns, F.shiftright("row_hash", 64 - slice_bits).alias("slice"))
-    numbered = with_total_before(sliced, "slot", F.lit(1), ["shard"], ["row_hash", "doc_id"])
+    columns = ["doc_id", *_ROW_NAME, "size", "text_crc32", "shard"]
+    sliced = points.select(*columns, "draw", F.shiftright("draw", 64 - slice_bits).alias("slice"))
+    numbered = with_total_before(sliced, "slot", F.lit(1), ["shard"], ["draw", *_ROW_NAME])
     return numbered.select(*columns, "slot")
 
 
@@ -88,14 +94,9 @@ def write_shards(
 
     ``manifest`` is what :func:`plan_shards` gave for the same documents and dimensions.
     """
-
-    def keyed(table: DataFrame, row_hash: Column, *columns: Column | str) -> DataFrame:
-        key = F.array(F.col("doc_id").cast("bigint"), row_hash).alias("key")
-        repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        return table.select(key, *columns).withColumn("repeat", repeat)
-
-    rows = keyed(documents.drop("shard", "slot"), _row_hash(dimensions), F.struct("*").alias("row"))
-    placed = rows.join(keyed(manifest, F.col("row_hash"), "shard", "slot"), ["key", "repeat"])
+    rows = documents.drop("shard", "slot").select(_row_key(dimensions), F.struct("*").alias("row"))
+    named = number_occurrences(rows, "row_key", [F.md5(F.to_json("row"))])
+    placed = named.join(manifest.select(*_ROW_NAME, "shard", "slot"), _ROW_NAME)
     by_shard = placed.select("row.*", "shard", "slot").repartition("shard")
     by_shard.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -104,6 +105,10 @@ def _row_hash(dimensions: Sequence[str]) -> Column:
     return F.xxhash64("doc_id", text_bytes(), *dimensions)
 
 
+def _row_key(dimensions: Sequence[str]) -> Column:
+    return F.concat_ws(":", F.hex(_row_hash(dimensions)), "doc_id").alias("row_key")
+
+
 def _position(documents: DataFrame, name: str) -> Column:
     if isinstance(documents.schema[name].dataType, NumericType | TimestampType):
         value = F.col(name).cast("double")
@@ -134,13 +139,13 @@ def _with_groups_united(rows: DataFrame, shard_bytes: float) -> DataFrame:
     ``is_bulky`` marks the large groups that would still fit into one shard.
     """
     groups = rows.groupBy("group").agg(
-        F.min_by("point", "row_hash").alias("common"),
+        F.min_by("point", "draw").alias("common"),
         (F.sum("size") / shard_bytes).alias("share"),
         F.count("*").alias("members"),
     )
     copied = materialize(groups.where(F.col("members") > 1).drop("members"))
     is_large = F.col("share") > _GROUP_SHARE
-    member = F.when(is_large, F.pmod("row_hash", F.lit(1 << _MEMBER_BITS))).otherwise(0)
+    member = F.when(is_large, F.pmod("draw", F.lit(1 << _MEMBER_BITS))).otherwise(0)
     placed = {
         "point": F.coalesce("common", "point"),
         "tie": F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(member),

@@ -49,7 +49,9 @@ ODD_DOCUMENTS = [
 ]
 
 # Names that the operators use for their own intermediate columns, and one that needs quoting.
-_CLASHING = "row key block size first group draw copies lines digest others rank_pos a.b".split()
+_CLASHING = """
+row key block size first group draw copies lines digest others rank_pos slice occurrence alike a.b
+""".split()
 
 
 def with_clashing_columns(documents: DataFrame) -> DataFrame:

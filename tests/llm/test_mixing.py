@@ -54,6 +54,16 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(corpus):
     assert order(corpus, 1) == order(corpus.repartition(3), 1) != order(corpus, 2)
 
 
+def test_the_occurrences_of_a_repeated_row_draw_for_themselves(corpus):
+    documents = corpus.withColumn("doc_id", F.when(F.col("source") != "web", F.col("doc_id")))
+    target = MixTarget({"web": 1, "books": 1})
+    mix = mix_sources(documents, target).collect()
+    shares = Counter(row.source for row in mix)
+    assert shares == pytest.approx({"web": 5000, "books": 5000}, rel=0.05)
+    assert len({row.shuffle_key for row in mix}) == len(mix)
+    assert mix_sources(documents.repartition(3), target).collect() == mix
+
+
 def test_rates_follow_temperature_weights_and_epochs(table):
     rows = [(0, "x" * 89, "web"), (1, "x" * 9, None)]
     documents = table(rows, "doc_id bigint, text string, source string")

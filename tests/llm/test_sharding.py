@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.queries import shard_manifest
 from reelwright.llm.sharding import plan_shards, write_shards
 from tests.llm.corpora import ODD_DOCUMENTS, with_clashing_columns
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, tuples
 
 
 def by_shard(manifest) -> dict[int, list]:
@@ -56,6 +56,24 @@ def test_a_huge_group_of_copies_is_split_over_an_odd_number_of_shards(spark):
     assert [len(shards[shard]) for shard in range(5)] == pytest.approx([1800] * 5, abs=1)
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_one_row_repeated_through_half_the_table_is_spread_evenly(spark, tmp_path, repeated_id):
+    is_repeat = F.col("id") % 2 == 0
+    documents = spark.range(4000, numPartitions=5).select(
+        F.when(is_repeat, repeated_id).otherwise(F.col("id") + 10).alias("doc_id"),
+        F.when(is_repeat, "same text").otherwise(F.format_string("text %04d", "id")).alias("text"),
+        F.lit("web").alias("source"),
+        F.col("id").alias("fetch"),
+    )
+    manifest = plan_shards(documents, shards=4, dimensions=["source"])
+    assert [len(rows) for rows in by_shard(manifest).values()] == pytest.approx([1000] * 4, abs=1)
+    write_shards(documents.repartition(3), manifest, str(tmp_path / "shards"), ["source"])
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_rows(written.select(documents.columns), tuples(documents))
+    places = ["doc_id", "shard", "slot"]
+    assert_rows(written.select(places), tuples(manifest.select(places)))
+
+
 @pytest.mark.parametrize(("groups", "parted"), [(1, 0), (5, 1)])
 def test_a_group_at_the_median_stays_whole_if_the_shards_can_still_be_even(spark, groups, parted):
     # Five stretches of 200 documents, of which the middle one or all five are copies.
