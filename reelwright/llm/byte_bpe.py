@@ -12,7 +12,6 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from reelwright.llm.arrays import (
 )
 from reelwright.llm.batches import in_small_batches
 from reelwright.llm.columns import text_bytes
+from reelwright.llm.word_splits import word_splitter
 
 # The pattern by which the byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,10 +52,10 @@ def encode(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """The token ids of UTF-8 bytes. ``block_bytes`` trades a task's memory against its speed."""
-    merges, pattern = MergeTable(ranks), regex.compile(split_pattern)
+    merges, split = MergeTable(ranks), word_splitter(split_pattern)
 
     def of_block(texts: list[str]) -> Iterator[pa.Array]:
-        distinct, numbers, offsets = number_words(texts, pattern.findall)
+        distinct, numbers, offsets = number_words(texts, split)
         distinct = [word.encode(errors="surrogateescape") for word in distinct]
         tokens_by_word = MergeReplay(merges, distinct).run()
         for some in bounded_slices(np.diff(offsets), _TOKENS_AT_ONCE):
