@@ -46,11 +46,16 @@ OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
-_ISC = """
+_ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
+is hereby granted
+"""
+
+_ISC_CONDITION = """
+provided that the above copyright notice and this permission notice appear in all copies.
+"""
 
+_ISC_DISCLAIMER = """
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
 AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
@@ -73,17 +78,43 @@ License.
 
 # Short licences in full, and the standard header of a long one.
 TEXTS = {
+    "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD_GRANT + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_GRANT + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
-    "ISC": _ISC,
+    "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
     "MIT": _MIT,
 }
 
+# Long licences, by what ``license_digests`` gives for their official texts. Apache-2.0 also goes
+# without its appendix, and without the line that ends its terms.
+DIGESTS = {
+    "e961d19e170c9587a2d9801a7659562f465092fdb7891f9e970b1a9cc37a10d6": "Apache-2.0",
+    "23872cbdb2df4fd14b60c9cb73418bbfa538d94c9c0f817ef6769225f7b87988": "Apache-2.0",
+    "7be7accb7608ba6a9a0474c1cdb2a4f8b49e3c2a3d04d58acb01847205ee07c3": "Apache-2.0",
+    "983e254ef8ba41784ab3ab852968114cdd12e89682b95ff97771c3226b1083c0": "Artistic-1.0-Perl",
+    "948b28c1a669820041428a2de8df1b47e4a7d759650b5dc7d186e3d0e8f35c7c": "CC0-1.0",
+    "26f04845aa64c46dfca29949be061945edce52a394e69c1a9e1f5f26f71a3c57": "GFDL-1.2",
+    "8ce9d78cc79822020fa821b766670a0b150318ec225a08f2ff475cb20a1ce681": "GFDL-1.3",
+    "c0b2d028c2d85586103787bf865e46017f9939c09356567b97a3ddac6031985c": "GPL-1.0",
+    "a644eeaae42a577660935a83bacbb7d92973bf9a456810c74b2a434d294efcf1": "GPL-2.0",
+    "c02810b9cba3acdeebc3d89f184aa4ce5b79fce2e470a842a4f2e033213a5e29": "GPL-3.0",
+    "e8650954519afb261a69495834f02bfdca29f68b33026cc908947e4c2c2a8ac2": "LGPL-2.0",
+    "dcf68c6c50b14875d31a8b46c8af3aca7181916ade3a56c95124216fed44520a": "LGPL-2.1",
+    "a50d3fb9b4c0b6decf39ea3892d8e3ec523a3a11b0a132d1bb6ce92374c4793c": "LGPL-3.0",
+    "299fc66a1a884e032234a6e97ec92dd80bd1b4c0df7ef212ff2393a5ab94705f": "MPL-1.1",
+    "3f154e895aa8c37304011daa0a22388416a14a93c2bc126d33e597965d5f11b1": "MPL-2.0",
+}
+
 # How a licence is named in prose, besides by its identifier.
 NAMES = {
+    "0BSD": ["BSD Zero Clause", "Zero-Clause BSD"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "Apache-2.0": [
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache Software License 2.0",
+    ],
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],

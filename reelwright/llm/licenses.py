@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.distribution.partitioning import lookup_join
-from reelwright.llm.license_texts import known_wordings
+from reelwright.llm.license_texts import DIGESTS, known_wordings
 from reelwright.sources.folders import materialize
 
 # Spellings and word stems that mean the same in a licence, and the form that stands for both.
@@ -44,11 +44,21 @@ EQUIVALENT_SPELLINGS = {
 
 _NOT_A_WORD = r"[^\p{L}\p{N}\n\r]"
 
-# A wrapped clause may begin with "copyright notice", so a sign, year or placeholder must follow.
+# A wrapped clause may begin with "copyright notice", so a sign, year or placeholder must follow,
+# except in a text's first line.
 _COPYRIGHT = r"(?:copyright[:\h]*(?:\(c\)|[©\d<\[{])|©|\(c\)\h*(?:\d{4}|copyright\b)).*"
 _ITEM_NUMBER = r"\d{1,2}[.)]\h"
-_IGNORED_AT_LINE_START = rf"(?m)^{_NOT_A_WORD}*?(?:{_COPYRIGHT}|{_ITEM_NUMBER})"
+_IGNORED_AT_LINE_START = rf"(?m)^(?:\Acopyright\h.*|{_NOT_A_WORD}*?(?:{_COPYRIGHT}|{_ITEM_NUMBER}))"
 _RIGHTS_RESERVED = "allrightsreserved"
+_DISCLAIMER = "innoeventshall"
+
+# The canonical words before and after the places where a licence may name its holder.
+_AROUND_HOLDER = [
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisandany"),
+    (_DISCLAIMER, "beliablefor"),
+]
+_LONGEST_HOLDER = 80
 
 
 def canonical_lines(text: Column) -> Column:
@@ -80,27 +90,32 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def license_digests(licenses: DataFrame) -> DataFrame:
     """One ``license`` per ``digest``: the first by name if wordings coincide, none if empty."""
     canonical = licenses.select("license", canonical_lines(F.col("text")).alias("lines"))
-    by_digest = canonical.groupBy(F.sha2(_entire(F.col("lines")), 256).alias("digest"))
+    by_digest = canonical.groupBy(_digest(_entire(F.col("lines"))))
     return by_digest.agg(F.min(F.when(F.size("lines") > 0, F.col("license"))).alias("license"))
 
 
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The :func:`license_digests` of the built-in wordings, and those of common long licences."""
+    listed = pa.table({"digest": list(DIGESTS), "license": list(DIGESTS.values())})
+    return license_digests(builtin_licenses(spark)).unionByName(spark.createDataFrame(listed))
+
+
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """Look up every entire text, and each of its lines, among ``licenses`` or the built-in ones.
 
     The result has ``doc_id``, the ``digest`` of the entire canonical text, the ``license`` that the
     entire text is (else null), and the sorted ``notices`` that stand on lines of their own. Any
-    change of wording is a miss. A null text counts as empty and matches nothing. Each input row,
-    also a repeated one or one without an id, gives one row. Only digests are shuffled.
+    change of wording but for the holder's name is a miss. A null text counts as empty and matches
+    nothing. Each input row, also a repeated one or one without an id, gives one row. Only digests
+    are shuffled, and a repeated row's meet only with those from the same input partition.
     """
     spark = documents.sparkSession
-    known = materialize(license_digests(builtin_licenses(spark) if licenses is None else licenses))
-    lines = F.col("lines")
-    canonical = documents.select(
-        "doc_id", F.xxhash64("text").alias("version"), canonical_lines(F.col("text")).alias("lines")
-    )
+    known = materialize(builtin_digests(spark) if licenses is None else license_digests(licenses))
+    lines, version = F.col("lines"), F.xxhash64("text", F.spark_partition_id()).alias("version")
+    canonical = documents.select("doc_id", version, canonical_lines(F.col("text")).alias("lines"))
     wordings = F.posexplode(F.array_prepend(lines, _entire(lines))).alias("place", "wording")
     digests = canonical.select("doc_id", "version", wordings).select(
-        "doc_id", "version", "place", F.sha2("wording", 256).alias("digest")
+        "doc_id", "version", "place", _digest(F.col("wording"))
     )
     is_entire = F.col("place") == 0
     matches = lookup_join(digests, known, "digest", "left")
@@ -121,3 +136,13 @@ def _entire(lines: Column) -> Column:
     """All lines as one string. Among other lines, the reservation is part of the copyright line."""
     counted = F.when(F.size(lines) > 1, F.array_remove(lines, _RIGHTS_RESERVED)).otherwise(lines)
     return F.array_join(counted, "")
+
+
+def _digest(wording: Column) -> Column:
+    """The SHA-256 of a canonical wording, without the holder's name if it disclaims liability."""
+    unnamed = wording
+    for before, after in _AROUND_HOLDER:
+        named = f"{before}.{{1,{_LONGEST_HOLDER}}}?{after}"
+        unnamed = F.regexp_replace(unnamed, named, before + after)
+    compared = F.when(wording.contains(_DISCLAIMER), unnamed).otherwise(wording)
+    return F.sha2(compared, 256).alias("digest")

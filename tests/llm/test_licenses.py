@@ -2,6 +2,10 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from reelwright.llm.license_texts import TEXTS
 from reelwright.llm.licenses import read_licenses, scan_licenses
@@ -17,6 +21,9 @@ SAMPLE_NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
 }
 
+# Where Debian and its relatives keep the official texts.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_retyped_licences_are_recognised_and_changed_ones_are_not(texts):
     mit, bsd, apache = TEXTS["MIT"], TEXTS["BSD-3-Clause"], TEXTS["Apache-2.0"]
@@ -37,6 +44,44 @@ def test_retyped_licences_are_recognised_and_changed_ones_are_not(texts):
     assert_rows(found, enumerate(license for _, license in cases))
 
 
+def test_a_licence_may_name_its_holder_inside_its_clauses(texts):
+    named = (
+        TEXTS["BSD-3-Clause"]
+        .replace("the copyright holder nor", "Quill & Sons, Inc. nor")
+        .replace("THE COPYRIGHT HOLDERS AND", "QUILL AND")
+        .replace("THE COPYRIGHT HOLDER OR", "QUILL OR")
+    )
+    rows = [
+        f"Copyright Quill and other contributors\n{named}",
+        f"Words.\n{' '.join(TEXTS['MIT'].split())}",
+        named.replace("BE LIABLE", "NOT BE HELD LIABLE"),
+    ]
+    found = scan_licenses(texts(rows)).select("doc_id", "license", "notices")
+    assert_rows(found, [(0, "BSD-3-Clause", []), (1, None, ["MIT"]), (2, None, [])])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_by_their_digests(texts):
+    names = ["Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-3", "LGPL-3", "MPL-1.1", "MPL-2.0"]
+    cases = [((SYSTEM_LICENSES / name).read_text(), name.replace("-3", "-3.0")) for name in names]
+    apache = cases[0][0]
+    cases += [
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Quill").upper(), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        (apache.partition("END OF TERMS")[0], "Apache-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+    ]
+    found = scan_licenses(texts([text for text, _ in cases])).select("doc_id", "license")
+    assert_rows(found, enumerate(license for _, license in cases))
+
+
+def test_a_row_repeated_over_many_partitions_is_reported_each_time(spark):
+    notice = F.lit("Words.\nReleased under the MIT License.").alias("text")
+    documents = spark.range(3000, numPartitions=7).select(F.lit(1).alias("doc_id"), notice)
+    found = scan_licenses(documents).groupBy("doc_id", "license", "notices").count()
+    assert_rows(found, [(1, None, ["MIT"], 3000)])
+
+
 def test_notices_count_only_as_whole_lines(texts):
     rows = [
         "Words.\n// SPDX-License-Identifier: MPL-2.0\nreleased under the MIT licence\nMore words.",
