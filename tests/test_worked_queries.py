@@ -124,3 +124,10 @@ def test_personal_trends_are_unseen_and_ordered_by_affinity(run):
     events = messages(rated(1, 2, 5), rated(2, 5, 5), *trends)
     expected = [(1, 1, 7, 4.0, 1.0), (1, 2, 4, 2.0, 2.0), (1, 3, 3, 2.0, 1.0)]
     assert_rows(run(personal.trending_for_you, topic_messages=events), expected)
+
+
+def test_the_histogram_numbers_values_on_and_off_the_scale_in_order(run):
+    values = [-3.0, -1.0, 0.0, *(step / 3000 for step in range(1, 9000, 2)), 5.0, 10.0, 1e300]
+    rows = [(1, 1, value, JANUARY) for value in [*values, 5.0, None]]
+    expected = [(rank, value, 1 + (value == 5.0)) for rank, value in enumerate(values, 1)]
+    assert_rows(run(catalog.rating_histogram, ratings=rows), expected)
