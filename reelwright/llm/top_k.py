@@ -3,7 +3,7 @@
 A block of candidates is held as one list per dimension, sorted by falling magnitude, so the same
 lists serve queries of either sign. They are read in step from the top. What has been read gives
 every candidate a partial score, and the values last read bound what is missing. A query stops once
-no outsider's upper bound reaches the k-th best lower bound; only its winners are then scored.
+no upper bound outside a short list reaches the k-th best lower bound; only that list is scored.
 """
 
 import math
@@ -20,6 +20,9 @@ from reelwright.distribution.ranking import top_per_group
 _BOUNDS_AT_ONCE = 1 << 19
 _SMALLEST_BLOCK = 1024
 
+# Bounds part scores that nearly tie only when all is read, so a short list has room for those.
+_LISTED_PER_WINNER = 4
+
 # How much of the lists has been read each time that the bounds are brought up to date.
 _SHARES_READ = (1 / 64, 1 / 8, 1 / 2, 3 / 4, 7 / 8, 1)
 
@@ -100,14 +103,26 @@ def no_random_access(
             lower.partition(count - k, axis=1)
             bar = lower[:, [count - k]]
             qualifies = upper >= bar if depth < count else _first_best(upper, bar, k)
-            done = qualifies.sum(axis=1, dtype=np.int32) == k
+            done = qualifies.sum(axis=1, dtype=np.int32) <= _LISTED_PER_WINNER * k
             unfinished.append(some[~done])
-            yield depth, some[done], np.flatnonzero(qualifies[done]).reshape(-1, k) % count
+            yield depth, some[done], _resolve(queries[some[done]], vectors, qualifies[done], k)
         waiting, read = np.concatenate(unfinished), depth
         if not len(waiting):
             return
 
 
+def _resolve(queries: np.ndarray, vectors: np.ndarray, is_listed: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` vectors with the best final scores on each query's short list, in their order."""
+    asking, listed = np.nonzero(is_listed)
+    products = len(asking) * vectors.shape[1]
+    parts = np.array_split(np.arange(len(asking)), 1 + products // _BOUNDS_AT_ONCE)
+    scores = np.concatenate([(queries[asking[at]] * vectors[listed[at]]).sum(1) for at in parts])
+    by_score = np.argsort(-scores, kind="stable")
+    ranked = listed[by_score[np.argsort(asking[by_score], kind="stable")]]
+    firsts = asking.searchsorted(np.arange(len(queries)))
+    return np.sort(ranked[firsts[:, None] + np.arange(k)])
+
+
 def _first_best(scores: np.ndarray, bar: np.ndarray, k: int) -> np.ndarray:
     """The scores above the bar, and as many of the first on it as make ``k``."""
     above, level = scores > bar, scores == bar

@@ -47,6 +47,16 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     assert depth == 100 and winners.tolist() == [[5, 50, 500]]
 
 
+def test_dense_vectors_are_decided_exactly_before_the_lists_end():
+    vectors = np.random.default_rng(0).normal(0, 8, (4000, 64)).astype(int)
+    queries, found = vectors[:50], {}
+    for depth, done, winners in no_random_access(queries, vectors, 20):
+        assert depth < len(vectors)
+        found |= zip(done.tolist(), winners.tolist())
+    expected = np.sort(np.argsort(-(queries @ vectors.T), axis=1, kind="stable")[:, :20])
+    assert found == dict(enumerate(expected.tolist()))
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
