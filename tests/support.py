@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -82,11 +83,25 @@ def shuffled_columns(rows: DataFrame) -> Iterator[list[str]]:
 
 def rows_scanned(spark: SparkSession, job_group: str) -> int:
     """How many input rows the jobs of a group have read."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(stage.inputRecords() for stage in _stages(spark, job_group))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` write to shuffle files."""
+    job_group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(job_group, "measured")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobGroup("tests", "everything else")
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job_group))
+
+
+def shuffles_on_disk(spark: SparkSession) -> set[str]:
+    """The ids of the shuffles that have files in a local session's folders."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = [file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*.data")]
+    return {file.name.split("_")[1] for file in files}
 
 
 def assert_native(rows: DataFrame) -> None:
@@ -94,6 +109,14 @@ def assert_native(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow", physical_plan(rows))
 
 
+def _stages(spark: SparkSession, job_group: str) -> list:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
