@@ -1,15 +1,17 @@
 """What follows a fit leaves the users' vectors where they lie, and keeps little else on disk."""
 
+import numpy as np
 import pytest
 
 from reelwright.distribution import partitioning
 from reelwright.operators import scoring
-from reelwright.operators.factor_model import FactorModel
-from tests.support import bytes_shuffled, tuples
+from reelwright.operators.factor_model import FactorModel, ModelSettings, fit_model, predict_each
+from tests.support import assert_rows, bytes_shuffled, shuffled_columns, tuples
 
 USERS = 4000
 RANK = 64
 VECTOR_BYTES = 4 * RANK
+ONE_ITERATION = ModelSettings(RANK, iterations=1)
 
 
 def vectors(spark, kind, count):
@@ -23,6 +25,27 @@ def drawn_model(spark):
     return FactorModel(vectors(spark, "user", USERS), vectors(spark, "movie", 60))
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Ratings of five movies by each of many users."""
+    return spark.range(5 * USERS).selectExpr(
+        "id DIV 5 AS user_id",
+        "id % 5 AS movie_id",
+        "double(1 + pmod(hash(id), 4001) / 1000) AS rating",
+        "pmod(xxhash64(id), 100) AS rated_at",
+    )
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Have small tables joined the way large ones are."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.set(setting, before)
+
+
 def test_recommending_from_a_small_catalog_shuffles_no_vectors(spark, drawn_model, monkeypatch):
     def lists():
         candidates = drawn_model.movies.where("movie_id % 2 = 0").select("movie_id")
@@ -37,3 +60,21 @@ def test_recommending_from_a_small_catalog_shuffles_no_vectors(spark, drawn_mode
 def test_no_candidates_give_no_lists(drawn_model):
     nothing = drawn_model.movies.where("movie_id < 0").select("movie_id")
     assert tuples(scoring.recommend(drawn_model, candidates=nothing)) == []
+
+
+def test_predicting_shuffles_the_ratings_and_no_vectors(spark, crowd, no_automatic_broadcasts):
+    tables = spark.catalog.listTables()
+    model = fit_model(crowd, ONE_ITERATION)
+    predictions = predict_each(crowd, model)
+    assert list(shuffled_columns(predictions)) == [crowd.columns]
+    tastes, traits = (dict(row[:2] for row in tuples(side)) for side in (model.users, model.movies))
+    expected = [(*row, float(np.dot(tastes[row[0]], traits[row[1]]))) for row in tuples(crowd)]
+    assert_rows(predictions, expected)
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_join_on_a_unique_key_keeps_hot_keys_and_drops_null_ones(spark, no_automatic_broadcasts):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 1000 END AS key"
+    rows = spark.range(9000).selectExpr(key, "id")
+    lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
+    assert_rows(partitioning.unique_key_join(rows, lookup, "key"), tuples(rows.join(lookup, "key")))
