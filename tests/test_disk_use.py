@@ -1,11 +1,16 @@
 """What follows a fit leaves the users' vectors where they lie, and keeps little else on disk."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from reelwright.distribution import partitioning
-from reelwright.operators import scoring
+from reelwright.jobs import models
+from reelwright.operators import factor_model, scoring
 from reelwright.operators.factor_model import FactorModel, ModelSettings, fit_model, predict_each
+from reelwright.operators.tall_matrix import lay_out
 from tests.support import assert_rows, bytes_shuffled, shuffled_columns, tuples
 
 USERS = 4000
@@ -20,6 +25,10 @@ def vectors(spark, kind, count):
     return spark.range(count).selectExpr(f"id AS {kind}_id", f"{features} AS features")
 
 
+def local_path(uri):
+    return Path(urlparse(uri).path)
+
+
 @pytest.fixture(scope="module")
 def drawn_model(spark):
     return FactorModel(vectors(spark, "user", USERS), vectors(spark, "movie", 60))
@@ -78,3 +87,33 @@ def test_a_join_on_a_unique_key_keeps_hot_keys_and_drops_null_ones(spark, no_aut
     rows = spark.range(9000).selectExpr(key, "id")
     lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
     assert_rows(partitioning.unique_key_join(rows, lookup, "key"), tuples(rows.join(lookup, "key")))
+
+
+def test_a_backtest_drops_its_blocks_of_ratings_before_it_predicts(spark, crowd, monkeypatch):
+    # The files are listed by matrix, which keeps garbage collection from removing them.
+    block_files = {}
+
+    def recording_layout(*arguments, **settings):
+        matrix = lay_out(*arguments, **settings)
+        checkpoints = local_path(spark.sparkContext.getCheckpointDir()).glob("rdd-*")
+        newest = max(checkpoints, key=lambda path: int(path.name.removeprefix("rdd-")))
+        block_files[matrix] = list(newest.glob("part-*"))
+        return matrix
+
+    def checked_prediction(*arguments):
+        (files,) = block_files.values()
+        assert files and not any(file.exists() for file in files)
+        return predict_each(*arguments)
+
+    monkeypatch.setattr(factor_model, "lay_out", recording_layout)
+    monkeypatch.setattr(models, "predict_each", checked_prediction)
+    assert models.backtest(crowd, ONE_ITERATION, test_seconds=20).first().scored_rows > 0
+
+
+def test_the_sums_of_an_iteration_travel_compressed(spark, crowd):
+    with lay_out(crowd, RANK) as matrix:
+        movies = vectors(spark, "movie", 5).toDF("id", "features")
+        tasks = matrix.users(movies, 0.08).rdd.getNumPartitions()
+        moved = bytes_shuffled(spark, matrix.next_movies(movies, 0.08).collect)
+    plain_bytes = tasks * 5 * 4 * (RANK + 1) * (RANK + 2) // 2
+    assert 0 < moved < 0.9 * plain_bytes
