@@ -1,5 +1,6 @@
 """What follows a fit leaves the users' vectors where they lie, and keeps little else on disk."""
 
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,16 +8,20 @@ import numpy as np
 import pytest
 
 from reelwright.distribution import partitioning
-from reelwright.jobs import models
+from reelwright.jobs import batch_views, models
 from reelwright.operators import factor_model, scoring
 from reelwright.operators.factor_model import FactorModel, ModelSettings, fit_model, predict_each
 from reelwright.operators.tall_matrix import lay_out
-from tests.support import assert_rows, bytes_shuffled, shuffled_columns, tuples
+from reelwright.sources.stores import FolderStore
+from reelwright.sources.tables import table_path
+from tests.support import assert_rows, bytes_shuffled, shuffled_columns, tuples, write_tables
 
 USERS = 4000
 RANK = 64
 VECTOR_BYTES = 4 * RANK
 ONE_ITERATION = ModelSettings(RANK, iterations=1)
+# As on a large input, there are enough blocks of users for every core.
+MANY_BLOCKS = batch_views.BatchSettings(ModelSettings(RANK, iterations=1, pairs_per_block=700))
 
 
 def vectors(spark, kind, count):
@@ -29,6 +34,16 @@ def local_path(uri):
     return Path(urlparse(uri).path)
 
 
+def shuffle_files(spark):
+    """The shuffle files in a local session's folders, each with its size."""
+    disk, sizes = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager(), {}
+    for top in disk.localDirsString():
+        for file in Path(top).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def drawn_model(spark):
     return FactorModel(vectors(spark, "user", USERS), vectors(spark, "movie", 60))
@@ -45,6 +60,13 @@ def crowd(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def inputs(crowd, tmp_path_factory):
+    """The paths of the crowd's ratings, of an empty catalog and of empty links."""
+    folder = write_tables(tmp_path_factory.mktemp("crowd"), ratings=tuples(crowd))
+    return [table_path(folder, name) for name in ("ratings", "movies", "movie_links")]
+
+
 @pytest.fixture
 def no_automatic_broadcasts(spark):
     """Have small tables joined the way large ones are."""
@@ -117,3 +139,18 @@ def test_the_sums_of_an_iteration_travel_compressed(spark, crowd):
         moved = bytes_shuffled(spark, matrix.next_movies(movies, 0.08).collect)
     plain_bytes = tasks * 5 * 4 * (RANK + 1) * (RANK + 2) // 2
     assert 0 < moved < 0.9 * plain_bytes
+
+
+def test_the_views_are_written_with_no_shuffled_ratings_on_disk(
+    spark, inputs, tmp_path, no_automatic_broadcasts
+):
+    earlier, held = shuffle_files(spark), []
+
+    class WatchedStore(FolderStore):
+        def replace(self, name, rows):
+            super().replace(name, rows)
+            files = shuffle_files(spark)
+            held.append(sum(files[file] for file in files.keys() - earlier.keys()))
+
+    batch_views.build_batch_views(*inputs[:2], WatchedStore(spark, str(tmp_path)), MANY_BLOCKS)
+    assert len(held) == 4 and max(held) < 16 * USERS
