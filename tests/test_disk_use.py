@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from reelwright.distribution import partitioning
-from reelwright.jobs import batch_views, models
+from reelwright.jobs import batch_views, models, publishing
 from reelwright.operators import factor_model, scoring
 from reelwright.operators.factor_model import FactorModel, ModelSettings, fit_model, predict_each
 from reelwright.operators.tall_matrix import lay_out
+from reelwright.sources.poster_service import PosterService, Reply
 from reelwright.sources.stores import FolderStore
 from reelwright.sources.tables import table_path
 from tests.support import assert_rows, bytes_shuffled, shuffled_columns, tuples, write_tables
@@ -154,3 +155,24 @@ def test_the_views_are_written_with_no_shuffled_ratings_on_disk(
 
     batch_views.build_batch_views(*inputs[:2], WatchedStore(spark, str(tmp_path)), MANY_BLOCKS)
     assert len(held) == 4 and max(held) < 16 * USERS
+
+
+def test_the_chain_drops_its_vectors_before_it_publishes(spark, inputs, tmp_path, monkeypatch):
+    files = []
+
+    def recording_fit(*arguments):
+        model = fit_model(*arguments)
+        files.extend(map(local_path, model.users.inputFiles() + model.movies.inputFiles()))
+        assert all(file.exists() for file in files)
+        return model
+
+    class WatchedStore(FolderStore):
+        def replace(self, name, rows):
+            assert files and not any(file.exists() for file in files)
+            super().replace(name, rows)
+
+    monkeypatch.setattr(models, "fit_model", recording_fit)
+    service = PosterService(lambda *_: Reply(404))
+    folder, serving = str(tmp_path / "work"), WatchedStore(spark, str(tmp_path / "serving"))
+    counts = publishing.retrain_to_serving(*inputs, service, folder, serving, MANY_BLOCKS)
+    assert counts["user_recommendations"] > 4 * USERS
