@@ -11,6 +11,7 @@ from reelwright.distribution import partitioning
 from reelwright.jobs import batch_views, models, publishing
 from reelwright.operators import factor_model, scoring
 from reelwright.operators.factor_model import FactorModel, ModelSettings, fit_model, predict_each
+from reelwright.operators.list_quality import list_faults
 from reelwright.operators.tall_matrix import lay_out
 from reelwright.sources.poster_service import PosterService, Reply
 from reelwright.sources.stores import FolderStore
@@ -134,7 +135,7 @@ def test_a_backtest_drops_its_blocks_of_ratings_before_it_predicts(spark, crowd,
 
 
 def test_the_sums_of_an_iteration_travel_compressed(spark, crowd):
-    with lay_out(crowd, RANK) as matrix:
+    with lay_out(crowd.where("rated_at < 80"), RANK) as matrix:
         movies = vectors(spark, "movie", 5).toDF("id", "features")
         tasks = matrix.users(movies, 0.08).rdd.getNumPartitions()
         moved = bytes_shuffled(spark, matrix.next_movies(movies, 0.08).collect)
@@ -176,3 +177,41 @@ def test_the_chain_drops_its_vectors_before_it_publishes(spark, inputs, tmp_path
     folder, serving = str(tmp_path / "work"), WatchedStore(spark, str(tmp_path / "serving"))
     counts = publishing.retrain_to_serving(*inputs, service, folder, serving, MANY_BLOCKS)
     assert counts["user_recommendations"] > 4 * USERS
+
+
+def test_verifying_lists_shuffles_about_one_copy_of_them(spark):
+    lists = spark.range(20 * USERS).selectExpr(
+        "id DIV 20 AS user_id",
+        "int(1 + id % 20) AS rank_pos",
+        "id % 997 AS movie_id",
+        "round(5 - (id % 20 + abs(hash(id)) / 3e9) / 20, 4) AS score",
+        "timestamp_seconds(0) AS generated_at",
+    )
+    movies = spark.range(997).toDF("movie_id")
+    moved = bytes_shuffled(spark, lambda: assert_rows(list_faults(lists, movies), []))
+    assert moved < 1.25 * bytes_shuffled(spark, lists.repartition("user_id").toArrow)
+
+
+def test_faults_are_found_within_and_across_stretches_of_ranks(spark, table):
+    entries = {
+        1: [(1, 1, 2.0), (2, 2, 2.0)],
+        2: [(1, 1, 2.0), (1, 1, 2.0), (2, 2, 1.0)],
+        3: [(1, 1, 1.0), (5000, 1, 2.0)],
+        4: [(1, 1, 2.0), (5000, 2, 1.0)],
+        5: [(1, 1, 1.0), (2, 2, float("nan")), (3, 3, 2.0)],
+        6: [(-1, 1, 0.0), (1, 1, -0.0)],
+        None: [(1, 1, 1.0)],
+    }
+    rows = [(user, *entry, 0) for user, own in entries.items() for entry in own]
+    lists = table(rows, "batch_lists").repartition(3)
+    expected = {
+        2: ["wrong_length", "rank_gap", "repeated_movie"],
+        3: ["rank_gap", "repeated_movie", "score_order"],
+        4: ["rank_gap"],
+        5: ["wrong_length", "missing_score", "score_order"],
+        6: ["rank_gap", "repeated_movie"],
+    }
+    assert_rows(
+        list_faults(lists, spark.range(4).toDF("movie_id"), 2),
+        [(user, fault, len(entries[user])) for user, own in expected.items() for fault in own],
+    )
